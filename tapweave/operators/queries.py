@@ -1,0 +1,146 @@
+"""The single steps of the link and preview jobs, each applied to a whole table.
+
+They serve to look at one step's result, or its plan, in isolation.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tapweave.date_window import DateWindow
+from tapweave.functions.dates import iso_weekday
+from tapweave.jobs.csv_preview import unstarted_periods
+from tapweave.loads.date_checks import check_dates
+from tapweave.operators.figures import moment_figures, with_moment_figures
+from tapweave.operators.filters import current_versions
+from tapweave.operators.joins import join_null_safe
+from tapweave.plans.evidence import number_spans
+from tapweave.plans.link import with_period, with_run_constants
+from tapweave.plans.passages import renamed_passages
+from tapweave.relations.history import link_versions
+from tapweave.reporting_period import REPORT_YEAR, RUN_DATE
+from tapweave.schemas import SUBWAY_TICKET, SURFACE_TICKET, TYPED_NUMBER
+from tapweave.sinks.csv_files import PREVIEW_RECORDS, write_preview
+from tapweave.sources.catalog import folder_as_catalog, read_parquet_table, read_tables
+from tapweave.sources.csv_files import read_headerless_csv
+from tapweave.sources.ticket_data import TicketData, in_surface_terms
+from tapweave.workspace import scratch_path
+
+
+def passes_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surface feed, resolved through an alias map."""
+    with folder_as_catalog(spark, data_dir, ["surface_passes"]) as names:
+        return read_tables(spark, names)["surface_passes"]
+
+
+def current_link_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the versioned link table that carry the far-future date."""
+    return current_versions(link_versions(read_parquet_table(spark, data_dir, "ticket_relations")))
+
+
+def passes_in_given_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passes of March to November, both end days included."""
+    window = DateWindow.for_run(date_from="2025-3-1", date_to="2025-11-30")
+    return TicketData.from_folder(spark, data_dir).within(window).table("surface_passes")
+
+
+def passages_in_default_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages that a run without dates covers."""
+    window = DateWindow.for_run(RUN_DATE)
+    return TicketData.from_folder(spark, data_dir).within(window).table("subway_passages")
+
+
+def periods_not_started(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sold periods whose start is exactly the far-future date's text."""
+    return unstarted_periods(read_parquet_table(spark, data_dir, "period_extract"))
+
+
+def passages_in_shared_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subway feed with its ticket columns renamed."""
+    return renamed_passages(TicketData.from_folder(spark, data_dir))
+
+
+def passages_with_run_constants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage stamped with a run's constant columns, except the time of the run."""
+    passages = read_parquet_table(spark, data_dir, "subway_passages").select("psg_id")
+    return with_run_constants(with_period(passages, REPORT_YEAR)).drop("process_dttm")
+
+
+def passages_with_subway_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage row with each current subway name of its type."""
+    data = TicketData.from_folder(spark, data_dir)
+    named = data.subway.join(data.subway_names, "ticket_type_id")
+    return named.select("psg_id", *TYPED_NUMBER, "subway_ticket_type_nm")
+
+
+def passages_with_both_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every numbered passage row with each current subway name and surface name of its type."""
+    data = TicketData.from_folder(spark, data_dir)
+    named = data.named_subway.join(data.subway_names, "ticket_type_id")
+    return named.select("psg_id", *TYPED_NUMBER, "subway_ticket_type_nm", "public_ticket_type_nm")
+
+
+def passages_seen_on_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named passage rows whose number and surface name occur together on some pass."""
+    surface = TicketData.from_folder(spark, data_dir).surface.select(*SURFACE_TICKET).distinct()
+    named = passages_with_both_names(spark, data_dir)
+    return join_null_safe(named, surface, SURFACE_TICKET, "left_semi")
+
+
+def passes_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct whole rows of the surface feed."""
+    return TicketData.from_folder(spark, data_dir).without_copies().table("surface_passes")
+
+
+def subway_ticket_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per subway ticket with its first moment, last moment and distinct moments."""
+    return moment_figures(TicketData.from_folder(spark, data_dir).subway, SUBWAY_TICKET)
+
+
+def passes_with_ticket_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pass with the first and last moment of its surface ticket."""
+    return _passes_with_figures(spark, data_dir).drop("moment_cnt")
+
+
+def passes_with_moment_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pass with the exact number of distinct moments of its surface ticket."""
+    return _passes_with_figures(spark, data_dir).drop("first_moment", "last_moment")
+
+
+def lifetime_number_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and last date of every number across both feeds and all days."""
+    spans = number_spans(TicketData.from_folder(spark, data_dir))
+    return spans.select("ticket_num", "min_dt", "max_dt")
+
+
+def passage_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ISO weekday of each passage's moment and of its service day."""
+    return read_parquet_table(spark, data_dir, "subway_passages").select(
+        "psg_id",
+        iso_weekday("psg_date").alias("moment_week_day"),
+        iso_weekday("day").alias("service_week_day"),
+    )
+
+
+def checked_partition_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partition name of every relation row, checked and read as a date."""
+    relations = read_parquet_table(spark, data_dir, "ticket_relations")
+    return check_dates(relations, "ticket_num", ["day"])
+
+
+def first_period_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable preview of the extract: its first two records."""
+    records = read_parquet_table(spark, data_dir, "period_extract")
+    return records.orderBy(F.asc("record_no")).limit(PREVIEW_RECORDS)
+
+
+def first_period_records_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That preview as it reads back from a CSV folder without a header."""
+    records, path = first_period_records(spark, data_dir), scratch_path(spark, "preview")
+    write_preview(records, path)
+    return read_headerless_csv(spark, path, records.columns)
+
+
+def _passes_with_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    passes = TicketData.from_folder(spark, data_dir).surface
+    rows = passes.select("pass_id", *SURFACE_TICKET, "moment")
+    return in_surface_terms(with_moment_figures(rows, SURFACE_TICKET))

@@ -1,0 +1,2 @@
+-- The whole surface feed.
+SELECT * FROM surface_passes

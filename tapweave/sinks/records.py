@@ -1,0 +1,66 @@
+"""Small JSON records on shared storage, by which a restarted job learns what is done."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+SUFFIX = ".json"
+
+
+class RecordFolder:
+    """A folder of named, write-once records on any file system that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._spark = spark
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(path)
+        self.location = self._path.toString()
+
+    def exists(self) -> bool:
+        """Whether the folder has been created."""
+        return self._files.exists(self._path)
+
+    def subfolders(self) -> list[RecordFolder]:
+        """The folders directly inside this one."""
+        folders = [entry.getPath().toString() for entry in self._entries() if entry.isDirectory()]
+        return [RecordFolder(self._spark, folder) for folder in folders]
+
+    def names(self) -> list[str]:
+        """The names of all complete records, sorted."""
+        files = [entry.getPath().getName() for entry in self._entries()]
+        return sorted(name.removesuffix(SUFFIX) for name in files if name.endswith(SUFFIX))
+
+    def read(self, name: str) -> dict:
+        """The content of a record."""
+        stream = self._files.open(self._path.suffix(f"/{name}{SUFFIX}"))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write(self, name: str, content: dict) -> None:
+        """Add a record. It gets its name only once it is complete."""
+        draft = self._path.suffix(f"/{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._path.suffix(f"/{name}{SUFFIX}")):
+            raise OSError(f"could not write the record {name} in {self.location}")
+
+    @contextmanager
+    def staging_subfolder(self) -> Iterator[RecordFolder]:
+        """A new subfolder that is removed if the block succeeds, and kept for recovery if not."""
+        own = RecordFolder(self._spark, f"{self.location}/{uuid.uuid4().hex}")
+        yield own
+        self._files.delete(own._path, True)
+
+    def _entries(self) -> list:
+        return list(self._files.listStatus(self._path)) if self.exists() else []
