@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapweave.identity import chips, claims, misreads
+from tapweave.identity import chips, claims, misreads, patterns
 from tapweave.reporting_period import REPORT_YEAR
 from tapweave.sources.ticket_data import TicketData
 
@@ -30,3 +30,8 @@ def one_to_one_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def misread_number_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subway numbers that an unknown surface code could be, with one digit misread."""
     return misreads.misread_candidates(TicketData.from_folder(spark, data_dir))
+
+
+def travel_pattern_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subway tickets and surface codes with unrelated numbers that travel as one rider."""
+    return patterns.link_by_travel_pattern(TicketData.from_folder(spark, data_dir))

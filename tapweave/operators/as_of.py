@@ -6,7 +6,7 @@ together within a time slice, and each probe reads off its neighbour. Both opera
 same moment, the one whose other columns sort first is chosen.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -26,7 +26,7 @@ def join_latest_before(
     reaching = with_slices_reached(_packed(events, keys), tolerance, slice_length)
     rows = with_slice(probes, slice_length).unionByName(reaching, allowMissingColumns=True)
     return (
-        rows.withColumn("latest", _last_event_seen(keys, F.asc("moment")))
+        rows.withColumn("latest", _last_event(_slice_order(keys, F.asc), Window.currentRow))
         .where(_is_probe() & (F.col("moment") - F.col("latest.moment") <= F.lit(tolerance)))
         .select(*probes.columns, F.col("latest").alias("event"))
     )
@@ -43,36 +43,27 @@ def join_nearest(
     `event` is null if the key has no events.
     """
     rows = probes.unionByName(_packed(events, keys), allowMissingColumns=True)
-    backwards = Window.partitionBy(*keys, "slice").orderBy(F.desc("moment"), _events_first())
-    in_slice = with_slice(rows, slice_length).withColumns(
+    forwards, backwards = _slice_order(keys, F.asc), _slice_order(keys, F.desc)
+    rows = with_slice(rows, slice_length).withColumns(
         {
-            "before": _last_event_seen(keys, F.asc("moment")),
-            "after": _last_event_seen(keys, F.desc("moment")),
+            "before": _last_event(forwards, up_to=Window.currentRow),
+            "after": _last_event(backwards, up_to=Window.currentRow),
+            "last_of_slice": _last_event(forwards, up_to=Window.unboundedFollowing),
+            "first_of_slice": _last_event(backwards, up_to=Window.unboundedFollowing),
+            "position": F.row_number().over(forwards),
         }
     )
-    # Read backwards, a slice starts with the row that has the slice's last event before it,
-    # and ends with the row that has its first event after it.
-    slices = in_slice.withColumns(
-        {
-            "before": F.first("before").over(_up_to_row(backwards)),
-            "is_earliest": F.lead("moment").over(backwards).isNull(),
-        }
-    ).where("is_earliest")
-
-    def from_other_slices(side: str, order: Column) -> Column:
-        passed = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(side, ignorenulls=True).over(passed).alias(f"{side}_slice")
-
-    outside = slices.select(
+    slices = Window.partitionBy(*keys)
+    outside = rows.where(F.col("position") == 1).select(
         *keys,
         "slice",
-        from_other_slices("before", F.asc("slice")),
-        from_other_slices("after", F.desc("slice")),
+        _last_event(slices.orderBy(F.asc("slice")), -1, "last_of_slice").alias("before_slice"),
+        _last_event(slices.orderBy(F.desc("slice")), -1, "first_of_slice").alias("after_slice"),
     )
     before, after = F.coalesce("before", "before_slice"), F.coalesce("after", "after_slice")
     after_is_nearer = after["moment"] - F.col("moment") < F.col("moment") - before["moment"]
     nearest = F.when(before.isNull() | after_is_nearer, after).otherwise(before)
-    answered = in_slice.where(_is_probe()).join(outside, [*keys, "slice"])
+    answered = rows.where(_is_probe()).join(outside, [*keys, "slice"])
     return answered.select(*probes.columns, nearest.alias("event"))
 
 
@@ -85,15 +76,12 @@ def _is_probe() -> Column:
     return F.col("event").isNull()
 
 
-def _events_first() -> Column:
-    """Within one moment: events from the greatest down to the chosen one, then the probes."""
-    return F.desc_nulls_last("event")
-
-
-def _up_to_row(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _slice_order(keys: Sequence[str], direction: Callable[[str], Column]) -> WindowSpec:
+    """A slice in time order. Within a moment, the chosen event comes last before the probes."""
+    in_slice = Window.partitionBy(*keys, "slice")
+    return in_slice.orderBy(direction("moment"), F.desc_nulls_last("event"))
 
 
-def _last_event_seen(keys: Sequence[str], direction: Column) -> Column:
-    in_order = Window.partitionBy(*keys, "slice").orderBy(direction, _events_first())
-    return F.last("event", ignorenulls=True).over(_up_to_row(in_order))
+def _last_event(order: WindowSpec, up_to: int, column: str = "event") -> Column:
+    frame = order.rowsBetween(Window.unboundedPreceding, up_to)
+    return F.last(column, ignorenulls=True).over(frame)

@@ -35,20 +35,28 @@ def transfers_to_surface(data: TicketData, within: timedelta = TRANSFER_TIME) ->
     )
 
 
-def feeder_flows(data: TicketData, within: timedelta = TRANSFER_TIME) -> DataFrame:
-    """Per station and route, the entries whose ticket last boarded that route shortly before."""
+def fed_entries(data: TicketData, within: timedelta = TRANSFER_TIME) -> DataFrame:
+    """Each subway entry with the route that its ticket last boarded shortly before.
+
+    Of simultaneous boardings, the one on the smallest route is taken.
+    """
     entry = [*TYPED_NUMBER, "moment", "station_id"]
     boarding = [*TYPED_NUMBER, "moment", "route_no"]
     entries = data.subway.where(filled(*entry)).select(*entry).distinct()
     boardings = data.typed_surface.where(filled(*boarding)).select(*boarding).distinct()
     fed = join_latest_before(entries, boardings, TYPED_NUMBER, within)
-    return fed.groupBy("station_id", "event.route_no").agg(F.count("*").alias("transfers"))
+    return fed.select(*entry, "event.route_no")
 
 
 def top_feeder_routes(data: TicketData, count: int = 3) -> DataFrame:
     """The routes that bring each station the most riders, with their share of its transfers."""
     station_total = F.sum("transfers").over(Window.partitionBy("station_id"))
-    flows = feeder_flows(data).withColumn("transfer_share", F.col("transfers") / station_total)
+    flows = (
+        fed_entries(data)
+        .groupBy("station_id", "route_no")
+        .agg(F.count("*").alias("transfers"))
+        .withColumn("transfer_share", F.col("transfers") / station_total)
+    )
     order = [F.desc("transfers"), "route_no"]
     return top_per_group(flows, ["station_id"], order, count, "route_rank").select(
         "station_id", "route_rank", "route_no", "transfers", "transfer_share"
