@@ -78,6 +78,10 @@ class DateWindow:
         """The same window, starting `days` days earlier."""
         return DateWindow(self.first - timedelta(days), self.last)
 
+    def shifted(self, days: int) -> DateWindow:
+        """A window of the same length, `days` days later."""
+        return DateWindow(self.first + timedelta(days), self.last + timedelta(days))
+
     def contains(self, column: str = "day") -> Column:
         """Whether `column`, compared as a date, lies in the window. It prunes day partitions."""
         return F.col(column).between(date_literal(self.first), date_literal(self.last))

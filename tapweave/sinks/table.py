@@ -26,6 +26,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Without this option, an overwrite wipes the partitions that it does not write.
 DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 
+# A small write to many partitions costs files rather than bytes, so it too should use all cores.
+PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def partitions_of(rows: DataFrame, column: str) -> list[Partition]:
     """The partitions that `rows` fall in: one value for each, however many rows it has."""
@@ -97,7 +100,8 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their partitions."""
-        self._in_table_order(self._rebalanced(rows)).write.insertInto(self.name)
+        with session_options(rows.sparkSession, PARALLEL_WRITE):
+            self._in_table_order(self._rebalanced(rows)).write.insertInto(self.name)
 
     def replace_partition(self, partition: str, rows: DataFrame) -> None:
         """Make `rows` the content of one partition, even if there are none.
@@ -180,7 +184,7 @@ class PartitionedTable:
             self.drop_partitions(covering.difference(partitions_of(written, self.partition_by)))
 
     def _overwrite(self, rows: DataFrame) -> None:
-        with session_options(rows.sparkSession, DYNAMIC_OVERWRITE):
+        with session_options(rows.sparkSession, DYNAMIC_OVERWRITE | PARALLEL_WRITE):
             self._in_table_order(rows).write.insertInto(self.name, overwrite=True)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tapweave.schemas import TABLES
+from tapweave.sinks.records import RecordFolder
 
 
 def read_tables(spark: SparkSession, names: Mapping[str, str]) -> dict[str, DataFrame]:
@@ -30,12 +31,16 @@ def read_parquet_table(spark: SparkSession, data_dir: str, alias: str) -> DataFr
 def folder_as_catalog(
     spark: SparkSession, data_dir: str, aliases: Iterable[str]
 ) -> Iterator[dict[str, str]]:
-    """Expose a folder's Parquet tables as temporary views and yield their alias map."""
+    """Expose a folder's Parquet tables as temporary views and yield their alias map.
+
+    A table that the folder lacks gets no view, so only a job that needs it fails.
+    """
     suffix = uuid.uuid4().hex
     names = {alias: f"{alias}_{suffix}" for alias in aliases}
     try:
         for alias, name in names.items():
-            read_parquet_table(spark, data_dir, alias).createTempView(name)
+            if RecordFolder(spark, f"{data_dir}/{alias}.parquet").exists():
+                read_parquet_table(spark, data_dir, alias).createTempView(name)
         yield names
     finally:
         for name in names.values():

@@ -27,8 +27,12 @@ def sample_dir(scale: str) -> str:
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB in which a folder's tables are views."""
-    connection = duckdb.connect()
+    """An in-process DuckDB in which a folder's tables are views.
+
+    Some statements list all pairs of rides. The limits make them fail on tables that are too
+    large for that, instead of filling the machine.
+    """
+    connection = duckdb.connect(config={"memory_limit": "4GB", "max_temp_directory_size": "1GB"})
     for alias in TABLES:
         connection.read_parquet(f"{data_dir}/{alias}.parquet").create_view(alias)
     return connection
