@@ -26,7 +26,7 @@ from tapweave.date_window import DateWindow
 from tapweave.functions.dates import moment_literal, month_start
 from tapweave.functions.feeds import on_subway, on_surface
 from tapweave.jobs.link_run import publish_links
-from tapweave.operators.figures import moment_figures
+from tapweave.operators.figures import figure_columns, moments_and_labels
 from tapweave.operators.filters import filled
 from tapweave.plans.link import link_summaries
 from tapweave.relations.table import open_relations
@@ -150,7 +150,8 @@ class LinkState:
                 ~coverage.window.contains("first_day") | (F.col("map_digest") != self._map_digest)
             )
             stale = self.moments.partitions() - self.summaries.partitions()
-            stale.update(partitions_of(new.select("month").union(outdated.select("month")), "month"))
+            changed = new.select("month").union(outdated.select("month"))
+            stale.update(partitions_of(changed, "month"))
         self.summaries.replace_partitions(self._summarize(stale, coverage.window), covering=stale)
         self.moments.drop_partitions(self.moments.partitions() - self.summaries.partitions())
         log.info("summarized the months %s", ", ".join(sorted(stale)))
@@ -173,10 +174,11 @@ class LinkState:
         rows = self.moments.read(months).where(window.contains("day"))
         passes = rows.where(on_surface()).drop("ticket_type_id")
         typed_passes = passes.join(self._data.pairings, "public_ticket_type_nm", "left")
-        key = ["month", "feed", *SUBWAY_TICKET]
-        figures = moment_figures(
-            rows.where(on_subway()).unionByName(typed_passes), key, F.min("day").alias("first_day")
+        key, name = ["month", "feed", *SUBWAY_TICKET], "public_ticket_type_nm"
+        return (
+            moments_and_labels(rows.where(on_subway()).unionByName(typed_passes), key, name)
+            .agg(F.min("day").alias("first_day"))
+            .groupBy(*key, name)
+            .agg(*figure_columns(F.count("moment")), F.min("first_day").alias("first_day"))
+            .withColumn("map_digest", self._map_digest)
         )
-        names = typed_passes.where(filled("ticket_type_id")).select(*key, "public_ticket_type_nm")
-        summaries = figures.unionByName(names.distinct(), allowMissingColumns=True)
-        return summaries.withColumn("map_digest", self._map_digest)

@@ -40,9 +40,11 @@ def usage_segments(data: TicketData, segments: int = SEGMENTS) -> DataFrame:
     """`travel_times` with a k-means `segment`, the better of two starts.
 
     Segments are numbered by falling morning share, so their meaning is stable between runs.
+    There are never more segments than different points.
     """
     points = checkpoint(travel_times(data))
-    if points.isEmpty():
+    segments = points.select(*SHARES).distinct().limit(segments).count()
+    if segments < 2:
         return points.withColumn("segment", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.array(*SHARES)))
     fits = (KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS).fit(vectors) for seed in SEEDS)

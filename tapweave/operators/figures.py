@@ -5,7 +5,7 @@ Null moments are skipped, so a key without any has the figures null, null and 0.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tapweave.operators.joins import join_back
@@ -31,15 +31,45 @@ def moment_figures(rows: DataFrame, keys: Sequence[str], *others: Column) -> Dat
     return rows.groupBy(*keys).agg(*figure_columns(F.count_distinct("moment")), *others)
 
 
-def add_up_figures(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def moments_and_labels(rows: DataFrame, keys: Sequence[str], label: str) -> GroupedData:
+    """Group each key's rows by moment and, separately, by `label`, in a single pass.
+
+    A group of one kind has null in the other kind's column.
+    """
+    return rows.groupingSets([[*keys, "moment"], [*keys, label]], *keys, "moment", label)
+
+
+def labelled_figures(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """One row per key and non-null `label`, each with the figures of the whole key.
+
+    One moment can stand under two labels, so figures per label would not add up. A key's labels
+    are gathered in a list, so they must come from a dimension, which bounds their number.
+    """
+    return (
+        moments_and_labels(rows, keys, label)
+        .count()
+        .groupBy(*keys)
+        .agg(*figure_columns(F.count("moment")), F.collect_list(label).alias(label))
+        .withColumn(label, F.explode(label))
+    )
+
+
+def add_up_figures(parts: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
     """Combine figures that were taken over disjoint sets of moments."""
     return parts.groupBy(*keys).agg(
         F.min("first_moment").alias("first_moment"),
         F.max("last_moment").alias("last_moment"),
         F.sum("moment_cnt").alias("moment_cnt"),
+        *others,
     )
 
 
+def add_up_labelled_figures(parts: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Like `labelled_figures`, from parts that hold either a label or figures to combine."""
+    added = add_up_figures(parts, keys, F.collect_set(label).alias(label))
+    return added.withColumn(label, F.explode(label))
+
+
 def with_moment_figures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add its key's figures to every row; null is a key value like any other.
 

@@ -12,13 +12,25 @@ MAX_SHARDS = 65_536
 MAX_SHARDED_KEYS = 10_000
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Hint a broadcast only if Spark's statistics, drawn from file sizes, put `rows` in bounds.
+def is_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether Spark's statistics, drawn from file sizes, put `rows` within the limit.
 
-    The check runs no job. Larger rows, and rows of unknown size, get an ordinary shuffle join.
+    The check runs no job. Rows of unknown size are not small.
     """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if int(str(size)) <= limit_bytes else rows
+    return int(str(size)) <= limit_bytes
+
+
+def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Hint a broadcast only for small rows. Others get an ordinary shuffle join."""
+    return F.broadcast(rows) if is_small(rows, limit_bytes) else rows
+
+
+def as_lookup(dimension: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """A dimension's distinct rows. If it is small, they are broadcast and need no shuffle."""
+    if is_small(dimension, limit_bytes):
+        return F.broadcast(dimension.coalesce(1).distinct())
+    return dimension.distinct()
 
 
 def join_null_safe(
@@ -37,9 +49,9 @@ def join_null_safe(
 
 def join_valid_versions(rows: DataFrame, versions: DataFrame, key: str, value: str) -> DataFrame:
     """Add `value` from every version of `key` whose validity includes the row's `day`."""
-    lookup = versions.select(key, value, "valid_from", F.col("day").alias("valid_to")).distinct()
+    lookup = versions.select(key, value, "valid_from", F.col("day").alias("valid_to"))
     return (
-        rows.join(broadcast_if_small(lookup), key)
+        rows.join(as_lookup(lookup), key)
         .where(F.col("day").between(F.col("valid_from"), F.col("valid_to")))
         .drop("valid_from", "valid_to")
     )

@@ -3,7 +3,7 @@
 A passage and a pass belong together if they carry the same number and the type map pairs their
 types. Joining them row by row would give m x n rows per ticket. But the condition involves only
 the number and the types, so all of a ticket's passages match the same passes. Each feed is
-therefore reduced to its tickets first, and only tickets are joined.
+therefore read once and reduced to its tickets, and only tickets are joined.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from tapweave.date_window import DateWindow
 from tapweave.functions.dates import date_literal
 from tapweave.functions.feeds import on_subway, on_surface
-from tapweave.operators.figures import FIGURES, add_up_figures, moment_figures
+from tapweave.operators.figures import (
+    FIGURES,
+    add_up_figures,
+    add_up_labelled_figures,
+    labelled_figures,
+    moment_figures,
+)
 from tapweave.operators.filters import filled
 from tapweave.operators.joins import join_null_safe
 from tapweave.schemas import LINK_FIGURES, LINK_KEY, SUBWAY_TICKET, TICKET_RELATIONS, TYPED_NUMBER
@@ -39,11 +45,10 @@ def link_summaries(summaries: DataFrame, data: TicketData) -> DataFrame:
     A summary without a surface name holds figures of one `feed` and ticket, over moments that no
     other summary of that ticket covers. One with a name says that the name was in use.
     """
-    name_key = [*TYPED_NUMBER, "public_ticket_type_nm"]
-    names = summaries.where(filled(*name_key)).select(*name_key).distinct()
-    figures = summaries.where(filled(*TYPED_NUMBER) & ~filled("public_ticket_type_nm"))
-    subway = add_up_figures(figures.where(on_subway()), SUBWAY_TICKET)
-    surface = names.join(add_up_figures(figures.where(on_surface()), TYPED_NUMBER), TYPED_NUMBER)
+    typed = summaries.where(filled(*TYPED_NUMBER))
+    subway = add_up_figures(typed.where(on_subway()), SUBWAY_TICKET)
+    passes = typed.where(on_surface())
+    surface = add_up_labelled_figures(passes, TYPED_NUMBER, "public_ticket_type_nm")
     return with_subway_names(join_sides(subway, surface), data).select(*LINK_KEY, *LINK_FIGURES)
 
 
@@ -59,12 +64,8 @@ def subway_side(data: TicketData) -> DataFrame:
 
 
 def surface_side(typed_passes: DataFrame) -> DataFrame:
-    """One row per number, subway type and surface name, with the figures across all its names.
-
-    One moment can stand under two names, so counts per name would not add up.
-    """
-    names = typed_passes.select(*TYPED_NUMBER, "public_ticket_type_nm").distinct()
-    return names.join(moment_figures(typed_passes, TYPED_NUMBER), TYPED_NUMBER)
+    """One row per number, subway type and surface name, with the figures across all its names."""
+    return labelled_figures(typed_passes, TYPED_NUMBER, "public_ticket_type_nm")
 
 
 def join_sides(subway: DataFrame, surface: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapweave.operators.figures import FIGURES, with_moment_figures
 from tapweave.operators.filters import current_versions
-from tapweave.operators.joins import broadcast_if_small
+from tapweave.operators.joins import as_lookup
 from tapweave.schemas import SUBWAY_TICKET, TYPED_NUMBER
 from tapweave.sources.ticket_data import SUBWAY_RENAMES, TicketData
 
@@ -36,7 +36,7 @@ def label_passages(data: TicketData) -> DataFrame:
         .select(*columns)
         .distinct()
         .join(data.subway_names, "ticket_type_id")
-        .join(broadcast_if_small(surface_names.distinct()), "ticket_type_id")
+        .join(as_lookup(surface_names), "ticket_type_id")
         .select(*columns, "subway_ticket_type_nm", "public_ticket_type_nm")
     )
 

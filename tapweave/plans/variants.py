@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tapweave.functions.dates import MICROSECOND, elapsed
 from tapweave.functions.text import fold_name
-from tapweave.operators.figures import figure_columns, moment_figures
+from tapweave.operators.figures import FIGURES, figure_columns, labelled_figures
 from tapweave.operators.filters import filled
-from tapweave.operators.joins import broadcast_if_small, join_null_safe, join_valid_versions
+from tapweave.operators.joins import broadcast_if_small, join_valid_versions
 from tapweave.plans.link import (
     join_sides,
     link_tickets,
@@ -44,8 +44,8 @@ def link_point_in_time(data: TicketData) -> DataFrame:
         key="public_ticket_type_nm",
         value="ticket_type_id",
     )
-    names = passages.select(*SUBWAY_TICKET, "subway_ticket_type_nm").distinct()
-    subway = join_null_safe(names, moment_figures(passages, SUBWAY_TICKET), SUBWAY_TICKET)
+    named = passages.withColumn("goods", F.struct("subway_ticket_type_nm"))
+    subway = labelled_figures(named, SUBWAY_TICKET, "goods").select("*", "goods.*")
     return join_sides(subway, surface_side(passes)).select(*LINK_KEY, *LINK_FIGURES)
 
 
@@ -59,18 +59,17 @@ def link_loose_names(data: TicketData) -> DataFrame:
     pairings = broadcast_if_small(data.pairings.withColumn("folded_name", folded_name))
     passes = (
         data.surface.where(filled("ticket_num", "public_ticket_type_nm"))
-        .select(
-            "ticket_num",
-            "moment",
-            F.col("public_ticket_type_nm").alias("spelling"),
-            folded_name.alias("folded_name"),
-        )
+        .withColumn("folded_name", folded_name)
+        .withColumnRenamed("public_ticket_type_nm", "spelling")
         .join(pairings, "folded_name")
     )
-    names = passes.groupBy(*TYPED_NUMBER, "public_ticket_type_nm").agg(
-        F.bool_and(F.col("spelling") != F.col("public_ticket_type_nm")).alias("recovered")
+    misspelt = (F.col("spelling") != F.col("public_ticket_type_nm")).alias("misspelt")
+    surface = (
+        passes.withColumn("use", F.struct("public_ticket_type_nm", misspelt))
+        .transform(labelled_figures, TYPED_NUMBER, "use")
+        .groupBy(*TYPED_NUMBER, *FIGURES, "use.public_ticket_type_nm")
+        .agg(F.bool_and("use.misspelt").alias("recovered"))
     )
-    surface = names.join(moment_figures(passes, TYPED_NUMBER), TYPED_NUMBER)
     links = with_subway_names(join_sides(subway_side(data), surface), data)
     return links.select(*LINK_KEY, *LINK_FIGURES, "recovered")
 

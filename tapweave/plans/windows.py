@@ -6,12 +6,17 @@ large aggregations, and are unfolded into windows only once rows have become tic
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tapweave.date_window import DateWindow
 from tapweave.functions.dates import date_literal
-from tapweave.operators.figures import add_up_figures, figure_columns
+from tapweave.operators.figures import (
+    add_up_figures,
+    add_up_labelled_figures,
+    figure_columns,
+    moments_and_labels,
+)
 from tapweave.plans.link import join_sides, linkable_passages, with_subway_names
 from tapweave.schemas import LINK_FIGURES, LINK_KEY, SUBWAY_TICKET, TYPED_NUMBER
 from tapweave.sources.ticket_data import TicketData
@@ -25,12 +30,14 @@ def link_windows(data: TicketData, windows: Sequence[DateWindow]) -> DataFrame:
     if not 1 <= len(windows) <= MAX_WINDOWS:
         raise ValueError(f"one pass links 1 to {MAX_WINDOWS} windows, got {len(windows)}")
     data = data.within(DateWindow(min(w.first for w in windows), max(w.last for w in windows)))
-    name_key = [*TYPED_NUMBER, "public_ticket_type_nm"]
-    names = _unfold(_with_masks(data.typed_surface, name_key, windows), windows)
-    surface_figures = _figures_per_window(data.typed_surface, TYPED_NUMBER, windows)
+    name = "public_ticket_type_nm"
+    passages = linkable_passages(data).groupBy(*SUBWAY_TICKET, "moment")
+    passes = moments_and_labels(data.typed_surface, TYPED_NUMBER, name)
+    subway = _partial_figures(passages, SUBWAY_TICKET, windows)
+    surface = _partial_figures(passes, [*TYPED_NUMBER, name], windows)
     links = join_sides(
-        _figures_per_window(linkable_passages(data), SUBWAY_TICKET, windows),
-        names.join(surface_figures, [*TYPED_NUMBER, "window_no"]),
+        add_up_figures(subway, [*SUBWAY_TICKET, "window_no"]),
+        add_up_labelled_figures(surface, [*TYPED_NUMBER, "window_no"], name),
         also_on=["window_no"],
     )
     firsts = F.array(*(date_literal(window.first) for window in windows))
@@ -71,21 +78,15 @@ def link_changes(data: TicketData, old: DateWindow, new: DateWindow) -> DataFram
     return changes.where(F.col("change_kind").isNotNull())
 
 
-def _figures_per_window(
-    rows: DataFrame, keys: Sequence[str], windows: Sequence[DateWindow]
+def _partial_figures(
+    moments: GroupedData, keys: Sequence[str], windows: Sequence[DateWindow]
 ) -> DataFrame:
-    moments = _with_masks(rows, [*keys, "moment"], windows)
-    per_mask = moments.groupBy(*keys, "mask").agg(*figure_columns(F.count("moment")))
-    return add_up_figures(_unfold(per_mask, windows), [*keys, "window_no"])
-
-
-def _with_masks(rows: DataFrame, keys: Sequence[str], windows: Sequence[DateWindow]) -> DataFrame:
-    """One row per distinct key, with the mask of the windows in which it occurs."""
+    """Figures per key and set of windows that hold the same moments, once for each `window_no`."""
     bits = (window.contains("day").cast("bigint") * 2**n for n, window in enumerate(windows))
-    return rows.groupBy(*keys).agg(F.bit_or(sum(bits)).alias("mask"))
-
-
-def _unfold(rows: DataFrame, windows: Sequence[DateWindow]) -> DataFrame:
-    """One row per set bit of `mask`."""
-    numbered = rows.withColumn("window_no", F.explode(F.lit(list(range(len(windows))))))
-    return numbered.where(F.bit_get("mask", "window_no") == 1).drop("mask")
+    return (
+        moments.agg(F.bit_or(sum(bits)).alias("mask"))
+        .groupBy(*keys, "mask")
+        .agg(*figure_columns(F.count("moment")))
+        .withColumn("window_no", F.explode(F.lit(list(range(len(windows))))))
+        .where(F.bit_get("mask", "window_no") == 1)
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 # The jobs count on adaptive execution to size shuffles and to split skewed joins and writes.
 # Hive tables accept a write to partitions named only by the data in non-strict mode. Noting the
-# Python line behind every column expression would triple the time that it takes to build a plan.
+# Python line behind every column expression would slow down the building of plans.
 SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

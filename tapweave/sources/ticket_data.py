@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapweave.date_window import DateWindow
 from tapweave.operators.filters import current_versions, filled
-from tapweave.operators.joins import broadcast_if_small
+from tapweave.operators.joins import as_lookup
 from tapweave.schemas import FEED_TABLES, SUBWAY, SURFACE
 from tapweave.settings import FAR_FUTURE, Settings
 from tapweave.sources.catalog import read_parquet_table, read_tables
@@ -127,20 +127,18 @@ class TicketData:
     @cached_property
     def current_types(self) -> DataFrame:
         """Lookup of the types that have a current goods row."""
-        return broadcast_if_small(self.current_goods.select("ticket_type_id").distinct())
+        return as_lookup(self.current_goods.select("ticket_type_id"))
 
     @cached_property
     def subway_names(self) -> DataFrame:
         """Lookup of each type's current subway names."""
-        names = self.current_goods.select("ticket_type_id", "subway_ticket_type_nm")
-        return broadcast_if_small(names.distinct())
+        return as_lookup(self.current_goods.select("ticket_type_id", "subway_ticket_type_nm"))
 
     @cached_property
     def pairings(self) -> DataFrame:
         """Lookup of each type's current surface names. The relation is many to many."""
         current = current_versions(self.pairing_versions, self.current_version)
-        pairs = current.select("ticket_type_id", "public_ticket_type_nm")
-        return broadcast_if_small(pairs.distinct())
+        return as_lookup(current.select("ticket_type_id", "public_ticket_type_nm"))
 
     @cached_property
     def named_subway(self) -> DataFrame:

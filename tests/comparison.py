@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+import tapweave
 from tapweave.schemas import TABLES
 
 SPARK_TYPES = {
@@ -61,3 +62,14 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
         types = [SPARK_TYPES[str(kind)] for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types, strict=True))
         assert_rows(actual, expected.fetchall())
+
+
+def reference_sql(package: str, name: str) -> str:
+    """The statement that lies beside the query `name` of a package of the library."""
+    return (Path(tapweave.__file__).parent / package / "sql" / f"{name}.sql").read_text("utf-8")
+
+
+def file_listing(folder: str | Path) -> dict[str, int]:
+    """Every file below a folder with its time of change, to show that none was touched."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path): path.stat().st_mtime_ns for path in files}

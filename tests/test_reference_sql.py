@@ -1,0 +1,29 @@
+"""Every query that has a statement beside it returns exactly that statement's rows."""
+
+from importlib import import_module
+from pathlib import Path
+
+import pytest
+
+import tapweave
+from tests.comparison import assert_matches_sql, reference_sql, sample_dir
+
+STATEMENTS = sorted(Path(tapweave.__file__).parent.glob("*/sql/*.sql"))
+each_query = pytest.mark.parametrize(
+    ("package", "name"), [(path.parent.parent.name, path.stem) for path in STATEMENTS]
+)
+
+
+def check(spark, data_dir: str, package: str, name: str) -> None:
+    query = getattr(import_module(f"tapweave.{package}.queries"), name)
+    assert_matches_sql(query(spark, data_dir), data_dir, reference_sql(package, name))
+
+
+@each_query
+def test_on_odd_tables(spark, odd_dir, package, name):
+    check(spark, odd_dir, package, name)
+
+
+@each_query
+def test_on_sample_tables(spark, package, name):
+    check(spark, sample_dir("sf0.001"), package, name)
