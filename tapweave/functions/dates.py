@@ -46,6 +46,11 @@ def iso_weekday_of_text(text: Column) -> Column:
     return iso_weekday(parse_date(F.substring(text, 1, len("yyyy-MM-dd"))))
 
 
+def week_start(value: Column | str) -> Column:
+    """The Monday of the week of a date or moment."""
+    return F.trunc(value, "week")
+
+
 def month_start(value: Column | str) -> Column:
     """The first day of the month of a date or moment."""
     return F.trunc(value, "month")

@@ -21,6 +21,12 @@ def on_surface() -> Column:
     return F.col("feed") == SURFACE
 
 
+def stop_name() -> Column:
+    """Where a row was recorded, as `station:<id>` or `route:<number>`; null if that is unknown."""
+    station = F.concat(F.lit("station:"), F.col("station_id").cast("string"))
+    return F.when(on_subway(), station).otherwise(F.concat(F.lit("route:"), "route_no"))
+
+
 def arrived_within(delay: timedelta) -> Column:
     """Whether a row was loaded 0 to `delay` after its moment; false if it has no moment."""
     waited = F.col("load_dttm") - F.col("moment")

@@ -47,6 +47,11 @@ def ticket_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.link_changes(data, DateWindow.ending(date(2025, 11, 30)), REPORT_YEAR)
 
 
+def link_window_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that the year's last run finds with windows from a week to a year."""
+    return windows.compare_window_lengths(TicketData.from_folder(spark, data_dir), REPORT_YEAR.last)
+
+
 def link_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of matching passage and pass pairs behind each of the year's links."""
     return evidence.count_pairs(_year(spark, data_dir))

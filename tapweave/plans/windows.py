@@ -5,6 +5,7 @@ large aggregations, and are unfolded into windows only once rows have become tic
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -20,10 +21,13 @@ from tapweave.operators.figures import (
 from tapweave.plans.link import join_sides, linkable_passages, with_subway_names
 from tapweave.schemas import LINK_FIGURES, LINK_KEY, SUBWAY_TICKET, TYPED_NUMBER
 from tapweave.sources.ticket_data import TicketData
+from tapweave.workspace import checkpoint
 
 # The value bits of a bigint.
 MAX_WINDOWS = 63
 
+COMPARED_LENGTHS = (7, 30, 90, 180, 365)
+
 
 def link_windows(data: TicketData, windows: Sequence[DateWindow]) -> DataFrame:
     """The links of each window, with its position `window_no` and its period columns."""
@@ -78,6 +82,28 @@ def link_changes(data: TicketData, old: DateWindow, new: DateWindow) -> DataFram
     return changes.where(F.col("change_kind").isNotNull())
 
 
+def compare_window_lengths(
+    data: TicketData, last_day: date, lengths: Sequence[int] = COMPARED_LENGTHS
+) -> DataFrame:
+    """How many links and tickets a run up to `last_day` finds with each length of window.
+
+    A longer window costs more and never finds less. `link_share` sets a length's links against
+    those of the longest, to show how short the nightly window could be.
+    """
+    lengths = sorted(set(lengths))
+    links = link_windows(data, [DateWindow.ending(last_day, days) for days in lengths])
+    per_ticket = links.groupBy("window_no", *SUBWAY_TICKET).agg(F.count("*").alias("links"))
+    every_length = links.sparkSession.range(len(lengths)).select(F.col("id").alias("window_no"))
+    counts = checkpoint(
+        per_ticket.unionByName(every_length, allowMissingColumns=True)
+        .groupBy(F.get(F.lit(lengths), F.col("window_no").cast("int")).alias("window_days"))
+        .agg(F.sum("links").alias("links"), F.count("links").alias("tickets"))
+        .fillna(0)
+    )
+    most_links = counts.agg(F.max("links")).scalar()
+    return counts.withColumn("link_share", F.try_divide("links", most_links))
+
+
 def _partial_figures(
     moments: GroupedData, keys: Sequence[str], windows: Sequence[DateWindow]
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapweave.quality import coverage, inputs, unlinked
+from tapweave.quality import coverage, inputs, precision, repairs, unlinked
 from tapweave.reporting_period import REPORT_YEAR
 from tapweave.sources.ticket_data import TicketData
 
@@ -37,3 +37,23 @@ def feed_day_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps and overlaps in the dimensions' versions, with the passages that they affect."""
     return inputs.audit_dimension_versions(TicketData.from_folder(spark, data_dir))
+
+
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations and routes whose clocks were reset or ran ahead."""
+    return repairs.clock_faults(TicketData.from_folder(spark, data_dir))
+
+
+def type_name_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt surface names with the name that they must mean."""
+    return repairs.name_repairs(TicketData.from_folder(spark, data_dir))
+
+
+def ticket_link_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year's links once misspelt names are corrected and faulty moments are blanked."""
+    return repairs.link_repaired(TicketData.from_folder(spark, data_dir).within(REPORT_YEAR))
+
+
+def link_precision_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each type's links of the year that the clerks confirm."""
+    return precision.link_precision(TicketData.from_folder(spark, data_dir).within(REPORT_YEAR))

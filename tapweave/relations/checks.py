@@ -49,24 +49,32 @@ def audit_relations(relations: DataFrame) -> DataFrame:
     )
 
 
-def stale_partitions(data: TicketData) -> DataFrame:
-    """Per partition, the feed rows of its window that arrived after it was written.
+def partition_windows(data: TicketData) -> DataFrame:
+    """The widest window that the rows of each `partition` name, and when it was last written.
 
-    A stale partition needs a rerun. `tickets_affected` counts its numbers that missed a row.
-    Windows are listed by month, which makes the range match an equi-join.
+    A partition whose rows name no window is left out.
     """
-    relations = data.table("ticket_relations").withColumnRenamed("day", "partition")
-    months = F.sequence(month_start("first_day"), "last_day", F.make_ym_interval(months=F.lit(1)))
-    windows = (
-        relations.groupBy("partition")
+    return (
+        data.table("ticket_relations")
+        .groupBy(F.col("day").alias("partition"))
         .agg(
             F.min("period_from_dt").alias("first_day"),
             F.max("period_to_dt").alias("last_day"),
             F.max("process_dttm").alias("written_at"),
         )
         .where(F.col("first_day") <= F.col("last_day"))
-        .withColumn("month", F.explode(months))
     )
+
+
+def stale_partitions(data: TicketData) -> DataFrame:
+    """Per partition, the feed rows of its window that arrived after it was written.
+
+    A stale partition needs a rerun. `tickets_affected` counts its numbers that missed a row.
+    Windows are listed by month, which makes the range match an equi-join.
+    """
+    relations = data.table("ticket_relations").withColumnRenamed("day", "partition")
+    months = F.sequence(month_start("first_day"), "last_day", F.make_ym_interval(months=F.lit(1)))
+    windows = partition_windows(data).withColumn("month", F.explode(months))
     missed = (
         data.feeds.withColumn("month", month_start("day"))
         .join(broadcast_if_small(materialize(windows, "partition-windows")), "month")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapweave.relations import checks, history
+from tapweave.relations import checks, history, reconciliation
 from tapweave.sources.catalog import read_parquet_table
 from tapweave.sources.ticket_data import TicketData
 from tapweave.workspace import scratch_path
@@ -18,6 +18,11 @@ def stale_relation_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.stale_partitions(TicketData.from_folder(spark, data_dir))
 
 
+def relation_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition compared with a fresh link run over its own window."""
+    return reconciliation.reconcile_relations(TicketData.from_folder(spark, data_dir))
+
+
 def relation_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots folded into a versioned table, which is written to scratch space."""
     relations = read_parquet_table(spark, data_dir, "ticket_relations")

@@ -9,9 +9,9 @@ from tapweave.date_window import DateWindow
 from tapweave.identity import chips, claims, misreads, patterns
 from tapweave.models import anomalies, forecast, lapse, link_probability, segments
 from tapweave.plans import evidence, link, passages, variants, windows
-from tapweave.quality import coverage, inputs, unlinked
-from tapweave.relations import checks
-from tapweave.rides import activity, journeys, taps, transfers, validity
+from tapweave.quality import coverage, inputs, precision, repairs, unlinked
+from tapweave.relations import checks, reconciliation
+from tapweave.rides import activity, destinations, journeys, taps, transfers, validity
 from tapweave.sketches import distinct_numbers, distributions
 from tapweave.sources.ticket_data import TicketData
 
@@ -24,6 +24,7 @@ REPORTS_WITHIN_WINDOW: dict[str, Callable[[TicketData], DataFrame]] = {
     "links-loose-names": variants.link_loose_names,
     "links-with-expiry": variants.link_with_expiry,
     "links-estimated": variants.link_with_estimated_counts,
+    "links-repaired": repairs.link_repaired,
     "pair-counts": evidence.count_pairs,
     "number-spans": evidence.number_spans,
     "prepared-passages": passages.prepare_passages,
@@ -34,6 +35,9 @@ REPORTS_WITHIN_WINDOW: dict[str, Callable[[TicketData], DataFrame]] = {
     "coverage": coverage.link_coverage,
     "map-suggestions": coverage.suggest_pairings,
     "version-audit": inputs.audit_dimension_versions,
+    "clock-faults": repairs.clock_faults,
+    "name-repairs": repairs.name_repairs,
+    "link-precision": precision.link_precision,
     "recovered-chips": chips.recover_missing_chips,
     "identity-groups": chips.identity_groups,
     "ambiguous-links": claims.ambiguous_links,
@@ -46,11 +50,13 @@ REPORTS_WITHIN_WINDOW: dict[str, Callable[[TicketData], DataFrame]] = {
     "transfers": transfers.transfers_to_surface,
     "feeder-routes": transfers.top_feeder_routes,
     "stop-ranks": transfers.rank_stops,
+    "station-pairs": destinations.station_pair_trips,
     "single-taps": taps.drop_second_taps,
     "shared-numbers": taps.shared_number_suspects,
     "weekday-profile": activity.weekday_hour_profile,
     "cohorts": activity.cohort_retention,
     "rides-outside-periods": validity.rides_outside_periods,
+    "period-usage": validity.period_usage,
     "feed-overlap": distinct_numbers.estimate_feed_overlap,
     "load-delays": distributions.load_delay_quantiles,
     "heavy-numbers": distributions.heavy_numbers,
@@ -75,12 +81,14 @@ def _station_forecast(data: TicketData, window: DateWindow) -> DataFrame:
 # These get the whole tables, and decide themselves how far to look beyond the window.
 REPORTS_AROUND_WINDOW: dict[str, Callable[[TicketData, DateWindow], DataFrame]] = {
     "link-changes": _changes_since_last_night,
+    "window-lengths": lambda data, window: windows.compare_window_lengths(data, window.last),
     "link-probabilities": _link_probabilities,
     "feed-health": inputs.feed_day_health,
     "rolling-active": activity.rolling_active_tickets,
     "lapse-probabilities": lambda data, window: lapse.lapse_probabilities(data, window.last),
     "station-forecast": _station_forecast,
     "relation-audit": lambda data, _: checks.audit_relations(data.table("ticket_relations")),
+    "reconciliation": lambda data, _: reconciliation.reconcile_relations(data),
     "stale-partitions": lambda data, _: checks.stale_partitions(data),
 }
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapweave.reporting_period import REPORT_YEAR
-from tapweave.rides import activity, journeys, taps, transfers, validity
+from tapweave.rides import activity, destinations, journeys, taps, transfers, validity
 from tapweave.sources.ticket_data import TicketData
 
 
@@ -65,3 +65,13 @@ def ticket_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def rides_outside_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates on which a ticket was used outside all of its sold periods."""
     return validity.rides_outside_periods(TicketData.from_folder(spark, data_dir))
+
+
+def sold_period_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sold period's rides on either network, as the key for sharing its price."""
+    return validity.period_usage(TicketData.from_folder(spark, data_dir))
+
+
+def station_pair_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subway trips by origin and inferred destination."""
+    return destinations.station_pair_trips(TicketData.from_folder(spark, data_dir))

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapweave.functions.feeds import on_subway
+from tapweave.functions.feeds import stop_name
 from tapweave.operators.as_of import join_latest_before
 from tapweave.operators.filters import filled
 from tapweave.operators.graphs import page_rank
@@ -65,11 +65,8 @@ def top_feeder_routes(data: TicketData, count: int = 3) -> DataFrame:
 
 def stop_flows(data: TicketData) -> DataFrame:
     """How often a number's tap at one station or route is followed that date by one at another."""
-    node = F.when(on_subway(), F.concat(F.lit("station:"), "station_id")).otherwise(
-        F.concat(F.lit("route:"), "route_no")
-    )
     taps = (
-        data.feeds.select("ticket_num", "moment", node.alias("node"))
+        data.feeds.select("ticket_num", "moment", stop_name().alias("node"))
         .where(filled("ticket_num", "moment", "node"))
         .distinct()
         .withColumn("tap_dt", F.col("moment").cast("date"))

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapweave.functions.feeds import on_subway, on_surface
 from tapweave.loads.periods import valid_periods
+from tapweave.operators.filters import filled
+from tapweave.operators.joins import join_null_safe
 from tapweave.sources.ticket_data import TicketData
 
 
@@ -14,9 +17,6 @@ def rides_outside_periods(data: TicketData) -> DataFrame:
     A date is covered exactly if the furthest end among the periods begun so far reaches it, so
     no ride is ever paired with a period.
     """
-    rides = data.rides.select(
-        "ticket_num", F.col("moment").cast("date").alias("ride_dt"), F.col("feed")
-    )
     starts = valid_periods(data.table("period_extract")).select(
         "ticket_num", F.col("period_from_dt").alias("ride_dt"), "period_to_dt"
     )
@@ -24,7 +24,8 @@ def rides_outside_periods(data: TicketData) -> DataFrame:
     all_dates = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     covered = F.coalesce(F.col("last_period_end") >= F.col("ride_dt"), F.lit(False))
     return (
-        rides.unionByName(starts, allowMissingColumns=True)
+        _dated_rides(data)
+        .unionByName(starts, allowMissingColumns=True)
         .groupBy("ticket_num", "ride_dt")
         .agg(F.count("feed").alias("rides"), F.max("period_to_dt").alias("period_end"))
         .withColumns(
@@ -36,3 +37,42 @@ def rides_outside_periods(data: TicketData) -> DataFrame:
         .where((F.col("rides") > 0) & (F.col("periods") > 0) & ~covered)
         .select("ticket_num", "ride_dt", "rides", "last_period_end")
     )
+
+
+def period_usage(data: TicketData) -> DataFrame:
+    """The rides that each sold period covers on either network, and its days of use.
+
+    `subway_share` is the key by which the two operators share the period's price; it is null for
+    a period that was never used. A count is the number's running total at the period's end less
+    that before its start, so a period costs two lookups however many rides it covers.
+    """
+    periods = valid_periods(data.table("period_extract"))
+    signs = F.create_map(F.date_sub("period_from_dt", 1), F.lit(-1), "period_to_dt", F.lit(1))
+    borders = periods.select("*", F.explode(signs).alias("ride_dt", "sign"))
+    counts = {
+        "subway_rides": F.count_if(on_subway()),
+        "surface_rides": F.count_if(on_surface()),
+        "days_used": F.max(filled("feed").cast("int")),
+    }
+    so_far = Window.partitionBy("ticket_num").orderBy("ride_dt")
+    totals = (
+        _dated_rides(data)
+        .unionByName(borders.select("ticket_num", "ride_dt"), allowMissingColumns=True)
+        .groupBy("ticket_num", "ride_dt")
+        .agg(
+            F.bool_or(~filled("feed")).alias("is_border"),
+            *(F.sum(count).over(so_far).alias(name) for name, count in counts.items()),
+        )
+        .where("is_border")
+    )
+    rides = F.col("subway_rides") + F.col("surface_rides")
+    return (
+        join_null_safe(borders, totals, ["ticket_num", "ride_dt"])
+        .groupBy(*periods.columns)
+        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in counts))
+        .withColumn("subway_share", F.try_divide("subway_rides", rides))
+    )
+
+
+def _dated_rides(data: TicketData) -> DataFrame:
+    return data.rides.select("ticket_num", F.col("moment").cast("date").alias("ride_dt"), "feed")

@@ -30,6 +30,9 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# No job's output waits for a watermark, so a batch without new rows would write nothing.
+ONLY_BATCHES_WITH_ROWS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def stream_feeds(spark: SparkSession, data: TicketData, landing_dir: str, **options) -> TicketData:
     """The same data with each feed streamed from the Parquet files in `<landing_dir>/<alias>`.
@@ -104,12 +107,13 @@ class StreamJob(ABC):
         """Start the job's streams where they last stopped."""
         pace = pace or Pace()
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-        options = dict(DISK_STATE)
+        options = DISK_STATE | ONLY_BATCHES_WITH_ROWS
         if pace.state_partitions:
             options["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
         with session_options(self.spark, options):
+            checkpoints = f"{self.folder}/checkpoints"
             return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
                 for name, writer in self.writers().items()
             ]
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapweave.functions.dates import hour_start, month_start
+from tapweave.functions.dates import hour_start, month_start, week_start
 from tapweave.functions.feeds import arrived_within, on_subway, on_surface
 from tapweave.operators.as_of import join_latest_before
 from tapweave.operators.filters import filled
@@ -30,7 +30,7 @@ HOURLY_LOAD = layout(
     hour_start=MOMENT, ticket_type_id=BIGINT, entries=BIGINT, current_type=BOOLEAN, month=DATE
 )
 TRANSFERS = layout(
-    ticket_code=BIGINT, ticket_type=TEXT, pass_datetime=MOMENT, psg_date=MOMENT, day=DATE
+    ticket_code=BIGINT, ticket_type=TEXT, pass_datetime=MOMENT, psg_date=MOMENT, week=DATE
 )
 SESSIONS = layout(
     ticket_num=BIGINT,
@@ -39,7 +39,7 @@ SESSIONS = layout(
     subway_rides=BIGINT,
     surface_rides=BIGINT,
     batch_id=BIGINT,
-    day=DATE,
+    week=DATE,
 )
 
 
@@ -91,7 +91,7 @@ class LiveTransfers(StreamJob):
     def __init__(self, spark: SparkSession, data: TicketData, folder: str):
         super().__init__(spark, folder)
         self._data = data
-        self._transfers = PartitionedTable.open(spark, f"{folder}/transfers", TRANSFERS)
+        self._transfers = PartitionedTable.open(spark, f"{folder}/transfers", TRANSFERS, "week")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         def watermarked(sliced: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ class LiveTransfers(StreamJob):
         return {"transfers": for_each_batch(slices, self._store)}
 
     def result(self) -> DataFrame:
-        return self._transfers.read().drop("day")
+        return self._transfers.read().drop("week")
 
     def _store(self, slices: DataFrame, _batch_id: int) -> None:
         boardings = slices.select(*SURFACE_TICKET, F.explode("boardings").alias("moment"))
@@ -122,7 +122,7 @@ class LiveTransfers(StreamJob):
         transfers = join_latest_before(boardings, entries, SURFACE_TICKET, TRANSFER_TIME).select(
             *boardings.columns,
             F.col("event.moment").alias("psg_date"),
-            F.col("moment").cast("date").alias("day"),
+            week_start("moment").alias("week"),
         )
         key = ["ticket_code", "ticket_type", "pass_datetime"]
         self._transfers.upsert(in_surface_terms(transfers), key)
@@ -132,14 +132,14 @@ class LiveSessions(StreamJob):
     """Keep each number's travel sessions, open ones included, in `<folder>/sessions`.
 
     The state only recognizes repeated rides. New rides are merged into the stored sessions,
-    which joins any two that they bridge. Sessions are partitioned by the day on which they end,
-    so a batch rewrites only the last few days however long a session has lasted.
+    which joins any two that they bridge. Sessions are partitioned by the week in which they end,
+    so a batch rewrites only the last week or two however long a session has lasted.
     """
 
     def __init__(self, spark: SparkSession, data: TicketData, folder: str):
         super().__init__(spark, folder)
         self._data = data
-        self._sessions = PartitionedTable.open(spark, f"{folder}/sessions", SESSIONS)
+        self._sessions = PartitionedTable.open(spark, f"{folder}/sessions", SESSIONS, "week")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         def timely_rides(feed: DataFrame) -> DataFrame:
@@ -151,13 +151,13 @@ class LiveSessions(StreamJob):
         return {"sessions": for_each_batch(rides.dropDuplicates(), self._store)}
 
     def result(self) -> DataFrame:
-        return self._sessions.read().drop("batch_id", "day")
+        return self._sessions.read().drop("batch_id", "week")
 
     def _store(self, rides: DataFrame, batch_id: int) -> None:
         """Merge a batch once. Counts add up, so the stored `batch_id` guards against a repeat."""
-        reach = rides.agg((F.min("moment") - F.lit(TRANSFER_TIME)).cast("date")).first()[0]
-        days = [day for day in self._sessions.partitions() if day >= reach.isoformat()]
-        stored = self._sessions.read(days)
+        reach = rides.agg(week_start(F.min("moment") - F.lit(TRANSFER_TIME))).first()[0]
+        weeks = [week for week in self._sessions.partitions() if week >= reach.isoformat()]
+        stored = self._sessions.read(weeks)
         if not stored.where(F.col("batch_id") == batch_id).isEmpty():
             return
         spans = rides.select(
@@ -173,5 +173,5 @@ class LiveSessions(StreamJob):
             gap=TRANSFER_TIME,
             totals=["subway_rides", "surface_rides"],
         )
-        stamps = {"batch_id": F.lit(batch_id), "day": F.col("ended_at").cast("date")}
-        self._sessions.rewrite_partitions(sessions.withColumns(stamps), covering=days)
+        stamps = {"batch_id": F.lit(batch_id), "week": week_start("ended_at")}
+        self._sessions.rewrite_partitions(sessions.withColumns(stamps), covering=weeks)
