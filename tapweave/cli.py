@@ -34,6 +34,7 @@ from tapweave.streaming.landing import CsvFilter, PassageIngest
 from tapweave.streaming.links import FirstLinkNotices, LiveLink
 from tapweave.streaming.runner import Pace, stream_feeds
 from tapweave.streaming.travel import HourlyTypeLoad, LiveSessions, LiveTransfers
+from tapweave.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -247,6 +248,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = Settings.from_file(args.settings) if args.settings else Settings()
     spark = start_session(f"tapweave {args.command}", settings.spark, args.hive)
     log.info("%s started as %s", args.command, spark.sparkContext.applicationId)
-    with folder_as_catalog(spark, args.data_dir, TABLES if args.data_dir else []) as views:
+    aliases = TABLES if args.data_dir else []
+    with scratch_scope(spark), folder_as_catalog(spark, args.data_dir, aliases) as views:
         args.job(Commands(spark, replace(settings, tables={**settings.tables, **views}), args))
     log.info("%s finished", args.command)

@@ -1,4 +1,4 @@
-"""Small JSON records on shared storage, by which a restarted job learns what is done."""
+"""Folders on shared storage, and the small JSON records in them that tell a job what is done."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 SUFFIX = ".json"
 
 
-class RecordFolder:
-    """A folder of named, write-once records on any file system that Spark can reach."""
+class Folder:
+    """A folder on any file system that Spark can reach. Its records are named and written once."""
 
     def __init__(self, spark: SparkSession, location: str):
         path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -26,10 +26,10 @@ class RecordFolder:
         """Whether the folder has been created."""
         return self._files.exists(self._path)
 
-    def subfolders(self) -> list[RecordFolder]:
+    def subfolders(self) -> list[Folder]:
         """The folders directly inside this one."""
         folders = [entry.getPath().toString() for entry in self._entries() if entry.isDirectory()]
-        return [RecordFolder(self._spark, folder) for folder in folders]
+        return [Folder(self._spark, folder) for folder in folders]
 
     def names(self) -> list[str]:
         """The names of all complete records, sorted."""
@@ -56,9 +56,9 @@ class RecordFolder:
             raise OSError(f"could not write the record {name} in {self.location}")
 
     @contextmanager
-    def staging_subfolder(self) -> Iterator[RecordFolder]:
+    def staging_subfolder(self) -> Iterator[Folder]:
         """A new subfolder that is removed if the block succeeds, and kept for recovery if not."""
-        own = RecordFolder(self._spark, f"{self.location}/{uuid.uuid4().hex}")
+        own = Folder(self._spark, f"{self.location}/{uuid.uuid4().hex}")
         yield own
         self._files.delete(own._path, True)
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapweave.functions.feeds import on_subway
-from tapweave.operators.as_of import join_nearest
+from tapweave.operators.as_of import join_nearest_value
 from tapweave.operators.filters import filled
 from tapweave.operators.graphs import connected_components
 from tapweave.operators.joins import join_back, join_null_safe
+from tapweave.operators.slices import find_busy_keys
 from tapweave.sources.ticket_data import TicketData
 from tapweave.workspace import materialize
 
@@ -18,11 +19,9 @@ def recover_missing_chips(data: TicketData) -> DataFrame:
     Without it such taps form a second ticket in the link. Ties go to the earlier tap, then to
     the smallest hash. A number whose chip was never read gets null.
     """
-    tap = ["ticket_num", "moment"]
-    taps = data.subway.where(filled(*tap))
-    unread = taps.where(F.col("hash_ticket_uid").isNull()).select(*tap).distinct()
-    donors = taps.where(filled("hash_ticket_uid")).select(*tap, "hash_ticket_uid").distinct()
-    return join_nearest(unread, donors, ["ticket_num"]).select(
+    taps = data.subway.where(filled("ticket_num", "moment"))
+    busy = find_busy_keys(data.subway, "ticket_num")
+    return join_nearest_value(taps, ["ticket_num"], "hash_ticket_uid", busy).select(
         "ticket_num",
         F.col("moment").alias("psg_date"),
         F.col("event.hash_ticket_uid").alias("recovered_uid"),

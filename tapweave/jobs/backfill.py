@@ -11,7 +11,7 @@ from tapweave.plans.windows import link_windows
 from tapweave.relations.table import open_relations
 from tapweave.schemas import LINK_SOURCES
 from tapweave.settings import Settings
-from tapweave.sinks.records import RecordFolder
+from tapweave.folders import Folder
 from tapweave.sources.ticket_data import TicketData
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def run_backfill(
     ends = DateWindow(as_date(first_end, "first_end"), as_date(last_end, "last_end")).days()
     data = TicketData.from_catalog(spark, settings, required=LINK_SOURCES)
     relations = open_relations(spark, destination)
-    progress = RecordFolder(spark, progress_dir)
+    progress = Folder(spark, progress_dir)
     finished = set(progress.names())
     pending = [end for end in ends if end.isoformat() not in finished]
     for start in range(0, len(pending), days_per_pass):

@@ -32,7 +32,7 @@ from tapweave.plans.link import link_summaries
 from tapweave.relations.table import open_relations
 from tapweave.schemas import BIGINT, DATE, LINK_SOURCES, MOMENT, SUBWAY_TICKET, TEXT, layout
 from tapweave.settings import Settings
-from tapweave.sinks.records import RecordFolder
+from tapweave.folders import Folder
 from tapweave.sinks.table import Partition, PartitionedTable, partitions_of
 from tapweave.sources.ticket_data import TicketData
 from tapweave.workspace import checkpoint
@@ -111,7 +111,7 @@ def run_incremental_link(
     """
     data = TicketData.from_catalog(spark, settings, required=LINK_SOURCES)
     coverage = Coverage(window, loaded_before)
-    runs = RecordFolder(spark, f"{state_dir}/runs")
+    runs = Folder(spark, f"{state_dir}/runs")
     finished = runs.names()
     previous = Coverage.from_record(runs.read(finished[-1])) if finished else None
     if previous and not coverage.follows(previous):

@@ -1,18 +1,21 @@
 """Joins to the closest event in time.
 
 A range join would pair each probe with every event near it. Here probes and events are sorted
-together within a time slice, and each probe reads off its neighbour. Both operators add a struct
-`event` with the moment and the other non-key columns of the chosen event. Among events of the
-same moment, the one whose other columns sort first is chosen.
+together, and each probe reads off its neighbour. Both operators add a struct `event` with the
+moment and the other non-key columns of the chosen event. Among events of the same moment, the one
+whose other columns sort first is chosen.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapweave.operators.slices import SLICE_LENGTH, with_slice, with_slices_reached
+from tapweave.functions.dates import MICROSECOND, elapsed
+from tapweave.operators.slices import SLICE_LENGTH, recombine, with_slice, with_slices_reached
+
+Direction = Callable[[str], Column]
 
 
 def join_latest_before(
@@ -22,66 +25,75 @@ def join_latest_before(
     tolerance: timedelta,
     slice_length: timedelta = SLICE_LENGTH,
 ) -> DataFrame:
-    """Keep the probes with an event of their key 0 to `tolerance` earlier, and add the latest."""
-    reaching = with_slices_reached(_packed(events, keys), tolerance, slice_length)
-    rows = with_slice(probes, slice_length).unionByName(reaching, allowMissingColumns=True)
+    """Keep the probes with an event of their key 0 to `tolerance` earlier, and add the latest.
+
+    Slices need no summary rows here, so all keys are sliced. Neither input should hold copies.
+    """
+    others = [name for name in events.columns if name not in (*keys, "moment")]
+    packed = events.select(*keys, "moment", F.struct("moment", *others).alias("event"))
+    reaching = with_slices_reached(packed, tolerance, slice_length)
     return (
-        rows.withColumn("latest", _last_event(_slice_order(keys, F.asc), Window.currentRow))
+        with_slice(probes, slice_length)
+        .unionByName(reaching, allowMissingColumns=True)
+        .withColumn("latest", _event_passed_last(keys, F.asc))
         .where(_is_probe() & (F.col("moment") - F.col("latest.moment") <= F.lit(tolerance)))
         .select(*probes.columns, F.col("latest").alias("event"))
     )
 
 
-def join_nearest(
-    probes: DataFrame,
-    events: DataFrame,
+def join_nearest_value(
+    rows: DataFrame,
     keys: Sequence[str],
+    column: str,
+    busy: Column,
     slice_length: timedelta = SLICE_LENGTH,
 ) -> DataFrame:
-    """Add to every probe the nearest event of its key, at any distance; the earlier one on a tie.
+    """For each key and moment at which `column` is null, the nearest event at which it is not.
 
-    `event` is null if the key has no events.
+    The event may lie at any distance, and the earlier one wins a tie. It is null if there is none.
     """
-    rows = probes.unionByName(_packed(events, keys), allowMissingColumns=True)
-    forwards, backwards = _slice_order(keys, F.asc), _slice_order(keys, F.desc)
-    rows = with_slice(rows, slice_length).withColumns(
-        {
-            "before": _last_event(forwards, up_to=Window.currentRow),
-            "after": _last_event(backwards, up_to=Window.currentRow),
-            "last_of_slice": _last_event(forwards, up_to=Window.unboundedFollowing),
-            "first_of_slice": _last_event(backwards, up_to=Window.unboundedFollowing),
-            "position": F.row_number().over(forwards),
-        }
-    )
-    slices = Window.partitionBy(*keys)
-    outside = rows.where(F.col("position") == 1).select(
-        *keys,
-        "slice",
-        _last_event(slices.orderBy(F.asc("slice")), -1, "last_of_slice").alias("before_slice"),
-        _last_event(slices.orderBy(F.desc("slice")), -1, "first_of_slice").alias("after_slice"),
-    )
-    before, after = F.coalesce("before", "before_slice"), F.coalesce("after", "after_slice")
+    event = F.when(F.col(column).isNotNull(), F.struct("moment", column))
+    rows = rows.select(*keys, "moment", event.alias("event"))
+    sliced = with_slice(rows.where(busy).distinct(), slice_length)
+    before, after = _event_passed_last(keys, F.asc), _event_passed_last(keys, F.desc)
     after_is_nearer = after["moment"] - F.col("moment") < F.col("moment") - before["moment"]
-    nearest = F.when(before.isNull() | after_is_nearer, after).otherwise(before)
-    answered = rows.where(_is_probe()).join(outside, [*keys, "slice"])
-    return answered.select(*probes.columns, nearest.alias("event"))
-
-
-def _packed(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    others = [name for name in events.columns if name not in (*keys, "moment")]
-    return events.select(*keys, "moment", F.struct("moment", *others).alias("event"))
+    return (
+        recombine(rows.where(~busy), sliced.unionByName(_events_around_slices(sliced, keys)))
+        .withColumn("nearest", F.when(before.isNull() | after_is_nearer, after).otherwise(before))
+        .where(_is_probe())
+        .distinct()
+        .select(*keys, "moment", F.col("nearest").alias("event"))
+    )
 
 
 def _is_probe() -> Column:
     return F.col("event").isNull()
 
 
-def _slice_order(keys: Sequence[str], direction: Callable[[str], Column]) -> WindowSpec:
-    """A slice in time order. Within a moment, the chosen event comes last before the probes."""
+def _event_passed_last(keys: Sequence[str], direction: Direction) -> Column:
+    """The last event on the way through a slice to a row. A moment's events precede its probes."""
     in_slice = Window.partitionBy(*keys, "slice")
-    return in_slice.orderBy(direction("moment"), F.desc_nulls_last("event"))
+    order = in_slice.orderBy(direction("moment"), F.desc_nulls_last("event"))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last("event", ignorenulls=True).over(so_far)
 
 
-def _last_event(order: WindowSpec, up_to: int, column: str = "event") -> Column:
-    frame = order.rowsBetween(Window.unboundedPreceding, up_to)
-    return F.last(column, ignorenulls=True).over(frame)
+def _events_around_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each slice, a copy of its key's last event before it and first event after it."""
+
+    def carried(event: str, direction: Direction) -> Column:
+        order = Window.partitionBy(*keys).orderBy(direction("slice"))
+        slices_passed = order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(event, ignorenulls=True).over(slices_passed)
+
+    latest_first = F.struct(-elapsed(F.col("moment"), MICROSECOND), "event")
+    return (
+        sliced.groupBy("slice", *keys)
+        .agg(
+            F.min("event").alias("first"),
+            F.min(F.when(~_is_probe(), latest_first))["event"].alias("last"),
+        )
+        .withColumn("around", F.array(carried("last", F.asc), carried("first", F.desc)))
+        .select(*keys, "slice", F.explode(F.array_compact("around")).alias("event"))
+        .withColumn("moment", F.col("event.moment"))
+    )

@@ -1,48 +1,54 @@
-"""Numbering and sessionizing each key's events, one time slice per task."""
+"""Numbering and sessionizing each key's events in time order."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapweave.operators.slices import SLICE_LENGTH, with_slice
+from tapweave.operators.slices import ALL_TIME, SLICE_LENGTH, recombine, with_slice
+
+
+def distinct_by_key(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop copies in a shuffle that a window over `keys` can reuse. No group may be large."""
+    return events.repartition(*keys).distinct()
 
 
 def number_events(
     events: DataFrame,
     keys: Sequence[str],
-    then_by: Sequence[str] = (),
+    busy: Column,
     only_keys: DataFrame | None = None,
     slice_length: timedelta = SLICE_LENGTH,
 ) -> DataFrame:
-    """Number each key's events from 1 by `moment`, then by `then_by`.
+    """Number each key's distinct events from 1 by `moment`, then by their other columns.
 
-    Adds `event_no`, and `previous`, a struct of the ordering columns of the event before. With
-    `only_keys`, other keys are left out; they are matched by slice, where no key is hot.
+    Adds `event_no`, and `previous`, a struct of the non-key columns of the event before. With
+    `only_keys`, other keys are left out, at a point where that needs no shuffle of the events.
     """
-    event = F.struct("moment", *then_by)
-    in_slice = Window.partitionBy(*keys, "slice").orderBy("moment", *then_by)
-    numbered = with_slice(events, slice_length).withColumns(
-        {
-            "position": F.row_number().over(in_slice),
-            "previous": F.lag(event).over(in_slice),
-            "ends_slice": F.lead("moment").over(in_slice).isNull(),
-        }
-    )
+    order = ["moment", *(name for name in events.columns if name not in (*keys, "moment"))]
+    event, slice_key = F.struct(*order), [*keys, "slice"]
+    sliced = with_slice(events.where(busy).distinct(), slice_length)
+
     by_slice = Window.partitionBy(*keys).orderBy("slice")
-    carried = numbered.where("ends_slice").select(
-        *keys,
-        "slice",
-        (F.sum("position").over(by_slice) - F.col("position")).alias("events_before"),
-        F.lag(event).over(by_slice).alias("last_before"),
+    carried = sliced.groupBy("slice", *keys).agg(
+        (F.sum(F.count("*")).over(by_slice) - F.count("*")).alias("events_before"),
+        F.lag(F.max(event)).over(by_slice).alias("last_before"),
     )
     if only_keys is not None:
-        carried = carried.join(only_keys, list(keys), "left_semi")
-    return numbered.join(carried, [*keys, "slice"]).select(
-        *events.columns,
-        (F.col("events_before") + F.col("position")).alias("event_no"),
-        F.coalesce("previous", "last_before").alias("previous"),
+        carried = only_keys.join(carried, list(keys), "left").fillna(ALL_TIME, ["slice"])
+
+    in_slice = Window.partitionBy(*slice_key).orderBy(*order)
+    return (
+        distinct_by_key(recombine(events.where(~busy), sliced), slice_key)
+        .withColumn("position", F.row_number().over(in_slice))
+        .withColumn("previous", F.lag(event).over(in_slice))
+        .join(carried, slice_key, "left" if only_keys is None else "inner")
+        .select(
+            *events.columns,
+            (F.zeroifnull("events_before") + F.col("position")).alias("event_no"),
+            F.coalesce("previous", "last_before").alias("previous"),
+        )
     )
 
 
@@ -52,8 +58,8 @@ def number_sessions(
     """Give the same `session` to spans that follow each other with pauses of at most `gap`.
 
     Spans run from `started_at` to `ended_at` and may overlap. `opens_session` marks the first
-    of each session. All spans of a key are sorted together, so `keys` must either include the
-    slice, or the spans must already be the sessions of single slices.
+    of each session. All spans of a key are sorted together, so for a busy key either `keys` must
+    include the slice, or the spans must already be the sessions of single slices.
     """
     in_order = Window.partitionBy(*keys).orderBy("started_at", *then_by)
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -68,11 +74,12 @@ def merge_spans(
     keys: Sequence[str],
     gap: timedelta,
     totals: Sequence[str],
+    busy: Column,
     slice_length: timedelta = SLICE_LENGTH,
 ) -> DataFrame:
     """Merge each key's spans into sessions and add up their `totals` columns.
 
-    Spans are merged within the slice in which they start, and the results across slices.
+    The spans of a busy key are first merged within the slice in which they start.
     """
 
     def merge(parts: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -81,6 +88,7 @@ def merge_spans(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             *(F.sum(total).alias(total) for total in totals),
-        ).drop("session")
+        ).drop("slice", "session")
 
-    return merge(merge(with_slice(spans, slice_length, "started_at"), [*keys, "slice"]), keys)
+    sliced = with_slice(spans.where(busy), slice_length, "started_at")
+    return merge(spans.where(~busy).unionByName(merge(sliced, ["slice", *keys])), keys)

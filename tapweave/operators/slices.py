@@ -1,9 +1,12 @@
-"""Time slices, by which ordered work on one key is spread over many tasks.
+"""Time slices, by which ordered work on a busy key is spread over many tasks.
 
-A window over a ticket sorts all of the ticket's rows in one task. The operators of this package
-instead sort within a ticket and a slice of time. What one slice must know of its neighbours is
-either copied to it, or passed along in one summary row per slice. The calendar bounds the number
-of such rows, however busy the ticket is.
+A window over a ticket sorts all of the ticket's rows in one task. For an ordinary ticket that is
+the cheapest plan: one shuffle and one sort. The rows of a busy ticket are instead sorted within
+slices of time. What one slice must know of its neighbours is either copied to it, or passed along
+in one summary row per slice. The calendar bounds the number of such rows.
+
+Operators take the condition `busy` to tell the two kinds apart. It must depend on the key alone,
+and it decides only how the work is divided: any such condition gives the same result.
 
 Events carry their time in the column `moment`. Neither it nor a key may be null.
 """
@@ -17,10 +20,35 @@ from tapweave.functions.dates import MICROSECOND, after_micros, elapsed
 
 SLICE_LENGTH = timedelta(hours=6)
 
+# The one slice of a key that is not busy.
+ALL_TIME = -1
+
+BUSY_ROWS = 5_000
+MAX_BUSY_KEYS = 10_000
+COUNTED_SHARE = 0.01
+
+
+def find_busy_keys(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for the values of `key` with more than about `BUSY_ROWS` rows.
+
+    Sizes are estimated at once, by a job that reads one column and shuffles a hundredth of it.
+    Only the `MAX_BUSY_KEYS` largest are named. Any other value has at most one in that many of
+    all rows, which is an ordinary load for a task.
+    """
+    counted = rows.select(key).where(F.col(key).isNotNull()).sample(COUNTED_SHARE, seed=0)
+    sizes = counted.groupBy(key).count().where(F.col("count") > BUSY_ROWS * COUNTED_SHARE)
+    return F.col(key).isin([row[key] for row in sizes.orderBy(F.desc("count")).take(MAX_BUSY_KEYS)])
+
 
 def with_slice(events: DataFrame, length: timedelta, time: str = "moment") -> DataFrame:
     """Add the number of each event's slice as `slice`."""
-    return events.withColumn("slice", elapsed(F.col(time), length))
+    return events.withColumn("slice", F.coalesce(elapsed(F.col(time), length), F.lit(ALL_TIME)))
+
+
+def recombine(ordinary: DataFrame, sliced: DataFrame) -> DataFrame:
+    """The rows of ordinary keys and the sliced rows of busy ones, to be shuffled together."""
+    whole = ordinary.withColumn("slice", F.lit(ALL_TIME))
+    return whole.union(sliced.select(*whole.columns))
 
 
 def slice_start(length: timedelta) -> Column:

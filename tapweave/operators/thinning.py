@@ -19,6 +19,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapweave.functions.arrays import count_below
 from tapweave.functions.dates import MICROSECOND, after_micros, elapsed
 from tapweave.operators.slices import SLICE_LENGTH, with_slice
 
@@ -40,7 +41,7 @@ def thin_events(
         .agg(F.sort_array(F.collect_set(elapsed(F.col("moment"), MICROSECOND))).alias("ticks"))
         .withColumns(
             {
-                "successors": F.transform(ticks, lambda at: _count_below(ticks, at + wait_ticks)),
+                "successors": F.transform(ticks, lambda at: count_below(ticks, at + wait_ticks)),
                 "hops": F.sequence(F.lit(1), F.least(F.size(ticks), F.lit(slice_length // wait))),
             }
         )
@@ -68,7 +69,7 @@ def _outcomes(slices: DataFrame, keys: Sequence[str], wait: int, length: int) ->
     """
     ticks, start = F.col("ticks"), F.col("slice") * length
     near_border = (ticks[0] < start + wait) | (F.element_at(ticks, -1) + wait > start + length)
-    entries = F.slice(ticks, 1, _count_below(ticks, start + wait) + 1)
+    entries = F.slice(ticks, 1, count_below(ticks, start + wait) + 1)
     blocks_until = F.transform(entries, lambda _, n: ticks[F.element_at(_chain(n), -1)] + wait)
     outcome = F.struct("slice", entries.alias("entries"), blocks_until.alias("blocks_until"))
     return slices.where(near_border).select(*keys, outcome.alias("outcome"))
@@ -78,7 +79,7 @@ def _blocks_between_slices(outcomes: DataFrame, keys: Sequence[str]) -> DataFram
     """Per slice, how many leading events are `blocked` in it and `blocked_next` after it."""
 
     def enter_slice(past: Column, outcome: Column) -> Column:
-        blocked = _count_below(outcome["entries"], past["until"])
+        blocked = count_below(outcome["entries"], past["until"])
         block = F.struct(outcome["slice"].alias("slice"), blocked.alias("blocked"))
         return F.struct(
             F.coalesce(F.get(outcome["blocks_until"], blocked), past["until"]).alias("until"),
@@ -112,14 +113,3 @@ def _chain(first: Column) -> Column:
         return F.when(in_slice, F.concat(kept, F.array(following))).otherwise(kept)
 
     return F.aggregate("hops", F.array(first), hop)
-
-
-def _count_below(ascending: Column, bound: Column) -> Column:
-    """How many values of a sorted, non-empty array are below `bound`, by binary search."""
-
-    def narrow(below: Column, bit: Column) -> Column:
-        further = below + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ascending, further - 1) < bound, further).otherwise(below)
-
-    top_bit = F.ceil(F.log2(F.size(ascending))).cast("int")
-    return F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), narrow)

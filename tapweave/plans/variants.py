@@ -18,6 +18,7 @@ from tapweave.plans.link import (
 )
 from tapweave.schemas import LINK_FIGURES, LINK_KEY, SUBWAY_TICKET, TYPED_NUMBER
 from tapweave.sources.ticket_data import TicketData
+from tapweave.workspace import materialize
 
 # A validity outside this range, one day to a century, is a typing error.
 PLAUSIBLE_VALID_DAYS = (1, 36_500)
@@ -53,16 +54,13 @@ def link_loose_names(data: TicketData) -> DataFrame:
     """Link although validators spell a type with other case, spacing or Unicode form.
 
     Names are reported as the map spells them. `recovered` marks the rows that the exact link
-    misses because no pass spells the name that way.
+    misses because no pass spells the name that way. Each spelling is folded once, not per pass.
     """
-    folded_name = fold_name(F.col("public_ticket_type_nm"))
-    pairings = broadcast_if_small(data.pairings.withColumn("folded_name", folded_name))
-    passes = (
-        data.surface.where(filled("ticket_num", "public_ticket_type_nm"))
-        .withColumn("folded_name", folded_name)
-        .withColumnRenamed("public_ticket_type_nm", "spelling")
-        .join(pairings, "folded_name")
-    )
+    passes = data.surface.where(filled("ticket_num", "public_ticket_type_nm"))
+    passes = passes.withColumnRenamed("public_ticket_type_nm", "spelling")
+    same_name = fold_name(F.col("spelling")) == fold_name(F.col("public_ticket_type_nm"))
+    spellings = passes.select("spelling").distinct().join(data.pairings, same_name)
+    passes = passes.join(broadcast_if_small(materialize(spellings, "spellings")), "spelling")
     misspelt = (F.col("spelling") != F.col("public_ticket_type_nm")).alias("misspelt")
     surface = (
         passes.withColumn("use", F.struct("public_ticket_type_nm", misspelt))

@@ -1,64 +1,73 @@
 """The tickets that the link's inner joins drop, each with the first reason that applies."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapweave.operators.filters import filled
-from tapweave.operators.joins import broadcast_if_small, join_null_safe
-from tapweave.plans.link import linkable_passages
+from tapweave.operators.joins import as_lookup, join_null_safe
 from tapweave.schemas import SUBWAY_TICKET, SURFACE_TICKET, TYPED_NUMBER
 from tapweave.sources.ticket_data import TicketData, in_surface_terms
 
+TYPE = "ticket_type_id"
+NAME = "public_ticket_type_nm"
+
 
 def unlinked_subway_tickets(data: TicketData) -> DataFrame:
     """Subway tickets without a link, with their number of distinct passages."""
+    on_surface = _partners_by_number(data.surface.join(data.pairings, NAME, "left"), TYPE)
     tickets = (
         data.subway.groupBy(*SUBWAY_TICKET)
         .agg(F.count_distinct("psg_id").alias("passages"))
-        .transform(_look_up, "goods", data.current_goods, ["ticket_type_id"])
-        .transform(_look_up, "map", data.pairings, ["ticket_type_id"])
-        .transform(_look_up, "surface", data.surface, ["ticket_num"])
-        .transform(_look_up, "link", data.typed_surface, TYPED_NUMBER)
+        .transform(_look_up, "goods", data.current_goods, TYPE)
+        .transform(_look_up, "map", data.pairings, TYPE)
+        .transform(join_null_safe, on_surface, ["ticket_num"], "left")
     )
     reason = (
         F.when(~filled(*TYPED_NUMBER), "null_key")
         .when(_absent_from("goods"), "no_goods")
         .when(_absent_from("map"), "no_map")
-        .when(_absent_from("surface"), "no_surface_pass")
-        .when(_absent_from("link"), "type_mismatch")
+        .when(~filled("partners"), "no_surface_pass")
+        .when(~F.array_contains("partners", F.col(TYPE)), "type_mismatch")
     )
-    return tickets.select(*SUBWAY_TICKET, reason.alias("reason"), "passages").where(filled("reason"))
+    explained = tickets.select(*SUBWAY_TICKET, reason.alias("reason"), "passages")
+    return explained.where(filled("reason"))
 
 
 def unlinked_surface_tickets(data: TicketData) -> DataFrame:
     """Surface tickets that no subway ticket links to, with their number of distinct passes."""
-    name = ["public_ticket_type_nm"]
-    linkable = linkable_passages(data).join(data.pairings, "ticket_type_id")
+    linkable = as_lookup(data.pairings.join(data.current_types, TYPE, "left_semi"))
+    on_subway = _partners_by_number(data.subway.join(linkable, TYPE, "left"), NAME)
     tickets = (
         data.surface.groupBy(*SURFACE_TICKET)
         .agg(F.count_distinct("pass_id").alias("passes"))
-        .transform(_look_up, "map", data.pairings, name)
-        .transform(_look_up, "goods", data.pairings.join(data.current_types, "ticket_type_id"), name)
-        .transform(_look_up, "subway", data.subway, ["ticket_num"])
-        .transform(_look_up, "link", linkable, SURFACE_TICKET)
+        .transform(_look_up, "map", data.pairings, NAME)
+        .transform(_look_up, "goods", linkable, NAME)
+        .transform(join_null_safe, on_subway, ["ticket_num"], "left")
     )
     reason = (
         F.when(~filled(*SURFACE_TICKET), "null_key")
         .when(_absent_from("map"), "unknown_type")
         .when(_absent_from("goods"), "no_goods")
-        .when(_absent_from("subway"), "no_subway_passage")
-        .when(_absent_from("link"), "type_mismatch")
+        .when(~filled("partners"), "no_subway_passage")
+        .when(~F.array_contains("partners", F.col(NAME)), "type_mismatch")
     )
     explained = tickets.select(*SURFACE_TICKET, reason.alias("reason"), "passes")
     return in_surface_terms(explained.where(filled("reason")))
 
 
-def _look_up(tickets: DataFrame, place: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Note on each ticket whether its `keys` occur in `rows`."""
-    found = rows.select(*keys).distinct().withColumn(f"in_{place}", F.lit(True))
-    return join_null_safe(tickets, broadcast_if_small(found), keys, "left")
+def _partners_by_number(other_feed: DataFrame, partner: str) -> DataFrame:
+    """Each number of the other feed, with the types or names that it would link to.
+
+    These come from the type map, which bounds how many a number can have.
+    """
+    uses = other_feed.where(filled("ticket_num")).select("ticket_num", partner).distinct()
+    return uses.groupBy("ticket_num").agg(F.collect_list(partner).alias("partners"))
+
+
+def _look_up(tickets: DataFrame, place: str, dimension: DataFrame, key: str) -> DataFrame:
+    """Note on each ticket whether its `key` occurs in a dimension."""
+    found = as_lookup(dimension.select(key, F.lit(True).alias(f"in_{place}")))
+    return join_null_safe(tickets, found, [key], "left")
 
 
 def _absent_from(place: str) -> Column:

@@ -70,21 +70,11 @@ def stale_partitions(data: TicketData) -> DataFrame:
     """Per partition, the feed rows of its window that arrived after it was written.
 
     A stale partition needs a rerun. `tickets_affected` counts its numbers that missed a row.
-    Windows are listed by month, which makes the range match an equi-join.
     """
     relations = data.table("ticket_relations").withColumnRenamed("day", "partition")
-    months = F.sequence(month_start("first_day"), "last_day", F.make_ym_interval(months=F.lit(1)))
-    windows = partition_windows(data).withColumn("month", F.explode(months))
-    missed = (
-        data.feeds.withColumn("month", month_start("day"))
-        .join(broadcast_if_small(materialize(windows, "partition-windows")), "month")
-        .where(F.col("day").between(F.col("first_day"), F.col("last_day")))
-        .where(F.col("load_dttm") > F.col("written_at"))
-        .select("partition", "ticket_num", "feed")
-    )
     per_number = (
         relations.select("partition", "ticket_num", "process_dttm")
-        .unionByName(missed, allowMissingColumns=True)
+        .unionByName(_missed_rows(data), allowMissingColumns=True)
         .groupBy("partition", "ticket_num")
         .agg(
             F.max("process_dttm").alias("written_at"),
@@ -104,6 +94,31 @@ def stale_partitions(data: TicketData) -> DataFrame:
     )
 
 
+def _missed_rows(data: TicketData) -> DataFrame:
+    """Each feed row once for every `partition` that covers its day but was written before it came.
+
+    A year of nightly partitions covers each day 365 times. So rows are first checked against
+    their day's oldest partition, and only the few that are late for it meet the others.
+    """
+    months = F.sequence(month_start("first_day"), "last_day", F.make_ym_interval(months=F.lit(1)))
+    covered_days = materialize(
+        data.feeds.select("day", month_start("day").alias("month"))
+        .distinct()
+        .join(partition_windows(data).withColumn("month", F.explode(months)), "month")
+        .where(F.col("day").between(F.col("first_day"), F.col("last_day")))
+        .select("day", "partition", "written_at"),
+        "covered-days",
+    )
+    oldest = covered_days.groupBy("day").agg(F.min("written_at").alias("first_written_at"))
+    return (
+        data.feeds.join(broadcast_if_small(oldest), "day")
+        .where(F.col("load_dttm") > F.col("first_written_at"))
+        .join(broadcast_if_small(covered_days), "day")
+        .where(F.col("load_dttm") > F.col("written_at"))
+        .select("partition", "ticket_num", "feed")
+    )
+
+
 def _row_faults() -> dict[str, Column]:
     half_open = F.col("min_dt").isNull() != F.col("max_dt").isNull()
     return {

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tapweave.operators.filters import filled
 from tapweave.operators.sequences import number_events
+from tapweave.operators.slices import find_busy_keys
 from tapweave.rides.taps import TAP
 from tapweave.sources.ticket_data import TicketData
 
@@ -22,8 +23,8 @@ def station_pair_trips(data: TicketData) -> DataFrame:
     `chained_trips` end at the station of the next entry. `closing_trips` lead from the day's last
     entry back to its first. Two entries at the same station make no trip.
     """
-    entries = data.subway.where(filled(*TAP, "day")).select(*TAP, "day").distinct()
-    chained = number_events(entries, RIDER_DAY, then_by=["station_id"]).select(
+    entries = data.subway.where(filled(*TAP, "day")).select(*TAP, "day")
+    chained = number_events(entries, RIDER_DAY, find_busy_keys(data.subway, "ticket_num")).select(
         F.col("previous.station_id").alias("origin_id"),
         F.col("station_id").alias("destination_id"),
         F.lit(False).alias("closing"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tapweave.functions.feeds import on_subway, on_surface
 from tapweave.operators.filters import filled
 from tapweave.operators.ranking import top_per_group
-from tapweave.operators.sequences import number_events, number_sessions
+from tapweave.operators.sequences import distinct_by_key, number_events, number_sessions
 from tapweave.operators.slices import SLICE_LENGTH, with_slice
 from tapweave.schemas import SUBWAY, SURFACE, TYPED_NUMBER
 from tapweave.sources.ticket_data import TicketData
@@ -27,7 +27,7 @@ def ride_timeline(data: TicketData) -> DataFrame:
 
     Feeds sort by name, which puts the subway first when moments tie.
     """
-    rides = number_events(_rides(data), TYPED_NUMBER, ["feed"], only_keys=_subway_tickets(data))
+    rides = number_events(_ride_rows(data), TYPED_NUMBER, data.busy_number, _subway_tickets(data))
     return rides.select(
         *TYPED_NUMBER,
         F.col("event_no").alias("ride_no"),
@@ -43,20 +43,14 @@ def group_journeys(
 ) -> DataFrame:
     """One row per journey: a run of a ticket's rides with pauses of at most `gap`.
 
-    Every ride starts out as a leg. Legs are joined within time slices, and then across them.
+    Every ride starts out as a leg. A busy ticket's legs are first joined within time slices.
     """
-    legs = with_slice(_rides(data), slice_length).select(
-        *TYPED_NUMBER,
-        "slice",
-        F.col("moment").alias("started_at"),
-        F.col("moment").alias("ended_at"),
-        on_surface().alias("starts_on_surface"),
-        on_surface().alias("ends_on_surface"),
-        on_subway().cast("bigint").alias("subway_rides"),
-        on_surface().cast("bigint").alias("surface_rides"),
-        F.lit(0).alias("feed_changes"),
-    )
-    journeys = _join_legs(_join_legs(legs, [*TYPED_NUMBER, "slice"], gap), TYPED_NUMBER, gap)
+    rides, busy = _ride_rows(data), data.busy_number
+    ordinary = _as_legs(rides.where(~busy))
+    sliced = _as_legs(with_slice(rides.where(busy).distinct(), slice_length))
+    stretches = _join_legs(sliced, ["slice", *TYPED_NUMBER], gap).select(*ordinary.columns)
+    legs = distinct_by_key(ordinary.union(stretches), TYPED_NUMBER)
+    journeys = _join_legs(legs, TYPED_NUMBER, gap)
     return journeys.join(_subway_tickets(data), TYPED_NUMBER, "left_semi").select(
         *TYPED_NUMBER,
         "started_at",
@@ -71,7 +65,8 @@ def group_journeys(
 def top_tickets(data: TicketData, count: int = 10) -> DataFrame:
     """The most used tickets of each type, among those that ride both networks."""
     on_both = (
-        _rides(data)
+        _ride_rows(data)
+        .distinct()
         .groupBy(*TYPED_NUMBER)
         .agg(
             F.count_if(on_subway()).alias("subway_rides"),
@@ -86,16 +81,29 @@ def top_tickets(data: TicketData, count: int = 10) -> DataFrame:
     )
 
 
-def _rides(data: TicketData) -> DataFrame:
-    """Distinct rides by number and type, still including pairs that the subway never saw."""
-    timed = data.typed_feeds.where(filled("moment"))
-    return timed.select(*TYPED_NUMBER, "feed", "moment").distinct()
+def _ride_rows(data: TicketData) -> DataFrame:
+    """Rides by number and type, still with copies and with pairs that the subway never saw."""
+    return data.typed_feeds.where(filled("moment")).select(*TYPED_NUMBER, "feed", "moment")
 
 
 def _subway_tickets(data: TicketData) -> DataFrame:
     return data.subway.where(filled(*TYPED_NUMBER)).select(*TYPED_NUMBER).distinct()
 
 
+def _as_legs(rides: DataFrame) -> DataFrame:
+    return rides.withColumns(
+        {
+            "started_at": F.col("moment"),
+            "ended_at": F.col("moment"),
+            "starts_on_surface": on_surface(),
+            "ends_on_surface": on_surface(),
+            "subway_rides": on_subway().cast("bigint"),
+            "surface_rides": on_surface().cast("bigint"),
+            "feed_changes": F.lit(0),
+        }
+    ).drop("feed", "moment")
+
+
 def _join_legs(legs: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("started_at", "starts_on_surface")
     changes_feed = F.lag("ends_on_surface").over(in_order) != F.col("starts_on_surface")

@@ -68,11 +68,10 @@ def stop_flows(data: TicketData) -> DataFrame:
     taps = (
         data.feeds.select("ticket_num", "moment", stop_name().alias("node"))
         .where(filled("ticket_num", "moment", "node"))
-        .distinct()
         .withColumn("tap_dt", F.col("moment").cast("date"))
     )
     return (
-        number_events(taps, ["ticket_num", "tap_dt"], then_by=["node"])
+        number_events(taps, ["ticket_num", "tap_dt"], data.busy_number)
         .select(F.col("previous.node").alias("source"), F.col("node").alias("target"))
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")

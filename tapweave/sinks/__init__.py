@@ -1 +1 @@
-"""Writers for partitioned ORC tables, CSV folders and progress records."""
+"""Writers for partitioned ORC tables and CSV folders."""

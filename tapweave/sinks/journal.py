@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapweave.sinks.records import RecordFolder
+from tapweave.folders import Folder
 
 Write = Callable[[DataFrame, list[str | None]], None]
 
@@ -22,8 +22,8 @@ class Journal:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._staged_rows = RecordFolder(spark, f"{location}/rows")
-        self._entries = RecordFolder(spark, f"{location}/entries")
+        self._staged_rows = Folder(spark, f"{location}/rows")
+        self._entries = Folder(spark, f"{location}/entries")
 
     def run(self, rows: DataFrame, partitions: list[str | None], write: Write) -> None:
         """Stage `rows` and hand the staged copy to `write`. The entry never outlives the copy."""

@@ -1,0 +1,52 @@
+"""Upserts whose cost follows the changed rows rather than the size of the table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tapweave.operators.joins import broadcast_if_small, join_null_safe
+from tapweave.schemas import BIGINT, layout, types_of
+from tapweave.sinks.table import PartitionedTable
+
+MAX_BATCHES = 48
+
+
+class MergeOnReadTable:
+    """A keyed table that holds each batch of upserts as a partition. A key's latest row counts.
+
+    It suits tables whose changes fall everywhere, so that rewriting the touched partitions would
+    mean rewriting them all. Once more than `max_batches` have piled up, they are folded into one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        schema: StructType,
+        keys: Sequence[str],
+        max_batches: int = MAX_BATCHES,
+    ):
+        versions = layout(**types_of(schema), batch_id=BIGINT)
+        self._versions = PartitionedTable.open(spark, target, versions, "batch_id")
+        self._keys = keys
+        self._values = [name for name in schema.names if name not in keys]
+        self._max_batches = max_batches
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Make `rows` the current ones of their keys. The latest batch may be repeated."""
+        self._versions.append(rows.withColumn("batch_id", F.lit(batch_id)))
+        batches = self._versions.partitions()
+        if len(batches) > self._max_batches:
+            folded = self.read().withColumn("batch_id", F.lit(batch_id))
+            self._versions.rewrite_partitions(folded, covering=batches)
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """Each key's current row. `among` has some of the key's columns, and picks the keys."""
+        versions = self._versions.read()
+        if among is not None:
+            wanted = broadcast_if_small(among.distinct())
+            versions = join_null_safe(versions, wanted, among.columns, "left_semi")
+        latest = (F.max_by(name, "batch_id").alias(name) for name in self._values)
+        return versions.groupBy(*self._keys).agg(*latest)

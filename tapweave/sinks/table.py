@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tapweave.operators.joins import broadcast_if_small, join_null_safe
 from tapweave.session import session_options
 from tapweave.sinks.journal import Journal
-from tapweave.sinks.records import RecordFolder
+from tapweave.folders import Folder
 from tapweave.workspace import checkpoint
 
 # A partition is named by the text of its value. None stands for null, and for empty text,
@@ -73,7 +73,7 @@ class PartitionedTable:
         """
         name, folder = target, None
         if "/" in target:
-            folder = RecordFolder(spark, target)
+            folder = Folder(spark, target)
             name = f"tapweave_{hashlib.sha256(folder.location.encode()).hexdigest()[:20]}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING ORC "

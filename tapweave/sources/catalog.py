@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tapweave.schemas import TABLES
-from tapweave.sinks.records import RecordFolder
+from tapweave.folders import Folder
 
 
 def read_tables(spark: SparkSession, names: Mapping[str, str]) -> dict[str, DataFrame]:
@@ -39,7 +39,7 @@ def folder_as_catalog(
     names = {alias: f"{alias}_{suffix}" for alias in aliases}
     try:
         for alias, name in names.items():
-            if RecordFolder(spark, f"{data_dir}/{alias}.parquet").exists():
+            if Folder(spark, f"{data_dir}/{alias}.parquet").exists():
                 read_parquet_table(spark, data_dir, alias).createTempView(name)
         yield names
     finally:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tapweave.date_window import DateWindow
 from tapweave.operators.filters import current_versions, filled
 from tapweave.operators.joins import as_lookup
+from tapweave.operators.slices import find_busy_keys
 from tapweave.schemas import FEED_TABLES, SUBWAY, SURFACE
 from tapweave.settings import FAR_FUTURE, Settings
 from tapweave.sources.catalog import read_parquet_table, read_tables
@@ -99,6 +100,11 @@ class TicketData:
         """The rows of both feeds. A column that a feed lacks is null on its rows."""
         return self.subway.unionByName(self.surface, allowMissingColumns=True)
 
+    @cached_property
+    def busy_number(self) -> Column:
+        """Whether `ticket_num` has too many feed rows for one task. The first use runs a job."""
+        return find_busy_keys(self.feeds, "ticket_num")
+
     @cached_property
     def rides(self) -> DataFrame:
         """One row per distinct feed, number and moment, none of them null."""

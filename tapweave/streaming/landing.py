@@ -56,15 +56,19 @@ class PassageIngest(StreamJob):
         self._passages = PartitionedTable.open(spark, f"{folder}/passages", SUBWAY_PASSAGES)
 
     def writers(self) -> dict[str, DataStreamWriter]:
+        dated = self._deliveries.where(filled("day"))
         undated = self._deliveries.where(~filled("day")).writeStream.format("parquet")
         return {
-            "passages": for_each_batch(self._deliveries.where(filled("day")), self._store),
+            "passages": for_each_batch(dated, self._store, prepare=_first_deliveries),
             "quarantine": undated.option("path", f"{self.folder}/quarantine"),
         }
 
     def result(self) -> DataFrame:
         return self._passages.read()
 
-    def _store(self, deliveries: DataFrame, _batch_id: int) -> None:
-        passages = deliveries.groupBy(*PASSAGE).agg(F.min("load_dttm").alias("load_dttm"))
+    def _store(self, passages: DataFrame, _batch_id: int) -> None:
         self._passages.append_missing(passages, PASSAGE)
+
+
+def _first_deliveries(deliveries: DataFrame) -> DataFrame:
+    return deliveries.groupBy(*PASSAGE).agg(F.min("load_dttm").alias("load_dttm"))

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapweave.date_window import DateWindow
-from tapweave.functions.feeds import number_bucket, on_subway, on_surface
+from tapweave.functions.dates import month_start
+from tapweave.functions.feeds import on_subway, on_surface
 from tapweave.operators.figures import figure_columns
 from tapweave.operators.filters import filled
 from tapweave.plans.link import link_summaries, linkable_passages
-from tapweave.schemas import INT, SUBWAY, SUBWAY_TICKET, SURFACE, TYPED_NUMBER, link_layout
+from tapweave.schemas import LINK_KEY, SUBWAY, SUBWAY_TICKET, SURFACE, TYPED_NUMBER, link_layout
+from tapweave.sinks.merge_on_read import MergeOnReadTable
 from tapweave.sinks.table import PartitionedTable
 from tapweave.sources.ticket_data import TicketData
 from tapweave.streaming.runner import StreamJob, for_each_batch
@@ -26,50 +28,51 @@ class LiveLink(StreamJob):
     """Keep `<folder>/links` equal to a link run over all rows of `window` that have arrived.
 
     The state holds the window's distinct moments, which exact counts need, and each ticket's
-    running figures. A batch upserts the summaries that it changed, and links their buckets anew.
+    running figures. A batch upserts the summaries that it changed and the links of their tickets,
+    and writes nothing else. Readers take each link's row with the greatest `batch_id`, as
+    `result` does.
     """
 
     def __init__(self, spark: SparkSession, data: TicketData, folder: str, window: DateWindow):
         super().__init__(spark, folder)
         self._data = data
         self._changes = _running_summaries(data.within(window))
-        self._summaries = PartitionedTable.open(
-            spark, f"{folder}/summaries", self._changes.schema, "bucket"
-        )
-        self._links = PartitionedTable.open(
-            spark, f"{folder}/links", link_layout(bucket=INT), "bucket"
+        self._summaries = MergeOnReadTable(
+            spark, f"{folder}/summaries", self._changes.schema, SUMMARY_KEY
         )
+        self._links = MergeOnReadTable(spark, f"{folder}/links", link_layout(), LINK_KEY)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"links": for_each_batch(self._changes, self._store)}
 
     def result(self) -> DataFrame:
-        return self._links.read().drop("bucket")
+        return self._links.read()
 
-    def _store(self, changes: DataFrame, _batch_id: int) -> None:
-        buckets = self._summaries.upsert(changes, SUMMARY_KEY)
-        links = link_summaries(self._summaries.read(buckets), self._data)
-        self._links.replace_partitions(links.withColumn("bucket", number_bucket()))
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        self._summaries.upsert(changes, batch_id)
+        summaries = self._summaries.read(among=changes.select(*TYPED_NUMBER))
+        self._links.upsert(link_summaries(summaries, self._data), batch_id)
 
 
 class FirstLinkNotices(StreamJob):
     """Append one notice to `<folder>/notices` as soon as both feeds have shown a ticket.
 
-    The state is two load times per number, type and name.
+    The state is each feed's first sighting per number, type and name. A batch passes on only the
+    links that it completed, so a repeat of it is recognized within their month's partition.
     """
 
     def __init__(self, spark: SparkSession, data: TicketData, folder: str):
         super().__init__(spark, folder)
-        self._linked = _first_sightings(data)
+        self._linked = _completed_links(data)
         self._notices = PartitionedTable.open(
-            spark, f"{folder}/notices", self._linked.schema, "bucket"
+            spark, f"{folder}/notices", self._linked.schema, "month"
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"notices": for_each_batch(self._linked, self._store)}
 
     def result(self) -> DataFrame:
-        return self._notices.read().drop("bucket")
+        return self._notices.read().drop("month")
 
     def _store(self, linked: DataFrame, _batch_id: int) -> None:
         self._notices.append_missing(linked, NOTICE_KEY)
@@ -89,25 +92,30 @@ def _running_summaries(data: TicketData) -> DataFrame:
         .dropDuplicates()
         .groupBy(*SUMMARY_KEY)
         .agg(*figure_columns(F.count("moment")))
-        .withColumn("bucket", number_bucket())
     )
 
 
-def _first_sightings(data: TicketData) -> DataFrame:
+def _completed_links(data: TicketData) -> DataFrame:
+    """The links whose second feed was first seen in this batch, which its start time names."""
+    this_batch = F.current_timestamp()
     subway, surface = F.col("subway_at"), F.col("surface_at")
     completed_by = F.when(subway > surface, SUBWAY).when(surface > subway, SURFACE)
     return (
-        data.paired_feeds.groupBy(*NOTICE_KEY)
+        data.paired_feeds.withColumn("batch", this_batch)
+        .groupBy(*NOTICE_KEY)
         .agg(
             F.min(F.when(on_subway(), F.col("load_dttm"))).alias("subway_at"),
             F.min(F.when(on_surface(), F.col("load_dttm"))).alias("surface_at"),
+            F.min(F.when(on_subway(), F.col("batch"))).alias("subway_batch"),
+            F.min(F.when(on_surface(), F.col("batch"))).alias("surface_batch"),
         )
         .where(filled("subway_at", "surface_at"))
+        .where(this_batch.isin(F.col("subway_batch"), F.col("surface_batch")))
         .select(
             *NOTICE_KEY,
             F.least(subway, surface).alias("first_seen_at"),
             F.greatest(subway, surface).alias("linked_at"),
             completed_by.otherwise("both").alias("completed_by"),
-            number_bucket().alias("bucket"),
         )
+        .withColumn("month", month_start("linked_at"))
     )

@@ -19,6 +19,7 @@ from tapweave.functions.dates import as_instant
 from tapweave.schemas import TABLES
 from tapweave.session import session_options
 from tapweave.sources.ticket_data import TicketData
+from tapweave.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -54,21 +55,24 @@ def with_event_time(rows: DataFrame, moment: Column, lateness: timedelta) -> Dat
     return rows.withColumn("event_time", as_instant(moment)).withWatermark("event_time", delay)
 
 
-def for_each_batch(changes: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand each batch's new and changed rows to `store`, computing them only once.
+def for_each_batch(
+    changes: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataStreamWriter:
+    """Hand each batch's new and changed rows to `store`, after `prepare` if that is given.
 
-    Spark turns adaptive execution off for a stateful stream. The writes are plain batch jobs,
-    which need it to split skewed joins and large partitions, so it is turned on around them.
+    Every use of a batch would run its stateful operators again, so the rows are first written to
+    scratch space. `store` reads them in the job's own session, because Spark turns off adaptive
+    execution in that of a stateful stream.
     """
+    spark = changes.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.count():
-                with session_options(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                    store(batch, batch_id)
-        finally:
-            batch.unpersist()
+        with scratch_scope(spark):
+            rows = materialize(prepare(batch) if prepare else batch, "batch", reader=spark)
+            if not rows.isEmpty():
+                store(rows, batch_id)
 
     return changes.writeStream.outputMode("update").foreachBatch(handle)
 

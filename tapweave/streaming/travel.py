@@ -7,16 +7,22 @@ stored at once and corrected when a late row changes them, so nothing waits for
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tapweave.functions.dates import hour_start, month_start, week_start
+from tapweave.functions.arrays import count_below
+from tapweave.functions.dates import MICROSECOND, hour_start, month_start, week_start
 from tapweave.functions.feeds import arrived_within, on_subway, on_surface
-from tapweave.operators.as_of import join_latest_before
 from tapweave.operators.filters import filled
 from tapweave.operators.sequences import merge_spans
-from tapweave.operators.slices import SLICE_LENGTH, slice_start, with_slice, with_slices_reached
+from tapweave.operators.slices import (
+    SLICE_LENGTH,
+    find_busy_keys,
+    slice_start,
+    with_slice,
+    with_slices_reached,
+)
 from tapweave.rides.journeys import TRANSFER_TIME
 from tapweave.schemas import BIGINT, BOOLEAN, DATE, MOMENT, SURFACE_TICKET, TEXT, layout
 from tapweave.sinks.table import PartitionedTable
@@ -106,26 +112,18 @@ class LiveTransfers(StreamJob):
             .union(watermarked(with_slice(passes, SLICE_LENGTH)))
             .groupBy("event_time", *SURFACE_TICKET)
             .agg(
-                F.collect_set(F.when(on_subway(), F.col("moment"))).alias("entries"),
+                F.sort_array(F.collect_set(F.when(on_subway(), F.col("moment")))).alias("entries"),
                 F.collect_set(F.when(on_surface(), F.col("moment"))).alias("boardings"),
             )
             .where((F.size("entries") > 0) & (F.size("boardings") > 0))
         )
-        return {"transfers": for_each_batch(slices, self._store)}
+        return {"transfers": for_each_batch(_match_within(slices), self._store)}
 
     def result(self) -> DataFrame:
         return self._transfers.read().drop("week")
 
-    def _store(self, slices: DataFrame, _batch_id: int) -> None:
-        boardings = slices.select(*SURFACE_TICKET, F.explode("boardings").alias("moment"))
-        entries = slices.select(*SURFACE_TICKET, F.explode("entries").alias("moment"))
-        transfers = join_latest_before(boardings, entries, SURFACE_TICKET, TRANSFER_TIME).select(
-            *boardings.columns,
-            F.col("event.moment").alias("psg_date"),
-            week_start("moment").alias("week"),
-        )
-        key = ["ticket_code", "ticket_type", "pass_datetime"]
-        self._transfers.upsert(in_surface_terms(transfers), key)
+    def _store(self, transfers: DataFrame, _batch_id: int) -> None:
+        self._transfers.upsert(transfers, ["ticket_code", "ticket_type", "pass_datetime"])
 
 
 class LiveSessions(StreamJob):
@@ -172,6 +170,21 @@ class LiveSessions(StreamJob):
             keys=["ticket_num"],
             gap=TRANSFER_TIME,
             totals=["subway_rides", "surface_rides"],
+            busy=find_busy_keys(rides, "ticket_num"),
         )
         stamps = {"batch_id": F.lit(batch_id), "week": week_start("ended_at")}
         self._sessions.rewrite_partitions(sessions.withColumns(stamps), covering=weeks)
+
+
+def _match_within(slices: DataFrame) -> DataFrame:
+    """The transfers of each slice, from its `boardings` and its sorted `entries`."""
+
+    def with_latest_entry(boarding: Column) -> Column:
+        position = count_below(F.col("entries"), boarding + F.lit(MICROSECOND)) - 1
+        return F.struct(boarding.alias("moment"), F.get("entries", position).alias("psg_date"))
+
+    return in_surface_terms(
+        slices.select(*SURFACE_TICKET, F.inline(F.transform("boardings", with_latest_entry)))
+        .where(F.col("moment") - F.col("psg_date") <= F.lit(TRANSFER_TIME))
+        .withColumn("week", week_start("moment"))
+    )

@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapweave.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -23,7 +30,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/tapweave/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put a block's scratch paths in a new folder, and remove that once the block has succeeded.
+
+    Results that are built in the block must also be written or collected in it.
+    """
+    with Folder(spark, _scratch_folder(spark)).staging_subfolder() as own:
+        outer = _scope_folder.set(own.location)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -32,12 +53,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write `rows` to the shared folder and read them back, in their own session or in `reader`.
 
     Unlike a checkpoint, a written table tells Spark its real size, which later joins need in
     order to choose between a broadcast and a shuffle.
     """
-    path = scratch_path(rows.sparkSession, label)
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or f"{shared_folder(spark).rstrip('/')}/tapweave"

@@ -14,7 +14,7 @@ from tapweave.jobs.link_run import run_link
 from tapweave.jobs.queries import ticket_link_incremental
 from tapweave.relations.table import open_relations
 from tapweave.schemas import FEED_TABLES, LINK_FIGURES, LINK_KEY, LINK_SOURCES, TICKET_RELATIONS
-from tapweave.sinks.records import RecordFolder
+from tapweave.folders import Folder
 from tapweave.sinks.table import PartitionedTable
 from tapweave.sources.catalog import folder_as_catalog
 from tests.comparison import assert_matches_sql, assert_rows, file_listing, reference_sql, sample_dir
@@ -106,7 +106,7 @@ def test_incremental_runs_survive_a_stop_and_a_changed_map(spark, settings, odd_
         odd_data.table(alias).where(~covered).createOrReplaceTempView(f"uncovered_{alias}")
     views = {alias: f"uncovered_{alias}" for alias in FEED_TABLES}
     later = replace(settings, tables={**settings.tables, **views, "ticket_type_map": "changed_map"})
-    with stopping_in(RecordFolder, "write"):
+    with stopping_in(Folder, "write"):
         run(later, *second)
     expected = full_run(odd_data.replacing({"ticket_type_map": new_map}), *second)
     for _ in range(2):

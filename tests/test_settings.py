@@ -7,8 +7,15 @@ from pathlib import Path
 import pytest
 
 from tapweave import DateWindow, Settings
+from tapweave.folders import Folder
 from tapweave.session import session_options
-from tapweave.workspace import SHARED_FOLDER_SETTING, materialize, scratch_path, shared_folder
+from tapweave.workspace import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_path,
+    scratch_scope,
+    shared_folder,
+)
 
 
 def test_default_window_is_the_365_days_before_the_run():
@@ -73,3 +80,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch_path(spark, "a") != scratch_path(spark, "a")
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(folder.removeprefix("file:") in file for file in files)
+
+
+def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
+    outside = materialize(spark.range(3), "numbers")
+    with scratch_scope(spark):
+        inside = scratch_path(spark, "numbers")
+        spark.range(3).write.parquet(inside)
+        assert Folder(spark, inside).exists()
+    assert not Folder(spark, inside).exists()
+    assert outside.count() == 3

@@ -16,7 +16,7 @@ from tapweave.schemas import FEED_TABLES
 from tapweave.sinks.csv_files import write_csv
 from tapweave.streaming.landing import CsvFilter, PassageIngest
 from tapweave.streaming.links import FirstLinkNotices, LiveLink
-from tapweave.streaming.runner import Pace, StreamJob, stream_feeds
+from tapweave.streaming.runner import Pace, StreamJob, for_each_batch, stream_feeds
 from tapweave.streaming.travel import HourlyTypeLoad, LiveSessions, LiveTransfers
 from tests.comparison import assert_matches_sql, assert_rows, reference_sql, sql_rows
 from tests.odd_tables import write_table
@@ -126,6 +126,19 @@ def test_late_rides_bridge_sessions(deliver_all, odd_data):
     assert_rows(deliver_all(LiveSessions), expected)
 
 
+def test_a_batch_is_computed_once_however_often_it_is_used(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "landing"))
+    numbers = spark.readStream.schema("id bigint").parquet(str(tmp_path / "landing"))
+    counts = []
+    writer = for_each_batch(
+        numbers.dropDuplicates(), lambda rows, _: counts.append(rows.union(rows).count())
+    )
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert counts == [200]
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 100
+
+
 def test_the_csv_filter_takes_each_file_once(spark, odd_data, tmp_path: Path):
     records = odd_data.table("period_extract")
     for name, part in (("early", F.col("record_no") < 200), ("late", F.col("record_no") >= 200)):

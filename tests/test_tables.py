@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapweave.schemas import DATE, INT, TEXT, layout
+from tapweave.sinks.merge_on_read import MergeOnReadTable
 from tapweave.sinks.table import PartitionedTable
 from tests.comparison import assert_rows, file_listing
 from tests.stops import stopping_in
@@ -75,6 +76,29 @@ def test_upserts_and_appends_can_be_repeated(spark, table):
     assert_rows(table.read(), [STORED[0], *STORED[2:], *changes.collect(), (6, 60, None)])
 
 
+def test_merge_on_read_keeps_the_latest_rows_through_repeats_and_a_stop(spark, tmp_path):
+    pairs = layout(key=INT, value=INT)
+    batches = [[(1, 10), (2, 20), (None, 0)], [(1, 5), (3, 30)], [(2, None), (None, 1)]]
+
+    def upsert(batch_id: int) -> MergeOnReadTable:
+        opened = MergeOnReadTable(spark, str(tmp_path), pairs, ["key"], max_batches=2)
+        opened.upsert(spark.createDataFrame(batches[batch_id], pairs), batch_id)
+        return opened
+
+    upsert(0)
+    first_batch = file_listing(tmp_path / "batch_id=0")
+    for _ in range(2):
+        assert_rows(upsert(1).read(), [(1, 5), (2, 20), (3, 30), (None, 0)])
+    assert file_listing(tmp_path / "batch_id=0") == first_batch
+    with stopping_in(PartitionedTable, "drop_partitions"):
+        upsert(2)
+    folded = upsert(2)
+    assert_rows(folded.read(), [(1, 5), (2, None), (3, 30), (None, 1)])
+    assert_rows(spark.read.orc(str(tmp_path)).select("batch_id").distinct(), [(2,)])
+    among = spark.createDataFrame([(1,), (1,), (None,)], "key int")
+    assert_rows(folded.read(among), [(1, 5), (None, 1)])
+
+
 def test_a_catalog_table_must_be_partitioned_as_expected(spark):
     dated = layout(key=INT, day=DATE)
     table = PartitionedTable.open(spark, "dated_keys", dated)

@@ -1,6 +1,7 @@
 """Operators that work slice by slice give what one pass over each whole key gives.
 
-Slices are short here, so that waits, gaps and tolerances cross many borders.
+Slices are short here, so that waits, gaps and tolerances cross many borders. Which keys count
+as busy must make no difference.
 """
 
 import random
@@ -11,14 +12,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapweave.operators.as_of import join_latest_before, join_nearest
+from tapweave.operators.as_of import join_latest_before, join_nearest_value
 from tapweave.operators.sequences import merge_spans, number_events
+from tapweave.operators.slices import BUSY_ROWS, find_busy_keys
 from tapweave.operators.thinning import thin_events
 from tests.comparison import assert_rows
 
 START = datetime(2025, 3, 9, 1, 50)
 MINUTE = timedelta(minutes=1)
 each_slice_length = pytest.mark.parametrize("slice_length", [MINUTE, 7 * MINUTE])
+each_choice_of_busy_keys = pytest.mark.parametrize("busy", ["true", "key IN (1, 3)", "false"])
 
 
 def draw_events(seed: int) -> list[tuple]:
@@ -44,6 +47,14 @@ def by_key(events: list[tuple]) -> dict[int, list[tuple]]:
     return groups
 
 
+def test_only_keys_with_many_rows_are_busy(spark):
+    key = "CASE id % 3 WHEN 0 THEN -7 WHEN 1 THEN NULL ELSE id DIV 100 END AS key"
+    rows = spark.range(9 * BUSY_ROWS).selectExpr(key)
+    assert_rows(rows.where(find_busy_keys(rows, "key")).distinct(), [(-7,)])
+    even = rows.where("key >= 0")
+    assert even.where(~find_busy_keys(even, "key")).count() == 3 * BUSY_ROWS
+
+
 @each_slice_length
 def test_latest_event_before_each_probe(spark, slice_length):
     probes, events, tolerance = draw_events(1), draw_events(2), 3 * MINUTE
@@ -59,31 +70,37 @@ def test_latest_event_before_each_probe(spark, slice_length):
 
 
 @each_slice_length
-def test_nearest_event_to_each_probe(spark, slice_length):
+@each_choice_of_busy_keys
+def test_nearest_event_to_each_probe(spark, slice_length, busy):
     probes, events = draw_events(3), draw_events(4)
     candidates = by_key(events)
-    expected = [
-        (key, at, label, min(candidates[key], key=lambda e: (abs(e[0] - at), e), default=None))
-        for key, at, label in probes
-    ]
-    joined = join_nearest(frame(spark, probes), frame(spark, events), ["key"], slice_length)
-    assert_rows(joined, expected)
+    expected = {
+        (key, at, min(candidates[key], key=lambda e: (abs(e[0] - at), e), default=None))
+        for key, at, _ in probes
+    }
+    rows = frame(spark, ([(key, at, None) for key, at, _ in probes] + events) * 2)
+    assert_rows(join_nearest_value(rows, ["key"], "label", F.expr(busy), slice_length), expected)
 
 
 @each_slice_length
-def test_events_are_numbered_across_slices(spark, slice_length):
+@each_choice_of_busy_keys
+def test_events_are_numbered_across_slices(spark, slice_length, busy):
     events = draw_events(5)
     expected = [
         (key, *event, n + 1, history[n - 1] if n else None)
         for key, history in by_key(events).items()
         for n, event in enumerate(history)
     ]
-    numbered = number_events(frame(spark, events), ["key"], ["label"], slice_length=slice_length)
-    assert_rows(numbered, expected)
+    arguments = (frame(spark, events * 2), ["key"], F.expr(busy))
+    assert_rows(number_events(*arguments, slice_length=slice_length), expected)
+    only_keys = spark.createDataFrame([(1,), (2,), (99,)], "key int")
+    wanted = [row for row in expected if row[0] <= 2]
+    assert_rows(number_events(*arguments, only_keys, slice_length), wanted)
 
 
 @each_slice_length
-def test_spans_merge_across_slices(spark, slice_length):
+@each_choice_of_busy_keys
+def test_spans_merge_across_slices(spark, slice_length, busy):
     events, gap, lengths = draw_events(6), MINUTE, {"a": timedelta(0), "b": 2 * MINUTE}
     expected = []
     for key, moment, label in events:
@@ -96,7 +113,7 @@ def test_spans_merge_across_slices(spark, slice_length):
         [(key, moment, moment + lengths[label]) for key, moment, label in events],
         "key int, started_at timestamp_ntz, ended_at timestamp_ntz",
     ).withColumn("rides", F.lit(1))
-    assert_rows(merge_spans(spans, ["key"], gap, ["rides"], slice_length), expected)
+    assert_rows(merge_spans(spans, ["key"], gap, ["rides"], F.expr(busy), slice_length), expected)
 
 
 @each_slice_length
