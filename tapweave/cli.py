@@ -14,9 +14,11 @@ from tapweave.jobs.backfill import run_backfill
 from tapweave.jobs.csv_preview import run_csv_preview
 from tapweave.jobs.incremental import run_incremental_link
 from tapweave.jobs.link_run import run_link
-from tapweave.loads.periods import load_period_extract
+from tapweave.jobs.refresh import refresh_stale_partitions
+from tapweave.loads.date_checks import separate_dates
+from tapweave.loads.periods import DATE_COLUMNS, load_period_extract
 from tapweave.loads.reload import reload_touched_days
-from tapweave.loads.uploads import merge_uploads
+from tapweave.loads.uploads import merge_uploads, store_uploads
 from tapweave.plans.link import link_tickets
 from tapweave.relations.history import export_latest_links, publish_link_versions
 from tapweave.relations.known_links import upsert_known_links
@@ -29,6 +31,7 @@ from tapweave.sharing.copies import publish_pseudonymized, write_ticket_sample
 from tapweave.sinks.csv_files import write_csv
 from tapweave.sketches.distinct_numbers import estimate_active_numbers, store_daily_sketches
 from tapweave.sources.catalog import folder_as_catalog
+from tapweave.sources.csv_files import read_csv
 from tapweave.sources.ticket_data import TicketData
 from tapweave.streaming.landing import CsvFilter, PassageIngest
 from tapweave.streaming.links import FirstLinkNotices, LiveLink
@@ -78,16 +81,30 @@ class Commands:
             args.loaded_before,
         )
 
+    def refresh(self) -> None:
+        """Rerun the partitions of a relation table that late feed rows have made stale."""
+        refresh_stale_partitions(self.spark, self.settings, self.args.destination)
+
     def preview(self) -> None:
         """Write two records of a CSV extract whose period has not started."""
         far_future = self.settings.current_version
         run_csv_preview(self.spark, self.args.input, self.args.output, far_future)
 
+    def check_dates(self) -> None:
+        """Separate the dates of a CSV extract of sold periods into valid and rejected ones."""
+        records = read_csv(self.spark, self.args.input, required=["record_no", *DATE_COLUMNS])
+        separate_dates(records, "record_no", DATE_COLUMNS, self.args.destination)
+
     def load_periods(self) -> None:
         """Load a CSV extract of sold periods into a typed table and a quarantine."""
         args = self.args
         load_period_extract(self.spark, args.input, args.destination, args.quarantine, args.load_id)
 
+    def load_uploads(self) -> None:
+        """Parse late depot uploads into a typed table and a quarantine."""
+        lines, args = self.data.table("surface_upload_lines"), self.args
+        store_uploads(lines, args.destination, args.quarantine, args.load_id)
+
     def merge_uploads(self) -> None:
         """Upsert late depot uploads into a day-partitioned surface feed."""
         lines, args = self.data.table("surface_upload_lines"), self.args
@@ -195,8 +212,11 @@ COMMAND_OPTIONS = {
     Commands.link: ["destination", *WINDOW],
     Commands.backfill: ["destination", "first-end", "last-end", "progress-dir"],
     Commands.incremental: ["destination", "state-dir", "loaded-before", *WINDOW],
+    Commands.refresh: ["destination"],
     Commands.preview: ["input", "output"],
+    Commands.check_dates: ["input", "destination"],
     Commands.load_periods: ["input", "destination", "quarantine", "load-id"],
+    Commands.load_uploads: ["destination", "quarantine", "load-id"],
     Commands.merge_uploads: ["destination", "quarantine", "load-id"],
     Commands.reload_days: ["feed", "destination", "loaded-since"],
     Commands.upsert_links: ["destination", *WINDOW],

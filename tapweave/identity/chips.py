@@ -7,8 +7,9 @@ from tapweave.functions.feeds import on_subway
 from tapweave.operators.as_of import join_nearest_value
 from tapweave.operators.filters import filled
 from tapweave.operators.graphs import connected_components
-from tapweave.operators.joins import join_back, join_null_safe
+from tapweave.operators.joins import join_back
 from tapweave.operators.slices import find_busy_keys
+from tapweave.plans.link import link_tickets
 from tapweave.sources.ticket_data import TicketData
 from tapweave.workspace import materialize
 
@@ -29,6 +30,19 @@ def recover_missing_chips(data: TicketData) -> DataFrame:
     )
 
 
+def link_with_recovered_chips(data: TicketData) -> DataFrame:
+    """The ticket link once unread chips are filled in, so that a failed read splits no ticket."""
+    passages, chip = data.table("subway_passages"), "hash_ticket_uid"
+    recovered = recover_missing_chips(data).select(
+        F.col("ticket_num").alias("crd_no"), "psg_date", F.col("recovered_uid").alias(chip)
+    )
+    unread = passages.where(~filled(chip)).select("crd_no", "gd_id", "psg_date").distinct()
+    completed = passages.where(filled(chip)).unionByName(
+        unread.join(recovered, ["crd_no", "psg_date"], "left"), allowMissingColumns=True
+    )
+    return link_tickets(data.replacing({"subway_passages": completed}))
+
+
 def identity_groups(data: TicketData) -> DataFrame:
     """Group subway numbers that share a chip, directly or through a chain of any length.
 
@@ -38,8 +52,11 @@ def identity_groups(data: TicketData) -> DataFrame:
     """
     pair = ["hash_ticket_uid", "ticket_num"]
     pairs = materialize(data.subway.where(filled(*pair)).select(*pair).distinct(), "chip-numbers")
-    chips = pairs.groupBy("hash_ticket_uid").agg(F.min("ticket_num").alias("anchor"))
-    edges = join_null_safe(pairs, chips, ["hash_ticket_uid"]).select("ticket_num", "anchor")
+    chips = pairs.groupBy("hash_ticket_uid").agg(
+        F.min("ticket_num").alias("anchor"), F.count("*").alias("numbers")
+    )
+    shared = chips.where(F.col("numbers") > 1)
+    edges = join_back(pairs, shared, ["hash_ticket_uid"], "numbers").select("ticket_num", "anchor")
     roots = connected_components(edges.toDF("node", "neighbour")).toDF("ticket_num", "root")
 
     facts = (

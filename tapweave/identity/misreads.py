@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapweave.functions.feeds import on_subway
 from tapweave.operators.filters import filled
-from tapweave.schemas import TYPED_NUMBER
+from tapweave.operators.joins import broadcast_if_small
 from tapweave.sources.ticket_data import TicketData
 from tapweave.workspace import materialize
 
@@ -16,23 +16,16 @@ def misread_candidates(data: TicketData) -> DataFrame:
     A candidate must have been used with a matching type on the same day as the code.
     `shared_days` counts those days and `candidates` the code's candidates.
     """
-    neighbours = materialize(_one_digit_neighbours(data), "neighbour-numbers")
-    use = [*TYPED_NUMBER, "day"]
-    code_days = (
-        data.typed_surface.select(*use)
-        .join(neighbours.select(F.col("ticket_code").alias("ticket_num")), "ticket_num", "left_semi")
-        .distinct()
-        .withColumnRenamed("ticket_num", "ticket_code")
-    )
-    number_days = (
-        data.subway.select(*use)
-        .withColumnRenamed("ticket_num", "candidate_num")
-        .join(neighbours, "candidate_num", "left_semi")
-        .distinct()
-    )
+    neighbours = broadcast_if_small(materialize(_one_digit_neighbours(data), "neighbour-numbers"))
+
+    def days_of_use(rows: DataFrame, role: str) -> DataFrame:
+        uses = rows.select(F.col("ticket_num").alias(role), "ticket_type_id", "day").distinct()
+        return uses.join(neighbours, role, "left_semi")
+
     return (
-        code_days.join(neighbours, "ticket_code")
-        .join(number_days, ["candidate_num", "ticket_type_id", "day"])
+        days_of_use(data.typed_surface, "ticket_code")
+        .join(neighbours, "ticket_code")
+        .join(days_of_use(data.subway, "candidate_num"), ["candidate_num", "ticket_type_id", "day"])
         .groupBy("ticket_code", "candidate_num")
         .agg(F.count_distinct("day").alias("shared_days"))
         .withColumn("candidates", F.count("*").over(Window.partitionBy("ticket_code")))

@@ -20,11 +20,15 @@ from tapweave.schemas import TYPED_NUMBER
 from tapweave.sources.ticket_data import TicketData
 from tapweave.workspace import materialize
 
+TYPED_CODE = ["ticket_code", "ticket_type_id"]
 PAIR = [*TYPED_NUMBER, "ticket_code"]
 
 # A route feeds the stations that take at least this share of its transferring tickets.
-FED_STATION_SHARE = 0.2
-FEEDER_RIDE_TIME = timedelta(minutes=30)
+FED_STATION_SHARE = 0.1
+
+# The least and the most time from boarding a feeder route to passing the station's gate.
+SHORTEST_FEEDER_RIDE = timedelta(minutes=3)
+LONGEST_FEEDER_RIDE = timedelta(minutes=30)
 
 MIN_TRANSFER_DAYS = 2
 MIN_DAY_OVERLAP = 0.3
@@ -33,18 +37,30 @@ MIN_DAY_OVERLAP = 0.3
 def link_by_travel_pattern(data: TicketData) -> DataFrame:
     """Pair subway tickets with surface codes, among those that the number links to nothing.
 
-    `transfer_days` counts the dates with a transfer from the code to the ticket. `day_overlap`
-    is the share of their days of use that they have in common. A pair is reported if each side
-    is the other's best partner.
+    `transfer_days` counts the dates with a transfer from the code to the ticket. A pair is
+    reported if each side is the other's best partner, and if `day_overlap`, the share of their
+    days of use that they have in common, bears that out.
     """
     rides = materialize(_unlinked_rides(data), "unlinked-rides")
-    candidates = materialize(_repeated_transfers(rides, _fed_stations(data)), "pattern-pairs")
-    plausible = _with_day_overlap(candidates, rides).where(F.col("day_overlap") >= MIN_DAY_OVERLAP)
-    plausible = materialize(plausible, "pattern-pairs")
-    strength = [F.desc("transfer_days"), F.desc("day_overlap"), *PAIR]
-    best_of_ticket = top_per_group(plausible, TYPED_NUMBER, strength, 1, "choice")
-    best_of_code = top_per_group(plausible, ["ticket_code"], strength, 1, "choice")
-    return best_of_ticket.join(best_of_code, PAIR, "left_semi").drop("choice")
+    days = rides.where(filled("day")).select(*TYPED_NUMBER, "feed", "day").distinct()
+    ticket_days = days.where(on_subway()).drop("feed")
+    code_days = days.where(on_surface()).drop("feed").withColumnRenamed("ticket_num", "ticket_code")
+    candidates = (
+        _repeated_transfers(rides, _fed_stations(data))
+        .transform(_with_day_count, ticket_days, TYPED_NUMBER, "ticket_days")
+        .transform(_with_day_count, code_days, TYPED_CODE, "code_days")
+    )
+    pairs = _mutual_best(materialize(candidates, "pattern-pairs"))
+    either_used = F.col("ticket_days") + F.col("code_days") - F.col("shared_days")
+    return (
+        pairs.join(ticket_days, TYPED_NUMBER)
+        .join(code_days, [*TYPED_CODE, "day"])
+        .groupBy(*pairs.columns)
+        .agg(F.count("*").alias("shared_days"))
+        .withColumn("day_overlap", F.col("shared_days") / either_used)
+        .where(F.col("day_overlap") >= MIN_DAY_OVERLAP)
+        .select(*PAIR, "transfer_days", "shared_days", "day_overlap")
+    )
 
 
 def _unlinked_rides(data: TicketData) -> DataFrame:
@@ -54,15 +70,15 @@ def _unlinked_rides(data: TicketData) -> DataFrame:
         .where("linked")
         .select("ticket_num")
     )
-    rides = data.typed_feeds.select(*TYPED_NUMBER, "feed", "moment", "day", "station_id", "route_no")
-    return rides.join(linked_numbers, "ticket_num", "left_anti")
+    columns = [*TYPED_NUMBER, "feed", "moment", "day", "station_id", "route_no"]
+    return data.typed_feeds.select(*columns).join(linked_numbers, "ticket_num", "left_anti")
 
 
 def _fed_stations(data: TicketData) -> DataFrame:
     """Which route feeds which station, learned from the tickets that do link by number."""
     all_stations = F.sum("tickets").over(Window.partitionBy("route_no"))
     connections = (
-        fed_entries(data, FEEDER_RIDE_TIME)
+        fed_entries(data, LONGEST_FEEDER_RIDE)
         .groupBy("route_no", "station_id")
         .agg(F.count_distinct("ticket_num").alias("tickets"))
         .withColumn("share", F.col("tickets") / all_stations)
@@ -81,33 +97,32 @@ def _repeated_transfers(rides: DataFrame, fed_stations: DataFrame) -> DataFrame:
     place = ["ticket_type_id", "station_id"]
     entries = rides.where(on_subway() & filled("station_id", "moment"))
     boardings = rides.where(filled("moment")).drop("station_id").join(fed_stations, "route_no")
+    earliest_entry = (F.col("moment") + F.lit(SHORTEST_FEEDER_RIDE)).alias("moment")
     transfers = join_latest_before(
         entries.select(*place, "moment", "ticket_num").distinct(),
-        boardings.select(*place, "moment", F.col("ticket_num").alias("ticket_code")).distinct(),
+        boardings.select(*place, earliest_entry, F.col("ticket_num").alias("code")).distinct(),
         keys=place,
-        tolerance=FEEDER_RIDE_TIME,
+        tolerance=LONGEST_FEEDER_RIDE - SHORTEST_FEEDER_RIDE,
     )
     return (
-        transfers.groupBy(*TYPED_NUMBER, "event.ticket_code")
+        transfers.groupBy(*TYPED_NUMBER, F.col("event.code").alias("ticket_code"))
         .agg(F.count_distinct(F.col("moment").cast("date")).alias("transfer_days"))
         .where(F.col("transfer_days") >= MIN_TRANSFER_DAYS)
     )
 
 
-def _with_day_overlap(pairs: DataFrame, rides: DataFrame) -> DataFrame:
-    days = rides.where(filled("day")).select(*TYPED_NUMBER, "feed", "day").distinct()
-    subway_days = pairs.join(days.where(on_subway()), TYPED_NUMBER)
-    surface_days = pairs.join(
-        days.where(on_surface()).withColumnRenamed("ticket_num", "ticket_code"),
-        ["ticket_code", "ticket_type_id"],
-    )
-    return (
-        subway_days.unionByName(surface_days)
-        .groupBy(*pairs.columns, "day")
-        .agg((F.count("*") == 2).alias("shared"))
-        .groupBy(*pairs.columns)
-        .agg(
-            F.count_if("shared").alias("shared_days"),
-            (F.count_if("shared") / F.count("*")).alias("day_overlap"),
-        )
-    )
+def _with_day_count(pairs: DataFrame, days: DataFrame, side: list[str], name: str) -> DataFrame:
+    return join_null_safe(pairs, days.groupBy(*side).agg(F.count("*").alias(name)), side)
+
+
+def _mutual_best(candidates: DataFrame) -> DataFrame:
+    """The pairs that both sides rank first.
+
+    Transfers are set against days of use, because a card that is used all the time meets every
+    other one by chance.
+    """
+    transfer_rate = F.col("transfer_days") / F.sqrt(F.col("ticket_days") + F.col("code_days"))
+    strongest = [transfer_rate.desc(), *PAIR]
+    best_of_ticket = top_per_group(candidates, TYPED_NUMBER, strongest, 1, "choice")
+    best_of_code = top_per_group(candidates, ["ticket_code"], strongest, 1, "choice")
+    return best_of_ticket.join(best_of_code, PAIR, "left_semi").drop("choice")

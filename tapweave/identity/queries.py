@@ -12,6 +12,12 @@ def missing_uid_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return chips.recover_missing_chips(TicketData.from_folder(spark, data_dir))
 
 
+def ticket_link_recovered_chips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting year's links, without the second tickets that unread chips give rise to."""
+    data = TicketData.from_folder(spark, data_dir)
+    return chips.link_with_recovered_chips(data.within(REPORT_YEAR))
+
+
 def ticket_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers joined into one identity through replaced chips and renumbered cards."""
     return chips.identity_groups(TicketData.from_folder(spark, data_dir))

@@ -44,6 +44,8 @@ def run_backfill(
     relations = open_relations(spark, destination)
     progress = Folder(spark, progress_dir)
     finished = set(progress.names())
+    if finished and progress.read(max(finished))["destination"] != relations.location:
+        raise ValueError(f"{progress_dir} records the backfill of another table")
     pending = [end for end in ends if end.isoformat() not in finished]
     for start in range(0, len(pending), days_per_pass):
         windows = [DateWindow.ending(end) for end in pending[start : start + days_per_pass]]

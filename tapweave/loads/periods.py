@@ -10,7 +10,8 @@ from tapweave.sinks.table import PartitionedTable
 from tapweave.sources.csv_files import read_csv
 from tapweave.workspace import materialize
 
-PERIOD = ["ticket_num", "period_from_dt", "period_to_dt"]
+DATE_COLUMNS = ["period_from_dt", "period_to_dt"]
+PERIOD = ["ticket_num", *DATE_COLUMNS]
 NEEDED_COLUMNS = ["record_no", *PERIOD]
 
 SOLD_PERIODS = layout(

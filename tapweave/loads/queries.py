@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapweave.loads import date_checks, uploads
+from tapweave.loads import date_checks, periods, uploads
 from tapweave.sources.catalog import read_parquet_table
 from tapweave.workspace import scratch_path
 
@@ -10,9 +10,8 @@ from tapweave.workspace import scratch_path
 def date_text_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both dates of every sold period, separated into valid and rejected values."""
     records = read_parquet_table(spark, data_dir, "period_extract")
-    valid, rejected = date_checks.separate_dates(
-        records, "record_no", ["period_from_dt", "period_to_dt"], scratch_path(spark, "dates")
-    )
+    target = scratch_path(spark, "dates")
+    valid, rejected = date_checks.separate_dates(records, "record_no", periods.DATE_COLUMNS, target)
     return valid.union(rejected)
 
 

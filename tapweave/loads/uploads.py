@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapweave.functions.dates import parse_date, parse_moment
 from tapweave.functions.text import parse_number
+from tapweave.operators.joins import broadcast_if_small
 from tapweave.schemas import BIGINT, SURFACE_PASSES, SURFACE_UPLOAD_LINES, TEXT, layout, types_of
 from tapweave.sinks.table import PartitionedTable, partitions_of
 from tapweave.workspace import materialize
@@ -77,9 +78,10 @@ def merge_uploads(lines: DataFrame, target: str, quarantine_target: str, load_id
     winners = materialize(latest.select("winner.*"), "upload-winners")
 
     feed = PartitionedTable.open(lines.sparkSession, target, SURFACE_PASSES)
-    replaced = feed.read().join(winners, "pass_id", "left_semi")
+    uploaded_ids = broadcast_if_small(winners.select("pass_id"))
+    replaced = feed.read().join(uploaded_ids, "pass_id", "left_semi")
     days = partitions_of(replaced.select("day").union(winners.select("day")), "day")
-    kept = feed.read(days).join(winners, "pass_id", "left_anti")
+    kept = feed.read(days).join(uploaded_ids, "pass_id", "left_anti")
     feed.rewrite_partitions(kept.unionByName(winners), covering=days)
     return feed.read()
 

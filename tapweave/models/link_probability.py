@@ -16,7 +16,8 @@ from tapweave.workspace import materialize
 def link_probabilities(data: TicketData, reviewed_before: date) -> DataFrame:
     """A `probability` for every number and type that both feeds have seen.
 
-    It is learned from the clerks' decided verdicts dated before `reviewed_before`.
+    It is learned from the clerks' decided verdicts dated before `reviewed_before`. A verdict
+    that is given again for the same ticket counts once, so no ticket dominates the model.
     """
     tickets = materialize(linked_use(daily_use(data.typed_feeds)), "linked-use")
     verdicts = (
@@ -24,6 +25,7 @@ def link_probabilities(data: TicketData, reviewed_before: date) -> DataFrame:
         .where(F.col("reviewed_dt") < date_literal(reviewed_before))
         .where(F.col("same_ticket").isin(0, 1))
         .select(*TYPED_NUMBER, F.col("same_ticket").alias("label"))
+        .distinct()
     )
     examples = verdicts.join(tickets, TYPED_NUMBER)
     scored = with_probability(tickets, examples, _features(), "probability")

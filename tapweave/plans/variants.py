@@ -58,8 +58,13 @@ def link_loose_names(data: TicketData) -> DataFrame:
     """
     passes = data.surface.where(filled("ticket_num", "public_ticket_type_nm"))
     passes = passes.withColumnRenamed("public_ticket_type_nm", "spelling")
-    same_name = fold_name(F.col("spelling")) == fold_name(F.col("public_ticket_type_nm"))
-    spellings = passes.select("spelling").distinct().join(data.pairings, same_name)
+    pairings = data.pairings.withColumn("folded", fold_name(F.col("public_ticket_type_nm")))
+    spellings = (
+        passes.select("spelling")
+        .distinct()
+        .withColumn("folded", fold_name(F.col("spelling")))
+        .join(broadcast_if_small(pairings), "folded")
+    )
     passes = passes.join(broadcast_if_small(materialize(spellings, "spellings")), "spelling")
     misspelt = (F.col("spelling") != F.col("public_ticket_type_nm")).alias("misspelt")
     surface = (

@@ -4,8 +4,9 @@ Each feed row gets a bit mask of the windows that hold its day. Masks travel thr
 large aggregations, and are unfolded into windows only once rows have become tickets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -55,6 +56,18 @@ def link_windows(data: TicketData, windows: Sequence[DateWindow]) -> DataFrame:
     )
 
 
+def link_partitions(data: TicketData, windows: Mapping[str, DateWindow]) -> DataFrame:
+    """The links of one or more named windows, each with its period and its name as `partition`."""
+
+    def one_pass(names: list[str]) -> DataFrame:
+        links = link_windows(data, [windows[name] for name in names])
+        return links.withColumn("partition", F.get(F.lit(names), "window_no")).drop("window_no")
+
+    by_end = sorted(windows, key=lambda name: windows[name].last)
+    passes = [by_end[start : start + MAX_WINDOWS] for start in range(0, len(by_end), MAX_WINDOWS)]
+    return reduce(DataFrame.union, map(one_pass, passes))
+
+
 def link_changes(data: TicketData, old: DateWindow, new: DateWindow) -> DataFrame:
     """The links that were added, removed or changed between two windows, with both figures."""
 

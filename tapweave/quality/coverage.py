@@ -1,4 +1,4 @@
-"""How many subway tickets the link reaches, and which missing map rows would add to them."""
+"""How many subway tickets the link reaches, and which rows the type map has to spare or lacks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from tapweave.operators.filters import filled
 from tapweave.schemas import SURFACE_TICKET, TYPED_NUMBER
 from tapweave.sources.ticket_data import TicketData, in_surface_terms
 
+PAIRING = ["ticket_type_id", "public_ticket_type_nm"]
+
 MIN_SHARED_CARDS = 2
 MIN_CONFIDENCE = 0.5
 
@@ -48,6 +50,30 @@ def link_coverage(data: TicketData) -> DataFrame:
     )
 
 
+def pairing_usage(data: TicketData) -> DataFrame:
+    """For each current pairing, the numbers in either feed, in both, and in both on one same day.
+
+    A pairing without surface cards is obsolete. One whose linked cards hardly ever use both
+    networks on one day joins strangers who happen to have the same number.
+    """
+    in_both = F.col("subway_cards") & F.col("surface_cards")
+    counts = ["subway_cards", "surface_cards", "linked_cards", "same_day_cards"]
+    return (
+        data.paired_feeds.groupBy(*PAIRING, "ticket_num", "day")
+        .agg(F.bool_or(on_subway()).alias("subway"), F.bool_or(on_surface()).alias("surface"))
+        .groupBy(*PAIRING, "ticket_num")
+        .agg(
+            F.bool_or("subway").alias("subway_cards"),
+            F.bool_or("surface").alias("surface_cards"),
+            F.bool_or(F.col("subway") & F.col("surface") & filled("day")).alias("same_day_cards"),
+        )
+        .withColumn("linked_cards", in_both)
+        .unionByName(data.pairings, allowMissingColumns=True)
+        .groupBy(*PAIRING)
+        .agg(*(F.count_if(name).alias(name) for name in counts))
+    )
+
+
 def suggest_pairings(
     data: TicketData, min_cards: int = MIN_SHARED_CARDS, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
@@ -60,11 +86,10 @@ def suggest_pairings(
     subway_use, surface_use = [*TYPED_NUMBER, "day"], [*SURFACE_TICKET, "day"]
     subway = data.subway.where(filled(*subway_use)).select(*subway_use).distinct()
     passes = data.surface.where(filled(*surface_use)).select(*surface_use)
-    pairing = ["ticket_type_id", "public_ticket_type_nm"]
     shared = (
         subway.join(passes.distinct(), ["ticket_num", "day"])
-        .join(data.pairings, pairing, "left_anti")
-        .groupBy(*pairing)
+        .join(data.pairings, PAIRING, "left_anti")
+        .groupBy(*PAIRING)
         .agg(F.count_distinct("ticket_num").alias("shared_cards"))
     )
     names = passes.groupBy("public_ticket_type_nm").agg(
@@ -72,7 +97,7 @@ def suggest_pairings(
     )
     return in_surface_terms(
         shared.join(names, "public_ticket_type_nm")
-        .select(*pairing, "shared_cards", "type_cards")
+        .select(*PAIRING, "shared_cards", "type_cards")
         .withColumn("confidence", F.col("shared_cards") / F.col("type_cards"))
         .where((F.col("shared_cards") >= min_cards) & (F.col("confidence") >= min_confidence))
     )

@@ -29,6 +29,11 @@ def type_map_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.suggest_pairings(TicketData.from_folder(spark, data_dir))
 
 
+def type_map_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many numbers each current row of the type map links, and how convincingly."""
+    return coverage.pairing_usage(TicketData.from_folder(spark, data_dir))
+
+
 def feed_day_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and doubled loads, copies, unusable keys and late rows for each day of the year."""
     return inputs.feed_day_health(TicketData.from_folder(spark, data_dir), REPORT_YEAR)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapweave.date_window import DateWindow
 from tapweave.functions.dates import month_start
 from tapweave.functions.feeds import on_subway, on_surface
 from tapweave.operators.filters import filled
@@ -66,6 +67,11 @@ def partition_windows(data: TicketData) -> DataFrame:
     )
 
 
+def collect_windows(windows: DataFrame) -> dict[str, DateWindow]:
+    """Rows of `partition_windows` by partition name: one entry each, however large it is."""
+    return {row.partition: DateWindow(row.first_day, row.last_day) for row in windows.collect()}
+
+
 def stale_partitions(data: TicketData) -> DataFrame:
     """Per partition, the feed rows of its window that arrived after it was written.
 
@@ -74,7 +80,7 @@ def stale_partitions(data: TicketData) -> DataFrame:
     relations = data.table("ticket_relations").withColumnRenamed("day", "partition")
     per_number = (
         relations.select("partition", "ticket_num", "process_dttm")
-        .unionByName(_missed_rows(data), allowMissingColumns=True)
+        .unionByName(missed_rows(data), allowMissingColumns=True)
         .groupBy("partition", "ticket_num")
         .agg(
             F.max("process_dttm").alias("written_at"),
@@ -94,7 +100,7 @@ def stale_partitions(data: TicketData) -> DataFrame:
     )
 
 
-def _missed_rows(data: TicketData) -> DataFrame:
+def missed_rows(data: TicketData) -> DataFrame:
     """Each feed row once for every `partition` that covers its day but was written before it came.
 
     A year of nightly partitions covers each day 365 times. So rows are first checked against

@@ -1,4 +1,8 @@
-"""The relation table's snapshots folded into one history, or reduced to the latest state."""
+"""The relation table's snapshots folded into one history, compared, or reduced to the latest.
+
+A snapshot is a distinct `period_to_dt`. So the calendar bounds both the list of snapshots and
+the rows that one link brings to a window.
+"""
 
 from datetime import date
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapweave.functions.dates import date_literal
+from tapweave.operators.filters import filled
 from tapweave.schemas import DATE, LINK_FIGURES, LINK_KEY, link_layout
 from tapweave.settings import FAR_FUTURE
 from tapweave.sinks.csv_files import write_csv
@@ -19,24 +24,13 @@ def link_versions(relations: DataFrame, current_version: date = FAR_FUTURE) -> D
     """One row per link and unbroken run of snapshots with the same figures.
 
     Like a dimension row, a version is valid from `valid_from` to `day`, and the current one
-    carries the far-future date. A snapshot is a distinct `period_to_dt`, so the calendar bounds
-    both the list of snapshots and the rows that one link brings to the window.
+    carries the far-future date.
     """
-    snapshots = (
-        relations.agg(F.sort_array(F.collect_set("period_to_dt")).alias("dates"))
-        .select("dates", F.posexplode("dates").alias("position", "period_to_dt"))
-        .select("period_to_dt", F.get("dates", F.col("position") + 1).alias("next_snapshot"))
-    )
-    states = relations.groupBy(*LINK_KEY, "period_to_dt").agg(
-        F.min("min_dt").alias("min_dt"),
-        F.max("max_dt").alias("max_dt"),
-        F.max("relation_cnt").alias("relation_cnt"),
-    )
     same_state = Window.partitionBy(*LINK_KEY, *LINK_FIGURES).orderBy("period_to_dt")
     resumes = ~F.lag("next_snapshot").over(same_state).eqNullSafe(F.col("period_to_dt"))
     valid_to = F.coalesce(F.date_sub("next_snapshot", 1), date_literal(current_version))
     return (
-        states.join(snapshots, "period_to_dt")
+        _link_states(relations)
         .withColumn("resumes", resumes)
         .withColumn("run", F.count_if("resumes").over(same_state))
         .groupBy(*LINK_KEY, *LINK_FIGURES, "run")
@@ -54,6 +48,41 @@ def publish_link_versions(
     return table.read()
 
 
+def snapshot_drift(relations: DataFrame) -> DataFrame:
+    """Per snapshot, its links and how many appeared, changed or vanished since the one before.
+
+    Windows move slowly, so a jump in these counts points to an incomplete or faulty run.
+    """
+    in_order = Window.partitionBy(*LINK_KEY).orderBy("period_to_dt")
+    figures = F.struct(*LINK_FIGURES)
+    continued = F.lag("next_snapshot").over(in_order).eqNullSafe(F.col("period_to_dt"))
+    continues = F.lead("period_to_dt").over(in_order).eqNullSafe(F.col("next_snapshot"))
+    state = (
+        F.when(~continued, "appeared")
+        .when(F.lag(figures).over(in_order) != figures, "changed")
+        .otherwise("same")
+    )
+    events = F.array(
+        F.struct("period_to_dt", state.alias("event")),
+        F.struct(
+            F.when(~continues, F.col("next_snapshot")).alias("period_to_dt"),
+            F.lit("vanished").alias("event"),
+        ),
+    )
+    counted = ["appeared", "changed", "vanished"]
+    return (
+        _link_states(relations)
+        .select(events.alias("events"))
+        .select(F.inline("events"))
+        .where(filled("period_to_dt"))
+        .groupBy("period_to_dt")
+        .agg(
+            F.count_if(F.col("event") != "vanished").alias("links"),
+            *(F.count_if(F.col("event") == event).alias(event) for event in counted),
+        )
+    )
+
+
 def latest_links(relations: DataFrame) -> DataFrame:
     """Each link's most recently written row, and the number of partitions that hold the link.
 
@@ -73,3 +102,18 @@ def export_latest_links(relations: DataFrame, path: str) -> DataFrame:
     latest = checkpoint(latest_links(relations))
     write_csv(latest, path)
     return latest
+
+
+def _link_states(relations: DataFrame) -> DataFrame:
+    """Each link's widest figures in each snapshot that holds it, with the `next_snapshot`."""
+    snapshots = (
+        relations.agg(F.sort_array(F.collect_set("period_to_dt")).alias("dates"))
+        .select("dates", F.posexplode("dates").alias("position", "period_to_dt"))
+        .select("period_to_dt", F.get("dates", F.col("position") + 1).alias("next_snapshot"))
+    )
+    states = relations.groupBy(*LINK_KEY, "period_to_dt").agg(
+        F.min("min_dt").alias("min_dt"),
+        F.max("max_dt").alias("max_dt"),
+        F.max("relation_cnt").alias("relation_cnt"),
+    )
+    return states.join(snapshots, "period_to_dt")

@@ -29,6 +29,11 @@ def relation_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.publish_link_versions(relations, scratch_path(spark, "link-versions"))
 
 
+def relation_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that appeared, changed and vanished from each snapshot to the next."""
+    return history.snapshot_drift(read_parquet_table(spark, data_dir, "ticket_relations"))
+
+
 def relation_latest_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every link, which is exported as CSV to scratch space."""
     relations = read_parquet_table(spark, data_dir, "ticket_relations")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapweave.date_window import DateWindow
-from tapweave.plans.windows import MAX_WINDOWS, link_windows
-from tapweave.relations.checks import partition_windows
+from tapweave.plans.windows import link_partitions
+from tapweave.relations.checks import collect_windows, partition_windows
 from tapweave.schemas import LINK_FIGURES, LINK_KEY
 from tapweave.sources.ticket_data import TicketData
 
@@ -15,16 +14,11 @@ def reconcile_relations(data: TicketData) -> DataFrame:
 
     A key is `confirmed` if all its stored rows have the fresh figures, and has `other_figures`
     if not. It is `unsupported` if the run does not find it, and `missing` if only the run does.
-    The feeds are read once for up to `MAX_WINDOWS` partitions.
     """
-    link = ["day", *LINK_KEY, *LINK_FIGURES]
-    rows = data.table("ticket_relations").select(*link, F.lit(True).alias("stored"))
-    partitions = partition_windows(data).collect()
-    for start in range(0, len(partitions), MAX_WINDOWS):
-        some = partitions[start : start + MAX_WINDOWS]
-        fresh = link_windows(data, [DateWindow(row.first_day, row.last_day) for row in some])
-        day = F.get(F.lit([row.partition for row in some]), "window_no")
-        rows = rows.union(fresh.withColumn("day", day).select(*link, F.lit(False)))
+    link = [*LINK_KEY, *LINK_FIGURES]
+    rows = data.table("ticket_relations").select("day", *link, F.lit(True).alias("stored"))
+    if windows := collect_windows(partition_windows(data)):
+        rows = rows.union(link_partitions(data, windows).select("partition", *link, F.lit(False)))
 
     figures = F.struct(*LINK_FIGURES)
     outcome = (

@@ -10,7 +10,7 @@ from tapweave.identity import chips, claims, misreads, patterns
 from tapweave.models import anomalies, forecast, lapse, link_probability, segments
 from tapweave.plans import evidence, link, passages, variants, windows
 from tapweave.quality import coverage, inputs, precision, repairs, unlinked
-from tapweave.relations import checks, reconciliation
+from tapweave.relations import checks, history, reconciliation
 from tapweave.rides import activity, destinations, journeys, taps, transfers, validity
 from tapweave.sketches import distinct_numbers, distributions
 from tapweave.sources.ticket_data import TicketData
@@ -25,6 +25,7 @@ REPORTS_WITHIN_WINDOW: dict[str, Callable[[TicketData], DataFrame]] = {
     "links-with-expiry": variants.link_with_expiry,
     "links-estimated": variants.link_with_estimated_counts,
     "links-repaired": repairs.link_repaired,
+    "links-recovered-chips": chips.link_with_recovered_chips,
     "pair-counts": evidence.count_pairs,
     "number-spans": evidence.number_spans,
     "prepared-passages": passages.prepare_passages,
@@ -34,6 +35,7 @@ REPORTS_WITHIN_WINDOW: dict[str, Callable[[TicketData], DataFrame]] = {
     "unlinked-surface": unlinked.unlinked_surface_tickets,
     "coverage": coverage.link_coverage,
     "map-suggestions": coverage.suggest_pairings,
+    "map-usage": coverage.pairing_usage,
     "version-audit": inputs.audit_dimension_versions,
     "clock-faults": repairs.clock_faults,
     "name-repairs": repairs.name_repairs,
@@ -88,6 +90,7 @@ REPORTS_AROUND_WINDOW: dict[str, Callable[[TicketData, DateWindow], DataFrame]]
     "lapse-probabilities": lambda data, window: lapse.lapse_probabilities(data, window.last),
     "station-forecast": _station_forecast,
     "relation-audit": lambda data, _: checks.audit_relations(data.table("ticket_relations")),
+    "snapshot-drift": lambda data, _: history.snapshot_drift(data.table("ticket_relations")),
     "reconciliation": lambda data, _: reconciliation.reconcile_relations(data),
     "stale-partitions": lambda data, _: checks.stale_partitions(data),
 }

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapweave.functions.feeds import on_subway, on_surface
-from tapweave.loads.periods import valid_periods
+from tapweave.loads.periods import PERIOD, valid_periods
 from tapweave.operators.filters import filled
-from tapweave.operators.joins import join_null_safe
+from tapweave.operators.joins import join_back, join_null_safe
 from tapweave.sources.ticket_data import TicketData
+from tapweave.workspace import materialize
 
 
 def rides_outside_periods(data: TicketData) -> DataFrame:
@@ -46,7 +47,8 @@ def period_usage(data: TicketData) -> DataFrame:
     a period that was never used. A count is the number's running total at the period's end less
     that before its start, so a period costs two lookups however many rides it covers.
     """
-    periods = valid_periods(data.table("period_extract"))
+    records = valid_periods(data.table("period_extract"))
+    periods = records.groupBy(*PERIOD).agg(F.count("*").alias("records"))
     signs = F.create_map(F.date_sub("period_from_dt", 1), F.lit(-1), "period_to_dt", F.lit(1))
     borders = periods.select("*", F.explode(signs).alias("ride_dt", "sign"))
     counts = {
@@ -66,12 +68,13 @@ def period_usage(data: TicketData) -> DataFrame:
         .where("is_border")
     )
     rides = F.col("subway_rides") + F.col("surface_rides")
-    return (
+    usage = (
         join_null_safe(borders, totals, ["ticket_num", "ride_dt"])
         .groupBy(*periods.columns)
         .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in counts))
         .withColumn("subway_share", F.try_divide("subway_rides", rides))
     )
+    return join_back(records, materialize(usage, "period-usage"), PERIOD, "records").drop("records")
 
 
 def _dated_rides(data: TicketData) -> DataFrame:

@@ -17,6 +17,8 @@ SALT = "pepper"
 COMMAND_LINES = [
     "backfill --destination {out} --first-end 2026-1-1 --last-end 2026-1-2 --progress-dir {side}",
     "incremental --destination {out} --state-dir {side} --loaded-before 2026-01-01 {year}",
+    "check-dates --input {csv} --destination {out}",
+    "load-uploads --destination {out} --quarantine {side} --load-id 1",
     "load-periods --input {csv} --destination {out} --quarantine {side} --load-id 1",
     "merge-uploads --destination {out} --quarantine {side} --load-id 1",
     "reload-days --feed surface_passes --destination {out} --loaded-since 2026-01-01T00:00",
@@ -67,6 +69,7 @@ def test_nightly_runs_and_retention_on_catalog_tables(spark, odd_data, odd_dir,
     settings.write_text(json.dumps({"tables": tables}))
     for run_date in ("2025-12-31", "2026-01-01"):
         main(f"--settings {settings} link --destination links --run-date {run_date}".split())
+    main(f"--settings {settings} refresh --destination links".split())
     main("retention --destination links --keep 1".split())
     expected = reference_sql("plans", "ticket_link_as_relations")
     assert_matches_sql(spark.table("links").drop("process_dttm"), odd_dir, expected)

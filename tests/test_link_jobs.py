@@ -1,4 +1,4 @@
-"""The nightly, backfill and incremental jobs: what they write, refuse and resume."""
+"""The nightly, backfill, refresh and incremental jobs: what they write, refuse and resume."""
 
 from dataclasses import replace
 from datetime import date, datetime
@@ -12,6 +12,7 @@ from tapweave.jobs.backfill import run_backfill
 from tapweave.jobs.incremental import run_incremental_link
 from tapweave.jobs.link_run import run_link
 from tapweave.jobs.queries import ticket_link_incremental
+from tapweave.jobs.refresh import refresh_stale_partitions
 from tapweave.relations.table import open_relations
 from tapweave.schemas import FEED_TABLES, LINK_FIGURES, LINK_KEY, LINK_SOURCES, TICKET_RELATIONS
 from tapweave.folders import Folder
@@ -80,6 +81,37 @@ def test_a_backfill_resumes_with_the_unfinished_days(spark, settings, odd_dir, t
     assert_matches_sql(written.select(columns), odd_dir, reference_sql("jobs", "ticket_link_backfill"))
 
 
+def test_a_backfill_refuses_the_progress_of_another_table(spark, settings, destination, tmp_path):
+    progress = Folder(spark, str(tmp_path / "progress"))
+    progress.write("2026-01-01", {"destination": str(tmp_path / "elsewhere")})
+    with pytest.raises(ValueError, match="another table"):
+        run_backfill(spark, settings, destination, "2026-01-01", "2026-01-02", progress.location)
+
+
+def test_a_refresh_reruns_stale_partitions_only(spark, settings, odd_data, destination):
+    def stored(day: str, window: DateWindow, written_at: datetime) -> dict:
+        period = {"period_from_dt": window.first, "period_to_dt": window.last}
+        return {"day": day, "process_dttm": written_at, **period}
+
+    march, advent = DateWindow.ending(date(2025, 3, 9), 9), DateWindow.ending(date(2024, 12, 11))
+    rows = [
+        stored("2025-3-9", march, datetime(2025, 3, 10)),
+        stored("2024-12-11", advent, datetime(2025, 6, 1)),
+    ]
+    open_relations(spark, destination).append(table(spark, "ticket_relations", rows))
+    complete = file_listing(f"{destination}/day=2024-12-11")
+    with stopping_in(PartitionedTable, "_overwrite"):
+        refresh_stale_partitions(spark, settings, destination)
+    refreshed = refresh_stale_partitions(spark, settings, destination)
+    expected = link_tickets(odd_data.within(march)).collect()
+    assert_rows(refreshed.where(F.col("day") == "2025-3-9").select(LINK), expected)
+    assert complete and file_listing(f"{destination}/day=2024-12-11") == complete
+
+    all_files = file_listing(destination)
+    refresh_stale_partitions(spark, settings, destination)
+    assert file_listing(destination) == all_files
+
+
 def test_moving_the_window_a_week_equals_a_full_run(spark):
     folder = sample_dir("sf0.001")
     links = ticket_link_incremental(spark, folder)

@@ -44,7 +44,9 @@ def test_rows_with_other_columns_are_refused(spark, table):
 def test_an_emptied_partition_stays_empty_when_the_folder_is_opened_again(spark, table):
     table.replace_partition("a", spark.createDataFrame([], "key int, value int"))
     table.drop_partitions([None])
-    assert_rows(PartitionedTable.open(spark, table.location, LAYOUT).read(), STORED[2:4])
+    reopened = PartitionedTable.open(spark, table.location, LAYOUT)
+    assert_rows(reopened.read(), STORED[2:4])
+    assert reopened.partitions() == {day for _, _, day in STORED[2:4]}
 
 
 def test_a_failed_computation_leaves_the_old_partition(spark, table):
