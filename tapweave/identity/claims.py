@@ -74,10 +74,11 @@ def one_to_one_links(data: TicketData) -> DataFrame:
         "public_ticket_type_nm",
         "shared_days",
     )
+    none_yet = F.slice("pairs", 1, 0)
     return (
         contenders.groupBy("ticket_num")
         .agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
-        .select("ticket_num", F.inline(F.aggregate("pairs", F.slice("pairs", 1, 0), _accept_if_free)))
+        .select("ticket_num", F.inline(F.aggregate("pairs", none_yet, _accept_if_free)))
         .select(*SUBWAY_TICKET, "public_ticket_type_nm", "shared_days")
     )
 

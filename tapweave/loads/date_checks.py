@@ -25,7 +25,9 @@ def check_dates(records: DataFrame, key: str, columns: Sequence[str]) -> DataFra
     )
 
 
-def separate_dates(records: DataFrame, key: str, columns: Sequence[str], target: str) -> CheckedDates:
+def separate_dates(
+    records: DataFrame, key: str, columns: Sequence[str], target: str
+) -> CheckedDates:
     """Check dates in one pass, and store valid and rejected values as two partitions."""
     checked = check_dates(records, key, columns)
     table = PartitionedTable.open(records.sparkSession, target, checked.schema, "is_valid")

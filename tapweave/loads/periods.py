@@ -59,7 +59,8 @@ def load_period_extract(
 
     periods = PartitionedTable.open(spark, target, SOLD_PERIODS, "load_id")
     good = records.where(F.col("fault").isNull()).select("record_no", "period.*")
-    periods.replace_partition(load_id, good.groupBy(*PERIOD).agg(F.min(record_no).alias("record_no")))
+    originals = good.groupBy(*PERIOD).agg(F.min(record_no).alias("record_no"))
+    periods.replace_partition(load_id, originals)
     accepted = periods.read([load_id])
 
     quarantine_layout = layout(**dict.fromkeys([*raw.columns, "status", "load_id"], TEXT))

@@ -52,7 +52,8 @@ def store_uploads(lines: DataFrame, target: str, quarantine_target: str, load_id
     """
     parsed = materialize(parse_upload_lines(lines), "upload-lines")
     passes = PartitionedTable.open(lines.sparkSession, target, UPLOADED_PASSES, "load_id")
-    passes.replace_partition(load_id, parsed.where(F.col("status") == OK).drop("line_text", "status"))
+    good = parsed.where(F.col("status") == OK)
+    passes.replace_partition(load_id, good.drop("line_text", "status"))
     return (
         passes.read([load_id])
         .withColumn("status", F.lit(OK))

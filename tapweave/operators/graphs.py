@@ -80,7 +80,9 @@ def _pooled_share(damping: float) -> Column:
     return F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
 
 
-def _transitions(edges: DataFrame, nodes: DataFrame, damping: float, even_share: float) -> DataFrame:
+def _transitions(
+    edges: DataFrame, nodes: DataFrame, damping: float, even_share: float
+) -> DataFrame:
     """The `share` of each `source`'s score that one step gives to each `node`.
 
     The score that is to be spread evenly is kept in a pool, the null node. Whatever moves to a

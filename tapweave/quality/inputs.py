@@ -103,7 +103,8 @@ def _version_counts(data: TicketData) -> DataFrame:
     def steps(versions: DataFrame, name: str) -> DataFrame:
         step = F.create_map("valid_from", F.lit(1), F.date_add("day", 1), F.lit(-1))
         valid = versions.where(F.col("valid_from") <= F.col("day")).distinct()
-        return valid.select(F.col("ticket_type_id").alias("type_id"), F.explode(step).alias("since", name))
+        type_id = F.col("ticket_type_id").alias("type_id")
+        return valid.select(type_id, F.explode(step).alias("since", name))
 
     def running(name: str) -> Column:
         return F.sum(F.sum(name)).over(in_order).alias(name)

@@ -22,7 +22,7 @@ MAX_EDITS = 1
 
 
 def clock_fault(moment: str) -> Column:
-    """`ahead` for a moment after its own arrival, `reset` for one long before its day, else null."""
+    """`ahead` for a moment after its arrival, `reset` for one long before its day, else null."""
     long_before = F.date_diff("day", F.col(moment).cast("date")) > LONGEST_DELAY_DAYS
     return F.when(F.col(moment) > F.col("load_dttm"), "ahead").when(long_before, "reset")
 
@@ -72,10 +72,11 @@ def name_repairs(data: TicketData) -> DataFrame:
 
 def repaired(data: TicketData) -> TicketData:
     """The same data with `name_repairs` applied and faulty moments set to null. No row is lost."""
-    repairs = name_repairs(data).select("ticket_type", F.col("public_ticket_type_nm").alias("meant"))
+    meant = F.col("public_ticket_type_nm").alias("meant")
+    repairs = materialize(name_repairs(data).select("ticket_type", meant), "name-repairs")
     passes = (
         _without_faulty(data.table("surface_passes"), "pass_datetime")
-        .join(broadcast_if_small(materialize(repairs, "name-repairs")), "ticket_type", "left")
+        .join(broadcast_if_small(repairs), "ticket_type", "left")
         .withColumn("ticket_type", F.coalesce("meant", "ticket_type"))
         .select(*data.table("surface_passes").columns)
     )

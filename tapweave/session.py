@@ -6,16 +6,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# The jobs count on adaptive execution to size shuffles and to split skewed joins and writes.
-# Hive tables accept a write to partitions named only by the data in non-strict mode. Noting the
-# Python line behind every column expression would slow down the building of plans.
 SESSION_OPTIONS = {
+    # The jobs count on adaptive execution to size shuffles and to split skewed joins and writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A checkpoint is removed once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Otherwise a Hive table refuses a write to partitions that only the data names.
     "spark.hadoop.hive.exec.dynamic.partition.mode": "nonstrict",
+    # Noting the Python line behind every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The web page would show every plan, with its ticket numbers and salt, without a login.
+    "spark.ui.enabled": "false",
 }
 
 _options_lock = threading.RLock()

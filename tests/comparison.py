@@ -64,7 +64,7 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
         assert_rows(actual, expected.fetchall())
 
 
-def reference_sql(package: str, name: str) -> str:
+def plain_sql(package: str, name: str) -> str:
     """The statement that lies beside the query `name` of a package of the library."""
     return (Path(tapweave.__file__).parent / package / "sql" / f"{name}.sql").read_text("utf-8")
 

@@ -71,10 +71,8 @@ class OddTables:
 
     def ticket_goods(self) -> list[tuple]:
         names, lengths = ["Basic", "Plus", ""], [0, 1, 30, 36500, 36501, -5]
-        rows = [
-            (self._pick(TYPES[:-2] + [0]), self._pick(names), self._pick(lengths), *self._validity())
-            for _ in range(25)
-        ]
+        columns = (TYPES[:-2] + [0], names, lengths)
+        rows = [(*map(self._pick, columns), *self._validity()) for _ in range(25)]
         return rows + rows[:5]
 
     def ticket_type_map(self) -> list[tuple]:
@@ -105,7 +103,8 @@ class OddTables:
 
     def surface_upload_lines(self) -> list[tuple]:
         moments = ["2025-03-09 02:30:00"] * 8 + ["", "2025-01-01 24:00:00", "2025-1-1 00:00:00"]
-        texts = [None, "", " ", ",,,,,", "pass_id,ticket_code,ticket_type,pass_datetime,route_no,day"]
+        header = "pass_id,ticket_code,ticket_type,pass_datetime,route_no,day"
+        texts = [None, "", " ", ",,,,,", header]
         for _ in range(400):
             fields = [
                 [str(self._random.randrange(900, 1050))] * 9 + ["007", "", "x", "9" * 19],
@@ -159,7 +158,8 @@ def write_table(folder: Path, alias: str, rows: list[tuple], file_name: str | No
     schema = to_arrow_schema(TABLES[alias])
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / (file_name or f"{alias}.parquet"))
+    path = folder / (file_name or f"{alias}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_odd_tables(folder: Path, seed: int) -> str:

@@ -9,7 +9,7 @@ from tapweave import DateWindow
 from tapweave.cli import main, parse_arguments
 from tapweave.reports import REPORTS_AROUND_WINDOW, build_report
 from tapweave.sinks.csv_files import write_csv
-from tests.comparison import assert_matches_sql, reference_sql
+from tests.comparison import assert_matches_sql, plain_sql
 
 # The salt is made up for the test.
 SALT = "pepper"
@@ -71,7 +71,7 @@ def test_nightly_runs_and_retention_on_catalog_tables(spark, odd_data, odd_dir,
         main(f"--settings {settings} link --destination links --run-date {run_date}".split())
     main(f"--settings {settings} refresh --destination links".split())
     main("retention --destination links --keep 1".split())
-    expected = reference_sql("plans", "ticket_link_as_relations")
+    expected = plain_sql("plans", "ticket_link_as_relations")
     assert_matches_sql(spark.table("links").drop("process_dttm"), odd_dir, expected)
 
 

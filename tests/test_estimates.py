@@ -45,7 +45,8 @@ def test_active_numbers_per_period(spark, folder):
         for period in starts.items():
             numbers[feed, *period].add(number)
             numbers["either", *period].add(number)
-    estimates = {row[:3]: row.cards for row in queries.approx_active_tickets(spark, folder).collect()}
+    periods = queries.approx_active_tickets(spark, folder).collect()
+    estimates = {row[:3]: row.cards for row in periods}
     exact = {period: len(members) for period, members in numbers.items()}
     assert estimates == pytest.approx(exact, rel=0.05, abs=3)
 

@@ -40,7 +40,8 @@ def test_the_weekday_of_a_text_comes_from_its_date_characters(spark):
 
 
 def test_moments_ignore_daylight_saving(spark):
-    moments = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(2025, 11, 2, 1, 59), datetime(1969, 1, 1)]
+    skipped, repeated = datetime(2025, 3, 9, 2, 30, 0, 1), datetime(2025, 11, 2, 1, 59)
+    moments = [skipped, repeated, datetime(1969, 1, 1)]
     micros = dates.elapsed(F.col("value"), dates.MICROSECOND)
     results = F.array(dates.after_micros(micros), dates.hour_start("value"))
     assert evaluate(spark, results, moments, "timestamp_ntz") == [

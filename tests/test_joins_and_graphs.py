@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
     chain = list(range(100, 400))
     random.Random(1).shuffle(chain)
     hub = [(999, spoke) for spoke in range(500, 600)]
-    edges = [*zip(chain, chain[1:]), *hub, *hub, (7, 7), (-3, 4), (4, -3)]
+    edges = [*pairwise(chain), *hub, *hub, (7, 7), (-3, 4), (4, -3)]
     expected = [(node, 100) for node in range(101, 400)] + [(4, -3)]
     expected += [(node, 500) for node in [*range(501, 600), 999]]
     frame = spark.createDataFrame(edges, "node bigint, neighbour bigint")
@@ -83,10 +84,10 @@ def test_stops_are_ranked_by_the_moves_between_them(odd_data, odd_dir):
     itineraries = defaultdict(list)
     for number, moment, node in sorted(tap for tap in taps if None not in tap):
         itineraries[number, moment.date()].append(node)
-    moves = Counter(
-        move for nodes in itineraries.values() for move in zip(nodes, nodes[1:]) if move[0] != move[1]
-    )
+    steps = (step for nodes in itineraries.values() for step in pairwise(nodes))
+    moves = Counter((source, target) for source, target in steps if source != target)
     ranked = rank_stops(odd_data).collect()
-    assert {row.node: row.score for row in ranked} == pytest.approx(brute_page_rank(moves, 20, 0.85))
+    scores = {row.node: row.score for row in ranked}
+    assert scores == pytest.approx(brute_page_rank(moves, 20, 0.85))
     for row in ranked:
         assert row.inflow == sum(weight for move, weight in moves.items() if move[1] == row.node)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapweave import DateWindow, Settings, link_tickets
+from tapweave.folders import Folder
 from tapweave.functions.dates import moment_literal
 from tapweave.jobs.backfill import run_backfill
 from tapweave.jobs.incremental import run_incremental_link
@@ -15,10 +16,9 @@ from tapweave.jobs.queries import ticket_link_incremental
 from tapweave.jobs.refresh import refresh_stale_partitions
 from tapweave.relations.table import open_relations
 from tapweave.schemas import FEED_TABLES, LINK_FIGURES, LINK_KEY, LINK_SOURCES, TICKET_RELATIONS
-from tapweave.folders import Folder
 from tapweave.sinks.table import PartitionedTable
 from tapweave.sources.catalog import folder_as_catalog
-from tests.comparison import assert_matches_sql, assert_rows, file_listing, reference_sql, sample_dir
+from tests.comparison import assert_matches_sql, assert_rows, file_listing, plain_sql, sample_dir
 from tests.rows import pairing, table
 from tests.stops import stopping_in
 
@@ -44,7 +44,7 @@ def test_a_nightly_run_replaces_its_own_partition_only(spark, settings, odd_dir,
     for _ in range(2):
         written = run_link(spark, settings, destination, run_date="2026-01-01")
     assert written.schema == TICKET_RELATIONS
-    expected = reference_sql("plans", "ticket_link_as_relations")
+    expected = plain_sql("plans", "ticket_link_as_relations")
     assert_matches_sql(written.drop("process_dttm"), odd_dir, expected)
     assert written.agg(F.count_distinct("process_dttm")).first()[0] == 1
     assert file_listing(f"{destination}/day=2025-12-30") == day_before
@@ -52,7 +52,8 @@ def test_a_nightly_run_replaces_its_own_partition_only(spark, settings, odd_dir,
 
 def test_a_run_without_links_empties_its_partition(spark, settings, destination):
     relations = open_relations(spark, destination)
-    relations.append(table(spark, "ticket_relations", [{"day": "2025-06-30"}, {"day": "2025-6-30"}]))
+    stored = [{"day": "2025-06-30"}, {"day": "2025-6-30"}]
+    relations.append(table(spark, "ticket_relations", stored))
     run_link(spark, settings, destination, date_from="2025-6-1", date_to="2025-6-30")
     assert_rows(relations.read().select("day"), [("2025-6-30",)])
 
@@ -78,7 +79,7 @@ def test_a_backfill_resumes_with_the_unfinished_days(spark, settings, odd_dir, t
     written = run_backfill(spark, settings, *arguments)
     assert finished_day and file_listing(f"{destination}/day=2026-01-04") == finished_day
     columns = [*LINK, "period_from_dt", "period_to_dt", "day"]
-    assert_matches_sql(written.select(columns), odd_dir, reference_sql("jobs", "ticket_link_backfill"))
+    assert_matches_sql(written.select(columns), odd_dir, plain_sql("jobs", "ticket_link_backfill"))
 
 
 def test_a_backfill_refuses_the_progress_of_another_table(spark, settings, destination, tmp_path):
@@ -115,7 +116,7 @@ def test_a_refresh_reruns_stale_partitions_only(spark, settings, odd_data, desti
 def test_moving_the_window_a_week_equals_a_full_run(spark):
     folder = sample_dir("sf0.001")
     links = ticket_link_incremental(spark, folder)
-    assert_matches_sql(links, folder, reference_sql("plans", "ticket_link"))
+    assert_matches_sql(links, folder, plain_sql("plans", "ticket_link"))
 
 
 def test_incremental_runs_survive_a_stop_and_a_changed_map(spark, settings, odd_data, tmp_path):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 import tapweave
-from tests.comparison import assert_matches_sql, reference_sql, sample_dir
+from tests.comparison import assert_matches_sql, plain_sql, sample_dir
 
 STATEMENTS = sorted(Path(tapweave.__file__).parent.glob("*/sql/*.sql"))
 each_query = pytest.mark.parametrize(
@@ -16,7 +16,7 @@ each_query = pytest.mark.parametrize(
 
 def check(spark, data_dir: str, package: str, name: str) -> None:
     query = getattr(import_module(f"tapweave.{package}.queries"), name)
-    assert_matches_sql(query(spark, data_dir), data_dir, reference_sql(package, name))
+    assert_matches_sql(query(spark, data_dir), data_dir, plain_sql(package, name))
 
 
 @each_query

@@ -50,7 +50,8 @@ def one_busy_ticket(spark) -> TicketData:
 def test_the_link_reads_each_feed_once_and_only_what_it_needs(odd_data):
     for links in (link_tickets(odd_data.within(YEAR)), link_windows(odd_data, [YEAR, YEAR])):
         subway, surface = feed_scans(links)
-        assert "ReadSchema: struct<hash_ticket_uid:string,crd_no:bigint,gd_id:bigint,psg_d" in subway
+        ticket_and_moment = "hash_ticket_uid:string,crd_no:bigint,gd_id:bigint,psg_date"
+        assert f"ReadSchema: struct<{ticket_and_moment}" in subway
         assert "gate_note" not in subway and "route_no" not in surface
         for scan in (subway, surface):
             assert "GreaterThanOrEqual(day,2025-01-01), LessThanOrEqual(day,2025-12-31)" in scan

@@ -25,9 +25,10 @@ def test_a_spelling_is_repaired_only_if_one_name_is_nearest(spark):
         "tram a": ("Tram A", 0),
     }
     left_alone = ["Café 90 days", "Cfe 30 days", "Tram C", "Tram A", "Café 30 day", "", None]
+    passes = [surface_pass(1, None, ticket_type=text) for text in [*repairable, *left_alone]]
     data = ticket_data(
         spark,
-        surface_passes=[surface_pass(1, None, ticket_type=t) for t in [*repairable, *left_alone]] * 2,
+        surface_passes=passes * 2,
         ticket_type_map=[
             *(pairing(type_id, name) for type_id in (1, 2) for name in names),
             pairing(1, "Café 30 day", day=MARCH[1]),

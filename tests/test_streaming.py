@@ -18,7 +18,7 @@ from tapweave.streaming.landing import CsvFilter, PassageIngest
 from tapweave.streaming.links import FirstLinkNotices, LiveLink
 from tapweave.streaming.runner import Pace, StreamJob, for_each_batch, stream_feeds
 from tapweave.streaming.travel import HourlyTypeLoad, LiveSessions, LiveTransfers
-from tests.comparison import assert_matches_sql, assert_rows, reference_sql, sql_rows
+from tests.comparison import assert_matches_sql, assert_rows, plain_sql, sql_rows
 from tests.odd_tables import write_table
 from tests.stops import stopping_in
 
@@ -68,7 +68,7 @@ def timely(data: TicketData, hours: int) -> TicketData:
 
 def test_the_live_link_ends_as_the_nightly_link(deliver_all, odd_dir):
     links = deliver_all(LiveLink, DateWindow.year(2025))
-    assert_matches_sql(links, odd_dir, reference_sql("plans", "ticket_link"))
+    assert_matches_sql(links, odd_dir, plain_sql("plans", "ticket_link"))
 
 
 def test_each_link_is_announced_once(deliver_all, odd_dir):

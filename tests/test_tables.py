@@ -27,7 +27,7 @@ def test_partition_names_come_back_as_written(table):
     assert_rows(table.read(["x=1/ 5%", None]), STORED[3:])
 
 
-def test_an_overwrite_matches_columns_by_name_and_touches_no_other_partition(spark, table, tmp_path):
+def test_an_overwrite_matches_columns_by_name_and_spares_other_partitions(spark, table, tmp_path):
     untouched = file_listing(tmp_path / "table" / "day=2025-1-5")
     rows = spark.createDataFrame([("a", 70, 7), ("b", 80, 8)], "day string, value int, key int")
     table.replace_partitions(rows)
