@@ -59,9 +59,9 @@ class Commands:
 
     def link(self) -> None:
         """Link one window and write it as the partition of its last day."""
-        args = self.args
-        window = args.window
-        run_link(self.spark, self.settings, args.destination, None, window.first, window.last)
+        dates = {"date_from": self.args.window.first, "date_to": self.args.window.last}
+        written = run_link(self.spark, self.settings, self.args.destination, **dates)
+        log.info("the partition holds %d links", written.count())
 
     def backfill(self) -> None:
         """Catch up on missed nightly runs, resuming after a stop."""
@@ -157,9 +157,10 @@ class Commands:
     def stream(self) -> None:
         """Run a streaming job on the files that arrive in a folder."""
         spark, args = self.spark, self.args
-        feeds = stream_feeds(spark, self.data, args.input)
+        source = {"maxBytesPerTrigger": args.batch_megabytes * 2**20}
+        feeds = stream_feeds(spark, self.data, args.input, **source)
         if args.name == "csv-filter":
-            job = CsvFilter(spark, args.input, args.folder, self.settings.current_version)
+            job = CsvFilter(spark, args.input, args.folder, self.settings.current_version, **source)
         elif args.name == "links":
             job = LiveLink(spark, feeds, args.folder, args.window)
         else:
@@ -204,10 +205,12 @@ OPTIONS = {
     "seed": {"type": int, "default": 1, "help": "another seed picks other numbers"},
     "csv": {"action": "store_true", "help": "write CSV with headers instead of Parquet"},
     "interval": {"help": "time between batches, such as '5 minutes' (work off the files and stop)"},
+    "batch-megabytes": {"type": int, "default": 10_240, "help": "a longer backlog is split up"},
     "state-partitions": {"type": int, "help": "fixed by a job's first start"},
 }
 
 WINDOW = ["run-date", "date-from", "date-to"]
+PACE = ["interval", "batch-megabytes", "state-partitions"]
 COMMAND_OPTIONS = {
     Commands.link: ["destination", *WINDOW],
     Commands.backfill: ["destination", "first-end", "last-end", "progress-dir"],
@@ -227,7 +230,7 @@ COMMAND_OPTIONS = {
     Commands.sample: ["fraction", "seed", "output"],
     Commands.sketch: ["destination", "output", *WINDOW],
     Commands.report: ["output", "csv", *WINDOW],
-    Commands.stream: ["input", "folder", "interval", "state-partitions", *WINDOW],
+    Commands.stream: ["input", "folder", *PACE, *WINDOW],
 }
 COMMAND_NAMES = {
     Commands.report: REPORT_NAMES,

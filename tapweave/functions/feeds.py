@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tapweave.schemas import SUBWAY, SURFACE
 
-# Part of the layout of stored tables. It does not limit parallelism: a bucket has many files.
-NUMBER_BUCKETS = 16
-
 
 def on_subway() -> Column:
     """Whether a row is a subway passage."""
@@ -31,8 +28,3 @@ def arrived_within(delay: timedelta) -> Column:
     """Whether a row was loaded 0 to `delay` after its moment; false if it has no moment."""
     waited = F.col("load_dttm") - F.col("moment")
     return F.coalesce(waited.between(F.lit(timedelta(0)), F.lit(delay)), F.lit(False))
-
-
-def number_bucket() -> Column:
-    """The partition of `ticket_num` in tables that are updated by ticket rather than by day."""
-    return F.pmod(F.xxhash64("ticket_num"), F.lit(NUMBER_BUCKETS)).cast("int")

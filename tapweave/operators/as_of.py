@@ -54,7 +54,8 @@ def join_nearest_value(
     """
     event = F.when(F.col(column).isNotNull(), F.struct("moment", column))
     rows = rows.select(*keys, "moment", event.alias("event"))
-    sliced = with_slice(rows.where(busy).distinct(), slice_length)
+    moments = rows.where(busy).groupBy(*keys, "moment", _is_probe().alias("is_probe"))
+    sliced = with_slice(moments.agg(F.min("event").alias("event")).drop("is_probe"), slice_length)
     before, after = _event_passed_last(keys, F.asc), _event_passed_last(keys, F.desc)
     after_is_nearer = after["moment"] - F.col("moment") < F.col("moment") - before["moment"]
     return (

@@ -26,11 +26,11 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(rows) if is_small(rows, limit_bytes) else rows
 
 
-def as_lookup(dimension: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """A dimension's distinct rows. If it is small, they are broadcast and need no shuffle."""
-    if is_small(dimension, limit_bytes):
-        return F.broadcast(dimension.coalesce(1).distinct())
-    return dimension.distinct()
+def as_lookup(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Distinct rows to join to. If they are small, they are broadcast and need no shuffle."""
+    if is_small(rows, limit_bytes):
+        return F.broadcast(rows.coalesce(1).distinct())
+    return rows.distinct()
 
 
 def join_null_safe(

@@ -1,14 +1,21 @@
 """A standing table of all links ever seen, into which fresh runs are merged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapweave.functions.feeds import number_bucket
 from tapweave.schemas import INT, LINK_FIGURES, LINK_KEY, TEXT, link_layout
 from tapweave.sinks.table import PartitionedTable
 
 KNOWN_LINKS = link_layout(outcome=TEXT, bucket=INT)
 
+# Part of the stored layout. It does not limit parallelism, because a bucket has many files.
+NUMBER_BUCKETS = 16
+
+
+def number_bucket() -> Column:
+    """The partition of a link's `ticket_num`."""
+    return F.pmod(F.xxhash64("ticket_num"), F.lit(NUMBER_BUCKETS)).cast("int")
+
 
 def merge_links(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """One row per link key of either side, with the widest date span that either knows.

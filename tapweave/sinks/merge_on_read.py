@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapweave.operators.joins import broadcast_if_small, join_null_safe
+from tapweave.operators.joins import as_lookup, join_null_safe
 from tapweave.schemas import BIGINT, layout, types_of
 from tapweave.sinks.table import PartitionedTable
 
@@ -46,7 +46,6 @@ class MergeOnReadTable:
         """Each key's current row. `among` has some of the key's columns, and picks the keys."""
         versions = self._versions.read()
         if among is not None:
-            wanted = broadcast_if_small(among.distinct())
-            versions = join_null_safe(versions, wanted, among.columns, "left_semi")
+            versions = join_null_safe(versions, as_lookup(among), among.columns, "left_semi")
         latest = (F.max_by(name, "batch_id").alias(name) for name in self._values)
         return versions.groupBy(*self._keys).agg(*latest)

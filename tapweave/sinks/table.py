@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapweave.folders import Folder
-from tapweave.operators.joins import broadcast_if_small, join_null_safe
+from tapweave.operators.joins import join_null_safe
 from tapweave.session import session_options
 from tapweave.sinks.journal import Journal
 from tapweave.workspace import checkpoint
@@ -146,9 +146,7 @@ class PartitionedTable:
         """
         touched = partitions_of(rows, self.partition_by)
         if stored := self._existing(touched):
-            offered = broadcast_if_small(rows.select(*keys))
-            known = join_null_safe(self.read(stored).select(*keys), offered, keys, "left_semi")
-            rows = join_null_safe(rows, known, keys, "left_anti")
+            rows = join_null_safe(rows, self.read(stored).select(*keys), keys, "left_anti")
         if touched:
             self.append(rows)
 

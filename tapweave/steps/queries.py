@@ -1,7 +1,4 @@
-"""The single steps of the link and preview jobs, each applied to a whole table.
-
-They serve to look at one step's result, or its plan, in isolation.
-"""
+"""Each step applied to a whole table, in a folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -8,12 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tapweave.jobs.csv_preview import unstarted_periods
 from tapweave.operators.filters import filled
+from tapweave.operators.joins import as_lookup, join_null_safe
 from tapweave.schemas import PERIOD_EXTRACT, SUBWAY_PASSAGES
 from tapweave.settings import FAR_FUTURE
-from tapweave.sinks.table import PartitionedTable
+from tapweave.sinks.table import PartitionedTable, partitions_of
 from tapweave.sources.csv_files import watch_csv
 from tapweave.sources.ticket_data import TicketData
 from tapweave.streaming.runner import StreamJob, for_each_batch
+from tapweave.workspace import materialize
 
 # Rows that agree in all of these columns are deliveries of one passage.
 PASSAGE = [name for name in SUBWAY_PASSAGES.names if name != "load_dttm"]
@@ -46,8 +48,7 @@ class PassageIngest(StreamJob):
     """Store each subway passage once, under its own day, however often it is delivered.
 
     The table itself is the memory of what was seen. So a repeat is recognized however late it
-    comes, and a batch searches only the days that it touches. Rows without a day go to
-    `<folder>/quarantine`.
+    comes. Rows without a day go to `<folder>/quarantine`.
     """
 
     def __init__(self, spark: SparkSession, data: TicketData, folder: str):
@@ -67,7 +68,21 @@ class PassageIngest(StreamJob):
         return self._passages.read()
 
     def _store(self, passages: DataFrame, _batch_id: int) -> None:
-        self._passages.append_missing(passages, PASSAGE)
+        known = self._stored_with_same_id(passages).select(*PASSAGE)
+        self._passages.append(join_null_safe(passages, known, PASSAGE, "left_anti"))
+
+    def _stored_with_same_id(self, passages: DataFrame) -> DataFrame:
+        """The few stored rows that a passage of the batch could repeat.
+
+        Late rows make every batch touch weeks of stored days. So those are searched by id alone,
+        and whole rows are read only from the days on which an id was found.
+        """
+
+        def matching(rows: DataFrame) -> DataFrame:
+            stored = self._passages.read(partitions_of(rows, "day"))
+            return stored.join(as_lookup(rows.select("psg_id")), "psg_id", "left_semi")
+
+        return matching(materialize(matching(passages).select("psg_id", "day"), "known-ids"))
 
 
 def _first_deliveries(deliveries: DataFrame) -> DataFrame:

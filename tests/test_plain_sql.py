@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 import tapweave
+from tapweave.operators import slices
 from tests.comparison import assert_matches_sql, plain_sql, sample_dir
 
 STATEMENTS = sorted(Path(tapweave.__file__).parent.glob("*/sql/*.sql"))
@@ -13,6 +14,14 @@ each_query = pytest.mark.parametrize(
     ("package", "name"), [(path.parent.parent.name, path.stem) for path in STATEMENTS]
 )
 
+# These treat busy numbers apart, which the small tables would otherwise never have.
+SLICING_QUERIES = [
+    ("identity", "missing_uid_recovery"),
+    ("rides", "linked_journeys"),
+    ("rides", "linked_ride_timeline"),
+    ("rides", "station_pair_trips"),
+]
+
 
 def check(spark, data_dir: str, package: str, name: str) -> None:
     query = getattr(import_module(f"tapweave.{package}.queries"), name)
@@ -24,6 +33,13 @@ def test_on_odd_tables(spark, odd_dir, package, name):
     check(spark, odd_dir, package, name)
 
 
+@pytest.mark.parametrize(("package", "name"), SLICING_QUERIES)
+def test_on_odd_tables_with_busy_numbers(spark, odd_dir, monkeypatch, package, name):
+    monkeypatch.setattr(slices, "COUNTED_SHARE", 1.0)
+    monkeypatch.setattr(slices, "BUSY_ROWS", 25)
+    check(spark, odd_dir, package, name)
+
+
 @each_query
 def test_on_sample_tables(spark, package, name):
     check(spark, sample_dir("sf0.001"), package, name)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapweave import DateWindow, TicketData, link_tickets
+from tapweave.identity.chips import recover_missing_chips
 from tapweave.plans.evidence import count_pairs
 from tapweave.plans.passages import passages_with_figures
 from tapweave.plans.windows import link_windows
@@ -38,10 +39,10 @@ def feed_scans(rows: DataFrame) -> list[str]:
 
 @pytest.fixture(scope="module")
 def one_busy_ticket(spark) -> TicketData:
-    """One ticket that rides both networks every two minutes for most of a year."""
+    """One paper ticket that rides both networks every two minutes for most of a year."""
     moment = F.lit("2025-01-01").cast("timestamp_ntz") + F.lit(timedelta(minutes=2)) * F.col("id")
     rides = spark.range(BUSY_ROWS).withColumns({"at": moment, "day": moment.cast("date")})
-    ticket = ["'a' AS hash_ticket_uid", "1L AS crd_no", "1L AS gd_id"]
+    ticket = ["string(NULL) AS hash_ticket_uid", "1L AS crd_no", "1L AS gd_id"]
     passages = rides.selectExpr("id AS psg_id", *ticket, "at AS psg_date", "1L station_id", "day")
     passes = rides.selectExpr("1L ticket_code", "'Day' ticket_type", "at pass_datetime", "day")
     return ticket_data(spark).replacing({"subway_passages": passages, "surface_passes": passes})
@@ -75,7 +76,9 @@ def test_a_busy_ticket_is_counted_without_listing_its_pairs(one_busy_ticket):
     assert count_pairs(one_busy_ticket).first().pairs == BUSY_ROWS**2
 
 
-@pytest.mark.parametrize("job", [passages_with_figures, ride_timeline, transfers_to_surface])
+@pytest.mark.parametrize(
+    "job", [passages_with_figures, recover_missing_chips, ride_timeline, transfers_to_surface]
+)
 def test_a_busy_ticket_is_spread_over_tasks(spark, one_busy_ticket, job):
     only_shuffles = {
         "spark.sql.adaptive.enabled": "false",
