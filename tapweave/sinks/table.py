@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import secrets
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
@@ -29,6 +30,10 @@ DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 # A small write to many partitions costs files rather than bytes, so it too should use all cores.
 PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+# Hadoop commits all finished tasks that it finds under an attempt's number, also those of a write
+# that was killed. The number is 0 unless this option sets it.
+ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
 
 def partitions_of(rows: DataFrame, column: str) -> list[Partition]:
     """The partitions that `rows` fall in: one value for each, however many rows it has."""
@@ -100,7 +105,8 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their partitions."""
-        with session_options(rows.sparkSession, PARALLEL_WRITE):
+        own_attempt = {ATTEMPT_OPTION: str(secrets.randbits(31))}
+        with session_options(rows.sparkSession, PARALLEL_WRITE | own_attempt):
             self._in_table_order(self._rebalanced(rows)).write.insertInto(self.name)
 
     def replace_partition(self, partition: str, rows: DataFrame) -> None:

@@ -69,6 +69,13 @@ def test_a_rewrite_that_stopped_halfway_is_finished_by_the_next_run(spark, table
     assert PartitionedTable.open(spark, table.location, LAYOUT).read().count() == len(expected) + 1
 
 
+def test_an_append_does_not_publish_what_a_killed_write_left_behind(spark, table, tmp_path):
+    finished_task = tmp_path / "table" / "_temporary" / "0" / "task_202501010000_0001_m_000000"
+    table.read(["a"]).drop("day").write.orc(str(finished_task / "day=a"))
+    table.append(spark.createDataFrame([(6, 60, "a")], LAYOUT))
+    assert_rows(table.read(), [*STORED, (6, 60, "a")])
+
+
 def test_upserts_and_appends_can_be_repeated(spark, table):
     changes = spark.createDataFrame([(2, 21, "a"), (None, 0, "a"), (9, 90, "c")], LAYOUT)
     offered = spark.createDataFrame([(1, 11, "a"), (6, 60, None)], LAYOUT)
