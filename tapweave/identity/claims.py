@@ -9,7 +9,7 @@ from tapweave.operators.ranking import top_per_group
 from tapweave.plans.link import linkable_passages
 from tapweave.schemas import SUBWAY_TICKET, SURFACE_TICKET, TYPED_NUMBER
 from tapweave.sources.ticket_data import TicketData, in_surface_terms
-from tapweave.workspace import checkpoint
+from tapweave.workspace import materialize
 
 
 def ambiguous_links(data: TicketData) -> DataFrame:
@@ -24,7 +24,7 @@ def ambiguous_links(data: TicketData) -> DataFrame:
         .groupBy(*SUBWAY_TICKET)
         .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     )
-    claims = checkpoint(spans).join(data.pairings, "ticket_type_id")
+    claims = materialize(spans, "claim-spans").join(data.pairings, "ticket_type_id")
     contested = (
         claims.groupBy(*SURFACE_TICKET)
         .agg(

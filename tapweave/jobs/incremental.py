@@ -35,7 +35,7 @@ from tapweave.schemas import BIGINT, DATE, LINK_SOURCES, MOMENT, SUBWAY_TICKET,
 from tapweave.settings import Settings
 from tapweave.sinks.table import Partition, PartitionedTable, partitions_of
 from tapweave.sources.ticket_data import TicketData
-from tapweave.workspace import checkpoint
+from tapweave.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -144,7 +144,8 @@ class LinkState:
             self.moments.append(self._feed_rows(coverage.includes_row()))
             stale = self.moments.partitions()
         else:
-            new = checkpoint(self._feed_rows(coverage.includes_row() & ~previous.includes_row()))
+            uncovered = coverage.includes_row() & ~previous.includes_row()
+            new = materialize(self._feed_rows(uncovered), "new-rows")
             self.moments.append(new)
             outdated = self.summaries.read().where(
                 ~coverage.window.contains("first_day") | (F.col("map_digest") != self._map_digest)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapweave.functions.dates import iso_weekday
 from tapweave.sources.ticket_data import TicketData
-from tapweave.workspace import checkpoint
+from tapweave.workspace import materialize
 
 MIN_RIDES = 10
 SEGMENTS = 4
@@ -42,7 +42,7 @@ def usage_segments(data: TicketData, segments: int = SEGMENTS) -> DataFrame:
     Segments are numbered by falling morning share, so their meaning is stable between runs.
     There are never more segments than different points.
     """
-    points = checkpoint(travel_times(data))
+    points = materialize(travel_times(data), "travel-times")
     segments = points.select(*SHARES).distinct().limit(segments).count()
     if segments < 2:
         return points.withColumn("segment", F.lit(0))

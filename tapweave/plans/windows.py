@@ -22,7 +22,7 @@ from tapweave.operators.figures import (
 from tapweave.plans.link import join_sides, linkable_passages, with_subway_names
 from tapweave.schemas import LINK_FIGURES, LINK_KEY, SUBWAY_TICKET, TYPED_NUMBER
 from tapweave.sources.ticket_data import TicketData
-from tapweave.workspace import checkpoint
+from tapweave.workspace import materialize
 
 # The value bits of a bigint.
 MAX_WINDOWS = 63
@@ -107,11 +107,12 @@ def compare_window_lengths(
     links = link_windows(data, [DateWindow.ending(last_day, days) for days in lengths])
     per_ticket = links.groupBy("window_no", *SUBWAY_TICKET).agg(F.count("*").alias("links"))
     every_length = links.sparkSession.range(len(lengths)).select(F.col("id").alias("window_no"))
-    counts = checkpoint(
+    counts = materialize(
         per_ticket.unionByName(every_length, allowMissingColumns=True)
         .groupBy(F.get(F.lit(lengths), F.col("window_no").cast("int")).alias("window_days"))
         .agg(F.sum("links").alias("links"), F.count("links").alias("tickets"))
-        .fillna(0)
+        .fillna(0),
+        "window-lengths",
     )
     most_links = counts.agg(F.max("links")).scalar()
     return counts.withColumn("link_share", F.try_divide("links", most_links))

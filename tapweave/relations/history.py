@@ -15,7 +15,7 @@ from tapweave.schemas import DATE, LINK_FIGURES, LINK_KEY, link_layout
 from tapweave.settings import FAR_FUTURE
 from tapweave.sinks.csv_files import write_csv
 from tapweave.sinks.table import PartitionedTable
-from tapweave.workspace import checkpoint
+from tapweave.workspace import materialize
 
 LINK_VERSIONS = link_layout(valid_from=DATE, day=DATE)
 
@@ -99,7 +99,7 @@ def latest_links(relations: DataFrame) -> DataFrame:
 
 def export_latest_links(relations: DataFrame, path: str) -> DataFrame:
     """Write `latest_links` to a new CSV folder with headers, and return the rows."""
-    latest = checkpoint(latest_links(relations))
+    latest = materialize(latest_links(relations), "latest-links")
     write_csv(latest, path)
     return latest
 

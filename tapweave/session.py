@@ -11,8 +11,6 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A checkpoint is removed once no DataFrame uses it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Otherwise a Hive table refuses a write to partitions that only the data names.
     "spark.hadoop.hive.exec.dynamic.partition.mode": "nonstrict",
     # Noting the Python line behind every column expression slows down the building of plans.

@@ -36,7 +36,7 @@ class MergeOnReadTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Make `rows` the current ones of their keys. The latest batch may be repeated."""
-        self._versions.append(rows.withColumn("batch_id", F.lit(batch_id)))
+        self._versions.append_to_partition(str(batch_id), rows)
         batches = self._versions.partitions()
         if len(batches) > self._max_batches:
             folded = self.read().withColumn("batch_id", F.lit(batch_id))

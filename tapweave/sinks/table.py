@@ -16,7 +16,7 @@ from tapweave.folders import Folder
 from tapweave.operators.joins import join_null_safe
 from tapweave.session import session_options
 from tapweave.sinks.journal import Journal
-from tapweave.workspace import checkpoint
+from tapweave.workspace import materialize
 
 # A partition is named by the text of its value. None stands for null, and for empty text,
 # which Spark stores in the same partition.
@@ -105,24 +105,22 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their partitions."""
-        own_attempt = {ATTEMPT_OPTION: str(secrets.randbits(31))}
-        with session_options(rows.sparkSession, PARALLEL_WRITE | own_attempt):
-            self._in_table_order(self._rebalanced(rows)).write.insertInto(self.name)
+        self._append(self._rebalanced(rows))
 
-    def replace_partition(self, partition: str, rows: DataFrame) -> None:
-        """Make `rows` the content of one partition, even if there are none.
+    def append_to_partition(self, partition: str, rows: DataFrame) -> None:
+        """Add rows to one partition. Every task writes the rows that it holds, with no shuffle."""
+        self._append(self._filed_under(partition, rows))
 
-        Every task writes the rows that it holds, so the write needs no shuffle of its own.
-        """
-        value = F.lit(partition).cast(self.schema[self.partition_by].dataType)
-        self._replace(rows.withColumn(self.partition_by, value), [partition])
+    def replace_partition(self, partition: str, rows: DataFrame) -> None:
+        """Make `rows` the content of one partition, even if there are none, with no shuffle."""
+        self._replace(self._filed_under(partition, rows), [partition], rebalance=False)
 
     def replace_partitions(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
         """Replace, in one write, the partitions that occur in `rows`. Others stay untouched.
 
         `covering` names partitions that are to disappear if they get no row.
         """
-        self._replace(self._rebalanced(rows), covering)
+        self._replace(rows, covering, rebalance=True)
 
     def rewrite_partitions(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
         """Like `replace_partitions`, for rows that are computed from this table itself.
@@ -172,11 +170,11 @@ class PartitionedTable:
         wanted = set(partitions)
         return wanted and wanted & self.partitions()
 
-    def _replace(self, rows: DataFrame, covering: Iterable[Partition]) -> None:
+    def _replace(self, rows: DataFrame, covering: Iterable[Partition], rebalance: bool) -> None:
         at_stake = self._existing(covering)
         if at_stake:
-            rows = checkpoint(rows)
-        self._overwrite(rows)
+            rows = materialize(rows, "replacement")
+        self._overwrite(self._rebalanced(rows) if rebalance else rows)
         self._drop_vacated(rows, at_stake)
 
     def _write_staged(self, rows: DataFrame, covering: list[Partition]) -> None:
@@ -187,10 +185,19 @@ class PartitionedTable:
         if covering:
             self.drop_partitions(covering.difference(partitions_of(written, self.partition_by)))
 
+    def _append(self, rows: DataFrame) -> None:
+        own_attempt = {ATTEMPT_OPTION: str(secrets.randbits(31))}
+        with session_options(rows.sparkSession, PARALLEL_WRITE | own_attempt):
+            self._in_table_order(rows).write.insertInto(self.name)
+
     def _overwrite(self, rows: DataFrame) -> None:
         with session_options(rows.sparkSession, DYNAMIC_OVERWRITE | PARALLEL_WRITE):
             self._in_table_order(rows).write.insertInto(self.name, overwrite=True)
 
+    def _filed_under(self, partition: str, rows: DataFrame) -> DataFrame:
+        value = F.lit(partition).cast(self.schema[self.partition_by].dataType)
+        return rows.withColumn(self.partition_by, value)
+
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Cluster rows by partition. Unlike a repartition, this splits large partitions."""
         return rows.hint("rebalance", self.partition_by)

@@ -9,7 +9,7 @@ from tapweave.operators.filters import filled
 from tapweave.schemas import BINARY, DATE, INT, SUBWAY, SURFACE, TEXT, layout
 from tapweave.sinks.table import PartitionedTable
 from tapweave.sources.ticket_data import TicketData
-from tapweave.workspace import checkpoint, materialize
+from tapweave.workspace import materialize
 
 # 2^14 entries give both kinds of sketch a standard error near 0.8%.
 LOG_ENTRIES = 14
@@ -30,7 +30,7 @@ def store_daily_sketches(data: TicketData, target: str) -> DataFrame:
         .withColumn("year", F.year("day"))
     )
     table = PartitionedTable.open(sketches.sparkSession, target, DAILY_SKETCHES, "year")
-    table.upsert(checkpoint(sketches), ["feed", "day"])
+    table.upsert(materialize(sketches, "daily-sketches"), ["feed", "day"])
     return table.read()
 
 

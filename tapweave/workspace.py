@@ -23,7 +23,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tapweave-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -47,17 +46,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
     """Write `rows` to the shared folder and read them back, in their own session or in `reader`.
 
-    Unlike a checkpoint, a written table tells Spark its real size, which later joins need in
-    order to choose between a broadcast and a shuffle.
+    This computes them once and cuts their lineage. Unlike a checkpoint, it also tells Spark their
+    real size, which later joins need in order to choose between a broadcast and a shuffle.
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark, label)

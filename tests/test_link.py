@@ -92,6 +92,21 @@ def test_the_date_that_marks_current_versions_is_a_setting(spark):
     assert_rows(links.select("subway_ticket_type_nm"), [("Marked",)])
 
 
+def test_sources_may_have_text_days_zoned_times_and_only_the_needed_columns(spark):
+    current = "'9999-12-31' AS day"
+    columns = {
+        "subway_passages": """'a' AS hash_ticket_uid, 1 AS crd_no, 1 AS gd_id,
+            DATE '2025-03-02' AS psg_date, '2025-3-2' AS day""",
+        "surface_passes": """1L AS ticket_code, 'Day' AS ticket_type,
+            TIMESTAMP_LTZ '2025-03-09 23:30' AS pass_datetime, '2025-03-09' AS day""",
+        "ticket_goods": f"1 AS gd_id, 'Basic' AS name, {current}",
+        "ticket_type_map": f"1 AS subway_ticket_type_id, 'Day' AS public_ticket_type_nm, {current}",
+    }
+    data = TicketData(lambda alias: spark.sql(f"SELECT {columns[alias]}"))
+    links = link_tickets(data.within(DateWindow.year(2025)))
+    assert_rows(links, [("a", 1, 1, "Basic", "Day", MARCH[2], MARCH[9], 2)])
+
+
 def test_one_pass_over_several_windows_equals_single_runs(odd_data):
     windows = [DateWindow.year(2025), DateWindow(MARCH[1], MARCH[9]), DateWindow.year(2030)]
     expected = [
