@@ -29,9 +29,9 @@ from tapweave.functions.feeds import on_subway, on_surface
 from tapweave.jobs.link_run import publish_links
 from tapweave.operators.figures import figure_columns, moments_and_labels
 from tapweave.operators.filters import filled
-from tapweave.plans.link import link_summaries
+from tapweave.plans.link import SUMMARIES, SUMMARY_KEY_TYPES, link_summaries
 from tapweave.relations.table import open_relations
-from tapweave.schemas import BIGINT, DATE, LINK_SOURCES, MOMENT, SUBWAY_TICKET, TEXT, layout
+from tapweave.schemas import BIGINT, DATE, LINK_SOURCES, MOMENT, SUBWAY_TICKET, layout, types_of
 from tapweave.settings import Settings
 from tapweave.sinks.table import Partition, PartitionedTable, partitions_of
 from tapweave.sources.ticket_data import TicketData
@@ -39,23 +39,8 @@ from tapweave.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_TICKET_COLUMNS = {
-    "feed": TEXT,
-    "hash_ticket_uid": TEXT,
-    "ticket_num": BIGINT,
-    "ticket_type_id": BIGINT,
-    "public_ticket_type_nm": TEXT,
-}
-MOMENTS = layout(**_TICKET_COLUMNS, moment=MOMENT, day=DATE, month=DATE)
-SUMMARIES = layout(
-    **_TICKET_COLUMNS,
-    first_moment=MOMENT,
-    last_moment=MOMENT,
-    moment_cnt=BIGINT,
-    first_day=DATE,
-    map_digest=BIGINT,
-    month=DATE,
-)
+MOMENTS = layout(**SUMMARY_KEY_TYPES, moment=MOMENT, day=DATE, month=DATE)
+MONTHS = layout(**types_of(SUMMARIES), first_day=DATE, map_digest=BIGINT, month=DATE)
 
 
 @dataclass(frozen=True)
@@ -133,7 +118,7 @@ class LinkState:
 
     def __init__(self, spark: SparkSession, state_dir: str, data: TicketData):
         self.moments = PartitionedTable.open(spark, f"{state_dir}/moments", MOMENTS, "month")
-        self.summaries = PartitionedTable.open(spark, f"{state_dir}/summaries", SUMMARIES, "month")
+        self.summaries = PartitionedTable.open(spark, f"{state_dir}/summaries", MONTHS, "month")
         self._data = data
         digest = data.pairings.agg(F.bit_xor(F.xxhash64(*data.pairings.columns))).first()[0]
         self._map_digest = F.lit(digest or 0).cast("bigint")

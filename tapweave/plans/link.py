@@ -23,10 +23,30 @@ from tapweave.operators.figures import (
 )
 from tapweave.operators.filters import filled
 from tapweave.operators.joins import join_null_safe
-from tapweave.schemas import LINK_FIGURES, LINK_KEY, SUBWAY_TICKET, TICKET_RELATIONS, TYPED_NUMBER
+from tapweave.schemas import (
+    BIGINT,
+    LINK_FIGURES,
+    LINK_KEY,
+    MOMENT,
+    SUBWAY_TICKET,
+    TEXT,
+    TICKET_RELATIONS,
+    TYPED_NUMBER,
+    layout,
+)
 from tapweave.settings import DEFAULT_SOURCE
 from tapweave.sources.ticket_data import TicketData
 
+SUMMARY_KEY_TYPES = {
+    "feed": TEXT,
+    "hash_ticket_uid": TEXT,
+    "ticket_num": BIGINT,
+    "ticket_type_id": BIGINT,
+    "public_ticket_type_nm": TEXT,
+}
+SUMMARY_KEY = list(SUMMARY_KEY_TYPES)
+SUMMARIES = layout(**SUMMARY_KEY_TYPES, first_moment=MOMENT, last_moment=MOMENT, moment_cnt=BIGINT)
+
 
 def link_tickets(data: TicketData) -> DataFrame:
     """One row per linked ticket, subway name and surface name under which it was used.
@@ -40,7 +60,7 @@ def link_tickets(data: TicketData) -> DataFrame:
 
 
 def link_summaries(summaries: DataFrame, data: TicketData) -> DataFrame:
-    """The link from stored summaries of the feeds instead of their rows.
+    """The link from stored `SUMMARIES` of the feeds instead of their rows.
 
     A summary without a surface name holds figures of one `feed` and ticket, over moments that no
     other summary of that ticket covers. One with a name says that the name was in use.

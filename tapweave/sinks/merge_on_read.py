@@ -1,6 +1,6 @@
 """Upserts whose cost follows the changed rows rather than the size of the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,22 @@ from tapweave.operators.joins import as_lookup, join_null_safe
 from tapweave.schemas import BIGINT, layout, types_of
 from tapweave.sinks.table import PartitionedTable
 
+Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 MAX_BATCHES = 48
 
 
+def keep_latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row of the greatest `batch_id`."""
+    values = [name for name in versions.columns if name not in (*keys, "batch_id")]
+    return versions.groupBy(*keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
+
+
 class MergeOnReadTable:
-    """A keyed table that holds each batch of upserts as a partition. A key's latest row counts.
+    """A keyed table that holds each batch as a partition, and merges a key's rows when it is read.
 
     It suits tables whose changes fall everywhere, so that rewriting the touched partitions would
-    mean rewriting them all. Once more than `max_batches` have piled up, they are folded into one.
+    mean rewriting them all. Once `max_batches` have piled up, they are folded into one.
     """
 
     def __init__(
@@ -26,26 +34,27 @@ class MergeOnReadTable:
         target: str,
         schema: StructType,
         keys: Sequence[str],
+        merge: Merge = keep_latest,
         max_batches: int = MAX_BATCHES,
     ):
         versions = layout(**types_of(schema), batch_id=BIGINT)
         self._versions = PartitionedTable.open(spark, target, versions, "batch_id")
         self._keys = keys
-        self._values = [name for name in schema.names if name not in keys]
+        self._merge = merge
         self._max_batches = max_batches
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Make `rows` the current ones of their keys. The latest batch may be repeated."""
-        self._versions.append_to_partition(str(batch_id), rows)
-        batches = self._versions.partitions()
-        if len(batches) > self._max_batches:
-            folded = self.read().withColumn("batch_id", F.lit(batch_id))
-            self._versions.rewrite_partitions(folded, covering=batches)
+        """Store a batch. It is never folded before the next one comes, so it can be repeated."""
+        earlier = [name for name in self._versions.partitions() if int(name) < batch_id]
+        if len(earlier) >= self._max_batches:
+            folded = self._merge(self._versions.read(earlier), self._keys)
+            stamped = folded.withColumn("batch_id", F.lit(batch_id - 1))
+            self._versions.rewrite_partitions(stamped, covering=earlier)
+        self._versions.replace_partition(str(batch_id), rows)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """Each key's current row. `among` has some of the key's columns, and picks the keys."""
+        """One row per key. `among` has some of the key's columns, and picks the keys to read."""
         versions = self._versions.read()
         if among is not None:
             versions = join_null_safe(versions, as_lookup(among), among.columns, "left_semi")
-        latest = (F.max_by(name, "batch_id").alias(name) for name in self._values)
-        return versions.groupBy(*self._keys).agg(*latest)
+        return self._merge(versions, self._keys)

@@ -105,15 +105,17 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their partitions."""
-        self._append(self._rebalanced(rows))
-
-    def append_to_partition(self, partition: str, rows: DataFrame) -> None:
-        """Add rows to one partition. Every task writes the rows that it holds, with no shuffle."""
-        self._append(self._filed_under(partition, rows))
+        own_attempt = {ATTEMPT_OPTION: str(secrets.randbits(31))}
+        with session_options(rows.sparkSession, PARALLEL_WRITE | own_attempt):
+            self._in_table_order(self._rebalanced(rows)).write.insertInto(self.name)
 
     def replace_partition(self, partition: str, rows: DataFrame) -> None:
-        """Make `rows` the content of one partition, even if there are none, with no shuffle."""
-        self._replace(self._filed_under(partition, rows), [partition], rebalance=False)
+        """Make `rows` the content of one partition, even if there are none.
+
+        Every task writes the rows that it holds, so the write needs no shuffle of its own.
+        """
+        value = F.lit(partition).cast(self.schema[self.partition_by].dataType)
+        self._replace(rows.withColumn(self.partition_by, value), [partition], rebalance=False)
 
     def replace_partitions(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
         """Replace, in one write, the partitions that occur in `rows`. Others stay untouched.
@@ -185,19 +187,10 @@ class PartitionedTable:
         if covering:
             self.drop_partitions(covering.difference(partitions_of(written, self.partition_by)))
 
-    def _append(self, rows: DataFrame) -> None:
-        own_attempt = {ATTEMPT_OPTION: str(secrets.randbits(31))}
-        with session_options(rows.sparkSession, PARALLEL_WRITE | own_attempt):
-            self._in_table_order(rows).write.insertInto(self.name)
-
     def _overwrite(self, rows: DataFrame) -> None:
         with session_options(rows.sparkSession, DYNAMIC_OVERWRITE | PARALLEL_WRITE):
             self._in_table_order(rows).write.insertInto(self.name, overwrite=True)
 
-    def _filed_under(self, partition: str, rows: DataFrame) -> DataFrame:
-        value = F.lit(partition).cast(self.schema[self.partition_by].dataType)
-        return rows.withColumn(self.partition_by, value)
-
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Cluster rows by partition. Unlike a repartition, this splits large partitions."""
         return rows.hint("rebalance", self.partition_by)

@@ -11,46 +11,44 @@ from pyspark.sql.streaming import DataStreamWriter
 from tapweave.date_window import DateWindow
 from tapweave.functions.dates import month_start
 from tapweave.functions.feeds import on_subway, on_surface
-from tapweave.operators.figures import figure_columns
+from tapweave.operators.figures import add_up_figures, figure_columns
 from tapweave.operators.filters import filled
-from tapweave.plans.link import link_summaries, linkable_passages
+from tapweave.plans.link import SUMMARIES, SUMMARY_KEY, link_summaries, linkable_passages
 from tapweave.schemas import LINK_KEY, SUBWAY, SUBWAY_TICKET, SURFACE, TYPED_NUMBER, link_layout
 from tapweave.sinks.merge_on_read import MergeOnReadTable
 from tapweave.sinks.table import PartitionedTable
 from tapweave.sources.ticket_data import TicketData
-from tapweave.streaming.runner import StreamJob, for_each_batch
+from tapweave.streaming.runner import StreamJob, first_sightings, for_each_batch, with_batch
 
-SUMMARY_KEY = ["feed", *SUBWAY_TICKET, "public_ticket_type_nm"]
 NOTICE_KEY = [*TYPED_NUMBER, "public_ticket_type_nm"]
 
 
 class LiveLink(StreamJob):
     """Keep `<folder>/links` equal to a link run over all rows of `window` that have arrived.
 
-    The state holds the window's distinct moments, which exact counts need, and each ticket's
-    running figures. A batch upserts the summaries that it changed and the links of their tickets,
-    and writes nothing else. Readers take each link's row with the greatest `batch_id`, as
-    `result` does.
+    The state holds the window's distinct moments, which exact counts need. A batch adds the
+    figures of its new moments to `<folder>/summaries` and upserts the links of their tickets.
+    Readers take each link's row with the greatest `batch_id`, as `result` does.
     """
 
     def __init__(self, spark: SparkSession, data: TicketData, folder: str, window: DateWindow):
         super().__init__(spark, folder)
-        self._data = data
-        self._changes = _running_summaries(data.within(window))
+        self._data = data.within(window)
         self._summaries = MergeOnReadTable(
-            spark, f"{folder}/summaries", self._changes.schema, SUMMARY_KEY
+            spark, f"{folder}/summaries", SUMMARIES, SUMMARY_KEY, merge=add_up_figures
         )
         self._links = MergeOnReadTable(spark, f"{folder}/links", link_layout(), LINK_KEY)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"links": for_each_batch(self._changes, self._store)}
+        news = first_sightings(_moments_and_names(self._data))
+        return {"links": for_each_batch(news, self._store, prepare=_summarize)}
 
     def result(self) -> DataFrame:
         return self._links.read()
 
-    def _store(self, changes: DataFrame, batch_id: int) -> None:
-        self._summaries.upsert(changes, batch_id)
-        summaries = self._summaries.read(among=changes.select(*TYPED_NUMBER))
+    def _store(self, additions: DataFrame, batch_id: int) -> None:
+        self._summaries.upsert(additions, batch_id)
+        summaries = self._summaries.read(among=additions.select(*TYPED_NUMBER))
         self._links.upsert(link_summaries(summaries, self._data), batch_id)
 
 
@@ -78,8 +76,8 @@ class FirstLinkNotices(StreamJob):
         self._notices.append_missing(linked, NOTICE_KEY)
 
 
-def _running_summaries(data: TicketData) -> DataFrame:
-    """Summaries as `link_summaries` takes them. A pass contributes its moment and its name."""
+def _moments_and_names(data: TicketData) -> DataFrame:
+    """What the link needs of each row. A pass gives one row for its moment and one for its name."""
     passages = linkable_passages(data).select("feed", *SUBWAY_TICKET, "moment")
     passes = data.typed_surface.withColumn("for_name", F.explode(F.lit([False, True]))).select(
         "feed",
@@ -87,21 +85,20 @@ def _running_summaries(data: TicketData) -> DataFrame:
         F.when(~F.col("for_name"), F.col("moment")).alias("moment"),
         F.when(F.col("for_name"), F.col("public_ticket_type_nm")).alias("public_ticket_type_nm"),
     )
-    return (
-        passages.unionByName(passes, allowMissingColumns=True)
-        .dropDuplicates()
-        .groupBy(*SUMMARY_KEY)
-        .agg(*figure_columns(F.count("moment")))
-    )
+    return passages.unionByName(passes, allowMissingColumns=True)
+
+
+def _summarize(news: DataFrame) -> DataFrame:
+    return news.groupBy(*SUMMARY_KEY).agg(*figure_columns(F.count("moment")))
 
 
 def _completed_links(data: TicketData) -> DataFrame:
-    """The links whose second feed was first seen in this batch, which its start time names."""
+    """The links whose second feed was first seen in the current batch."""
     this_batch = F.current_timestamp()
     subway, surface = F.col("subway_at"), F.col("surface_at")
     completed_by = F.when(subway > surface, SUBWAY).when(surface > subway, SURFACE)
     return (
-        data.paired_feeds.withColumn("batch", this_batch)
+        with_batch(data.paired_feeds)
         .groupBy(*NOTICE_KEY)
         .agg(
             F.min(F.when(on_subway(), F.col("load_dttm"))).alias("subway_at"),

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapweave.functions.dates import as_instant
@@ -55,6 +56,23 @@ def with_event_time(rows: DataFrame, moment: Column, lateness: timedelta) -> Dat
     return rows.withColumn("event_time", as_instant(moment)).withWatermark("event_time", delay)
 
 
+def with_batch(rows: DataFrame) -> DataFrame:
+    """Add `batch`, the start time of the batch that a row arrives in, to tell batches apart."""
+    return rows.withColumn("batch", F.current_timestamp())
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
+
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregation collapses
+    them before its shuffle. It passes on the rows that the batch touched, and of those the new
+    ones are the ones that no other batch has touched.
+    """
+    sightings = with_batch(rows).groupBy(*rows.columns)
+    is_new = F.min("batch") == F.max("batch")
+    return sightings.agg(is_new.alias("is_new")).where("is_new").drop("is_new")
+
+
 def for_each_batch(
     changes: DataFrame,
     store: Callable[[DataFrame, int], None],

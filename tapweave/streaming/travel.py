@@ -25,15 +25,20 @@ from tapweave.operators.slices import (
 )
 from tapweave.rides.journeys import TRANSFER_TIME
 from tapweave.schemas import BIGINT, BOOLEAN, DATE, MOMENT, SURFACE_TICKET, TEXT, layout
-from tapweave.sinks.table import PartitionedTable
+from tapweave.sinks.table import PartitionedTable, partitions_of
 from tapweave.sources.ticket_data import TicketData, in_surface_terms
-from tapweave.streaming.runner import StreamJob, for_each_batch, with_event_time
+from tapweave.streaming.runner import StreamJob, first_sightings, for_each_batch, with_event_time
 
 COUNT_LATENESS = timedelta(hours=24)
 RIDE_LATENESS = timedelta(hours=72)
 
 HOURLY_LOAD = layout(
-    hour_start=MOMENT, ticket_type_id=BIGINT, entries=BIGINT, current_type=BOOLEAN, month=DATE
+    hour_start=MOMENT,
+    ticket_type_id=BIGINT,
+    entries=BIGINT,
+    current_type=BOOLEAN,
+    batch_id=BIGINT,
+    month=DATE,
 )
 TRANSFERS = layout(
     ticket_code=BIGINT, ticket_type=TEXT, pass_datetime=MOMENT, psg_date=MOMENT, week=DATE
@@ -62,28 +67,32 @@ class HourlyTypeLoad(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         passages, timely = self._data.subway, arrived_within(COUNT_LATENESS)
-        counts = (
+        entries = (
             passages.where(timely)
             .select(hour_start("moment").alias("hour_start"), "ticket_type_id", "psg_id")
             .transform(with_event_time, F.col("hour_start"), COUNT_LATENESS + timedelta(hours=1))
-            .dropDuplicates()
-            .groupBy("event_time", "hour_start", "ticket_type_id")
-            .agg(F.count("*").alias("entries"))
         )
         set_aside = passages.where(~timely).writeStream.format("parquet")
         return {
-            "counts": for_each_batch(counts.drop("event_time"), self._store),
+            "counts": for_each_batch(first_sightings(entries), self._store, prepare=_count_hourly),
             "set_aside": set_aside.option("path", f"{self.folder}/set_aside"),
         }
 
     def result(self) -> DataFrame:
-        return self._counts.read().drop("month")
+        return self._counts.read().drop("batch_id", "month")
 
-    def _store(self, counts: DataFrame, _batch_id: int) -> None:
+    def _store(self, additions: DataFrame, batch_id: int) -> None:
+        stored = self._counts.read(partitions_of(additions, "month"))
+        if _holds_batch(stored, batch_id):
+            return
         current = self._data.current_types.withColumn("current_type", F.lit(True))
-        labelled = counts.join(current, "ticket_type_id", "left").fillna(False, ["current_type"])
-        rows = labelled.withColumn("month", month_start("hour_start"))
-        self._counts.upsert(rows, ["hour_start", "ticket_type_id"])
+        self._counts.rewrite_partitions(
+            additions.union(stored.select(*additions.columns))
+            .groupBy("month", "hour_start", "ticket_type_id")
+            .agg(F.sum("entries").alias("entries"), F.lit(batch_id).alias("batch_id"))
+            .join(current, "ticket_type_id", "left")
+            .fillna(False, ["current_type"])
+        )
 
 
 class LiveTransfers(StreamJob):
@@ -146,17 +155,16 @@ class LiveSessions(StreamJob):
             return with_event_time(rides, F.col("moment"), RIDE_LATENESS)
 
         rides = timely_rides(self._data.subway).union(timely_rides(self._data.surface))
-        return {"sessions": for_each_batch(rides.dropDuplicates(), self._store)}
+        return {"sessions": for_each_batch(first_sightings(rides), self._store)}
 
     def result(self) -> DataFrame:
         return self._sessions.read().drop("batch_id", "week")
 
     def _store(self, rides: DataFrame, batch_id: int) -> None:
-        """Merge a batch once. Counts add up, so the stored `batch_id` guards against a repeat."""
         reach = rides.agg(week_start(F.min("moment") - F.lit(TRANSFER_TIME))).first()[0]
         weeks = [week for week in self._sessions.partitions() if week >= reach.isoformat()]
         stored = self._sessions.read(weeks)
-        if not stored.where(F.col("batch_id") == batch_id).isEmpty():
+        if _holds_batch(stored, batch_id):
             return
         spans = rides.select(
             "ticket_num",
@@ -176,6 +184,16 @@ class LiveSessions(StreamJob):
         self._sessions.rewrite_partitions(sessions.withColumns(stamps), covering=weeks)
 
 
+def _holds_batch(stored: DataFrame, batch_id: int) -> bool:
+    """Whether a batch was stored before a stop. Counts add up, so it must not be merged again."""
+    return not stored.where(F.col("batch_id") == batch_id).isEmpty()
+
+
+def _count_hourly(entries: DataFrame) -> DataFrame:
+    counts = entries.groupBy("hour_start", "ticket_type_id").agg(F.count("*").alias("entries"))
+    return counts.withColumn("month", month_start("hour_start"))
+
+
 def _match_within(slices: DataFrame) -> DataFrame:
     """The transfers of each slice, from its `boardings` and its sorted `entries`."""
 

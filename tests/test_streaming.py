@@ -1,6 +1,6 @@
 """Streaming jobs get the odd feeds in three deliveries, and are stopped in the middle of one."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -16,7 +16,7 @@ from tapweave.schemas import FEED_TABLES
 from tapweave.sinks.csv_files import write_csv
 from tapweave.streaming.landing import CsvFilter, PassageIngest
 from tapweave.streaming.links import FirstLinkNotices, LiveLink
-from tapweave.streaming.runner import Pace, StreamJob, for_each_batch, stream_feeds
+from tapweave.streaming.runner import Pace, StreamJob, first_sightings, for_each_batch, stream_feeds
 from tapweave.streaming.travel import HourlyTypeLoad, LiveSessions, LiveTransfers
 from tests.comparison import assert_matches_sql, assert_rows, plain_sql, sql_rows
 from tests.odd_tables import write_table
@@ -139,6 +139,21 @@ def test_a_batch_is_computed_once_however_often_it_is_used(spark, tmp_path):
     assert sum(progress.numInputRows for progress in query.recentProgress) == 100
 
 
+def test_a_row_is_passed_on_only_by_the_first_batch_that_brings_it(spark, tmp_path):
+    landing, passed_on = str(tmp_path / "landing"), []
+
+    def note(new: DataFrame, batch_id: int) -> None:
+        passed_on.extend((batch_id, row.id) for row in new.collect())
+
+    for delivery in ([1, 1, None], [None, 2, 1], [2, 3, 3, 1]):
+        rows = spark.createDataFrame([(number,) for number in delivery], "id int")
+        rows.write.parquet(landing, mode="append")
+        news = first_sightings(spark.readStream.schema("id int").parquet(landing))
+        writer = for_each_batch(news, note).option("checkpointLocation", str(tmp_path / "progress"))
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert Counter(passed_on) == Counter([(0, 1), (0, None), (1, 2), (2, 3)])
+
+
 def test_the_csv_filter_takes_each_file_once(spark, odd_data, tmp_path: Path):
     records = odd_data.table("period_extract")
     for name, part in (("early", F.col("record_no") < 200), ("late", F.col("record_no") >= 200)):

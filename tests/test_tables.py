@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tapweave.schemas import DATE, INT, TEXT, layout
+from tapweave.schemas import BIGINT, DATE, INT, TEXT, layout
 from tapweave.sinks.merge_on_read import MergeOnReadTable
 from tapweave.sinks.table import PartitionedTable
 from tests.comparison import assert_rows, file_listing
@@ -103,11 +103,23 @@ def test_merge_on_read_keeps_the_latest_rows_through_repeats_and_a_stop(spark, t
         upsert(2)
     folded = upsert(2)
     assert_rows(folded.read(), [(1, 5), (2, None), (3, 30), (None, 1)])
-    assert_rows(spark.read.orc(str(tmp_path)).select("batch_id").distinct(), [(2,)])
+    earlier_batches = [(1, 5, 1), (2, 20, 1), (3, 30, 1), (None, 0, 1)]
+    assert_rows(spark.read.orc(str(tmp_path)), [*earlier_batches, (2, None, 2), (None, 1, 2)])
     among = spark.createDataFrame([(1,), (1,), (None,)], "key int")
     assert_rows(folded.read(among), [(1, 5), (None, 1)])
 
 
+def test_merge_on_read_adds_a_repeated_batch_once(spark, tmp_path):
+    def add_up(rows, keys):
+        return rows.groupBy(*keys).agg(F.sum("value").alias("value"))
+
+    pairs = layout(key=INT, value=BIGINT)
+    totals = MergeOnReadTable(spark, str(tmp_path), pairs, ["key"], add_up, max_batches=2)
+    for batch_id in (0, 1, 4, 4, 5):
+        totals.upsert(spark.createDataFrame([(1, 10**batch_id)], pairs), batch_id)
+    assert_rows(totals.read(), [(1, 110_011)])
+
+
 def test_a_catalog_table_must_be_partitioned_as_expected(spark):
     dated = layout(key=INT, day=DATE)
     table = PartitionedTable.open(spark, "dated_keys", dated)
