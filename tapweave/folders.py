@@ -45,15 +45,19 @@ class Folder:
             stream.close()
 
     def write(self, name: str, content: dict) -> None:
-        """Add a record. It gets its name only once it is complete."""
+        """Add a record."""
+        self.write_file(f"{name}{SUFFIX}", json.dumps(content).encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Add a file. It gets its name only once it is complete."""
         draft = self._path.suffix(f"/{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path.suffix(f"/{name}{SUFFIX}")):
-            raise OSError(f"could not write the record {name} in {self.location}")
+        if not self._files.rename(draft, self._path.suffix(f"/{name}")):
+            raise OSError(f"could not write {name} in {self.location}")
 
     @contextmanager
     def staging_subfolder(self) -> Iterator[Folder]:
