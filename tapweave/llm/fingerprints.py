@@ -5,96 +5,106 @@ its last (Edgar, "Syncmers are more sensitive than minimizers for selecting cons
 biological sequences", 2021). The choice depends on nothing outside the k-mer, so a passage has
 the same anchors wherever it stands, and any k - s k-mers in a row include one.
 
-A null text counts as empty and has no anchors. Any other text too short for a syncmer is one
-anchor as a whole. Every input row gives its own result, also repeated rows and rows without an id.
-Other columns are ignored.
+A null text counts as empty and has no anchors. A text too short to be sure of a syncmer is one
+anchor as a whole, and a long one is worked off in stretches. Repeated rows and rows without an id
+are treated like any other. Other columns are ignored.
 """
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapweave.llm.expressions import counting_to, let
-from tapweave.llm.ordering import of_previous_row
-from tapweave.llm.tables import text_of
+from tapweave.llm.expressions import let
+from tapweave.llm.ordering import key_order, of_previous_row
+from tapweave.llm.tables import row_key, text_of
 
 BYTES_PER_CODE_POINT = 4
-# A long text is worked off in stretches of so many k-mers, which bounds the arrays in between.
-STRETCH = 4096
+K_MERS_PER_STRETCH = 4096
 
 
 @dataclass(frozen=True)
 class Syncmers:
     """The lengths of anchors and of their inner substrings. About 2 / (k - s + 1) are chosen."""
 
-    k: int = 24
-    s: int = 7
+    k: int = 32
+    s: int = 6
 
     def __post_init__(self) -> None:
-        if not 0 < self.s <= self.k - 2:
-            raise ValueError("s must lie between 1 and k - 2")
-
-    def anchors(self, text: Column) -> Column:
-        """The text's anchors in order, each with its `position` from 0 and its `hash`."""
-
-        def of_text(points: Column) -> Column:
-            count = (F.length(points) / BYTES_PER_CODE_POINT).cast("int") - (self.k - 1)
-            stretches = counting_to(F.ceil(count / STRETCH).cast("int"))
-            chosen = F.transform(stretches, lambda n: self._in_stretch(points, (n - 1) * STRETCH))
-            whole = F.array_repeat(_anchor(F.lit(0), points), (F.length(points) > 0).cast("int"))
-            return let(F.flatten(chosen), lambda own: F.when(F.size(own) > 0, own).otherwise(whole))
-
-        # At a fixed width, a substring is found without walking the text from its start.
-        return let(F.encode(F.coalesce(text, F.lit("")), "UTF-32"), of_text)
-
-    def fingerprint(self, text: Column) -> Column:
-        """The distinct hashes of the text's anchors, ascending."""
-        return F.sort_array(F.array_distinct(self.anchors(text)["hash"]))
-
-    def _in_stretch(self, points: Column, first: Column) -> Column:
-        """The anchors among the `STRETCH` k-mers from position `first` on."""
-        span = self.k - self.s
-        last_s_mer = (F.length(points) / BYTES_PER_CODE_POINT).cast("int") - self.s
-        starts = F.sequence(
-            _byte_of(first),
-            _byte_of(F.least(first + (STRETCH - 1 + span), last_s_mer)),
-            F.lit(BYTES_PER_CODE_POINT),
+        if not 0 < self.s < self.k:
+            raise ValueError("s must lie between 1 and k - 1")
+
+    @property
+    def sure_length(self) -> int:
+        """Any stretch of so many code points holds a syncmer."""
+        return 2 * self.k - self.s - 1
+
+    def anchors(self, texts: DataFrame) -> DataFrame:
+        """Replace each row's `text` by one row per anchor, with its `position` from 0 and `hash`.
+
+        An empty text leaves one row whose hash is null.
+        """
+        others = [name for name in texts.columns if name != "text"]
+        stretch, place, short = F.col("stretch"), F.col("place"), F.col("short")
+        content = F.when(short, stretch).otherwise(_code_points(stretch, place, self.k))
+        is_short = (F.length("text") < self.sure_length).alias("short")
+        return (
+            texts.select(*others, is_short, F.inline_outer(self._stretches(F.col("text"))))
+            .withColumn("ranks", let(stretch, lambda points: self._ranks(points, short)))
+            .select("*", F.posexplode_outer("ranks").alias("place", "rank"))
+            .where(short | self._smallest_at_edge(F.col("ranks"), place))
+            .select(
+                *others,
+                (F.col("first") + place).alias("position"),
+                F.when(F.length(content) > 0, F.xxhash64(content)).alias("hash"),
+            )
         )
 
-        def substring(start: Column, length: int) -> Column:
-            return F.substring(points, start, length * BYTES_PER_CODE_POINT)
+    def _stretches(self, text: Column) -> Column:
+        """The text in overlapping stretches, each with the position of its `first` code point.
 
-        def choose(ranks: Column) -> Column:
-            def at_edge(inner_minimum: Column, place: Column) -> Column:
-                edge = F.least(F.get(ranks, place), F.get(ranks, place + span))
-                anchor = _anchor(first + place, substring(_byte_of(first + place), self.k))
-                return F.when(edge <= inner_minimum, F.array(anchor)).otherwise(F.array())
+        They are in UTF-32: at a fixed width, a substring is found without walking the text.
+        """
+        last = F.greatest(F.length(text) - self.k, F.lit(0))
+        firsts = F.sequence(F.lit(0), last, F.lit(K_MERS_PER_STRETCH))
 
-            inner = _sliding_minima(F.slice(ranks, 2, F.size(ranks) - 2), span - 1)
-            return F.flatten(F.transform(inner, at_edge))
+        def cut(points: Column, first: Column) -> Column:
+            stretch = _code_points(points, first, K_MERS_PER_STRETCH + self.k - 1)
+            return F.struct(first.alias("first"), stretch.alias("stretch"))
 
-        return let(F.transform(starts, lambda start: F.xxhash64(substring(start, self.s))), choose)
+        points = F.encode(text, "UTF-32")
+        return let(points, lambda own: F.transform(firsts, lambda first: cut(own, first)))
 
+    def _ranks(self, points: Column, short: Column) -> Column:
+        """The hashes by which a stretch's s-mers are ordered. A short text needs only one."""
+        width = self.s * BYTES_PER_CODE_POINT
+        last = F.when(short, 1).otherwise(F.length(points) - width + 1)
+        starts = F.sequence(F.lit(1), last, F.lit(BYTES_PER_CODE_POINT))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(points, start, width)))
 
-def likeness(left: Column, right: Column) -> Column:
-    """The Jaccard similarity of two fingerprints; 1 if both are empty."""
-
-    def share(common: Column) -> Column:
-        return F.coalesce(F.try_divide(common, F.size(left) + F.size(right) - common), F.lit(1.0))
+    def _smallest_at_edge(self, ranks: Column, place: Column) -> Column:
+        """Whether the k-mer at `place` is a closed syncmer.
 
-    return let(F.size(F.array_intersect(left, right)), share)
+        The comparisons are spelled out so that Spark compiles them; most end after two or three.
+        """
+        inner = [ranks[place + shift] for shift in range(self.k - self.s + 1)]
+        first = reduce(operator.and_, (inner[0] <= other for other in inner[1:]))
+        last = reduce(operator.and_, (inner[-1] <= other for other in inner[:-1]))
+        return F.when(place + len(inner) <= F.size(ranks), first | last)
 
 
-def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as eight hexadecimal digits per anchor."""
-    digits = F.transform(fingerprint, lambda value: F.hex(value.cast("long") + (1 << 33)))
-    return F.array_join(F.transform(digits, lambda value: F.substring(value, 2, 8)), "")
+def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
+    """Each `doc_id` with its `fingerprint`. Rows that agree in id and text give one."""
+    anchors = syncmers.anchors(docs.select(row_key("text").alias("key"), text_of().alias("text")))
+    prints = anchors.groupBy("key").agg(_fingerprint(F.col("hash")).alias("fingerprint"))
+    return prints.select("key.doc_id", "fingerprint")
 
 
 def document_anchors(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
     """One row per anchor: `doc_id`, `position` and `hash`, to be stored as a positional index."""
-    return docs.select("doc_id", F.inline_outer(syncmers.anchors(text_of()))).dropna(subset="hash")
+    return syncmers.anchors(docs.select("doc_id", text_of().alias("text"))).dropna(subset="hash")
 
 
 def locate_passage(docs: DataFrame, passage: str, syncmers: Syncmers = Syncmers()) -> DataFrame:
@@ -102,16 +112,17 @@ def locate_passage(docs: DataFrame, passage: str, syncmers: Syncmers = Syncmers(
 
     Anchors that agree and are shifted alike form one match. It has the `doc_id`, the place `shift`
     at which the whole passage would start, the `start` and `end` of the matched part and its
-    number of `anchors`. Every common stretch of 2k - s - 1 code points is found.
+    number of `anchors`. Every common stretch of the syncmers' sure length is found.
     """
-    wanted = docs.sparkSession.range(1).select(F.inline(syncmers.anchors(F.lit(passage))))
+    wanted = syncmers.anchors(docs.sparkSession.range(1).select(F.lit(passage).alias("text")))
+    anchor_length = syncmers.k if len(passage) >= syncmers.sure_length else len(passage)
     return (
         document_anchors(docs, syncmers)
         .join(wanted.withColumnRenamed("position", "in_passage"), "hash")
         .groupBy("doc_id", (F.col("position") - F.col("in_passage")).alias("shift"))
         .agg(
             F.min("position").alias("start"),
-            (F.max("position") + min(syncmers.k, len(passage))).alias("end"),
+            (F.max("position") + anchor_length).alias("end"),
             F.count_distinct("position").alias("anchors"),
         )
     )
@@ -120,54 +131,66 @@ def locate_passage(docs: DataFrame, passage: str, syncmers: Syncmers = Syncmers(
 def compare_edits(ordered: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
     """How much of each `text` survives in its `edited_text`, and how much a neighbour shares.
 
-    `ordered` is laid out by `in_key_order` as a ring of `doc_id`. The next document is the one
-    with the next smaller id, and shows what likeness to expect of an unrelated text.
+    `ordered` is laid out by `in_key_order` as a ring of `doc_id`, and is not shuffled again. The
+    next document is the one with the next smaller id; it shows what likeness to expect of an
+    unrelated text. Each row gives one result, with fingerprints as hexadecimal text.
     """
-    prints = ordered.select(
+    facts = F.struct(
         "doc_id",
-        "key_range",
-        "place",
         "borrowed",
         F.length(text_of()).cast("long").alias("n_chars"),
         F.sha2(text_of("edited_text"), 256).alias("edited_sha256"),
-        syncmers.fingerprint(text_of()).alias("own"),
-        syncmers.fingerprint(text_of("edited_text")).alias("edited"),
     )
+
+    def part(text: Column, edited: bool, own_facts: Column | None = None) -> Column:
+        fields = {"text": text, "edited": edited, "facts": own_facts}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    # The facts ride on an empty text of their own, and not on every anchor.
+    parts = F.array(
+        part(text_of(), False), part(text_of("edited_text"), True), part(F.lit(""), False, facts)
+    )
+    numbered = ordered.withColumn("row", F.row_number().over(key_order()))
     own, edited = F.col("own"), F.col("edited")
     return (
-        prints.withColumn("next", of_previous_row(own))
-        .where(F.col("borrowed") == 0)
+        syncmers.anchors(numbered.select("row", "key_range", F.inline(parts)))
+        .groupBy(F.col("row").alias("place"), "key_range")
+        .agg(
+            F.first("facts", ignorenulls=True).alias("facts"),
+            _fingerprint(F.when(~edited, F.col("hash"))).alias("own"),
+            _fingerprint(F.when(edited, F.col("hash"))).alias("edited"),
+        )
+        .withColumn("next", of_previous_row(own))
+        .where(F.col("facts.borrowed") == 0)
         .select(
-            "doc_id",
-            "n_chars",
-            "edited_sha256",
-            as_text(own).alias("fingerprint"),
-            as_text(edited).alias("edited_fingerprint"),
+            "facts.doc_id",
+            "facts.n_chars",
+            "facts.edited_sha256",
+            _as_text(own).alias("fingerprint"),
+            _as_text(edited).alias("edited_fingerprint"),
             likeness(own, edited).alias("near_edited"),
             likeness(own, F.col("next")).alias("near_next"),
         )
     )
 
 
-def _anchor(position: Column, content: Column) -> Column:
-    return F.struct(position.alias("position"), F.hash(content).alias("hash"))
+def likeness(left: Column, right: Column) -> Column:
+    """The Jaccard similarity of two fingerprints; 1 if both are empty."""
 
+    def share(common: Column) -> Column:
+        return F.coalesce(F.try_divide(common, F.size(left) + F.size(right) - common), F.lit(1.0))
 
-def _byte_of(position: Column) -> Column:
-    return position * BYTES_PER_CODE_POINT + 1
+    return let(F.size(F.array_intersect(left, right)), share)
 
 
-def _sliding_minima(values: Column, width: int) -> Column:
-    """The minimum of every `width` values in a row, from four overlapping narrower minima."""
-    if width == 1:
-        return values
-    part = -(-width // 4)
-    shifts = sorted({min(part * quarter, width - part) for quarter in (1, 2, 3)})
+def _fingerprint(hashes: Column) -> Column:
+    """The aggregate of anchors: the distinct upper halves of their hashes, ascending."""
+    return F.sort_array(F.array_distinct(F.collect_list(F.shiftrightunsigned(hashes, 32))))
+
+
+def _as_text(fingerprint: Column) -> Column:
+    return F.array_join(F.transform(fingerprint, lambda value: F.lpad(F.hex(value), 8, "0")), "")
 
-    def widen(minima: Column) -> Column:
-        return F.transform(
-            F.slice(minima, 1, F.size(minima) - (width - part)),
-            lambda own, place: F.least(own, *(F.get(minima, place + shift) for shift in shifts)),
-        )
 
-    return let(_sliding_minima(values, part), widen)
+def _code_points(points: Column, first: Column, count: int) -> Column:
+    return F.substring(points, first * BYTES_PER_CODE_POINT + 1, count * BYTES_PER_CODE_POINT)

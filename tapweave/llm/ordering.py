@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -46,9 +46,14 @@ def in_key_order(rows: DataFrame, key: Sequence[str], ring: bool = False) -> Dat
     )
 
 
+def key_order() -> WindowSpec:
+    """The window in which `in_key_order` has laid out its rows."""
+    return Window.partitionBy("key_range").orderBy("place")
+
+
 def of_previous_row(value: Column) -> Column:
     """`value` on the row before, in rows that `in_key_order` has laid out."""
-    return F.lag(value).over(Window.partitionBy("key_range").orderBy("place"))
+    return F.lag(value).over(key_order())
 
 
 def with_total_before(
