@@ -3,11 +3,72 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapweave.llm.embedding_dedup import EmbeddingDedup
+from tapweave.llm.encoding import Encoder
+from tapweave.llm.html_extraction import extract_main_text
+from tapweave.llm.jaccard_join import JaccardJoin
+from tapweave.llm.language_id import LanguageModel
 from tapweave.llm.mixing import mix_sources, repeating_weights
+from tapweave.llm.packing import packing_layout
 from tapweave.llm.secret_scan import PATTERN_KINDS, find_secrets
-from tapweave.llm.tables import read_corpus_table
+from tapweave.llm.substring_dedup import SubstringDedup
+from tapweave.llm.tables import read_corpus_table, text_of
+from tapweave.llm.token_counts import count_tokens, sentences
 
 SOURCE_WEIGHTS = (1, 2, 3)
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT_ID = 0
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's near duplicates within its label, and whether it is the one to keep."""
+    return EmbeddingDedup().components(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence and place of every piece of every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return packing_layout(docs, Encoder(), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by 80% of their five-word shingles."""
+    return JaccardJoin().components(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that a quarter of them are held out of."""
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    return LanguageModel.fit(docs.where(~held_out)).predict(docs, ["doc_id", "held_out"])
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text on one line, with its length."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    on_one_line = F.replace("text", F.lit("\n"), F.lit(" "))
+    return texts.withColumns({"text": on_one_line, "n_chars": F.length("text").cast("long")})
+
+
+def sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens that each sentence has in the encoding of its whole document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return count_tokens(docs, sentences(text_of()), Encoder())
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
+    return (
+        SubstringDedup()
+        .apply(read_corpus_table(spark, data_dir, "documents"))
+        .select(
+            "doc_id",
+            "n_bytes",
+            (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+            F.size("removed").cast("long").alias("n_spans"),
+            F.sha2("kept", 256).alias("kept_sha256"),
+        )
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
