@@ -1,6 +1,7 @@
 """Tests of whether a token was drawn at random from an alphabet, as column expressions."""
 
 import math
+import re
 import string
 
 from pyspark.sql import Column
@@ -29,7 +30,7 @@ def inferred_encoding(token: Column) -> Column:
     """
     encoding = F.when(~token.rlike("[A-Za-z]"), None).when(token.rlike("^[A-Za-z]+$"), "base62")
     for name, classes in ENCODINGS.items():
-        encoding = encoding.when(token.rlike(f"^[{''.join(classes)}]+$"), name)
+        encoding = encoding.when(token.rlike(f"^[{re.escape(''.join(classes))}]+$"), name)
     return encoding
 
 
