@@ -4,17 +4,18 @@ Pages of a host are sorted by path, and each is compared with the one before and
 Lines in a longest common subsequence with a neighbour are the site's template and are deleted.
 What is left is the page's own text, and the element in which that gathers is the article.
 
-Differencing alone errs in two ways, which the article's position mends. Adverts and comments change
-from page to page, so own lines still go if they lie outside the article or are marked up as such.
-And two articles may have a sentence in common, so a shared line stays if it is one of the article's
-plain paragraphs or headings.
-
-Null html is an empty page. A page without a host or without another page on its host has no shared
-lines, and a neighbour with the very same lines is no evidence. Each input row gives one result, also
-repeated rows and rows without an id. Other columns are ignored.
+Differencing alone errs in two ways, which the article's position mends. Adverts and comments
+change from page to page, so own lines still go if they lie outside the article or are marked up as
+such. And two articles may have a sentence in common, so a shared line stays if it is a paragraph
+or heading like the others: in an `article` element always, elsewhere unless it frames the text on
+all neighbours too.
+
+Null html is an empty page. A page without a host or alone on its host has no shared lines, and a
+neighbour with the very same text is no evidence. Each input row gives one result, also repeated
+rows and rows without an id. Other columns are ignored.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, chain, islice
 from typing import NamedTuple
@@ -32,7 +33,7 @@ from tapweave.llm.tables import text_of
 # An address's host without user and port, and its path.
 ADDRESS = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)"
 PROSE_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-# Own text counts so many times over in an element that also holds the headline.
+# Own text counts so many times over in an `article`, or beside the headline.
 HEADLINE_BONUS = 8
 
 PAGES_PER_BATCH = 256
@@ -64,27 +65,26 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_lines(page: Page, neighbours: Sequence[Page]) -> list[str]:
     """The lines of the page's article."""
     content = _outside_furniture(page)
-    shared = set()
-    for neighbour in neighbours:
-        common = set(common_subsequence(_comparable(page), _comparable(neighbour)))
-        if not common.issuperset(content):
-            shared |= common
+    alignments = (common_subsequence(_comparable(page), _comparable(one)) for one in neighbours)
+    evidence = [set(places) for places in alignments if places and not set(places) >= set(content)]
+    shared = set().union(*evidence)
     own = {place: page.lines[place] for place in content if place not in shared}
     if not own:
         return []
     article = _article(page, own)
     inside = range(article.first, article.end)
-    body_slots = {line.element.slot for place, line in own.items() if place in inside}
+    body = [place for place in own if place in inside]
+    body_slots = {own[place].element.slot for place in body}
 
     def is_main(place: int) -> bool:
         element = page.lines[place].element
         if place not in shared:
             return place in inside or (element.tag == "h1" and place < article.first)
-        is_plain = element.tag in PROSE_TAGS and not element.has_class
-        if article.tag in ("", "html", "body"):
-            return is_plain and min(own) < place < max(own)
-        is_in_body = element.slot in body_slots or (is_plain and element.parent is article)
-        return place in inside and is_in_body
+        is_plain = element.tag in PROSE_TAGS and element.holder is article and not element.has_class
+        if place not in inside or not (is_plain or element.slot in body_slots):
+            return False
+        frames_body = not body[0] < place < body[-1] and all(place in one for one in evidence)
+        return article.tag == "article" or not frames_body
 
     return [page.lines[place].text for place in content if is_main(place)]
 
@@ -123,7 +123,8 @@ def _outside_furniture(page: Page) -> list[int]:
             wrappers |= {element, element.parent}
     changes = [0] * (len(page.lines) + 1)
     for element in page.elements:
-        holds_most = 2 * (weight_before[element.end] - weight_before[element.first]) > weight_before[-1]
+        weight = weight_before[element.end] - weight_before[element.first]
+        holds_most = 2 * weight > weight_before[-1]
         is_wrapper = element in wrappers and holds_most and element.tag != "header"
         depth = int(element.is_furniture and not is_wrapper) - _is_in_article_header(element)
         changes[element.first] += depth
@@ -138,22 +139,23 @@ def _is_in_article_header(element: Element) -> bool:
 
 def _article(page: Page, own: dict[int, Line]) -> Element:
     """The element whose children hold most of the `own` lines, widened to the whole article."""
-    weights, headed = Counter(), set()
+    weights, tags = Counter(), defaultdict(set)
     for line in own.values():
-        holder = line.element.parent or line.element
+        holder = line.element.holder or line.element
         weights[holder] += line.weight + 1
-        if line.element.tag == "h1":
-            headed.add(holder)
-    core = max(weights, key=lambda holder: weights[holder] * HEADLINE_BONUS ** (holder in headed))
+        tags[holder].add(line.element.tag)
+
+    def is_headed(holder: Element) -> bool:
+        return holder.tag == "article" or tags[holder] > {"h1"}
+
+    core = max(weights, key=lambda holder: weights[holder] * HEADLINE_BONUS ** is_headed(holder))
 
     # Sections of an article are built alike, so their paragraphs have the same slots.
-    slots = {line.element.slot for line in own.values() if line.element.parent is core}
-    alike = [core.first, *(place for place, line in own.items() if line.element.slot in slots)]
-    first, last = min(alike), max(alike)
-    around = [element for element in page.elements if element.first <= first and last < element.end]
-    marked = [element for element in around if element.tag == "article"]
-    if marked:
-        return marked[-1]
-    # A list or table that outweighs the prose belongs to the element that has the headline.
-    with_headline = [element for element in around if element in headed and element.tag != "body"]
-    return (with_headline or [element for element in around if element.tag not in PROSE_TAGS])[-1]
+    in_core = (line.element for line in own.values())
+    slots = {element.slot for element in in_core if (element.holder or element) is core}
+    alike = [place for place, line in own.items() if line.element.slot in slots]
+    around = [core]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    around = [one for one in around if one.first <= alike[0] and alike[-1] < one.end]
+    return next((one for one in around if one.tag == "article"), around[0])

@@ -14,7 +14,7 @@ INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q "
     "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -28,13 +28,15 @@ IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# The elements, and the words in classes, ids and roles, by which pages mark what is not the article.
+# Lists, tables and quotes, whose text belongs to the element around them.
+GROUPING_TAGS = frozenset("blockquote dd dl figure li ol table tbody tfoot thead tr ul".split())
+# The tags, and the words in classes, ids and roles, by which pages mark what is not the article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS.union(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup related replies reply share sidebar social subscribe widget".split()
 )
 
 
@@ -43,11 +45,12 @@ class Element:
     """An element that holds the lines from `first` up to `end`.
 
     `slot` is a hash of the tags and classes that lead to it, so it is the same on all pages made
-    from one template.
+    from one template. `holder` is the nearest element around it that is no list or table.
     """
 
     tag: str
     parent: Element | None
+    holder: Element | None
     first: int
     end: int = 0
     slot: int = 0
@@ -87,7 +90,7 @@ class _LineParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self._open = [Element("", None, 0)]
+        self._open = [Element("", None, None, 0)]
         self._open_tags = Counter()
         self._parts, self._weight, self._in_link = [], 0, False
         self.page = Page([], self._open.copy())
@@ -101,7 +104,7 @@ class _LineParser(HTMLParser):
             tag in HIDDEN_TAGS
             or "hidden" in values
             or "display:none" in values.get("style", "").replace(" ", "")
-            or (is_furniture and tag in INLINE_TAGS and not self._open_tags["pre"])
+            or (tag in INLINE_TAGS and not ADVERT_WORDS.isdisjoint(words))
         )
         self._in_link |= tag == "a"
         if tag not in INLINE_TAGS and tag not in HIDDEN_TAGS:
@@ -113,6 +116,7 @@ class _LineParser(HTMLParser):
         element = Element(
             tag,
             parent,
+            parent.holder if parent.tag in GROUPING_TAGS else parent,
             len(self.page.lines),
             slot=xxh3_64_intdigest(step.encode(), parent.slot),
             has_class="class" in values,
