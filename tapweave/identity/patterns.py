@@ -3,13 +3,18 @@
 Such a ticket gives itself away by its transfers: a code boards a route, and minutes later a
 number of the matching type enters the station that the route feeds. Once is chance. On several
 days, for two tickets that are mostly used on the same days, it is one rider.
+
+At a busy station every entry follows hundreds of boardings, so those pairs are never listed. A
+ticket and a code become candidates because their next visits to the station agree as well, and
+are then scored on all their rides.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapweave.functions.dates import elapsed
 from tapweave.functions.feeds import on_subway, on_surface
 from tapweave.operators.as_of import join_latest_before
 from tapweave.operators.filters import filled
@@ -30,6 +35,14 @@ FED_STATION_SHARE = 0.1
 SHORTEST_FEEDER_RIDE = timedelta(minutes=3)
 LONGEST_FEEDER_RIDE = timedelta(minutes=30)
 
+# A visit is a station and a period of this length. Its signature is the periods of so many visits
+# from it on. Each visit of a ticket nominates so many codes on either side in the order of
+# signatures, and those nominated most often are scored.
+VISIT_PERIOD = timedelta(minutes=30)
+SIGNATURE_VISITS = 12
+NOMINATIONS_PER_SIDE = 3
+CANDIDATES_PER_TICKET = 8
+
 MIN_TRANSFER_DAYS = 2
 MIN_DAY_OVERLAP = 0.3
 
@@ -45,8 +58,10 @@ def link_by_travel_pattern(data: TicketData) -> DataFrame:
     days = rides.where(filled("day")).select(*TYPED_NUMBER, "feed", "day").distinct()
     ticket_days = days.where(on_subway()).drop("feed")
     code_days = days.where(on_surface()).drop("feed").withColumnRenamed("ticket_num", "ticket_code")
+    entries = rides.where(on_subway() & filled("station_id", "moment"))
+    boardings = rides.where(filled("moment")).drop("station_id").join(_fed_stations(data), "route_no")
     candidates = (
-        _repeated_transfers(rides, _fed_stations(data))
+        _repeated_transfers(candidate_pairs(entries, boardings), entries, boardings)
         .transform(_with_day_count, ticket_days, TYPED_NUMBER, "ticket_days")
         .transform(_with_day_count, code_days, TYPED_CODE, "code_days")
     )
@@ -63,6 +78,49 @@ def link_by_travel_pattern(data: TicketData) -> DataFrame:
     )
 
 
+def candidate_pairs(entries: DataFrame, boardings: DataFrame) -> DataFrame:
+    """For each ticket, the codes whose visits to a station run most like its own.
+
+    A boarding has the `station_id` that it feeds and the `usual_ride` there. It takes part in every
+    period in which its rider could enter. In a quiet period all codes are thus nominated, and in a
+    crowded one those that also come back when the ticket does. The work grows with the rides.
+    """
+
+    def period_after(ride: Column | timedelta) -> Column:
+        return elapsed(F.col("moment") + F.lit(ride), VISIT_PERIOD)
+
+    def visits(rides: DataFrame, usual: Column, soonest: timedelta, latest: timedelta) -> DataFrame:
+        onward = Window.partitionBy(*rider).orderBy("usual").rowsBetween(0, SIGNATURE_VISITS - 1)
+        periods = F.sequence(F.min(period_after(soonest)), F.max(period_after(latest)))
+        return (
+            rides.groupBy(*rider, period_after(usual).alias("usual"))
+            .agg(periods.alias("periods"))
+            .withColumn("signature", F.collect_list("usual").over(onward))
+            .select(*rider, "signature", F.explode("periods").alias("period"))
+        )
+
+    rider, at_once = [*TYPED_NUMBER, "station_id"], timedelta(0)
+    tickets = visits(entries, F.lit(at_once), at_once, at_once)
+    codes = visits(boardings, F.col("usual_ride"), SHORTEST_FEEDER_RIDE, LONGEST_FEEDER_RIDE)
+    crowd = Window.partitionBy("ticket_type_id", "station_id", "period")
+    by_signature = crowd.orderBy("signature", "ticket_code", "ticket_num")
+    nearest_codes = [
+        F.expr(f"{side}(ticket_code, {distance}) IGNORE NULLS").over(by_signature)
+        for side in ("lag", "lead")
+        for distance in range(1, NOMINATIONS_PER_SIDE + 1)
+    ]
+    nominations = (
+        tickets.unionByName(codes.withColumnRenamed("ticket_num", "ticket_code"), True)
+        .withColumn("nominated", F.array(*nearest_codes))
+        .where(filled("ticket_num"))
+        .select(*TYPED_NUMBER, F.explode(F.array_compact("nominated")).alias("ticket_code"))
+        .groupBy(*PAIR)
+        .count()
+    )
+    order = [F.desc("count"), "ticket_code"]
+    return top_per_group(nominations, TYPED_NUMBER, order, CANDIDATES_PER_TICKET, "n").select(*PAIR)
+
+
 def _unlinked_rides(data: TicketData) -> DataFrame:
     linked_numbers = (
         data.typed_feeds.groupBy(*TYPED_NUMBER)
@@ -75,37 +133,33 @@ def _unlinked_rides(data: TicketData) -> DataFrame:
 
 
 def _fed_stations(data: TicketData) -> DataFrame:
-    """Which route feeds which station, learned from the tickets that do link by number."""
+    """Which route feeds which station and how fast, learned from tickets that link by number."""
+    usual_ride = F.avg(F.col("moment") - F.col("boarded_at")).alias("usual_ride")
     all_stations = F.sum("tickets").over(Window.partitionBy("route_no"))
     connections = (
         fed_entries(data, LONGEST_FEEDER_RIDE)
         .groupBy("route_no", "station_id")
-        .agg(F.count_distinct("ticket_num").alias("tickets"))
+        .agg(F.count_distinct("ticket_num").alias("tickets"), usual_ride)
         .withColumn("share", F.col("tickets") / all_stations)
         .where(F.col("share") >= FED_STATION_SHARE)
-        .select("route_no", "station_id")
+        .select("route_no", "station_id", "usual_ride")
     )
     return broadcast_if_small(materialize(connections, "fed-stations"))
 
 
-def _repeated_transfers(rides: DataFrame, fed_stations: DataFrame) -> DataFrame:
-    """The pairs with transfers on several dates.
-
-    An entry is a transfer from the boarding that came last before it, for its type and station.
-    So every entry gives at most one piece of evidence, and the work grows only with the rides.
-    """
-    place = ["ticket_type_id", "station_id"]
-    entries = rides.where(on_subway() & filled("station_id", "moment"))
-    boardings = rides.where(filled("moment")).drop("station_id").join(fed_stations, "route_no")
+def _repeated_transfers(pairs: DataFrame, entries: DataFrame, boardings: DataFrame) -> DataFrame:
+    """The pairs with transfers on several dates, whoever else boarded in between."""
+    key = [*TYPED_CODE, "station_id"]
     earliest_entry = (F.col("moment") + F.lit(SHORTEST_FEEDER_RIDE)).alias("moment")
+    codes = boardings.withColumnRenamed("ticket_num", "ticket_code")
     transfers = join_latest_before(
-        entries.select(*place, "moment", "ticket_num").distinct(),
-        boardings.select(*place, earliest_entry, F.col("ticket_num").alias("code")).distinct(),
-        keys=place,
+        entries.select(*TYPED_NUMBER, "station_id", "moment").distinct().join(pairs, TYPED_NUMBER),
+        codes.select(*key, earliest_entry).distinct(),
+        keys=key,
         tolerance=LONGEST_FEEDER_RIDE - SHORTEST_FEEDER_RIDE,
     )
     return (
-        transfers.groupBy(*TYPED_NUMBER, F.col("event.code").alias("ticket_code"))
+        transfers.groupBy(*PAIR)
         .agg(F.count_distinct(F.col("moment").cast("date")).alias("transfer_days"))
         .where(F.col("transfer_days") >= MIN_TRANSFER_DAYS)
     )

@@ -45,7 +45,7 @@ def fed_entries(data: TicketData, within: timedelta = TRANSFER_TIME) -> DataFram
     entries = data.subway.where(filled(*entry)).select(*entry).distinct()
     boardings = data.typed_surface.where(filled(*boarding)).select(*boarding).distinct()
     fed = join_latest_before(entries, boardings, TYPED_NUMBER, within)
-    return fed.select(*entry, "event.route_no")
+    return fed.select(*entry, "event.route_no", F.col("event.moment").alias("boarded_at"))
 
 
 def top_feeder_routes(data: TicketData, count: int = 3) -> DataFrame:
