@@ -2,18 +2,17 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapweave.models.usage import daily_use, linked_use
-from tapweave.operators.filters import filled
-from tapweave.operators.joins import broadcast_if_small, join_null_safe
+from tapweave.operators.joins import broadcast_if_small
 from tapweave.schemas import TYPED_NUMBER
 from tapweave.sources.ticket_data import TicketData
 from tapweave.workspace import materialize
 
-# A type with fewer linked tickets is compared with the tickets of all types.
-MIN_PEERS = 20
+# A type's quartiles are blended with those of all types, which weigh as much as so many tickets.
+PRIOR_PEERS = 20
 
 # At this many rides, half of the variance of a ticket's traits is put down to chance.
 NOISE_RIDES = 10
@@ -96,15 +95,29 @@ def _linked_tickets(data: TicketData) -> DataFrame:
 
 
 def _norms(tickets: DataFrame, traits: list[str]) -> DataFrame:
-    """Per type, the number of peers and their quartiles. The null type stands for all types."""
+    """Per type, the number of peers and their quartiles, drawn towards those of all types."""
+    usual = [f"usual_{name}" for name in traits]
     quartiles = (
         F.percentile_approx(name, [0.25, 0.5, 0.75], QUARTILE_ACCURACY).alias(f"usual_{name}")
         for name in traits
     )
-    groups = tickets.rollup(F.col("ticket_type_id").alias("peer_type"))
-    norms = groups.agg(F.count("*").alias("peers"), *quartiles)
-    types = norms.where(filled("peer_type")).select(
-        F.col("peer_type").alias("ticket_type_id"),
-        F.when(F.col("peers") >= MIN_PEERS, F.col("peer_type")).alias("peer_type"),
+    is_total = F.col("ticket_type_id").isNull()
+    own_weight = F.col("peers") / (F.col("peers") + PRIOR_PEERS)
+
+    def overall(name: str) -> Column:
+        return F.max(F.when(is_total, F.col(name))).over(Window.partitionBy())
+
+    def blend(own: Column, common: Column) -> Column:
+        return own_weight * own + (1 - own_weight) * common
+
+    return (
+        tickets.rollup("ticket_type_id")
+        .agg(F.count("*").alias("peers"), *quartiles)
+        .withColumns({f"overall_{name}": overall(name) for name in usual})
+        .where(~is_total)
+        .select(
+            "ticket_type_id",
+            "peers",
+            *(F.zip_with(name, f"overall_{name}", blend).alias(name) for name in usual),
+        )
     )
-    return join_null_safe(types, norms, ["peer_type"]).drop("peer_type")

@@ -20,13 +20,20 @@ RECENT_DAYS = 7
 USUAL_VALIDITIES = (3, 30, 60, 90, 365)
 
 
-def lapse_probabilities(data: TicketData, last_day: date, horizon: int = HORIZON_DAYS) -> DataFrame:
+def lapse_probabilities(
+    data: TicketData,
+    last_day: date,
+    horizon: int = HORIZON_DAYS,
+    training_cutoffs: int = TRAINING_CUTOFFS,
+) -> DataFrame:
     """For numbers used in the `horizon` days to `last_day`, the chance of no use in the next ones.
 
     The past supplies the labels: the same question is put at earlier cutoffs, one horizon apart,
-    whose outcome is known by `last_day`. Rows of later days are never read.
+    whose outcome is known by `last_day`. `training_cutoffs` is their number, and so bounds the
+    labelled rows to that many per number in use. Features always cover a number's whole past, and
+    rows of later days are never read.
     """
-    histories = materialize(_histories(data, last_day, horizon), "lapse-histories")
+    histories = materialize(_histories(data, last_day, horizon, training_cutoffs), "lapse")
     scored = with_probability(
         rows=histories.where(F.col("cutoff") == 0),
         examples=histories.where(F.col("cutoff") > 0),
@@ -36,13 +43,13 @@ def lapse_probabilities(data: TicketData, last_day: date, horizon: int = HORIZON
     return scored.select("ticket_num", "lapse_probability")
 
 
-def _histories(data: TicketData, last_day: date, horizon: int) -> DataFrame:
+def _histories(data: TicketData, last_day: date, horizon: int, cutoffs: int) -> DataFrame:
     """Per cutoff and number in use at it, the use before the cutoff and the outcome after it."""
     days = (
         data.feeds.where(filled("ticket_num") & (F.col("day") <= date_literal(last_day)))
         .groupBy("ticket_num", "day")
         .agg(F.count("*").alias("rows"), F.bool_or(on_subway()).alias("on_subway"))
-        .withColumn("cutoff", F.explode(F.lit(list(range(TRAINING_CUTOFFS + 1)))))
+        .withColumn("cutoff", F.explode(F.lit(list(range(cutoffs + 1)))))
     )
     days_ago = F.date_diff(date_literal(last_day), "day") - F.col("cutoff") * horizon
     known = days_ago >= 0

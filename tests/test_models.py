@@ -1,5 +1,6 @@
 """Models are judged on data that they have not seen, and must not depend on such data."""
 
+import random
 from collections import Counter
 from datetime import date, datetime, timedelta
 
@@ -9,7 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapweave import DateWindow, TicketData
-from tapweave.identity.patterns import link_by_travel_pattern
+from tapweave.identity.patterns import (
+    CANDIDATES_PER_TICKET,
+    candidate_pairs,
+    link_by_travel_pattern,
+)
 from tapweave.models import queries
 from tapweave.models.anomalies import score_unusual_tickets
 from tapweave.models.forecast import forecast_station_entries
@@ -17,7 +22,7 @@ from tapweave.models.lapse import lapse_probabilities
 from tapweave.models.link_probability import link_probabilities
 from tapweave.models.segments import SHARES, usage_segments
 from tests.comparison import sample_dir, sql_rows
-from tests.rows import passage, surface_pass, ticket_data
+from tests.rows import goods, pairing, passage, surface_pass, ticket_data
 
 NEW_YEARS_EVE = date(2025, 12, 31)
 MARCH_FIRST = date(2026, 3, 1)
@@ -41,6 +46,11 @@ def by_key(rows) -> dict:
 
 def test_link_probabilities_predict_later_verdicts(spark, folder):
     chances = by_key(queries.link_probability_model(spark, folder))
+    matching = """
+        SELECT DISTINCT crd_no, gd_id FROM (SELECT DISTINCT crd_no, gd_id FROM subway_passages)
+        JOIN ticket_type_map m ON subway_ticket_type_id = gd_id AND m.day = DATE '9999-12-31'
+        JOIN surface_passes ON ticket_code = crd_no AND ticket_type = public_ticket_type_nm"""
+    assert chances.keys() == set(sql_rows(folder, matching))
     later = """SELECT ticket_num, ticket_type_id, same_ticket FROM link_reviews
                WHERE reviewed_dt >= DATE '2026-03-01' AND same_ticket IN (0, 1)"""
     cases = [(chances[row[:2]], row[2]) for row in sql_rows(folder, later) if row[:2] in chances]
@@ -69,6 +79,8 @@ def test_the_forecast_beats_repeating_last_week(spark, folder):
     counts = "SELECT station_id, day, count(DISTINCT psg_id) FROM subway_passages GROUP BY ALL"
     entries = Counter({row[:2]: row[2] for row in sql_rows(folder, counts)})
     forecast = by_key(queries.station_load_forecast(spark, folder))
+    stations = {s for s, day in entries if s is not None and day and day <= NEW_YEARS_EVE}
+    assert forecast.keys() == {(station, day) for station in stations for day in JANUARY.days()}
     model_error = last_week_error = 0
     for (station, day), expected in forecast.items():
         same_weekday = NEW_YEARS_EVE - timedelta((NEW_YEARS_EVE - day).days % 7)
@@ -86,6 +98,18 @@ def test_segments_are_tight(spark, folder):
     assert distances.min(axis=1).sum() <= 0.35 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_the_shares_are_those_of_the_hours_and_weekdays(spark, odd_data, odd_dir):
+    hours = ("BETWEEN 5 AND 9", "BETWEEN 10 AND 15", "BETWEEN 16 AND 19", "NOT BETWEEN 5 AND 19")
+    parts = [*(f"hour(moment) {span}" for span in hours), "isodow(moment) > 5"]
+    statement = f"""
+        SELECT number, count(*), {", ".join(f"avg(({part})::INTEGER)" for part in parts)}
+        FROM (SELECT 1, crd_no AS number, psg_date AS moment FROM subway_passages
+              UNION SELECT 2, ticket_code, pass_datetime FROM surface_passes)
+        WHERE number IS NOT NULL AND moment IS NOT NULL GROUP BY 1 HAVING count(*) >= 10 ORDER BY 1"""
+    found = usage_segments(odd_data).drop("segment").orderBy("ticket_num").collect()
+    assert found and np.array(found) == pytest.approx(np.array(sql_rows(odd_dir, statement)))
+
+
 def test_held_out_rows_change_no_output(odd_data):
     past = odd_data.where(F.col("day") <= NEW_YEARS_EVE)
     reviews = odd_data.table("link_reviews").where(F.col("reviewed_dt") < MARCH_FIRST)
@@ -130,6 +154,44 @@ def test_a_ticket_used_all_night_tops_the_review_queue(spark):
     assert first.score > 3 * second.score
 
 
+def test_scores_change_smoothly_with_the_size_of_a_type(spark):
+    sizes = {1: 400, 18: 18, 19: 19, 20: 20, 21: 21}
+    rides = [
+        (1000 * kind + n, f"2025-03-01 {hour:02}:00", kind)
+        for kind, size in sizes.items()
+        for n in range(size)
+        for hour in range(8, 9 if kind == 1 else 14)
+    ]
+    data = ticket_data(
+        spark,
+        subway_passages=[passage(number, at, gd_id=kind) for number, at, kind in rides],
+        surface_passes=[surface_pass(number, at) for number, at, _ in rides],
+        ticket_goods=[goods(kind, "Basic") for kind in sizes],
+        ticket_type_map=[pairing(kind, "Day") for kind in sizes],
+    )
+    scores = dict(score_unusual_tickets(data).select("peers", "score").collect())
+    assert all(0.95 < scores[peers + 1] / scores[peers] < 1 for peers in (18, 19, 20))
+
+
+@pytest.mark.parametrize("calendar_days", [20, 300])
+def test_travel_patterns_tell_apart_the_riders_of_one_rush_hour(spark, calendar_days):
+    chance, passages, passes = random.Random(1), [], []
+    for rider in range(210):
+        code = rider + 1000 * (rider < 200)
+        for day in chance.sample(range(calendar_days), 20):
+            boarded = datetime(2025, 1, 1, 8) + timedelta(day, chance.randrange(3600))
+            passes.append(surface_pass(code, str(boarded)))
+            passages.append(passage(rider, str(boarded + timedelta(0, chance.randint(300, 1200)))))
+    data = ticket_data(spark, subway_passages=passages, surface_passes=passes)
+    links = link_by_travel_pattern(data).collect()
+    found = [row.ticket_code == row.ticket_num + 1000 for row in links]
+    assert sum(found) >= 160 and np.mean(found) >= 0.9
+
+    fed = {"station_id": F.lit(1), "usual_ride": F.lit(timedelta(minutes=12))}
+    candidates = candidate_pairs(data.subway, data.typed_surface.withColumns(fed))
+    assert candidates.count() <= CANDIDATES_PER_TICKET * 210
+
+
 def test_travel_patterns_find_tickets_whose_codes_were_hidden(spark, folder):
     data, shift = TicketData.from_folder(spark, folder), 10**12
     code = F.col("ticket_code")
