@@ -1,15 +1,19 @@
 """Searching in sorted arrays."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def count_below(ascending: Column, bound: Column) -> Column:
-    """How many values of a sorted, non-empty array are below `bound`, by binary search."""
+def count_below(
+    ascending: Column, bound: Column, key: Callable[[Column], Column] = lambda value: value
+) -> Column:
+    """How many values of a sorted, non-empty array have a `key` below `bound`, by binary search."""
 
     def narrow(below: Column, bit: Column) -> Column:
         further = below + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ascending, further - 1) < bound, further).otherwise(below)
+        return F.when(key(F.get(ascending, further - 1)) < bound, further).otherwise(below)
 
     top_bit = F.ceil(F.log2(F.size(ascending))).cast("int")
     return F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), narrow)

@@ -1,31 +1,30 @@
 """Dropping events that come too soon after the last event that was kept.
 
-Whether an event is kept depends on all earlier decisions, so a busy key forms one unbroken
-chain. It is still worked on slice by slice, because all that a slice needs from the past is how
-many of its leading events are blocked:
+An event after a long enough pause is always kept, and that settles nearly all of them. Within a
+dense run, each kept event names the next one, so the run is one unbroken chain. It is still
+followed slice by slice: every slice works out where a chain that enters it would leave, and those
+crossings form a shorter chain, which is followed in the same way in longer slices.
 
-1. Each slice works out, for every possible number of blocked events, until when it would in
-   turn block the next slice.
-2. One pass over a key's slices looks up the number that really applies to each.
-3. Each slice follows its own chain from the first event that is not blocked.
-
-Times are held as ticks, that is, microseconds. An array holds the distinct moments of one key in
-one slice, so the clock's resolution bounds it whatever the number of rows.
+Times are held as ticks, that is, microseconds. A task's arrays hold the moments of one key in one
+short slice, or those near the starts of `SLICES_PER_LEVEL` slices.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapweave.functions.arrays import count_below
 from tapweave.functions.dates import MICROSECOND, after_micros, elapsed
-from tapweave.operators.slices import SLICE_LENGTH, with_slice
+from tapweave.workspace import materialize
+
+SHORT_SLICE = timedelta(minutes=15)
+SLICES_PER_LEVEL = 16
 
 
 def thin_events(
-    events: DataFrame, keys: Sequence[str], wait: timedelta, slice_length: timedelta = SLICE_LENGTH
+    events: DataFrame, keys: Sequence[str], wait: timedelta, slice_length: timedelta = SHORT_SLICE
 ) -> DataFrame:
     """Keep each key's first moment, and every moment at least `wait` after the last kept one.
 
@@ -33,83 +32,100 @@ def thin_events(
     """
     if not timedelta(0) < wait <= slice_length:
         raise ValueError(f"the wait must be positive and at most {slice_length}, got {wait}")
-    wait_ticks, slice_ticks = wait // MICROSECOND, slice_length // MICROSECOND
-    ticks = F.col("ticks")
-    slices = (
-        with_slice(events, slice_length)
-        .groupBy(*keys, "slice")
-        .agg(F.sort_array(F.collect_set(elapsed(F.col("moment"), MICROSECOND))).alias("ticks"))
+    hops = materialize(with_hops(events, keys, wait, slice_length), "hops")
+    opens = F.col("opens")
+    in_dense_runs = hops.where(~opens | F.col("next").isNotNull())
+    pause, length = wait // MICROSECOND, slice_length // MICROSECOND
+    passed = _follow(in_dense_runs, keys, pause, length, steps=length // pause)
+    kept = hops.where(opens).unionByName(passed.where(~opens))
+    return kept.select(*keys, after_micros(F.col("tick")).alias("moment"), "dropped")
+
+
+def with_hops(
+    events: DataFrame, keys: Sequence[str], wait: timedelta, slice_length: timedelta = SHORT_SLICE
+) -> DataFrame:
+    """Each distinct `tick` of a key, with whether it `opens` a run and what keeping it would mean.
+
+    It would make `dropped` ticks go, and the `next` of its run be kept if the run lasts that long.
+    """
+    pause, length, tick = wait // MICROSECOND, slice_length // MICROSECOND, F.col("tick")
+    needed_by = F.sequence(_slice_of(tick - 2 * pause, length), _slice_of(tick + pause, length))
+    in_order = Window.partitionBy(*keys, "slice").orderBy("tick")
+    until_free = in_order.rangeBetween(Window.unboundedPreceding, pause - 1)
+    earlier, later = F.lag(tick).over(in_order), F.lead(tick).over(in_order)
+    return (
+        events.select(*keys, elapsed(F.col("moment"), MICROSECOND).alias("tick"))
+        .distinct()
+        .withColumn("slice", F.explode(needed_by))
+        .withColumn("later_in_run", F.when(later - tick < pause, later))
         .withColumns(
             {
-                "successors": F.transform(ticks, lambda at: count_below(ticks, at + wait_ticks)),
-                "hops": F.sequence(F.lit(1), F.least(F.size(ticks), F.lit(slice_length // wait))),
+                "opens": F.coalesce(tick - earlier >= pause, F.lit(True)),
+                "next": F.last("later_in_run").over(until_free),
+                "dropped": F.count("*").over(until_free) - F.row_number().over(in_order),
             }
         )
-    )
-    blocks = _blocks_between_slices(_outcomes(slices, keys, wait_ticks, slice_ticks), keys)
-    successor = F.get("successors", "kept")
-    dropped_beyond = F.when(successor == F.size(ticks), F.col("blocked_next")).otherwise(0)
-    return (
-        slices.join(blocks, [*keys, "slice"], "left")
-        .fillna(0, ["blocked", "blocked_next"])
-        .where(F.col("blocked") < F.size(ticks))
-        .withColumn("kept", F.explode(_chain(F.col("blocked"))))
-        .select(
-            *keys,
-            after_micros(F.get(ticks, "kept")).alias("moment"),
-            (successor - F.col("kept") - 1 + dropped_beyond).cast("bigint").alias("dropped"),
-        )
+        .where(F.col("slice") == _slice_of(tick, length))
+        .drop("slice", "later_in_run")
     )
 
 
-def _outcomes(slices: DataFrame, keys: Sequence[str], wait: int, length: int) -> DataFrame:
-    """Per slice, the events that could be its first kept one, and until when each would block.
+def _follow(hops: DataFrame, keys: Sequence[str], pause: int, length: int, steps: int) -> DataFrame:
+    """The hops on the chains from those that open a run. A slice takes at most `steps` of them."""
+    if hops.where(F.col("opens") & F.col("next").isNotNull()).isEmpty():
+        return hops.where("opens")
+    slices = materialize(_slices(hops, keys, length, steps), "hops")
 
-    Slices without an event near either border neither block nor are blocked, and are left out.
-    """
-    ticks, start = F.col("ticks"), F.col("slice") * length
-    near_border = (ticks[0] < start + wait) | (F.element_at(ticks, -1) + wait > start + length)
-    entries = F.slice(ticks, 1, count_below(ticks, start + wait) + 1)
-    blocks_until = F.transform(entries, lambda _, n: ticks[F.element_at(_chain(n), -1)] + wait)
-    outcome = F.struct("slice", entries.alias("entries"), blocks_until.alias("blocks_until"))
-    return slices.where(near_border).select(*keys, outcome.alias("outcome"))
-
-
-def _blocks_between_slices(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per slice, how many leading events are `blocked` in it and `blocked_next` after it."""
-
-    def enter_slice(past: Column, outcome: Column) -> Column:
-        blocked = count_below(outcome["entries"], past["until"])
-        block = F.struct(outcome["slice"].alias("slice"), blocked.alias("blocked"))
-        return F.struct(
-            F.coalesce(F.get(outcome["blocks_until"], blocked), past["until"]).alias("until"),
-            F.concat(past["blocks"], F.array(block)).alias("blocks"),
-        )
+    def crossing(hop: Column, place: Column) -> Column:
+        # Within a run, a chain enters a slice less than two pauses after its start.
+        may_come_first = hop["opens"] | (hop["tick"] < F.col("slice") * length + 2 * pause)
+        way_out = F.get("hops", F.element_at(_chain(place), -1))["next"]
+        leaves = _slice_of(way_out, length) > F.col("slice")
+        return hop.withField("next", F.when(may_come_first & leaves, way_out))
+
+    def chain_from(hop: Column, place: Column) -> Column:
+        comes_first = hop["opens"] | hop["tick"].eqNullSafe(F.col("entered_at"))
+        return F.when(comes_first, _chain(place)).otherwise(F.array())
 
-    no_past = F.struct(F.lit(None), F.array()).cast(
-        "struct<until: bigint, blocks: array<struct<slice: bigint, blocked: int>>>"
+    crossings = slices.select(*keys, F.inline(F.transform("hops", crossing)))
+    crossings = materialize(crossings.where(F.col("next").isNotNull()), "hops")
+    entries = _follow(crossings, keys, pause, length * SLICES_PER_LEVEL, SLICES_PER_LEVEL).select(
+        *keys, _slice_of(F.col("next"), length).alias("slice"), F.col("next").alias("entered_at")
     )
-    in_order = F.sort_array(F.collect_list("outcome"))
+    passed = F.transform(F.flatten(F.transform("hops", chain_from)), lambda n: F.get("hops", n))
+    return slices.join(entries, [*keys, "slice"], "left").select(*keys, F.inline(passed))
+
+
+def _slices(hops: DataFrame, keys: Sequence[str], length: int, most_steps: int) -> DataFrame:
+    """Per slice, its `hops` in order, and as `successors` the place of each one's next, if any."""
+
+    def successor(hop: Column, place: Column) -> Column:
+        def if_next(other: Column) -> Column:
+            return F.when(hop["next"] == F.get("hops", other)["tick"], other)
+
+        # In a slice that has all ticks of a run, the next one comes right after the dropped ones.
+        after_dropped = (place + hop["dropped"] + 1).cast("int")
+        searched = count_below(F.col("hops"), hop["next"], key=lambda other: other["tick"])
+        return F.coalesce(if_next(after_dropped), if_next(searched))
+
+    in_order = F.sort_array(F.collect_list(F.struct("tick", "opens", "next", "dropped")))
     return (
-        outcomes.groupBy(*keys)
-        .agg(F.aggregate(in_order, no_past, enter_slice)["blocks"].alias("blocks"))
-        .select(*keys, F.inline("blocks"))
-        .where(F.col("blocked") > 0)
-        .withColumn("back", F.explode(F.lit([0, 1])))
-        .groupBy(*keys, (F.col("slice") - F.col("back")).alias("slice"))
-        .agg(
-            F.max(F.when(F.col("back") == 0, F.col("blocked"))).alias("blocked"),
-            F.max(F.when(F.col("back") == 1, F.col("blocked"))).alias("blocked_next"),
-        )
+        hops.groupBy(*keys, _slice_of(F.col("tick"), length).alias("slice"))
+        .agg(in_order.alias("hops"))
+        .withColumn("successors", F.transform("hops", successor))
+        .withColumn("steps", F.sequence(F.lit(1), F.least(F.size("hops"), F.lit(most_steps))))
     )
 
 
 def _chain(first: Column) -> Column:
-    """The positions that a slice keeps if it keeps the position `first`."""
+    """The places in a slice that a chain passes if it comes to the place `first`."""
+
+    def step(places: Column, _: Column) -> Column:
+        following = F.get("successors", F.element_at(places, -1))
+        return F.when(following.isNull(), places).otherwise(F.concat(places, F.array(following)))
+
+    return F.aggregate("steps", F.array(first), step)
 
-    def hop(kept: Column, _: Column) -> Column:
-        following = F.get("successors", F.element_at(kept, -1))
-        in_slice = following < F.size("successors")
-        return F.when(in_slice, F.concat(kept, F.array(following))).otherwise(kept)
 
-    return F.aggregate("hops", F.array(first), hop)
+def _slice_of(tick: Column, length: int) -> Column:
+    return F.call_function("div", tick, F.lit(length))
