@@ -1,10 +1,13 @@
 """What chip hashes say about ticket numbers."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapweave.functions.dates import EPOCH, moment_literal
 from tapweave.functions.feeds import on_subway
-from tapweave.operators.as_of import join_nearest_value
+from tapweave.operators.as_of import join_nearest_value, with_nearest_value
 from tapweave.operators.filters import filled
 from tapweave.operators.graphs import connected_components
 from tapweave.operators.joins import join_back
@@ -31,15 +34,16 @@ def recover_missing_chips(data: TicketData) -> DataFrame:
 
 
 def link_with_recovered_chips(data: TicketData) -> DataFrame:
-    """The ticket link once unread chips are filled in, so that a failed read splits no ticket."""
-    passages, chip = data.table("subway_passages"), "hash_ticket_uid"
-    recovered = recover_missing_chips(data).select(
-        F.col("ticket_num").alias("crd_no"), "psg_date", F.col("recovered_uid").alias(chip)
-    )
-    unread = passages.where(~filled(chip)).select("crd_no", "gd_id", "psg_date").distinct()
-    completed = passages.where(filled(chip)).unionByName(
-        unread.join(recovered, ["crd_no", "psg_date"], "left"), allowMissingColumns=True
-    )
+    """The ticket link once unread chips are filled in, so that a failed read splits no ticket.
+
+    In the search for the nearest tap, one without a moment stands at noon of its service day.
+    """
+    chip = "hash_ticket_uid"
+    noon = F.col("day").cast("timestamp_ntz") + F.lit(timedelta(hours=12))
+    passages = data.table("subway_passages").where(filled("crd_no"))
+    taps = passages.withColumn("moment", F.coalesce("psg_date", noon, moment_literal(EPOCH)))
+    nearest = with_nearest_value(taps, ["crd_no"], chip, find_busy_keys(passages, "crd_no"))
+    completed = nearest.withColumn(chip, F.coalesce(chip, f"event.{chip}")).select(passages.columns)
     return link_tickets(data.replacing({"subway_passages": completed}))
 
 

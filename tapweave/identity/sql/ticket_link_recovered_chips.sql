@@ -1,19 +1,21 @@
 -- The year's links once each unread chip is replaced by that of the number's nearest tap.
 WITH passages AS (
-    SELECT DISTINCT hash_ticket_uid AS chip, crd_no, gd_id, psg_date FROM subway_passages
+    SELECT DISTINCT hash_ticket_uid AS chip, crd_no, gd_id, psg_date,
+        coalesce(psg_date, day + INTERVAL 12 HOURS) AS moment
+    FROM subway_passages
     WHERE day BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
 ), nearest AS (
-    SELECT u.crd_no, u.psg_date, d.chip AS nearest_chip
+    SELECT u.crd_no, u.moment, d.chip AS nearest_chip
     FROM passages u JOIN passages d USING (crd_no)
-    WHERE u.chip IS NULL AND d.chip IS NOT NULL AND d.psg_date IS NOT NULL
+    WHERE u.chip IS NULL AND d.chip IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY u.crd_no, u.psg_date
-        ORDER BY abs(epoch_us(d.psg_date) - epoch_us(u.psg_date)), d.psg_date, d.chip
+        PARTITION BY u.crd_no, u.moment
+        ORDER BY abs(epoch_us(d.moment) - epoch_us(u.moment)), d.moment, d.chip
     ) = 1
 ), subway AS (
     SELECT coalesce(chip, nearest_chip) AS hash_ticket_uid, crd_no, gd_id,
         min(psg_date) AS earliest, max(psg_date) AS latest, count(DISTINCT psg_date) AS moments
-    FROM passages LEFT JOIN nearest USING (crd_no, psg_date)
+    FROM passages LEFT JOIN nearest USING (crd_no, moment)
     GROUP BY ALL
 ), surface AS (
     SELECT ticket_code AS crd_no, subway_ticket_type_id AS gd_id,

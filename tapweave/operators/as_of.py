@@ -1,7 +1,7 @@
 """Joins to the closest event in time.
 
 A range join would pair each probe with every event near it. Here probes and events are sorted
-together, and each probe reads off its neighbour. Both operators add a struct `event` with the
+together, and each probe reads off its neighbour. The operators add a struct `event` with the
 moment and the other non-key columns of the chosen event. Among events of the same moment, the one
 whose other columns sort first is chosen.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapweave.functions.dates import MICROSECOND, elapsed
-from tapweave.operators.slices import SLICE_LENGTH, recombine, with_slice, with_slices_reached
+from tapweave.operators.slices import SLICE_LENGTH, with_slice, with_slice_if, with_slices_reached
 
 Direction = Callable[[str], Column]
 
@@ -52,18 +52,30 @@ def join_nearest_value(
 
     The event may lie at any distance, and the earlier one wins a tie. It is null if there is none.
     """
+    filled_in = with_nearest_value(rows, keys, column, busy, slice_length)
+    probes = filled_in.where(F.col(column).isNull()).select(*keys, "slice", "moment", "event")
+    return probes.distinct().drop("slice")
+
+
+def with_nearest_value(
+    rows: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    busy: Column,
+    slice_length: timedelta = SLICE_LENGTH,
+) -> DataFrame:
+    """Every row with its `slice` and with the nearest event at which `column` is not null."""
     event = F.when(F.col(column).isNotNull(), F.struct("moment", column))
-    rows = rows.select(*keys, "moment", event.alias("event"))
-    moments = rows.where(busy).groupBy(*keys, "moment", _is_probe().alias("is_probe"))
-    sliced = with_slice(moments.agg(F.min("event").alias("event")).drop("is_probe"), slice_length)
+    sliced = with_slice_if(rows.withColumn("event", event), busy, slice_length)
     before, after = _event_passed_last(keys, F.asc), _event_passed_last(keys, F.desc)
     after_is_nearer = after["moment"] - F.col("moment") < F.col("moment") - before["moment"]
+    nearest = F.when(before.isNull() | after_is_nearer, after).otherwise(before)
+    carried = _events_around_slices(sliced.where(busy), keys).withColumn("carried", F.lit(True))
     return (
-        recombine(rows.where(~busy), sliced.unionByName(_events_around_slices(sliced, keys)))
-        .withColumn("nearest", F.when(before.isNull() | after_is_nearer, after).otherwise(before))
-        .where(_is_probe())
-        .distinct()
-        .select(*keys, "moment", F.col("nearest").alias("event"))
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .withColumn("event", nearest)
+        .where(F.col("carried").isNull())
+        .drop("carried")
     )
 
 

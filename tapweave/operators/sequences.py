@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapweave.operators.slices import ALL_TIME, SLICE_LENGTH, recombine, with_slice
+from tapweave.operators.slices import SLICE_LENGTH, with_slice, with_slice_if
 
 
 def distinct_by_key(events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,32 +18,37 @@ def number_events(
     events: DataFrame,
     keys: Sequence[str],
     busy: Column,
-    only_keys: DataFrame | None = None,
+    having: Column | None = None,
     slice_length: timedelta = SLICE_LENGTH,
 ) -> DataFrame:
     """Number each key's distinct events from 1 by `moment`, then by their other columns.
 
-    Adds `event_no`, and `previous`, a struct of the non-key columns of the event before. With
-    `only_keys`, other keys are left out, at a point where that needs no shuffle of the events.
+    Adds `event_no`, and `previous`, a struct of the non-key columns of the event before. Keys
+    without a row for which `having` holds are left out. A row without a moment counts only for that.
     """
     order = ["moment", *(name for name in events.columns if name not in (*keys, "moment"))]
-    event, slice_key = F.struct(*order), [*keys, "slice"]
-    sliced = with_slice(events.where(busy).distinct(), slice_length)
+    event, slice_key = F.when(F.col("moment").isNotNull(), F.struct(*order)), [*keys, "slice"]
+    sliced = with_slice_if(events, busy, slice_length)
+    qualifies = F.bool_or(F.lit(True) if having is None else having)
 
     by_slice = Window.partitionBy(*keys).orderBy("slice")
-    carried = sliced.groupBy("slice", *keys).agg(
-        (F.sum(F.count("*")).over(by_slice) - F.count("*")).alias("events_before"),
+    busy_slices = sliced.where(busy).distinct().groupBy("slice", *keys)
+    carried = busy_slices.agg(
+        (F.sum(F.count("moment")).over(by_slice) - F.count("moment")).alias("events_before"),
         F.lag(F.max(event)).over(by_slice).alias("last_before"),
+        F.bool_or(qualifies).over(Window.partitionBy(*keys)).alias("key_qualifies"),
     )
-    if only_keys is not None:
-        carried = only_keys.join(carried, list(keys), "left").fillna(ALL_TIME, ["slice"])
 
-    in_slice = Window.partitionBy(*slice_key).orderBy(*order)
+    in_slice = Window.partitionBy(*slice_key).orderBy(F.asc_nulls_last("moment"), *order[1:])
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_wanted = F.lit(True) if having is None else F.coalesce("key_qualifies", "slice_qualifies")
     return (
-        distinct_by_key(recombine(events.where(~busy), sliced), slice_key)
+        distinct_by_key(sliced, slice_key)
         .withColumn("position", F.row_number().over(in_slice))
         .withColumn("previous", F.lag(event).over(in_slice))
-        .join(carried, slice_key, "left" if only_keys is None else "inner")
+        .withColumn("slice_qualifies", qualifies.over(whole_slice))
+        .join(carried, slice_key, "left")
+        .where(F.col("moment").isNotNull() & is_wanted)
         .select(
             *events.columns,
             (F.zeroifnull("events_before") + F.col("position")).alias("event_no"),

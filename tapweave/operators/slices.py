@@ -45,10 +45,10 @@ def with_slice(events: DataFrame, length: timedelta, time: str = "moment") -> Da
     return events.withColumn("slice", F.coalesce(elapsed(F.col(time), length), F.lit(ALL_TIME)))
 
 
-def recombine(ordinary: DataFrame, sliced: DataFrame) -> DataFrame:
-    """The rows of ordinary keys and the sliced rows of busy ones, to be shuffled together."""
-    whole = ordinary.withColumn("slice", F.lit(ALL_TIME))
-    return whole.union(sliced.select(*whole.columns))
+def with_slice_if(events: DataFrame, busy: Column, length: timedelta) -> DataFrame:
+    """Like `with_slice` for busy keys. Every other key has the one slice `ALL_TIME`."""
+    own = F.when(busy, elapsed(F.col("moment"), length))
+    return events.withColumn("slice", F.coalesce(own, F.lit(ALL_TIME)))
 
 
 def slice_start(length: timedelta) -> Column:

@@ -5,16 +5,17 @@ the trip chaining of Barry et al., "Origin and Destination Estimation in New Yor
 Automated Fare System Data" (2002).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapweave.operators.filters import filled
 from tapweave.operators.sequences import number_events
 from tapweave.operators.slices import find_busy_keys
-from tapweave.rides.taps import TAP
+from tapweave.rides.taps import SHORTEST_TRIP, TAP
 from tapweave.sources.ticket_data import TicketData
 
 RIDER_DAY = ["ticket_num", "day"]
+STATION_PAIR = ["origin_id", "destination_id"]
 
 
 def station_pair_trips(data: TicketData) -> DataFrame:
@@ -22,25 +23,43 @@ def station_pair_trips(data: TicketData) -> DataFrame:
 
     `chained_trips` end at the station of the next entry. `closing_trips` lead from the day's last
     entry back to its first. Two entries at the same station make no trip.
+
+    A number that ever made a chained trip faster than a rider can is shared or cloned, so its
+    entries are not one rider's travel. All of its trips are counted apart, as `shared_trips`.
     """
     entries = data.subway.where(filled(*TAP, "day")).select(*TAP, "day")
-    chained = number_events(entries, RIDER_DAY, find_busy_keys(data.subway, "ticket_num")).select(
+    numbered = number_events(entries, RIDER_DAY, find_busy_keys(data.subway, "ticket_num"))
+    moves = numbered.select(
+        *RIDER_DAY,
         F.col("previous.station_id").alias("origin_id"),
         F.col("station_id").alias("destination_id"),
-        F.lit(False).alias("closing"),
+        F.struct("moment", "station_id").alias("entry"),
+        (F.col("moment") - F.col("previous.moment")).alias("duration"),
     )
-    entry = F.struct("moment", "station_id")
-    closing = entries.groupBy(*RIDER_DAY).agg(
-        F.max(entry)["station_id"].alias("origin_id"),
-        F.min(entry)["station_id"].alias("destination_id"),
-        F.lit(True).alias("closing"),
+    # One row per number and pair of stations, and one per number and day: few for any number.
+    closing, trips, shared = filled("day"), F.col("trips"), F.col("shared")
+    too_fast = (F.col("origin_id") != F.col("destination_id")) & (F.col("least") <= SHORTEST_TRIP)
+    per_number = (
+        moves.groupingSets([["ticket_num", *STATION_PAIR], RIDER_DAY], *RIDER_DAY, *STATION_PAIR)
+        .agg(
+            F.count("*").alias("trips"),
+            F.min("duration").alias("least"),
+            F.min("entry").alias("first"),
+            F.max("entry").alias("last"),
+        )
+        .withColumn("shared", F.count_if(too_fast).over(Window.partitionBy("ticket_num")) > 0)
     )
+    of_closing = {
+        "origin_id": F.col("last.station_id"),
+        "destination_id": F.col("first.station_id"),
+        "trips": F.lit(1),
+    }
+    kinds = {"chained": ~shared & ~closing, "closing": ~shared & closing, "shared": shared}
     return (
-        chained.unionByName(closing.drop(*RIDER_DAY))
-        .where(F.col("origin_id") != F.col("destination_id"))
-        .groupBy("origin_id", "destination_id")
-        .agg(
-            F.count_if(~F.col("closing")).alias("chained_trips"),
-            F.count_if("closing").alias("closing_trips"),
+        per_number.withColumns(
+            {name: F.when(closing, own).otherwise(F.col(name)) for name, own in of_closing.items()}
         )
+        .where(F.col("origin_id") != F.col("destination_id"))
+        .groupBy(*STATION_PAIR)
+        .agg(*(F.sum(trips * of.cast("int")).alias(f"{kind}_trips") for kind, of in kinds.items()))
     )

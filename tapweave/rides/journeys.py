@@ -27,7 +27,7 @@ def ride_timeline(data: TicketData) -> DataFrame:
 
     Feeds sort by name, which puts the subway first when moments tie.
     """
-    rides = number_events(_ride_rows(data), TYPED_NUMBER, data.busy_number, _subway_tickets(data))
+    rides = number_events(_ride_rows(data), TYPED_NUMBER, data.busy_number, having=on_subway())
     return rides.select(
         *TYPED_NUMBER,
         F.col("event_no").alias("ride_no"),
@@ -49,9 +49,13 @@ def group_journeys(
     ordinary = _as_legs(rides.where(~busy))
     sliced = _as_legs(with_slice(rides.where(busy).distinct(), slice_length))
     stretches = _join_legs(sliced, ["slice", *TYPED_NUMBER], gap).select(*ordinary.columns)
-    legs = distinct_by_key(ordinary.union(stretches), TYPED_NUMBER)
-    journeys = _join_legs(legs, TYPED_NUMBER, gap)
-    return journeys.join(_subway_tickets(data), TYPED_NUMBER, "left_semi").select(
+    seen_on_subway = F.bool_or(F.col("subway_rides") > 0).over(Window.partitionBy(*TYPED_NUMBER))
+    legs = (
+        distinct_by_key(ordinary.union(stretches), TYPED_NUMBER)
+        .withColumn("is_ticket", seen_on_subway)
+        .where(F.col("is_ticket") & filled("started_at"))
+    )
+    return _join_legs(legs, TYPED_NUMBER, gap).select(
         *TYPED_NUMBER,
         "started_at",
         "ended_at",
@@ -66,6 +70,7 @@ def top_tickets(data: TicketData, count: int = 10) -> DataFrame:
     """The most used tickets of each type, among those that ride both networks."""
     on_both = (
         _ride_rows(data)
+        .where(filled("moment"))
         .distinct()
         .groupBy(*TYPED_NUMBER)
         .agg(
@@ -82,12 +87,8 @@ def top_tickets(data: TicketData, count: int = 10) -> DataFrame:
 
 
 def _ride_rows(data: TicketData) -> DataFrame:
-    """Rides by number and type, still with copies and with pairs that the subway never saw."""
-    return data.typed_feeds.where(filled("moment")).select(*TYPED_NUMBER, "feed", "moment")
-
-
-def _subway_tickets(data: TicketData) -> DataFrame:
-    return data.subway.where(filled(*TYPED_NUMBER)).select(*TYPED_NUMBER).distinct()
+    """Rows by number and type, also copies, rows without a moment and surface-only pairs."""
+    return data.typed_feeds.select(*TYPED_NUMBER, "feed", "moment")
 
 
 def _as_legs(rides: DataFrame) -> DataFrame:

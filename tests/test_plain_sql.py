@@ -9,7 +9,12 @@ import tapweave
 from tapweave.operators import slices
 from tests.comparison import assert_matches_sql, plain_sql, sample_dir
 
-STATEMENTS = sorted(Path(tapweave.__file__).parent.glob("*/sql/*.sql"))
+# The corpus operators read other tables, and are compared with their statements in their own tests.
+STATEMENTS = [
+    path
+    for path in sorted(Path(tapweave.__file__).parent.glob("*/sql/*.sql"))
+    if path.parent.parent.name != "llm"
+]
 each_query = pytest.mark.parametrize(
     ("package", "name"), [(path.parent.parent.name, path.stem) for path in STATEMENTS]
 )
@@ -17,6 +22,7 @@ each_query = pytest.mark.parametrize(
 # These treat busy numbers apart, which the small tables would otherwise never have.
 SLICING_QUERIES = [
     ("identity", "missing_uid_recovery"),
+    ("identity", "ticket_link_recovered_chips"),
     ("rides", "linked_journeys"),
     ("rides", "linked_ride_timeline"),
     ("rides", "station_pair_trips"),

@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapweave import DateWindow, TicketData, link_tickets
-from tapweave.identity.chips import recover_missing_chips
+from tapweave.identity.chips import link_with_recovered_chips, recover_missing_chips
 from tapweave.plans.evidence import count_pairs
 from tapweave.plans.passages import passages_with_figures
 from tapweave.plans.windows import link_windows
 from tapweave.reports import REPORTS_WITHIN_WINDOW
-from tapweave.rides.journeys import ride_timeline
+from tapweave.rides.destinations import station_pair_trips
+from tapweave.rides.journeys import group_journeys, ride_timeline
+from tapweave.rides.taps import drop_second_taps
 from tapweave.rides.transfers import transfers_to_surface
 from tapweave.schemas import SURFACE_PASSES
 from tapweave.session import session_options
 from tapweave.sinks.table import PartitionedTable
+from tests.comparison import sample_dir
 from tests.rows import ticket_data
 
 YEAR = DateWindow.year(2025)
@@ -59,6 +62,22 @@ def test_the_link_reads_each_feed_once_and_only_what_it_needs(odd_data):
         assert "Window" not in plan_of(links)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        group_journeys,
+        link_with_recovered_chips,
+        recover_missing_chips,
+        ride_timeline,
+        station_pair_trips,
+    ],
+)
+def test_busy_tickets_cost_at_most_one_more_scan_of_a_feed(spark, job):
+    scans = feed_scans(job(TicketData.from_folder(spark, sample_dir("sf0.1"))))
+    assert sum("subway_passages" in scan for scan in scans) == 2
+    assert sum("surface_passes" in scan for scan in scans) <= 2
+
+
 def test_a_window_prunes_day_partitions(spark, odd_data, tmp_path):
     feed = PartitionedTable.open(spark, str(tmp_path / "feed"), SURFACE_PASSES)
     data = odd_data.replacing({"surface_passes": feed.read()})
@@ -77,7 +96,14 @@ def test_a_busy_ticket_is_counted_without_listing_its_pairs(one_busy_ticket):
 
 
 @pytest.mark.parametrize(
-    "job", [passages_with_figures, recover_missing_chips, ride_timeline, transfers_to_surface]
+    "job",
+    [
+        drop_second_taps,
+        passages_with_figures,
+        recover_missing_chips,
+        ride_timeline,
+        transfers_to_surface,
+    ],
 )
 def test_a_busy_ticket_is_spread_over_tasks(spark, one_busy_ticket, job):
     only_shuffles = {

@@ -6,12 +6,14 @@ as busy must make no difference.
 
 import random
 from collections import defaultdict
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapweave.functions.dates import MICROSECOND, moment_literal
 from tapweave.operators.as_of import join_latest_before, join_nearest_value
 from tapweave.operators.sequences import merge_spans, number_events
 from tapweave.operators.slices import BUSY_ROWS, find_busy_keys
@@ -47,6 +49,16 @@ def by_key(events: list[tuple]) -> dict[int, list[tuple]]:
     return groups
 
 
+def thinned(events: Iterable[tuple], wait: timedelta) -> list[list]:
+    kept = []
+    for key, moment in events:
+        if kept and kept[-1][0] == key and moment - kept[-1][1] < wait:
+            kept[-1][2] += 1
+        else:
+            kept.append([key, moment, 0])
+    return kept
+
+
 def test_only_keys_with_many_rows_are_busy(spark):
     key = "CASE id % 3 WHEN 0 THEN -7 WHEN 1 THEN NULL ELSE id DIV 100 END AS key"
     rows = spark.range(9 * BUSY_ROWS).selectExpr(key)
@@ -93,9 +105,9 @@ def test_events_are_numbered_across_slices(spark, slice_length, busy):
     ]
     arguments = (frame(spark, events * 2), ["key"], F.expr(busy))
     assert_rows(number_events(*arguments, slice_length=slice_length), expected)
-    only_keys = spark.createDataFrame([(1,), (2,), (99,)], "key int")
-    wanted = [row for row in expected if row[0] <= 2]
-    assert_rows(number_events(*arguments, only_keys, slice_length), wanted)
+    marked = frame(spark, events + [(key, None, "mark") for key in (1, 2, 99)])
+    of_marked_keys = number_events(marked, *arguments[1:], F.col("label") == "mark", slice_length)
+    assert_rows(of_marked_keys, [row for row in expected if row[0] <= 2])
 
 
 @each_slice_length
@@ -120,13 +132,16 @@ def test_spans_merge_across_slices(spark, slice_length, busy):
 @pytest.mark.parametrize("wait", [timedelta(seconds=25), MINUTE])
 def test_thinning_follows_one_chain_through_all_slices(spark, slice_length, wait):
     events = draw_events(7)
-    kept = []
-    for key, moment in sorted({event[:2] for event in events}):
-        if kept and kept[-1][0] == key and moment - kept[-1][1] < wait:
-            kept[-1][2] += 1
-        else:
-            kept.append([key, moment, 0])
-    assert_rows(thin_events(frame(spark, events), ["key"], wait, slice_length), kept)
+    expected = thinned(sorted({event[:2] for event in events}), wait)
+    assert_rows(thin_events(frame(spark, events), ["key"], wait, slice_length), expected)
+
+
+def test_a_million_moments_of_one_key_in_six_hours_are_thinned(spark):
+    ticks = F.col("id") * 21_600 + F.col("id") * F.col("id") % 21_599
+    moment = moment_literal(START) + F.lit(MICROSECOND) * ticks
+    events = spark.range(10**6).select(F.lit(1).alias("key"), moment.alias("moment"))
+    moments = ((1, START + MICROSECOND * (n * 21_600 + n * n % 21_599)) for n in range(10**6))
+    assert_rows(thin_events(events, ["key"], MINUTE), thinned(moments, MINUTE))
 
 
 def test_thinning_refuses_a_wait_longer_than_a_slice(spark):
