@@ -21,11 +21,13 @@ def fold_name(name: Column) -> Column:
     """A name without differences of Unicode form (NFKC), case and spacing. Accents stay.
 
     Spark has no normalization function but ships ICU, so the few names with non-ASCII
-    characters are normalized there and no row has to travel to a Python worker.
+    characters are normalized there and no row has to travel to a Python worker. Without a
+    collation, `lower` would follow the locale of the JVM.
     """
     nfkc = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(True))
     normalized = F.when(F.octet_length(name) > F.length(name), nfkc).otherwise(name)
-    return F.trim(F.regexp_replace(F.lower(normalized), " {2,}", " "))
+    lowered = F.lower(F.collate(normalized, "UNICODE")).cast("binary").cast("string")
+    return F.trim(F.regexp_replace(lowered, " {2,}", " "))
 
 
 def pseudonym(number: Column, salt: str) -> Column:

@@ -18,6 +18,7 @@ from tapweave.plans.link import (
 )
 from tapweave.schemas import LINK_FIGURES, LINK_KEY, SUBWAY_TICKET, TYPED_NUMBER
 from tapweave.sources.ticket_data import TicketData
+from tapweave.workspace import materialize
 
 # A validity outside this range, one day to a century, is a typing error.
 PLAUSIBLE_VALID_DAYS = (1, 36_500)
@@ -55,13 +56,15 @@ def link_loose_names(data: TicketData) -> DataFrame:
     Names are reported as the map spells them. `recovered` marks the rows that the exact link
     misses because no pass spells the name that way.
     """
-    folded_name = fold_name(F.col("public_ticket_type_nm"))
-    pairings = broadcast_if_small(data.pairings.withColumn("folded_name", folded_name))
+    spellings = data.surface.select(F.col("public_ticket_type_nm").alias("spelling")).distinct()
+    pairings = data.pairings.withColumn("folded", fold_name(F.col("public_ticket_type_nm")))
+    # Stored first, or Spark would move the folding in front of the distinct, onto every pass.
+    folded = materialize(spellings, "spellings").withColumn("folded", fold_name(F.col("spelling")))
+    readings = materialize(folded.join(pairings, "folded").drop("folded"), "spellings")
     passes = (
-        data.surface.where(filled("ticket_num", "public_ticket_type_nm"))
-        .withColumn("folded_name", folded_name)
+        data.surface.where(filled("ticket_num"))
         .withColumnRenamed("public_ticket_type_nm", "spelling")
-        .join(pairings, "folded_name")
+        .join(broadcast_if_small(readings), "spelling")
     )
     misspelt = (F.col("spelling") != F.col("public_ticket_type_nm")).alias("misspelt")
     surface = (

@@ -5,10 +5,15 @@ The misspellings and faulty clocks are made up for the tests.
 
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from tapweave import DateWindow, link_tickets
+from tapweave.functions.text import fold_name
+from tapweave.identity.chips import link_with_recovered_chips
 from tapweave.plans.link import as_relations, with_period
 from tapweave.quality.repairs import link_repaired, name_repairs
 from tapweave.relations.reconciliation import reconcile_relations
+from tapweave.rides.destinations import station_pair_trips
 from tests.comparison import assert_rows
 from tests.rows import pairing, passage, surface_pass, ticket_data
 
@@ -65,3 +70,37 @@ def test_a_partition_that_a_run_wrote_is_confirmed(odd_data):
     written = as_relations(with_period(link_tickets(odd_data.within(year)), year))
     outcome = reconcile_relations(odd_data.replacing({"ticket_relations": written}))
     assert_rows(outcome, [("2025-12-31", written.count(), 0, 0, 0)])
+
+
+def test_an_unread_chip_without_a_moment_splits_no_ticket(spark):
+    data = ticket_data(
+        spark,
+        subway_passages=[
+            passage(1, "2025-03-02 08:00"),
+            passage(1, None, hash_ticket_uid=None),
+            passage(2, None),
+            passage(2, "2025-03-02 08:00", hash_ticket_uid=None),
+        ],
+        surface_passes=[surface_pass(number, None) for number in (1, 2)],
+    )
+    expected = [("a", number, 1, "Basic", "Day", MARCH[2], MARCH[2], 1) for number in (1, 2)]
+    assert_rows(link_with_recovered_chips(data), expected)
+
+
+def test_names_fold_alike_under_a_turkish_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        names = spark.createDataFrame([("CITY CAFÉ",), ("City Café",)], "name string")
+        assert_rows(names.select(fold_name(F.col("name"))), [("city café",)] * 2)
+    finally:
+        locales.setDefault(usual)
+
+
+def test_the_trips_of_a_shared_number_are_counted_apart(spark):
+    entries = [(1, "01 08:00", 1), (1, "01 17:00", 2), (2, "01 08:00", 1), (2, "01 17:00", 2)]
+    entries += [(2, "02 08:00", 1), (2, "02 08:02", 3)]
+    rows = [passage(number, f"2025-03-{at}", station_id=station) for number, at, station in entries]
+    trips = station_pair_trips(ticket_data(spark, subway_passages=rows))
+    assert_rows(trips, [(1, 2, 1, 0, 1), (2, 1, 0, 1, 1), (1, 3, 0, 0, 1), (3, 1, 0, 0, 1)])
