@@ -19,7 +19,9 @@ SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
 }
 
-_options_lock = threading.RLock()
+# Per session and option: its value before any open block, then the value of each such block.
+_open_values: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_open_values_lock = threading.Lock()
 
 
 def start_session(app_name: str, options: Mapping[str, str], hive: bool = False) -> SparkSession:
@@ -30,16 +32,33 @@ def start_session(app_name: str, options: Mapping[str, str], hive: bool = False)
 
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set options for a block and restore them. Threads take turns, so none undoes another's."""
-    with _options_lock:
-        previous = {name: spark.conf.get(name, None) for name in options}
-        for name, value in options.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    """Set options for a block, and restore each once no other block needs it.
+
+    Blocks of several threads may overlap without waiting for each other. If they disagree about
+    an option, the one that began last decides.
+    """
+    block = object()
+    try:
+        with _open_values_lock:
+            for name, value in options.items():
+                values = _open_values.setdefault((spark, name), {None: spark.conf.get(name, None)})
+                values[block] = value
+                spark.conf.set(name, value)
+        yield
+    finally:
+        with _open_values_lock:
+            for name in options:
+                _withdraw(spark, name, block)
+
+
+def _withdraw(spark: SparkSession, name: str, block: object) -> None:
+    values = _open_values.get((spark, name), {})
+    if values.pop(block, None) is None:
+        return
+    *others, latest = values.values()
+    if latest is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, latest)
+    if not others:
+        del _open_values[spark, name]

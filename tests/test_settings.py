@@ -1,6 +1,7 @@
 """Date arguments, windows, settings and scratch space."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -74,6 +75,17 @@ def test_session_options_are_restored_after_a_failure(spark):
     assert spark.conf.get("tapweave.extra", None) is None
 
 
+def test_threads_do_not_wait_for_each_others_options(spark):
+    def own_block() -> str:
+        with session_options(spark, {"tapweave.extra": "other"}):
+            return spark.conf.get("tapweave.extra")
+
+    with ThreadPoolExecutor(1) as pool, session_options(spark, {"tapweave.extra": "x"}):
+        assert pool.submit(own_block).result(timeout=30) == "other"
+        assert spark.conf.get("tapweave.extra") == "x"
+    assert spark.conf.get("tapweave.extra", None) is None
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = shared_folder(spark)
     assert spark.conf.get(SHARED_FOLDER_SETTING, folder) == folder
