@@ -12,9 +12,9 @@ KNOWN_LINKS = link_layout(outcome=TEXT, bucket=INT)
 NUMBER_BUCKETS = 16
 
 
-def number_bucket() -> Column:
+def number_bucket(buckets: int = NUMBER_BUCKETS) -> Column:
     """The partition of a link's `ticket_num`."""
-    return F.pmod(F.xxhash64("ticket_num"), F.lit(NUMBER_BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64("ticket_num"), F.lit(buckets)).cast("int")
 
 
 def merge_links(stored: DataFrame, fresh: DataFrame) -> DataFrame:

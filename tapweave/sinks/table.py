@@ -1,4 +1,4 @@
-"""Repeatable writes to an ORC table that is partitioned by one column."""
+"""Repeatable writes to an ORC or Parquet table that is partitioned by one column."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import secrets
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,13 @@ DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 # A small write to many partitions costs files rather than bytes, so it too should use all cores.
 PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+# What Spark's `binaryFile` source tells of a file.
+FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
+# Staged rows with this column are written to one file per value of it, however many they are.
+FILE_NO = "_file_no"
+WHOLE_FILES = {"spark.sql.files.maxRecordsPerFile": "0"}
+
 # Hadoop commits all finished tasks that it finds under an attempt's number, also those of a write
 # that was killed. The number is 0 unless this option sets it.
 ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
@@ -69,19 +76,25 @@ class PartitionedTable:
 
     @classmethod
     def open(
-        cls, spark: SparkSession, target: str, schema: StructType, partition_by: str = "day"
+        cls,
+        spark: SparkSession,
+        target: str,
+        schema: StructType,
+        partition_by: str = "day",
+        file_format: str = "ORC",
     ) -> PartitionedTable:
         """Open a table, creating it if needed and finishing any rewrite that was interrupted.
 
         `target` is a catalog name or, if it contains a slash, a folder. A folder is registered
-        as an external table under a name derived from its path.
+        as an external table under a name derived from its path. Spark's ORC files turn the dates
+        from 1582-10-05 to 1582-10-14 into the 15th, so dates that people typed need Parquet.
         """
         name, folder = target, None
         if "/" in target:
             folder = Folder(spark, target)
             name = f"tapweave_{hashlib.sha256(folder.location.encode()).hexdigest()[:20]}"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING ORC "
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) USING {file_format} "
             f"PARTITIONED BY ({partition_by}) {'LOCATION :folder' if folder else ''}",
             args={"name": name, "folder": folder and folder.location},
         )
@@ -103,11 +116,22 @@ class PartitionedTable:
         rows = self.spark.table(self.name)
         return rows if partitions is None else in_partitions(rows, self.partition_by, partitions)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to their partitions."""
+    def file_counts(self) -> DataFrame:
+        """Each partition's value with its data `files` and their `bytes`. No file is opened."""
+        listing = StructType([*StructType.fromDDL(FILE_COLUMNS), self.schema[self.partition_by]])
+        if self.partitions():
+            files = self.spark.read.format("binaryFile").schema(listing).load(self.location)
+        else:
+            files = self.spark.createDataFrame([], listing)
+        sizes = (F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        return files.groupBy(self.partition_by).agg(*sizes)
+
+    def append(self, rows: DataFrame, sorted_by: Sequence[str] = ()) -> None:
+        """Add rows to their partitions. Scans can skip most of a file by its `sorted_by` columns."""
+        clustered = self._rebalanced(rows).sortWithinPartitions(self.partition_by, *sorted_by)
         own_attempt = {ATTEMPT_OPTION: str(secrets.randbits(31))}
         with session_options(rows.sparkSession, PARALLEL_WRITE | own_attempt):
-            self._in_table_order(self._rebalanced(rows)).write.insertInto(self.name)
+            self._in_table_order(clustered).write.insertInto(self.name)
 
     def replace_partition(self, partition: str, rows: DataFrame) -> None:
         """Make `rows` the content of one partition, even if there are none.
@@ -132,6 +156,11 @@ class PartitionedTable:
         """
         self._journal.run(self._in_table_order(rows), list(covering), self._write_staged)
 
+    def rewrite_files(self, rows: DataFrame, file_no: Column) -> None:
+        """Like `rewrite_partitions`, with at most one file per partition and value of `file_no`."""
+        numbered = rows.select(*self.schema.names, file_no.alias(FILE_NO))
+        self._journal.run(numbered, [], self._write_staged)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> list[Partition]:
         """Replace stored rows by the `rows` of the same key, and insert those with new keys.
 
@@ -180,7 +209,11 @@ class PartitionedTable:
         self._drop_vacated(rows, at_stake)
 
     def _write_staged(self, rows: DataFrame, covering: list[Partition]) -> None:
-        self._overwrite(self._rebalanced(rows))
+        if FILE_NO in rows.columns:
+            with session_options(self.spark, WHOLE_FILES):
+                self._overwrite(rows.repartition(self.partition_by, FILE_NO).drop(FILE_NO))
+        else:
+            self._overwrite(self._rebalanced(rows))
         self._drop_vacated(rows, set(covering))
 
     def _drop_vacated(self, written: DataFrame, covering: set[Partition]) -> None:

@@ -1,11 +1,15 @@
 """CSV extracts, read as text and left exactly as they were typed."""
 
 from collections.abc import Sequence
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tapweave.schemas import TEXT, layout
 
+Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
+
 # RFC 4180: a quote inside a value is doubled; backslashes and outer spaces are ordinary text.
 DIALECT = {
     "quote": '"',
@@ -19,9 +23,15 @@ DIALECT = {
 READ_OPTIONS = {**DIALECT, "multiLine": True, "enforceSchema": False}
 
 
-def read_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
-    """Read CSV files whose headers name the columns. All values are text; empty text is null."""
-    records = spark.read.options(**READ_OPTIONS, header=True).csv(path)
+def read_csv(
+    spark: SparkSession, path: str, required: Sequence[str] = (), record_end: str | None = None
+) -> DataFrame:
+    """Read CSV files whose headers name the columns. All values are text; empty text is null.
+
+    `record_end` is the line break that ends a record. Without it Spark detects each file's own,
+    but then reads that same break inside a value as a line feed. So name it for CRLF files.
+    """
+    records = _reader(spark.read, record_end).csv(path)
     if missing := [name for name in required if name not in records.columns]:
         raise ValueError(f"{path} lacks the columns: {', '.join(missing)}")
     return records
@@ -33,7 +43,14 @@ def read_headerless_csv(spark: SparkSession, path: str, columns: Sequence[str])
     return spark.read.schema(schema).options(**READ_OPTIONS, lineSep="\n").csv(path)
 
 
-def watch_csv(spark: SparkSession, path: str, columns: Sequence[str], **options) -> DataFrame:
+def watch_csv(
+    spark: SparkSession, path: str, columns: Sequence[str], record_end: str | None = None, **options
+) -> DataFrame:
     """Stream the CSV files that appear in a folder. `options` go to Spark's file source."""
     schema = layout(**dict.fromkeys(columns, TEXT))
-    return spark.readStream.schema(schema).options(**READ_OPTIONS, **options, header=True).csv(path)
+    return _reader(spark.readStream, record_end).schema(schema).options(**options).csv(path)
+
+
+def _reader(reader: Reader, record_end: str | None) -> Reader:
+    reader = reader.options(**READ_OPTIONS, header=True)
+    return reader.option("lineSep", record_end) if record_end else reader

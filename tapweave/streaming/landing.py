@@ -1,6 +1,7 @@
 """Jobs that land arriving rows without keeping any state besides their output."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,16 @@ from tapweave.operators.filters import filled
 from tapweave.operators.joins import as_lookup, join_null_safe
 from tapweave.schemas import PERIOD_EXTRACT, SUBWAY_PASSAGES
 from tapweave.settings import FAR_FUTURE
-from tapweave.sinks.table import PartitionedTable, partitions_of
+from tapweave.sinks.table import PartitionedTable, in_partitions
 from tapweave.sources.csv_files import watch_csv
 from tapweave.sources.ticket_data import TicketData
 from tapweave.streaming.runner import StreamJob, for_each_batch
-from tapweave.workspace import materialize
 
 # Rows that agree in all of these columns are deliveries of one passage.
 PASSAGE = [name for name in SUBWAY_PASSAGES.names if name != "load_dttm"]
 
+MAX_SCANS = 64
+
 
 class CsvFilter(StreamJob):
     """Append the unstarted periods of every CSV file dropped in a folder to `<folder>/records`."""
@@ -30,10 +32,11 @@ class CsvFilter(StreamJob):
         drop_dir: str,
         folder: str,
         far_future: date = FAR_FUTURE,
+        record_end: str | None = None,
         **source_options,
     ):
         super().__init__(spark, folder)
-        records = watch_csv(spark, drop_dir, PERIOD_EXTRACT.names, **source_options)
+        records = watch_csv(spark, drop_dir, PERIOD_EXTRACT.names, record_end, **source_options)
         self._matches = unstarted_periods(records, far_future)
         self._path = f"{folder}/records"
 
@@ -67,22 +70,28 @@ class PassageIngest(StreamJob):
     def result(self) -> DataFrame:
         return self._passages.read()
 
-    def _store(self, passages: DataFrame, _batch_id: int) -> None:
-        known = self._stored_with_same_id(passages).select(*PASSAGE)
-        self._passages.append(join_null_safe(passages, known, PASSAGE, "left_anti"))
-
-    def _stored_with_same_id(self, passages: DataFrame) -> DataFrame:
-        """The few stored rows that a passage of the batch could repeat.
+    def stored_near(self, passages: DataFrame) -> DataFrame:
+        """The stored rows of the passages' days whose ids lie in that day's range of ids.
 
-        Late rows make every batch touch weeks of stored days. So those are searched by id alone,
-        and whole rows are read only from the days on which an id was found.
+        Late rows make every batch touch weeks of stored days. Each day is a scan of its own with
+        its range pushed down, and files are sorted by id, so their other ids are skipped. A batch
+        of more than `MAX_SCANS` days shares each scan among several.
         """
+        ranges = sorted(passages.groupBy("day").agg(F.min("psg_id"), F.max("psg_id")).collect())
+        stored, step, scans = self._passages.read(), -(-len(ranges) // MAX_SCANS), []
+        for first in range(0, len(ranges), step):
+            days, lows, highs = zip(*ranges[first : first + step], strict=True)
+            of_days = in_partitions(stored, "day", map(str, days))
+            scans.append(of_days.where(F.col("psg_id").between(min(lows), max(highs))))
+        return reduce(lambda one, other: one.union(other), scans)
 
-        def matching(rows: DataFrame) -> DataFrame:
-            stored = self._passages.read(partitions_of(rows, "day"))
-            return stored.join(as_lookup(rows.select("psg_id")), "psg_id", "left_semi")
-
-        return matching(materialize(matching(passages).select("psg_id", "day"), "known-ids"))
+    def _store(self, passages: DataFrame, _batch_id: int) -> None:
+        on_stored_days = in_partitions(passages, "day", self._passages.partitions())
+        if not on_stored_days.isEmpty():
+            ids = as_lookup(on_stored_days.select("psg_id"))
+            known = self.stored_near(on_stored_days).join(ids, "psg_id", "left_semi")
+            passages = join_null_safe(passages, known.select(*PASSAGE), PASSAGE, "left_anti")
+        self._passages.append(passages, sorted_by=["psg_id"])
 
 
 def _first_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -9,17 +9,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapweave.date_window import DateWindow
+from tapweave.folders import Folder
 from tapweave.functions.dates import month_start
 from tapweave.functions.feeds import on_subway, on_surface
 from tapweave.operators.figures import add_up_figures, figure_columns
 from tapweave.operators.filters import filled
+from tapweave.operators.joins import as_lookup
 from tapweave.plans.link import SUMMARIES, SUMMARY_KEY, link_summaries, linkable_passages
-from tapweave.schemas import LINK_KEY, SUBWAY, SUBWAY_TICKET, SURFACE, TYPED_NUMBER, link_layout
-from tapweave.sinks.merge_on_read import MergeOnReadTable
-from tapweave.sinks.table import PartitionedTable
+from tapweave.relations.known_links import NUMBER_BUCKETS, number_bucket
+from tapweave.schemas import (
+    BIGINT,
+    INT,
+    LINK_KEY,
+    SUBWAY,
+    SUBWAY_TICKET,
+    SURFACE,
+    TYPED_NUMBER,
+    layout,
+    link_layout,
+    types_of,
+)
+from tapweave.sinks.table import PartitionedTable, partitions_of
 from tapweave.sources.ticket_data import TicketData
-from tapweave.streaming.runner import StreamJob, first_sightings, for_each_batch, with_batch
-
+from tapweave.streaming.runner import (
+    StreamJob,
+    first_sightings,
+    for_each_batch,
+    holds_batch,
+    with_batch,
+)
+from tapweave.workspace import materialize
+
+LIVE_SUMMARIES = layout(**types_of(SUMMARIES), batch_id=BIGINT, bucket=INT)
+LIVE_LINKS = link_layout(bucket=INT)
 NOTICE_KEY = [*TYPED_NUMBER, "public_ticket_type_nm"]
 
 
@@ -28,28 +50,47 @@ class LiveLink(StreamJob):
 
     The state holds the window's distinct moments, which exact counts need. A batch adds the
     figures of its new moments to `<folder>/summaries` and upserts the links of their tickets.
-    Readers take each link's row with the greatest `batch_id`, as `result` does.
+    Both tables have one row per key. They are partitioned into `buckets` by number, which the first
+    start fixes, and a batch reads and rewrites only the buckets of its own numbers.
     """
 
-    def __init__(self, spark: SparkSession, data: TicketData, folder: str, window: DateWindow):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data: TicketData,
+        folder: str,
+        window: DateWindow,
+        buckets: int = NUMBER_BUCKETS,
+    ):
         super().__init__(spark, folder)
         self._data = data.within(window)
-        self._summaries = MergeOnReadTable(
-            spark, f"{folder}/summaries", SUMMARIES, SUMMARY_KEY, merge=add_up_figures
+        self._summaries = PartitionedTable.open(
+            spark, f"{folder}/summaries", LIVE_SUMMARIES, "bucket"
         )
-        self._links = MergeOnReadTable(spark, f"{folder}/links", link_layout(), LINK_KEY)
+        self._links = PartitionedTable.open(spark, f"{folder}/links", LIVE_LINKS, "bucket")
+        records = Folder(spark, folder)
+        if "layout" not in records.names():
+            records.write("layout", {"buckets": buckets})
+        self._bucket = number_bucket(records.read("layout")["buckets"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
         news = first_sightings(_moments_and_names(self._data))
         return {"links": for_each_batch(news, self._store, prepare=_summarize)}
 
     def result(self) -> DataFrame:
-        return self._links.read()
+        return self._links.read().drop("bucket")
 
     def _store(self, additions: DataFrame, batch_id: int) -> None:
-        self._summaries.upsert(additions, batch_id)
-        summaries = self._summaries.read(among=additions.select(*TYPED_NUMBER))
-        self._links.upsert(link_summaries(summaries, self._data), batch_id)
+        buckets = partitions_of(additions.withColumn("bucket", self._bucket), "bucket")
+        stored = self._summaries.read(buckets)
+        if not holds_batch(stored, batch_id):
+            totals = add_up_figures(additions.union(stored.select(additions.columns)), SUMMARY_KEY)
+            stamps = {"batch_id": F.lit(batch_id), "bucket": self._bucket}
+            self._summaries.rewrite_partitions(totals.withColumns(stamps))
+        touched = as_lookup(additions.select(*TYPED_NUMBER))
+        summaries = self._summaries.read(buckets).join(touched, TYPED_NUMBER, "left_semi")
+        links = link_summaries(summaries, self._data).withColumn("bucket", self._bucket)
+        self._links.upsert(materialize(links, "links"), LINK_KEY)
 
 
 class FirstLinkNotices(StreamJob):

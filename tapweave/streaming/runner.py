@@ -7,6 +7,7 @@ repeats the batch that a stop interrupted, and every job's write is safe to repe
 from __future__ import annotations
 
 import logging
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -35,6 +36,11 @@ DISK_STATE = {
 # No job's output waits for a watermark, so a batch without new rows would write nothing.
 ONLY_BATCHES_WITH_ROWS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+DROPPED_ROWS_WARNING = "batch %d ignored %d rows because their files came out of load order"
+
+# A stream keeps the options that it starts with, so two jobs must not start at the same time.
+_starting = threading.Lock()
+
 
 def stream_feeds(spark: SparkSession, data: TicketData, landing_dir: str, **options) -> TicketData:
     """The same data with each feed streamed from the Parquet files in `<landing_dir>/<alias>`.
@@ -95,6 +101,11 @@ def for_each_batch(
     return changes.writeStream.outputMode("update").foreachBatch(handle)
 
 
+def holds_batch(stored: DataFrame, batch_id: int) -> bool:
+    """Whether a batch was stored before a stop. Counts add up, so it must not be merged again."""
+    return not stored.where(F.col("batch_id") == batch_id).isEmpty()
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a job runs.
@@ -132,7 +143,7 @@ class StreamJob(ABC):
         options = DISK_STATE | ONLY_BATCHES_WITH_ROWS
         if pace.state_partitions:
             options["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
-        with session_options(self.spark, options):
+        with _starting, session_options(self.spark, options):
             checkpoints = f"{self.folder}/checkpoints"
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
@@ -141,18 +152,25 @@ class StreamJob(ABC):
 
     def run(self, pace: Pace | None = None) -> DataFrame:
         """Run until all streams have ended or one has failed, and return the stored result."""
-        queries = self.start(pace)
+        queries, reported = self.start(pace), {}
         try:
             while not all([query.awaitTermination(1) for query in queries]):
-                pass
+                _warn_of_dropped_rows(queries, reported)
         finally:
             for query in queries:
                 query.stop()
-                _warn_of_dropped_rows(query)
+            _warn_of_dropped_rows(queries, reported)
         return self.result()
 
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        log.warning("%d rows were ignored because their files came out of load order", dropped)
+def _warn_of_dropped_rows(queries: list[StreamingQuery], reported: dict[str, int]) -> None:
+    """Warn once per batch. `reported` holds each stream's last batch that was looked at."""
+    for query in queries:
+        seen, latest = reported.get(query.id, -1), query.lastProgress
+        if not latest or latest.batchId <= seen:
+            continue
+        for progress in query.recentProgress:
+            if progress.batchId > seen and progress.numInputRows:
+                reported[query.id] = progress.batchId
+                if dropped := sum(one.numRowsDroppedByWatermark for one in progress.stateOperators):
+                    log.warning(DROPPED_ROWS_WARNING, progress.batchId, dropped)

@@ -12,25 +12,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tapweave.functions.arrays import count_below
-from tapweave.functions.dates import MICROSECOND, hour_start, month_start, week_start
+from tapweave.functions.dates import MICROSECOND, date_literal, hour_start, month_start
 from tapweave.functions.feeds import arrived_within, on_subway, on_surface
 from tapweave.operators.filters import filled
+from tapweave.operators.joins import as_lookup
 from tapweave.operators.sequences import merge_spans
-from tapweave.operators.slices import (
-    SLICE_LENGTH,
-    find_busy_keys,
-    slice_start,
-    with_slice,
-    with_slices_reached,
-)
+from tapweave.operators.slices import find_busy_keys, slice_start, with_slices_reached
 from tapweave.rides.journeys import TRANSFER_TIME
 from tapweave.schemas import BIGINT, BOOLEAN, DATE, MOMENT, SURFACE_TICKET, TEXT, layout
 from tapweave.sinks.table import PartitionedTable, partitions_of
 from tapweave.sources.ticket_data import TicketData, in_surface_terms
-from tapweave.streaming.runner import StreamJob, first_sightings, for_each_batch, with_event_time
+from tapweave.streaming.runner import (
+    StreamJob,
+    first_sightings,
+    for_each_batch,
+    holds_batch,
+    with_event_time,
+)
+from tapweave.workspace import materialize
 
 COUNT_LATENESS = timedelta(hours=24)
 RIDE_LATENESS = timedelta(hours=72)
+TRANSFER_SLICE = timedelta(minutes=20)
 
 HOURLY_LOAD = layout(
     hour_start=MOMENT,
@@ -41,8 +44,9 @@ HOURLY_LOAD = layout(
     month=DATE,
 )
 TRANSFERS = layout(
-    ticket_code=BIGINT, ticket_type=TEXT, pass_datetime=MOMENT, psg_date=MOMENT, week=DATE
+    ticket_code=BIGINT, ticket_type=TEXT, pass_datetime=MOMENT, psg_date=MOMENT, day=DATE
 )
+SESSION_KEY = ["ticket_num", "started_at"]
 SESSIONS = layout(
     ticket_num=BIGINT,
     started_at=MOMENT,
@@ -50,7 +54,7 @@ SESSIONS = layout(
     subway_rides=BIGINT,
     surface_rides=BIGINT,
     batch_id=BIGINT,
-    week=DATE,
+    end_day=DATE,
 )
 
 
@@ -83,7 +87,7 @@ class HourlyTypeLoad(StreamJob):
 
     def _store(self, additions: DataFrame, batch_id: int) -> None:
         stored = self._counts.read(partitions_of(additions, "month"))
-        if _holds_batch(stored, batch_id):
+        if holds_batch(stored, batch_id):
             return
         current = self._data.current_types.withColumn("current_type", F.lit(True))
         self._counts.rewrite_partitions(
@@ -100,53 +104,59 @@ class LiveTransfers(StreamJob):
 
     A stream-stream join would emit every pair of an entry and a boarding, and keep a busy
     ticket's state in one task. Instead the state holds the distinct moments of one ticket in one
-    time slice, and the slices that a batch changed are matched anew.
+    short slice of time, and the one latest entry before that slice. The slices that a batch changed
+    are matched anew, and only days on which a transfer is new or different are rewritten.
     """
 
     def __init__(self, spark: SparkSession, data: TicketData, folder: str):
         super().__init__(spark, folder)
         self._data = data
-        self._transfers = PartitionedTable.open(spark, f"{folder}/transfers", TRANSFERS, "week")
+        self._transfers = PartitionedTable.open(spark, f"{folder}/transfers", TRANSFERS)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        def watermarked(sliced: DataFrame) -> DataFrame:
-            rows = sliced.select(*SURFACE_TICKET, "feed", "moment", "slice")
-            lateness = RIDE_LATENESS + TRANSFER_TIME + SLICE_LENGTH
-            return with_event_time(rows, slice_start(SLICE_LENGTH), lateness)
-
-        timely = arrived_within(RIDE_LATENESS) & filled(*SURFACE_TICKET)
-        passages, passes = self._data.named_subway.where(timely), self._data.surface.where(timely)
+        def sliced(feed: DataFrame, reach: timedelta) -> DataFrame:
+            timely = feed.where(arrived_within(RIDE_LATENESS) & filled(*SURFACE_TICKET))
+            rides = timely.select(*SURFACE_TICKET, "feed", "moment")
+            lateness = RIDE_LATENESS + TRANSFER_TIME + TRANSFER_SLICE
+            reaching = with_slices_reached(rides, reach, TRANSFER_SLICE)
+            return with_event_time(reaching, slice_start(TRANSFER_SLICE), lateness)
+
+        moment, is_copy = F.col("moment"), F.col("is_copy")
+        entry_before = F.array_compact(F.array(F.max(F.when(is_copy, moment))))
+        own_entries = F.sort_array(F.collect_set(F.when(on_subway() & ~is_copy, moment)))
         slices = (
-            watermarked(with_slices_reached(passages, TRANSFER_TIME, SLICE_LENGTH))
-            .union(watermarked(with_slice(passes, SLICE_LENGTH)))
+            sliced(self._data.named_subway, TRANSFER_TIME)
+            .union(sliced(self._data.surface, timedelta(0)))
             .groupBy("event_time", *SURFACE_TICKET)
             .agg(
-                F.sort_array(F.collect_set(F.when(on_subway(), F.col("moment")))).alias("entries"),
-                F.collect_set(F.when(on_surface(), F.col("moment"))).alias("boardings"),
+                F.concat(entry_before, own_entries).alias("entries"),
+                F.collect_set(F.when(on_surface(), moment)).alias("boardings"),
             )
             .where((F.size("entries") > 0) & (F.size("boardings") > 0))
         )
         return {"transfers": for_each_batch(_match_within(slices), self._store)}
 
     def result(self) -> DataFrame:
-        return self._transfers.read().drop("week")
+        return self._transfers.read().drop("day")
 
     def _store(self, transfers: DataFrame, _batch_id: int) -> None:
-        self._transfers.upsert(transfers, ["ticket_code", "ticket_type", "pass_datetime"])
+        stored = self._transfers.read(partitions_of(transfers, "day"))
+        changed = materialize(transfers.join(stored, TRANSFERS.names, "left_anti"), "transfers")
+        self._transfers.upsert(changed, ["ticket_code", "ticket_type", "pass_datetime"])
 
 
 class LiveSessions(StreamJob):
     """Keep each number's travel sessions, open ones included, in `<folder>/sessions`.
 
     The state only recognizes repeated rides. New rides are merged into the stored sessions,
-    which joins any two that they bridge. Sessions are partitioned by the week in which they end,
-    so a batch rewrites only the last week or two however long a session has lasted.
+    which joins any two that they bridge. Only the batch's numbers are merged, and only the days on
+    which a new or a superseded session ends are rewritten.
     """
 
     def __init__(self, spark: SparkSession, data: TicketData, folder: str):
         super().__init__(spark, folder)
         self._data = data
-        self._sessions = PartitionedTable.open(spark, f"{folder}/sessions", SESSIONS, "week")
+        self._sessions = PartitionedTable.open(spark, f"{folder}/sessions", SESSIONS, "end_day")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         def timely_rides(feed: DataFrame) -> DataFrame:
@@ -158,35 +168,42 @@ class LiveSessions(StreamJob):
         return {"sessions": for_each_batch(first_sightings(rides), self._store)}
 
     def result(self) -> DataFrame:
-        return self._sessions.read().drop("batch_id", "week")
+        return self._sessions.read().drop("batch_id", "end_day")
 
     def _store(self, rides: DataFrame, batch_id: int) -> None:
-        reach = rides.agg(week_start(F.min("moment") - F.lit(TRANSFER_TIME))).first()[0]
-        weeks = [week for week in self._sessions.partitions() if week >= reach.isoformat()]
-        stored = self._sessions.read(weeks)
-        if _holds_batch(stored, batch_id):
+        first_day = rides.agg(F.min("moment") - F.lit(TRANSFER_TIME)).first()[0].date()
+        recent = self._sessions.read().where(F.col("end_day") >= date_literal(first_day))
+        if holds_batch(recent, batch_id):
             return
-        spans = rides.select(
-            "ticket_num",
-            F.col("moment").alias("started_at"),
-            F.col("moment").alias("ended_at"),
-            on_subway().cast("bigint").alias("subway_rides"),
-            on_surface().cast("bigint").alias("surface_rides"),
-        )
-        sessions = merge_spans(
-            stored.select(*spans.columns).union(spans),
-            keys=["ticket_num"],
-            gap=TRANSFER_TIME,
-            totals=["subway_rides", "surface_rides"],
-            busy=find_busy_keys(rides, "ticket_num"),
-        )
-        stamps = {"batch_id": F.lit(batch_id), "week": week_start("ended_at")}
-        self._sessions.rewrite_partitions(sessions.withColumns(stamps), covering=weeks)
-
-
-def _holds_batch(stored: DataFrame, batch_id: int) -> bool:
-    """Whether a batch was stored before a stop. Counts add up, so it must not be merged again."""
-    return not stored.where(F.col("batch_id") == batch_id).isEmpty()
+        own = recent.join(as_lookup(rides.select("ticket_num")), "ticket_num", "left_semi")
+        merged = materialize(_merge_into_sessions(own, rides), "sessions")
+        has_new_ride = F.col("new_rides") > 0
+        stamps = {"batch_id": F.lit(batch_id), "end_day": F.col("ended_at").cast("date")}
+        changed = merged.where(has_new_ride).drop("new_rides").withColumns(stamps)
+        superseded = own.join(merged.where(~has_new_ride), SESSION_KEY, "left_anti")
+        superseded = materialize(superseded, "sessions")
+        days = partitions_of(changed.unionByName(superseded), "end_day")
+        kept = self._sessions.read(days).join(superseded, SESSION_KEY, "left_anti")
+        self._sessions.rewrite_partitions(kept.unionByName(changed), covering=days)
+
+
+def _merge_into_sessions(sessions: DataFrame, rides: DataFrame) -> DataFrame:
+    """The sessions once `rides` have joined them, each with its number of `new_rides`."""
+    spans = rides.select(
+        "ticket_num",
+        F.col("moment").alias("started_at"),
+        F.col("moment").alias("ended_at"),
+        on_subway().cast("bigint").alias("subway_rides"),
+        on_surface().cast("bigint").alias("surface_rides"),
+        F.lit(1).alias("new_rides"),
+    )
+    return merge_spans(
+        sessions.withColumn("new_rides", F.lit(0)).select(*spans.columns).union(spans),
+        keys=["ticket_num"],
+        gap=TRANSFER_TIME,
+        totals=["subway_rides", "surface_rides", "new_rides"],
+        busy=find_busy_keys(rides, "ticket_num"),
+    )
 
 
 def _count_hourly(entries: DataFrame) -> DataFrame:
@@ -204,5 +221,5 @@ def _match_within(slices: DataFrame) -> DataFrame:
     return in_surface_terms(
         slices.select(*SURFACE_TICKET, F.inline(F.transform("boardings", with_latest_entry)))
         .where(F.col("moment") - F.col("psg_date") <= F.lit(TRANSFER_TIME))
-        .withColumn("week", week_start("moment"))
+        .withColumn("day", F.col("moment").cast("date"))
     )

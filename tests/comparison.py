@@ -73,3 +73,10 @@ def file_listing(folder: str | Path) -> dict[str, int]:
     """Every file below a folder with its time of change, to show that none was touched."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())
     return {str(path): path.stat().st_mtime_ns for path in files}
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan without shuffles, and count the rows that its file scans delivered."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))

@@ -3,23 +3,33 @@
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapweave import DateWindow, TicketData
+from tapweave import DateWindow, TicketData, link_tickets
+from tapweave.functions.dates import moment_literal
 from tapweave.functions.feeds import arrived_within
 from tapweave.rides.transfers import transfers_to_surface
-from tapweave.schemas import FEED_TABLES
+from tapweave.schemas import FEED_TABLES, TABLES
 from tapweave.sinks.csv_files import write_csv
 from tapweave.streaming.landing import CsvFilter, PassageIngest
 from tapweave.streaming.links import FirstLinkNotices, LiveLink
 from tapweave.streaming.runner import Pace, StreamJob, first_sightings, for_each_batch, stream_feeds
 from tapweave.streaming.travel import HourlyTypeLoad, LiveSessions, LiveTransfers
-from tests.comparison import assert_matches_sql, assert_rows, plain_sql, sql_rows
+from tests.comparison import (
+    assert_matches_sql,
+    assert_rows,
+    file_listing,
+    plain_sql,
+    rows_scanned,
+    sql_rows,
+)
 from tests.odd_tables import write_table
+from tests.rows import passage, surface_pass, table, ticket_data
 from tests.stops import stopping_in
 
 # Deliveries end in the middle of busy nights, and the two feeds do not keep pace with each other.
@@ -66,9 +76,91 @@ def timely(data: TicketData, hours: int) -> TicketData:
     )
 
 
-def test_the_live_link_ends_as_the_nightly_link(deliver_all, odd_dir):
+@pytest.fixture
+def feed_in(spark, tmp_path) -> Callable[..., DataFrame]:
+    """Deliver a few written-out rows of both feeds, and run a job on them."""
+    deliveries = count()
+
+    def run(job: type[StreamJob], passages: list[dict], passes: list[dict], *arguments) -> DataFrame:
+        name = f"{next(deliveries)}.parquet"
+        for alias, rows in zip(FEED_TABLES, (passages, passes), strict=True):
+            values = [tuple(map(row.get, TABLES[alias].names)) for row in rows]
+            write_table(tmp_path / "landing" / alias, alias, values, name)
+        feeds = stream_feeds(spark, ticket_data(spark), str(tmp_path / "landing"))
+        return job(spark, feeds, str(tmp_path / "job"), *arguments).run(PACE)
+
+    return run
+
+
+def changed_partitions(folder: Path, before: dict[str, int]) -> set[str]:
+    changes = file_listing(folder).items() ^ before.items()
+    return {Path(path).parent.name for path, _ in changes if path.endswith(".orc")}
+
+
+def test_the_live_link_ends_as_the_nightly_link(spark, deliver_all, odd_dir, tmp_path):
     links = deliver_all(LiveLink, DateWindow.year(2025))
-    assert_matches_sql(links, odd_dir, plain_sql("plans", "ticket_link"))
+    for rows in (links, spark.read.orc(str(tmp_path / "job" / "links")).drop("bucket")):
+        assert_matches_sql(rows, odd_dir, plain_sql("plans", "ticket_link"))
+
+
+def test_the_stored_link_is_current_after_each_batch_and_one_ride_touches_one_bucket(
+    spark, feed_in, tmp_path
+):
+    passages = [passage(number, "2025-03-01 08:00") for number in range(40)]
+    passes = [surface_pass(number, "2025-03-02 08:00") for number in range(40)]
+    one_more = [passage(7, "2025-03-09 08:00")]
+    for delivery, known in (((passages, passes), passages), ((one_more, []), passages + one_more)):
+        before = file_listing(tmp_path / "job")
+        feed_in(LiveLink, *delivery, DateWindow.year(2025))
+        expected = link_tickets(ticket_data(spark, subway_passages=known, surface_passes=passes))
+        stored = spark.read.orc(str(tmp_path / "job" / "links"))
+        assert_rows(stored.drop("bucket"), expected.collect())
+    assert len(changed_partitions(tmp_path / "job", before)) == 1
+
+
+@pytest.mark.parametrize("job", [LiveSessions, LiveTransfers])
+def test_one_late_ride_leaves_the_files_of_other_days_alone(feed_in, tmp_path, job):
+    rides = [(number, f"2025-03-0{day}") for number in (1, 2) for day in (3, 4, 5)]
+    passages = [passage(number, f"{day} 08:00") for number, day in rides]
+    feed_in(job, passages, [surface_pass(number, f"{day} 09:00") for number, day in rides])
+    before, late = file_listing(tmp_path / "job"), {"load_dttm": datetime(2025, 3, 5, 12)}
+    stored = feed_in(job, [passage(1, "2025-03-04 08:30", **late), passages[-1] | late], [])
+    (changed,) = changed_partitions(tmp_path / "job", before)
+    assert changed.endswith("day=2025-03-04") and stored.count() == len(rides)
+
+
+def test_live_transfers_of_a_million_moments_in_six_hours(spark, tmp_path):
+    step, start = timedelta(microseconds=43_200), moment_literal(datetime(2025, 3, 1))
+    rides = spark.range(500_000).select((start + F.lit(step) * F.col("id")).alias("at"))
+    loaded = "TIMESTAMP_NTZ '2025-03-02' AS load_dttm"
+    boarded = "at + INTERVAL 0.01 SECOND AS pass_datetime"
+    rows = {
+        "subway_passages": ["1L crd_no", "1L gd_id", "at psg_date"],
+        "surface_passes": ["1L ticket_code", "'Day' ticket_type", boarded],
+    }
+    for alias, columns in rows.items():
+        rides.selectExpr(*columns, loaded).write.parquet(str(tmp_path / "landing" / alias))
+    feeds = stream_feeds(spark, ticket_data(spark), str(tmp_path / "landing"))
+    transfers = LiveTransfers(spark, feeds, str(tmp_path / "job")).run()
+    waits = transfers.groupBy(F.col("pass_datetime") - F.col("psg_date")).count()
+    assert_rows(waits, [(timedelta(milliseconds=10), 500_000)])
+    state = spark.read.format("statestore").load(f"{tmp_path}/job/checkpoints/transfers")
+    assert state.count() > 18 and state.select("partition_id").distinct().count() == 4
+
+
+def test_ingest_skips_stored_ids_that_a_batch_cannot_repeat(spark, feed_in, tmp_path):
+    for first in (0, 1000):
+        ids = range(first, first + 100)
+        feed_in(PassageIngest, [passage(1, f"2025-03-0{1 + n % 2}", psg_id=n) for n in ids], [])
+    batch = [passage(1, "2025-03-01", psg_id=2), passage(1, "2025-03-02", psg_id=5000)]
+    ingest = PassageIngest(spark, ticket_data(spark), str(tmp_path / "job"))
+    assert rows_scanned(ingest.stored_near(table(spark, "subway_passages", batch))) == 50
+
+
+def test_rows_out_of_load_order_are_reported_with_their_batch(feed_in, caplog):
+    for day in ("2025-03-20", "2025-03-21", "2025-03-01"):
+        feed_in(HourlyTypeLoad, [passage(1, f"{day} 08:00")], [])
+    assert "batch 2 ignored 1 rows" in caplog.text
 
 
 def test_each_link_is_announced_once(deliver_all, odd_dir):
