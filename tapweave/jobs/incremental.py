@@ -10,12 +10,14 @@ Both tables are partitioned by the month of the moment, not of the service day.
 delivered again under another day thus meets its first delivery, and monthly counts add up
 exactly. A run summarizes anew only the months that gained rows, lost days or were summarized
 under another type map, and then adds up the summaries. Every step can be repeated, so a restart
-needs no special handling.
+needs no special handling. Days whose stored feed rows were corrected are read again, and replace
+their part of the state.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -24,37 +26,49 @@ from pyspark.sql import functions as F
 
 from tapweave.date_window import DateWindow
 from tapweave.folders import Folder
-from tapweave.functions.dates import moment_literal, month_start
+from tapweave.functions.dates import date_literal, moment_literal, month_start
 from tapweave.functions.feeds import on_subway, on_surface
 from tapweave.jobs.link_run import publish_links
 from tapweave.operators.figures import figure_columns, moments_and_labels
 from tapweave.operators.filters import filled
+from tapweave.operators.joins import join_null_safe
 from tapweave.plans.link import SUMMARIES, SUMMARY_KEY_TYPES, link_summaries
 from tapweave.relations.table import open_relations
-from tapweave.schemas import BIGINT, DATE, LINK_SOURCES, MOMENT, SUBWAY_TICKET, layout, types_of
+from tapweave.schemas import (
+    BIGINT,
+    DATE,
+    INT,
+    LINK_SOURCES,
+    MOMENT,
+    SUBWAY_TICKET,
+    layout,
+    types_of,
+)
 from tapweave.settings import Settings
+from tapweave.sinks.changed_days import ChangedDays
 from tapweave.sinks.table import Partition, PartitionedTable, partitions_of
 from tapweave.sources.ticket_data import TicketData
 from tapweave.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-MOMENTS = layout(**SUMMARY_KEY_TYPES, moment=MOMENT, day=DATE, month=DATE)
+MOMENTS = layout(**SUMMARY_KEY_TYPES, moment=MOMENT, day=DATE, run=INT, month=DATE)
 MONTHS = layout(**types_of(SUMMARIES), first_day=DATE, map_digest=BIGINT, month=DATE)
 
 
 @dataclass(frozen=True)
 class Coverage:
-    """The feed rows that a run took in."""
+    """The feed rows that a run took in, and how many notes of changed days it has acted on."""
 
     window: DateWindow
     loaded_before: datetime
+    notes: int = 0
 
     @classmethod
     def from_record(cls, record: dict) -> Coverage:
         """Read what `to_record` wrote."""
         window = DateWindow(date.fromisoformat(record["first"]), date.fromisoformat(record["last"]))
-        return cls(window, datetime.fromisoformat(record["loaded_before"]))
+        return cls(window, datetime.fromisoformat(record["loaded_before"]), record["notes"])
 
     def to_record(self) -> dict:
         """The coverage as JSON values."""
@@ -62,6 +76,7 @@ class Coverage:
             "first": self.window.first.isoformat(),
             "last": self.window.last.isoformat(),
             "loaded_before": self.loaded_before.isoformat(),
+            "notes": self.notes,
         }
 
     def includes_row(self) -> Column:
@@ -70,11 +85,12 @@ class Coverage:
         return self.window.contains("day") & loaded
 
     def follows(self, earlier: Coverage) -> bool:
-        """Whether neither the window nor the load cutoff has moved back."""
+        """Whether neither the window, the load cutoff nor the notes have moved back."""
         return (
             self.window.first >= earlier.window.first
             and self.window.last >= earlier.window.last
             and self.loaded_before >= earlier.loaded_before
+            and self.notes >= earlier.notes
         )
 
 
@@ -85,17 +101,19 @@ def run_incremental_link(
     state_dir: str,
     window: DateWindow,
     loaded_before: datetime,
+    changes: ChangedDays | None = None,
 ) -> DataFrame:
     """Link `window`, taking from the feeds only the rows that earlier runs did not cover.
 
     The result equals a full run over the window's rows with `load_dttm` before `loaded_before`.
-    All of those must have arrived by the time of the run; later ones go to the next run.
+    All of those must have arrived by the time of the run; later ones go to the next run. Jobs
+    that alter stored feed rows must note their days in `changes`.
 
     Returns:
         The destination's partition for the window's last day.
     """
     data = TicketData.from_catalog(spark, settings, required=LINK_SOURCES)
-    coverage = Coverage(window, loaded_before)
+    coverage = Coverage(window, loaded_before, changes.count() if changes else 0)
     runs = Folder(spark, f"{state_dir}/runs")
     finished = runs.names()
     previous = Coverage.from_record(runs.read(finished[-1])) if finished else None
@@ -106,32 +124,51 @@ def run_incremental_link(
     if coverage == previous:
         return relations.read([window.last.isoformat()])
 
-    state = LinkState(spark, state_dir, data)
-    state.advance(previous, coverage)
+    state = LinkState(spark, state_dir, data, run=len(finished))
+    state.advance(previous, coverage, changes.since(previous.notes) if changes and previous else [])
     written = publish_links(state.links(), window, relations, settings.source)
     runs.write(f"{len(finished):08d}", coverage.to_record())
     return written
 
 
+def uncovered_rows(
+    feeds: DataFrame, previous: Coverage, coverage: Coverage, changed_days: Sequence[date] = ()
+) -> DataFrame:
+    """The rows that `coverage` adds to `previous`, and all that it covers of `changed_days`.
+
+    Whole days are one scan, which prunes partitions. The late rows of all other days are another,
+    whose bound on `load_dttm` lets ORC skip older files. Joined by an OR, neither would work.
+    """
+    read_whole = (F.col("day") > date_literal(previous.window.last)) | _is_one_of(changed_days)
+    is_late = F.col("load_dttm") >= moment_literal(previous.loaded_before)
+    covered = feeds.where(coverage.includes_row())
+    return covered.where(read_whole).union(covered.where(~read_whole & is_late))
+
+
 class LinkState:
     """The stored moments and their monthly summaries."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, data: TicketData):
+    def __init__(self, spark: SparkSession, state_dir: str, data: TicketData, run: int):
         self.moments = PartitionedTable.open(spark, f"{state_dir}/moments", MOMENTS, "month")
         self.summaries = PartitionedTable.open(spark, f"{state_dir}/summaries", MONTHS, "month")
         self._data = data
+        self._run = run
         digest = data.pairings.agg(F.bit_xor(F.xxhash64(*data.pairings.columns))).first()[0]
         self._map_digest = F.lit(digest or 0).cast("bigint")
 
-    def advance(self, previous: Coverage | None, coverage: Coverage) -> None:
+    def advance(
+        self, previous: Coverage | None, coverage: Coverage, changed_days: Sequence[date]
+    ) -> None:
         """Take in the newly covered rows and bring the summaries up to `coverage`."""
+        feeds = self._data.feeds
         if previous is None:
-            self.moments.append(self._feed_rows(coverage.includes_row()))
-            stale = self.moments.partitions()
+            first_rows = self._as_moments(feeds.where(coverage.includes_row()))
+            self.moments.replace_partitions(first_rows, covering=self.moments.partitions())
+            stale = self.moments.partitions() | self.summaries.partitions()
         else:
-            uncovered = coverage.includes_row() & ~previous.includes_row()
-            new = materialize(self._feed_rows(uncovered), "new-rows")
-            self.moments.append(new)
+            new = self._as_moments(uncovered_rows(feeds, previous, coverage, changed_days))
+            new = materialize(new, "new-rows")
+            self._take_in(new, changed_days)
             outdated = self.summaries.read().where(
                 ~coverage.window.contains("first_day") | (F.col("map_digest") != self._map_digest)
             )
@@ -146,10 +183,23 @@ class LinkState:
         """The link over all that the summaries cover."""
         return link_summaries(self.summaries.read(), self._data)
 
-    def _feed_rows(self, condition: Column) -> DataFrame:
+    def _as_moments(self, feed_rows: DataFrame) -> DataFrame:
         month = month_start(F.coalesce(F.col("moment").cast("date"), "day"))
-        rows = self._data.feeds.where(condition & filled("ticket_num"))
-        return rows.withColumn("month", month).select(*MOMENTS.names)
+        rows = feed_rows.where(filled("ticket_num"))
+        return rows.withColumns({"run": F.lit(self._run), "month": month}).select(*MOMENTS.names)
+
+    def _take_in(self, new: DataFrame, changed_days: Sequence[date]) -> None:
+        """Store `new` once, in place of what the changed days had.
+
+        A month loses its summaries before it loses rows, so a stop cannot leave them outdated.
+        """
+        replaced = _is_one_of(changed_days)
+        losing = partitions_of(self.moments.read().where(replaced), "month") if changed_days else []
+        if losing:
+            self.summaries.drop_partitions(losing)
+            self.moments.rewrite_partitions(self.moments.read(losing).where(~replaced), losing)
+        stored_before_a_stop = self.moments.read().where(F.col("run") == self._run)
+        self.moments.append(join_null_safe(new, stored_before_a_stop, MOMENTS.names, "left_anti"))
 
     def _summarize(self, months: list[Partition], window: DateWindow) -> DataFrame:
         """A row of figures per ticket and month, and a row for each surface name in use.
@@ -168,3 +218,7 @@ class LinkState:
             .agg(*figure_columns(F.count("moment")), F.min("first_day").alias("first_day"))
             .withColumn("map_digest", self._map_digest)
         )
+
+
+def _is_one_of(days: Sequence[date]) -> Column:
+    return F.col("day").isin([date_literal(day) for day in days])

@@ -7,6 +7,7 @@ from tapweave.functions.dates import parse_date, parse_moment
 from tapweave.functions.text import parse_number
 from tapweave.operators.joins import broadcast_if_small
 from tapweave.schemas import BIGINT, SURFACE_PASSES, SURFACE_UPLOAD_LINES, TEXT, layout, types_of
+from tapweave.sinks.changed_days import ChangedDays
 from tapweave.sinks.table import PartitionedTable, partitions_of
 from tapweave.workspace import materialize
 
@@ -50,8 +51,8 @@ def store_uploads(lines: DataFrame, target: str, quarantine_target: str, load_id
     Returns:
         Every line's `status` and typed fields, as stored.
     """
-    parsed = materialize(parse_upload_lines(lines), "upload-lines")
-    passes = PartitionedTable.open(lines.sparkSession, target, UPLOADED_PASSES, "load_id")
+    spark, parsed = lines.sparkSession, materialize(parse_upload_lines(lines), "upload-lines")
+    passes = PartitionedTable.open(spark, target, UPLOADED_PASSES, "load_id", "Parquet")
     good = parsed.where(F.col("status") == OK)
     passes.replace_partition(load_id, good.drop("line_text", "status"))
     return (
@@ -62,12 +63,18 @@ def store_uploads(lines: DataFrame, target: str, quarantine_target: str, load_id
     )
 
 
-def merge_uploads(lines: DataFrame, target: str, quarantine_target: str, load_id: str) -> DataFrame:
+def merge_uploads(
+    lines: DataFrame,
+    target: str,
+    quarantine_target: str,
+    load_id: str,
+    changes: ChangedDays | None = None,
+) -> DataFrame:
     """Upsert uploads into the day-partitioned surface feed, and return the whole feed.
 
     Per `pass_id`, the good line with the highest `line_id` replaces all stored rows, even those
-    of another day. Only days that gain or lose a row are rewritten. Applying the same uploads
-    again, also after a stop, gives the same table.
+    of another day. Only days that gain or lose a row are rewritten, and noted in `changes`.
+    Applying the same uploads again, also after a stop, gives the same table.
     """
     parsed = materialize(parse_upload_lines(lines), "upload-lines")
     _quarantine(parsed, quarantine_target, load_id)
@@ -82,6 +89,8 @@ def merge_uploads(lines: DataFrame, target: str, quarantine_target: str, load_id
     uploaded_ids = broadcast_if_small(winners.select("pass_id"))
     replaced = feed.read().join(uploaded_ids, "pass_id", "left_semi")
     days = partitions_of(replaced.select("day").union(winners.select("day")), "day")
+    if changes:
+        changes.note(days)
     kept = feed.read(days).join(uploaded_ids, "pass_id", "left_anti")
     feed.rewrite_partitions(kept.unionByName(winners), covering=days)
     return feed.read()

@@ -6,20 +6,29 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tapweave import DateWindow, Settings, link_tickets
+from tapweave import DateWindow, Settings, TicketData, link_tickets
 from tapweave.folders import Folder
 from tapweave.functions.dates import moment_literal
 from tapweave.jobs.backfill import run_backfill
-from tapweave.jobs.incremental import run_incremental_link
+from tapweave.jobs.incremental import Coverage, run_incremental_link, uncovered_rows
 from tapweave.jobs.link_run import run_link
 from tapweave.jobs.queries import ticket_link_incremental
 from tapweave.jobs.refresh import refresh_stale_partitions
+from tapweave.loads.uploads import merge_uploads
 from tapweave.relations.table import open_relations
 from tapweave.schemas import FEED_TABLES, LINK_FIGURES, LINK_KEY, LINK_SOURCES, TICKET_RELATIONS
+from tapweave.sinks.changed_days import ChangedDays
 from tapweave.sinks.table import PartitionedTable
 from tapweave.sources.catalog import folder_as_catalog
-from tests.comparison import assert_matches_sql, assert_rows, file_listing, plain_sql, sample_dir
-from tests.rows import pairing, table
+from tests.comparison import (
+    assert_matches_sql,
+    assert_rows,
+    file_listing,
+    plain_sql,
+    rows_scanned,
+    sample_dir,
+)
+from tests.rows import goods, pairing, passage, surface_pass, table
 from tests.stops import stopping_in
 
 LINK = [*LINK_KEY, *LINK_FIGURES]
@@ -141,8 +150,52 @@ def test_incremental_runs_survive_a_stop_and_a_changed_map(spark, settings, odd_
     later = replace(settings, tables={**settings.tables, **views, "ticket_type_map": "changed_map"})
     with stopping_in(Folder, "write"):
         run(later, *second)
+    state_rows = spark.read.orc(str(tmp_path / "state" / "moments")).count()
     expected = full_run(odd_data.replacing({"ticket_type_map": new_map}), *second)
     for _ in range(2):
         assert_rows(run(later, *second), expected)
+    assert spark.read.orc(str(tmp_path / "state" / "moments")).count() == state_rows
     with pytest.raises(ValueError, match="moved past"):
         run(settings, *first)
+
+
+def test_an_incremental_run_scans_only_new_days_and_late_files(spark, tmp_path):
+    late = {"load_dttm": datetime(2025, 3, 9)}
+    loads = [
+        [passage(n, f"2025-03-0{1 + n % 5} 08:00") for n in range(500)],
+        [passage(1, "2025-03-02 09:00", **late), passage(2, "2025-03-06 09:00")],
+    ]
+    for rows in loads:
+        table(spark, "subway_passages", rows).write.orc(str(tmp_path), "append", partitionBy="day")
+    previous = Coverage(DateWindow.ending(date(2025, 3, 5)), datetime(2025, 3, 6))
+    coverage = Coverage(DateWindow.ending(date(2025, 3, 9)), datetime(2025, 3, 10))
+    new = uncovered_rows(spark.read.orc(str(tmp_path)), previous, coverage)
+    assert rows_scanned(new) == new.count() == 2
+
+
+def test_an_incremental_run_follows_corrected_days(spark, tmp_path):
+    feeds = {
+        "subway_passages": [passage(number, "2025-02-01 08:00") for number in (1, 2, 3)],
+        "surface_passes": [surface_pass(n, f"2025-0{n}-02 08:00", pass_id=n) for n in (1, 2, 3)],
+        "ticket_goods": [goods(1, "Basic")],
+        "ticket_type_map": [pairing(1, "Day")],
+    }
+    names = {}
+    for alias, rows in feeds.items():
+        stored = PartitionedTable.open(spark, str(tmp_path / alias), table(spark, alias, []).schema)
+        stored.append(table(spark, alias, rows))
+        names[alias] = stored.name
+    settings, changes = Settings(tables=names), ChangedDays(spark, str(tmp_path / "changes"))
+    folders = (str(tmp_path / "relations"), str(tmp_path / "state"))
+    arguments = (spark, settings, *folders, DateWindow.year(2025), datetime.max, changes)
+    assert run_incremental_link(*arguments).count() == 3
+
+    moved = "1,2,Day,2025-04-05 07:00:00,B1,2025-04-05"
+    upload = {"line_id": 1, "line_text": moved, "load_dttm": datetime(2026, 2, 1)}
+    lines = table(spark, "surface_upload_lines", [upload])
+    merge_uploads(lines, names["surface_passes"], str(tmp_path / "bad"), "one", changes)
+    with stopping_in(PartitionedTable, "rewrite_partitions", finished=True):
+        run_incremental_link(*arguments)
+    expected = link_tickets(TicketData.from_catalog(spark, settings)).collect()
+    assert len(expected) == 2
+    assert_rows(run_incremental_link(*arguments).select(LINK), expected)
