@@ -16,9 +16,13 @@ def unstarted_periods(records: DataFrame, far_future: date = FAR_FUTURE) -> Data
 
 
 def run_csv_preview(
-    spark: SparkSession, input_path: str, output_path: str, far_future: date = FAR_FUTURE
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    far_future: date = FAR_FUTURE,
+    record_end: str | None = None,
 ) -> DataFrame:
     """Write any two unstarted periods of a CSV extract to a new folder, and return them."""
-    records = read_csv(spark, input_path, required=["period_from_dt"])
+    records = read_csv(spark, input_path, ["period_from_dt"], record_end)
     write_preview(unstarted_periods(records, far_future), output_path)
     return read_headerless_csv(spark, output_path, records.columns)

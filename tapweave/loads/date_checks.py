@@ -30,7 +30,8 @@ def separate_dates(
 ) -> CheckedDates:
     """Check dates in one pass, and store valid and rejected values as two partitions."""
     checked = check_dates(records, key, columns)
-    table = PartitionedTable.open(records.sparkSession, target, checked.schema, "is_valid")
+    spark = records.sparkSession
+    table = PartitionedTable.open(spark, target, checked.schema, "is_valid", "Parquet")
     table.replace_partitions(checked, covering=["true", "false"])
     stored = table.read().select(*checked.columns)
     return CheckedDates(valid=stored.where("is_valid"), rejected=stored.where(~F.col("is_valid")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapweave.functions.dates import parse_date
 from tapweave.functions.text import parse_number
-from tapweave.schemas import BIGINT, DATE, TEXT, layout
+from tapweave.schemas import BIGINT, DATE, INT, TEXT, layout
 from tapweave.sinks.table import PartitionedTable
 from tapweave.sources.csv_files import read_csv
 from tapweave.workspace import materialize
@@ -14,8 +14,14 @@ DATE_COLUMNS = ["period_from_dt", "period_to_dt"]
 PERIOD = ["ticket_num", *DATE_COLUMNS]
 NEEDED_COLUMNS = ["record_no", *PERIOD]
 
+# ORC shifts ten dates of October 1582, so each date is also stored as its days since 1970.
+DAY_NUMBERS = {"period_from_dt": "period_from_day_no", "period_to_dt": "period_to_day_no"}
 SOLD_PERIODS = layout(
-    record_no=BIGINT, ticket_num=BIGINT, period_from_dt=DATE, period_to_dt=DATE, load_id=TEXT
+    record_no=BIGINT,
+    ticket_num=BIGINT,
+    **dict.fromkeys(DAY_NUMBERS, DATE),
+    **dict.fromkeys(DAY_NUMBERS.values(), INT),
+    load_id=TEXT,
 )
 
 
@@ -42,7 +48,12 @@ def valid_periods(records: DataFrame) -> DataFrame:
 
 
 def load_period_extract(
-    spark: SparkSession, csv_path: str, target: str, quarantine_target: str, load_id: str
+    spark: SparkSession,
+    csv_path: str,
+    target: str,
+    quarantine_target: str,
+    load_id: str,
+    record_end: str | None = None,
 ) -> DataFrame:
     """Store an extract's good periods in a typed table, and all other records in a quarantine.
 
@@ -53,15 +64,17 @@ def load_period_extract(
     Returns:
         Every record's `status` as stored, with the typed values where it is `ok`.
     """
-    raw = read_csv(spark, csv_path, required=NEEDED_COLUMNS)
+    raw = read_csv(spark, csv_path, NEEDED_COLUMNS, record_end)
     records = materialize(parse_periods(raw), "period-records")
     record_no = F.col("record_no").try_cast("bigint")
 
     periods = PartitionedTable.open(spark, target, SOLD_PERIODS, "load_id")
     good = records.where(F.col("fault").isNull()).select("record_no", "period.*")
     originals = good.groupBy(*PERIOD).agg(F.min(record_no).alias("record_no"))
-    periods.replace_partition(load_id, originals)
-    accepted = periods.read([load_id])
+    day_numbers = {number: F.unix_date(name) for name, number in DAY_NUMBERS.items()}
+    periods.replace_partition(load_id, originals.withColumns(day_numbers))
+    exact_dates = {name: F.date_from_unix_date(number) for name, number in DAY_NUMBERS.items()}
+    accepted = periods.read([load_id]).withColumns(exact_dates)
 
     quarantine_layout = layout(**dict.fromkeys([*raw.columns, "status", "load_id"], TEXT))
     quarantine = PartitionedTable.open(spark, quarantine_target, quarantine_layout, "load_id")

@@ -23,12 +23,15 @@ class Settings:
     Attributes:
         current_version: The far-future date that marks current rows and open-ended periods.
         source: The label written to the relation table's `source` column.
+        csv_record_end: The line break that ends the records of CSV extracts. If it is left out,
+            each file's is detected, and a CRLF inside a value of a CRLF file is read as LF.
         tables: Catalog name per table alias. An alias that is left out names itself.
         spark: Spark options for sessions that the command line starts.
     """
 
     current_version: date = FAR_FUTURE
     source: str = DEFAULT_SOURCE
+    csv_record_end: str | None = None
     tables: Mapping[str, str] = field(default_factory=dict)
     spark: Mapping[str, str] = field(default_factory=dict)
 

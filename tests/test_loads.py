@@ -7,9 +7,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tapweave.jobs.csv_preview import run_csv_preview
+from tapweave.loads.date_checks import separate_dates
 from tapweave.loads.periods import load_period_extract
 from tapweave.loads.reload import reload_touched_days
-from tapweave.loads.uploads import merge_uploads
+from tapweave.loads.uploads import merge_uploads, store_uploads
 from tapweave.schemas import SURFACE_PASSES
 from tapweave.sinks.csv_files import write_csv
 from tapweave.sinks.table import PartitionedTable
@@ -42,6 +43,25 @@ def test_csv_keeps_every_character(spark, odd_data, extract):
     assert_rows(records, map(as_text, odd_data.table("period_extract").collect()))
 
 
+def test_line_breaks_inside_the_values_of_a_crlf_file_are_kept(spark, tmp_path):
+    (tmp_path / "extract.csv").write_bytes(b'a,b\r\n"x\r\ny","x\ny"\r\n1,2\r\n')
+    records = read_csv(spark, str(tmp_path), ["b"], record_end="\r\n")
+    assert_rows(records, [("x\r\ny", "x\ny"), ("1", "2")])
+
+
+def test_no_load_shifts_a_date_of_the_calendar_reform(spark, tmp_path):
+    day, extract = date(1582, 10, 10), tmp_path / "extract.csv"
+    extract.write_text(f"record_no,ticket_num,period_from_dt,period_to_dt\n1,7,{day},{day}\n")
+    periods = load_period_extract(spark, str(extract), f"{tmp_path}/a", f"{tmp_path}/b", "one")
+    assert_rows(periods, [(1, "ok", 7, day, day)])
+    records = read_csv(spark, str(extract))
+    checked = separate_dates(records, "record_no", ["period_to_dt"], f"{tmp_path}/c")
+    assert_rows(checked.valid.select("parsed_dt"), [(day,)])
+    lines = table(spark, "surface_upload_lines", [{"line_text": f"1,,,{day} 08:00:00,,{day}"}])
+    passes = store_uploads(lines, f"{tmp_path}/d", f"{tmp_path}/e", "one")
+    assert_rows(passes.select("pass_datetime", "day"), [(datetime(1582, 10, 10, 8), day)])
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
