@@ -12,18 +12,21 @@ Z = 1.96
 DECIMALS = 4
 
 
+def standing_verdicts(reviews: DataFrame) -> DataFrame:
+    """Per number and type, the `verdict` and `review_id` of its latest decided review."""
+    latest = F.max(F.struct("reviewed_dt", "review_id", F.col("same_ticket").alias("verdict")))
+    decided = reviews.where(F.col("same_ticket").isin(0, 1))
+    standing = decided.groupBy(*TYPED_NUMBER).agg(latest.alias("latest"))
+    return standing.select(*TYPED_NUMBER, "latest.verdict", "latest.review_id")
+
+
 def link_precision(data: TicketData) -> DataFrame:
     """Per type, its linked numbers and the share of the reviewed ones that are one ticket.
 
     A number's latest decided verdict counts. The bounds are Wilson's 95% interval, which stays
     honest for types with few reviews. All three shares are null for a type without any.
     """
-    verdicts = (
-        data.table("link_reviews")
-        .where(F.col("same_ticket").isin(0, 1))
-        .groupBy(*TYPED_NUMBER)
-        .agg(F.max_by("same_ticket", F.struct("reviewed_dt", "review_id")).alias("verdict"))
-    )
+    verdicts = standing_verdicts(data.table("link_reviews"))
     linked = (
         data.typed_feeds.join(data.current_types, "ticket_type_id", "left_semi")
         .groupBy(*TYPED_NUMBER)

@@ -60,5 +60,5 @@ def ticket_link_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_precision_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each type's links of the year that the clerks confirm."""
-    return precision.link_precision(TicketData.from_folder(spark, data_dir).within(REPORT_YEAR))
+    """The share of each type's links, over all days, that the clerks confirm."""
+    return precision.link_precision(TicketData.from_folder(spark, data_dir))

@@ -1,11 +1,10 @@
--- The latest decided verdict on each number linked in 2025, with Wilson's 95% interval per type.
+-- The latest decided verdict on each linked number, with Wilson's 95% interval per type.
 WITH linked AS (
     SELECT DISTINCT s.crd_no AS ticket_num, s.gd_id AS ticket_type_id
-    FROM (SELECT DISTINCT crd_no, gd_id FROM subway_passages WHERE year(day) = 2025) s
+    FROM (SELECT DISTINCT crd_no, gd_id FROM subway_passages) s
     JOIN ticket_goods g ON g.gd_id = s.gd_id AND g.day = DATE '9999-12-31'
     JOIN ticket_type_map m ON m.subway_ticket_type_id = s.gd_id AND m.day = DATE '9999-12-31'
     JOIN surface_passes p ON p.ticket_code = s.crd_no AND p.ticket_type = m.public_ticket_type_nm
-    WHERE year(p.day) = 2025
 ), verdicts AS (
     SELECT ticket_num, ticket_type_id, same_ticket
     FROM link_reviews

@@ -82,6 +82,23 @@ def test_heavy_numbers_are_all_found(spark, folder):
         assert abs(row.estimated_rows - true_rows) <= 0.001 * row.group_rows
 
 
+def test_sketches_hold_with_far_more_numbers_than_they_have_room_for(spark, tmp_path):
+    """Each feed has 270,000 light numbers, half of them shared, and ten that have 1% of its rows."""
+    feeds = {"subway_passages": ("crd_no", 0), "surface_passes": ("ticket_code", 150_000)}
+    for alias, (column, first) in feeds.items():
+        number = f"if(id % 100 < 10, -1 - id % 100, id) AS {column}"
+        rows = spark.range(first, first + 300_000).selectExpr(number, "DATE '2025-03-05' AS day")
+        rows.write.parquet(str(tmp_path / f"{alias}.parquet"))
+    (overlap,) = queries.approx_feed_overlap(spark, str(tmp_path)).collect()
+    assert overlap[2:5] == pytest.approx((270_010, 270_010, 135_010), rel=0.05)
+    assert overlap[2] != 270_010
+    heavy = queries.approx_heavy_tickets(spark, str(tmp_path)).collect()
+    assert sorted(row[2] for row in heavy) == sorted([*range(-10, 0)] * 2)
+    assert all(abs(row.estimated_rows - 3000) <= 300 for row in heavy)
+    for row in queries.approx_active_tickets(spark, str(tmp_path)).collect():
+        assert row.cards == pytest.approx(405_010 if row.feed == "either" else 270_010, rel=0.05)
+
+
 def test_delay_quantiles_have_a_small_rank_error(spark, folder):
     statement = f"""
         SELECT feed, date_trunc('month', day)::DATE, list(date_diff('second',
