@@ -21,14 +21,18 @@ from tapweave.loads.reload import reload_touched_days
 from tapweave.loads.uploads import merge_uploads, store_uploads
 from tapweave.plans.link import link_tickets
 from tapweave.relations.history import export_latest_links, publish_link_versions
-from tapweave.relations.known_links import upsert_known_links
+from tapweave.relations.known_links import NUMBER_BUCKETS, upsert_known_links
+from tapweave.relations.rejections import remove_rejected_links
 from tapweave.relations.retention import KEPT_DATES, apply_retention
 from tapweave.reports import REPORT_NAMES, build_report
+from tapweave.rides.ridership import publish_daily_ridership
 from tapweave.schemas import FEED_TABLES, TABLES
 from tapweave.session import start_session
 from tapweave.settings import Settings
 from tapweave.sharing.copies import publish_pseudonymized, write_ticket_sample
+from tapweave.sinks.changed_days import ChangedDays
 from tapweave.sinks.csv_files import write_csv
+from tapweave.sinks.table import PartitionedTable
 from tapweave.sketches.distinct_numbers import estimate_active_numbers, store_daily_sketches
 from tapweave.sources.catalog import folder_as_catalog
 from tapweave.sources.csv_files import read_csv
@@ -37,6 +41,8 @@ from tapweave.streaming.landing import CsvFilter, PassageIngest
 from tapweave.streaming.links import FirstLinkNotices, LiveLink
 from tapweave.streaming.runner import Pace, stream_feeds
 from tapweave.streaming.travel import HourlyTypeLoad, LiveSessions, LiveTransfers
+from tapweave.upkeep.compaction import TARGET_FILE_BYTES, compact_days
+from tapweave.upkeep.erasure import erase_idle_tickets
 from tapweave.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -79,6 +85,7 @@ class Commands:
             args.state_dir,
             args.window,
             args.loaded_before,
+            self._changes(),
         )
 
     def refresh(self) -> None:
@@ -87,18 +94,20 @@ class Commands:
 
     def preview(self) -> None:
         """Write two records of a CSV extract whose period has not started."""
-        far_future = self.settings.current_version
-        run_csv_preview(self.spark, self.args.input, self.args.output, far_future)
+        dialect = (self.settings.current_version, self.settings.csv_record_end)
+        run_csv_preview(self.spark, self.args.input, self.args.output, *dialect)
 
     def check_dates(self) -> None:
         """Separate the dates of a CSV extract of sold periods into valid and rejected ones."""
-        records = read_csv(self.spark, self.args.input, required=["record_no", *DATE_COLUMNS])
+        required = ["record_no", *DATE_COLUMNS]
+        records = read_csv(self.spark, self.args.input, required, self.settings.csv_record_end)
         separate_dates(records, "record_no", DATE_COLUMNS, self.args.destination)
 
     def load_periods(self) -> None:
         """Load a CSV extract of sold periods into a typed table and a quarantine."""
         args = self.args
-        load_period_extract(self.spark, args.input, args.destination, args.quarantine, args.load_id)
+        places = (args.input, args.destination, args.quarantine)
+        load_period_extract(self.spark, *places, args.load_id, self.settings.csv_record_end)
 
     def load_uploads(self) -> None:
         """Parse late depot uploads into a typed table and a quarantine."""
@@ -108,13 +117,32 @@ class Commands:
     def merge_uploads(self) -> None:
         """Upsert late depot uploads into a day-partitioned surface feed."""
         lines, args = self.data.table("surface_upload_lines"), self.args
-        merge_uploads(lines, args.destination, args.quarantine, args.load_id)
+        merge_uploads(lines, args.destination, args.quarantine, args.load_id, self._changes())
 
     def reload_days(self) -> None:
         """Reload the days of a feed's copy that have received new rows."""
         args = self.args
         reload_touched_days(self.data.table(args.feed), args.destination, args.loaded_since)
 
+    def compact(self) -> None:
+        """Merge the small files of a stored feed's days, up to and including the cutoff."""
+        feed = PartitionedTable.open(self.spark, self.args.destination, TABLES[self.args.feed])
+        compact_days(feed, self.args.cutoff, self.args.file_megabytes * 2**20)
+
+    def erase_idle(self) -> None:
+        """Erase the tickets not used since the cutoff from the stored feeds and relation table."""
+        args = self.args
+        erase_idle_tickets(self.spark, args.subway, args.surface, args.destination, args.cutoff)
+
+    def remove_rejected(self) -> None:
+        """Move the links that clerks judged accidental from a relation table to a quarantine."""
+        reviews, args = self.data.table("link_reviews"), self.args
+        remove_rejected_links(reviews, args.destination, args.quarantine)
+
+    def ridership(self) -> None:
+        """Write the days of one window to the ridership table of stations and routes."""
+        publish_daily_ridership(self._in_window(), self.args.destination)
+
     def upsert_links(self) -> None:
         """Merge the links of one window into a standing table of known links."""
         upsert_known_links(link_tickets(self._in_window()), self.args.destination)
@@ -160,13 +188,17 @@ class Commands:
         source = {"maxBytesPerTrigger": args.batch_megabytes * 2**20}
         feeds = stream_feeds(spark, self.data, args.input, **source)
         if args.name == "csv-filter":
-            job = CsvFilter(spark, args.input, args.folder, self.settings.current_version, **source)
+            dialect = (self.settings.current_version, self.settings.csv_record_end)
+            job = CsvFilter(spark, args.input, args.folder, *dialect, **source)
         elif args.name == "links":
-            job = LiveLink(spark, feeds, args.folder, args.window)
+            job = LiveLink(spark, feeds, args.folder, args.window, args.buckets)
         else:
             job = FEED_STREAMS[args.name](spark, feeds, args.folder)
         job.run(Pace(args.interval, args.state_partitions))
 
+    def _changes(self) -> ChangedDays | None:
+        return ChangedDays(self.spark, self.args.changes_dir) if self.args.changes_dir else None
+
     def _in_window(self) -> TicketData:
         return self.data.within(self.args.window)
 
@@ -200,6 +232,12 @@ OPTIONS = {
     "salt-file": _needed("a local file that holds the secret salt"),
     "fraction": _needed("the share of ticket numbers to keep", float),
     "folder": _needed("where the job keeps its tables and checkpoints"),
+    "subway": _needed("catalog name or folder of the stored subway feed"),
+    "surface": _needed("catalog name or folder of the stored surface feed"),
+    "cutoff": _needed("the day that parts old days from recent ones", _date),
+    "changes-dir": {"help": "where the days are noted on which stored feed rows were altered"},
+    "file-megabytes": {"type": int, "default": TARGET_FILE_BYTES // 2**20, "help": "size to aim at"},
+    "buckets": {"type": int, "default": NUMBER_BUCKETS, "help": "partitions of the live link"},
     "feed": {"required": True, "choices": FEED_TABLES},
     "keep": {"type": int, "default": KEPT_DATES, "help": "how many dates to keep"},
     "seed": {"type": int, "default": 1, "help": "another seed picks other numbers"},
@@ -214,14 +252,18 @@ PACE = ["interval", "batch-megabytes", "state-partitions"]
 COMMAND_OPTIONS = {
     Commands.link: ["destination", *WINDOW],
     Commands.backfill: ["destination", "first-end", "last-end", "progress-dir"],
-    Commands.incremental: ["destination", "state-dir", "loaded-before", *WINDOW],
+    Commands.incremental: ["destination", "state-dir", "loaded-before", "changes-dir", *WINDOW],
     Commands.refresh: ["destination"],
     Commands.preview: ["input", "output"],
     Commands.check_dates: ["input", "destination"],
     Commands.load_periods: ["input", "destination", "quarantine", "load-id"],
     Commands.load_uploads: ["destination", "quarantine", "load-id"],
-    Commands.merge_uploads: ["destination", "quarantine", "load-id"],
+    Commands.merge_uploads: ["destination", "quarantine", "load-id", "changes-dir"],
     Commands.reload_days: ["feed", "destination", "loaded-since"],
+    Commands.compact: ["feed", "destination", "cutoff", "file-megabytes"],
+    Commands.erase_idle: ["subway", "surface", "destination", "cutoff"],
+    Commands.remove_rejected: ["destination", "quarantine"],
+    Commands.ridership: ["destination", *WINDOW],
     Commands.upsert_links: ["destination", *WINDOW],
     Commands.versions: ["destination"],
     Commands.retention: ["destination", "keep"],
@@ -230,7 +272,7 @@ COMMAND_OPTIONS = {
     Commands.sample: ["fraction", "seed", "output"],
     Commands.sketch: ["destination", "output", *WINDOW],
     Commands.report: ["output", "csv", *WINDOW],
-    Commands.stream: ["input", "folder", *PACE, *WINDOW],
+    Commands.stream: ["input", "folder", "buckets", *PACE, *WINDOW],
 }
 COMMAND_NAMES = {
     Commands.report: REPORT_NAMES,

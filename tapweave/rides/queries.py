@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapweave.reporting_period import REPORT_YEAR
-from tapweave.rides import activity, destinations, journeys, taps, transfers, validity
+from tapweave.rides import activity, destinations, journeys, ridership, taps, transfers, validity
 from tapweave.sources.ticket_data import TicketData
+from tapweave.workspace import scratch_path
 
 
 def linked_ride_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +76,9 @@ def sold_period_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_pair_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subway trips by origin and inferred destination."""
     return destinations.station_pair_trips(TicketData.from_folder(spark, data_dir))
+
+
+def daily_ridership_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rides, numbers and busiest hour of every station and route on every day."""
+    data = TicketData.from_folder(spark, data_dir)
+    return ridership.publish_daily_ridership(data, scratch_path(spark, "ridership"))

@@ -20,9 +20,10 @@ COMMAND_LINES = [
     "check-dates --input {csv} --destination {out}",
     "load-uploads --destination {out} --quarantine {side} --load-id 1",
     "load-periods --input {csv} --destination {out} --quarantine {side} --load-id 1",
-    "merge-uploads --destination {out} --quarantine {side} --load-id 1",
+    "merge-uploads --destination {out} --quarantine {side} --load-id 1 --changes-dir {side}-days",
     "reload-days --feed surface_passes --destination {out} --loaded-since 2026-01-01T00:00",
     "upsert-links --destination {out} {year}",
+    "ridership --destination {out} {year}",
     "versions --destination {out}",
     "export --output {out}",
     "preview --input {csv} --output {out}",
@@ -75,6 +76,21 @@ def test_nightly_runs_and_retention_on_catalog_tables(spark, odd_data, odd_dir,
     assert_matches_sql(spark.table("links").drop("process_dttm"), odd_dir, expected)
 
 
+def test_upkeep_of_stored_tables(spark, odd_data, odd_dir, tmp_path):
+    subway, surface, links = (tmp_path / name for name in ("subway", "surface", "links"))
+    lines = [
+        f"reload-days --feed subway_passages --destination {subway} --loaded-since 2000-01-01",
+        f"link --destination {links} --run-date 2026-01-01",
+        f"compact --feed subway_passages --destination {subway} --cutoff 2025-12-31",
+        f"remove-rejected --destination {links} --quarantine {tmp_path / 'rejected'}",
+        f"erase-idle --subway {subway} --surface {surface} --destination {links} --cutoff 9000-1-1",
+    ]
+    for line in lines:
+        main(["--data-dir", odd_dir, *line.split()])
+    numbers = [row.crd_no for row in spark.read.orc(str(subway)).collect()]
+    assert numbers == [None] * odd_data.table("subway_passages").distinct().count()
+
+
 @pytest.mark.parametrize("line", COMMAND_LINES, ids=lambda line: line.partition(" --")[0])
 def test_a_command_writes_its_output(spark, odd_dir, inputs, tmp_path, line):
     arguments = line.format(**inputs, out=tmp_path / "out", side=tmp_path / "side").split()
