@@ -47,7 +47,7 @@ def map_groups(
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Split at ASCII white space: the distinct words, and each word's place in them and its text."""
+    """Split at ASCII white space: the distinct words, and for every word its code and text."""
     pieces = pc.ascii_split_whitespace(texts)
     encoded = pieces.flatten().dictionary_encode()
     codes = encoded.indices.to_numpy()

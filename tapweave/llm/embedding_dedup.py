@@ -1,9 +1,9 @@
 """Near duplicates among embeddings of the same label, by range search in proximity graphs.
 
 Spark splits each label into overlapping cells around centroids, until they fit a task. Each task
-builds a `ProximityGraph` on its cell, searches it for all of its vectors, and verifies what it finds
-in double precision. An audit then compares a sample with brute force, and a search that has missed
-too much is repeated with more overlap and a wider beam.
+builds a `ProximityGraph` on its cell, searches it for all of its vectors, and verifies what it
+finds in double precision. An audit then compares a sample with brute force, and a search that has
+missed too much is repeated with more overlap and a wider beam.
 
 Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing, nor
 do rows without a label or vectors of different lengths. Each input row gives one result; repeated
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tapweave.llm.batches import as_lists, extend_hashes, map_each_batch, map_groups
 from tapweave.llm.links import TALLIES, LinkTally, collapse_copies, with_components
 from tapweave.llm.proximity_graph import ProximityGraph, k_means, nearest
-from tapweave.llm.tables import store
+from tapweave.llm.tables import hash_sample, store
 from tapweave.operators.joins import join_null_safe
 
 log = logging.getLogger(__name__)
@@ -44,8 +44,8 @@ class EmbeddingDedup:
     """Links vectors of one label whose cosine is at least `cosine`.
 
     A task holds about `cell_size` vectors at most, and a vector lies in `overlap` cells per split.
-    `degree` and `beam` size the graph and its search. The audit takes `audit_size` distinct vectors
-    and asks that on average they have found `min_recall` of their links.
+    `degree` and `beam` size the graph and its search. The audit takes about `audit_size` distinct
+    vectors and asks that on average they have found `min_recall` of their links.
     """
 
     cosine: float = 0.93
@@ -104,7 +104,8 @@ class EmbeddingDedup:
         centroids = map_groups(sample, ["cell"], _fit_centroids, CENTROIDS)
 
         salts = F.ceil(size / self.cell_size)
-        salted = sized.select(*POINT_COLUMNS, "cell", "earlier", F.pmod("draw", salts).alias("salt"))
+        salt = F.pmod("draw", salts).alias("salt")
+        salted = sized.select(*POINT_COLUMNS, "cell", "earlier", salt)
         copied = centroids.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         assigned = (
             salted.groupBy("cell", "salt")
@@ -125,7 +126,8 @@ class EmbeddingDedup:
         if len(fitted) and len(points):
             vectors = _unit_vectors(points["vector"])
             centroids = np.frombuffer(fitted["centroids"][0].as_py()).reshape(-1, vectors.shape[1])
-            cells = extend_hashes(cells, nearest(vectors, centroids, self.overlap).astype(np.uint64))
+            parts = nearest(vectors, centroids, self.overlap)
+            cells = extend_hashes(cells, parts.astype(np.uint64))
         bounds = np.arange(len(points) + 1) * cells.shape[1]
         return points.append_column("cells", as_lists(cells.ravel().view(np.int64), bounds))
 
@@ -138,7 +140,7 @@ class EmbeddingDedup:
         blocks = F.greatest(F.ceil(2 * F.col("size") / self.cell_size), F.lit(2))
         own = F.pmod("draw", blocks)
         other = (own + F.col("step")) % blocks
-        met_own_block = F.array_append("earlier", F.xxhash64("cell", own))
+        met_own_block = F.when(F.col("step") > 1, F.xxhash64("cell", own))
         return (
             join_null_safe(placed, _cell_sizes(placed), ["cell"])
             .withColumn("step", F.explode(F.sequence(F.lit(1), blocks - 1)))
@@ -147,7 +149,7 @@ class EmbeddingDedup:
                 "cell",
                 F.least(own, other).alias("low"),
                 F.greatest(own, other).alias("high"),
-                F.when(F.col("step") > 1, met_own_block).otherwise(F.col("earlier")).alias("earlier"),
+                F.array_compact(F.array_append("earlier", met_own_block)).alias("earlier"),
             )
         )
 
@@ -170,8 +172,8 @@ class EmbeddingDedup:
         return tally.as_table()
 
     def _audit(self, points: DataFrame, tallies: DataFrame) -> float:
-        """The mean share of their true links that sampled vectors have found; 1 if they have none."""
-        sample = points.orderBy("draw").limit(self.audit_size).toArrow()
+        """The mean share of their true links that sampled vectors found; 1 if they have none."""
+        sample = hash_sample(points, "draw", self.audit_size).toArrow()
         probes = {
             cell: (own["node"].to_numpy(), _unit_vectors(own["vector"]))
             for cell, own in _by_cell(sample, sample["cell"].unique().to_pylist())

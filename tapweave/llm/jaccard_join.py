@@ -159,7 +159,7 @@ class JaccardJoin:
         )
 
     def _homes(self, sets: DataFrame) -> DataFrame:
-        """Each set's `tree`. Similar sets mostly agree in their least hash, which picks a family."""
+        """Each set's `tree`. Similar sets mostly agree in their least hash, their `family`."""
         least_hash = F.array_min(F.transform("tokens", lambda token: token % (1 << HASH_BITS)))
         families = sets.select(
             "node",

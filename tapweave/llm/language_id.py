@@ -32,7 +32,6 @@ from tapweave.llm.batches import (
 )
 from tapweave.llm.tables import store, text_of
 from tapweave.operators.joins import broadcast_if_small
-from tapweave.session import session_options
 
 UNDETERMINED = "und"
 # Features have an order: the length of an n-gram, or this for a whole word.
@@ -157,12 +156,13 @@ def _training_sample(docs: DataFrame, per_language: int) -> tuple[DataFrame, lis
     labelled = docs.where(F.col("lang").isNotNull()).select(
         "lang", F.xxhash64("doc_id").alias("draw"), text_of().alias("text")
     )
+    sizes = broadcast_if_small(store(labelled.groupBy("lang").count(), "languages"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = labelled.drop("text").withColumn("rank", rank).where(F.col("rank") <= per_language)
-    # With this option every task drops its surplus rows before the shuffle.
-    early_limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(per_language)}
-    with session_options(docs.sparkSession, early_limit):
-        cutoffs = store(drawn.groupBy("lang").agg(F.max("draw").alias("cutoff")), "languages")
+    # Only the lowest draws are ranked: about four times as many as needed, and for safety 64 more.
+    is_low = F.col("draw") / 2.0**64 + 0.5 <= (4 * per_language + 64) / F.col("count")
+    drawn = labelled.join(sizes, "lang").where(is_low).withColumn("rank", rank)
+    cutoffs = drawn.where(F.col("rank") <= per_language).groupBy("lang")
+    cutoffs = store(cutoffs.agg(F.max("draw").alias("cutoff")), "languages")
     sample = labelled.join(broadcast_if_small(cutoffs), "lang").where("draw <= cutoff")
     return sample.select("lang", "text"), sorted(row.lang for row in cutoffs.collect())
 

@@ -64,7 +64,8 @@ class Mix:
         """
         times = F.round(F.try_divide("taken", "size")).cast("int").alias("times")
         chosen = join_decisions(docs, _document_key(), self.taken().select("key", times))
-        return chosen.withColumn("time", F.explode(counting_to(F.col("times")))).select("document.*")
+        repeated = chosen.withColumn("time", F.explode(counting_to(F.col("times"))))
+        return repeated.select("document.*")
 
 
 def repeating_weights(cycle: Sequence[float]) -> Column:
@@ -81,7 +82,7 @@ def mix_sources(
     block_words: int = 1024,
     seed: int = 0,
 ) -> Mix:
-    """Plan a mix of `budget_share` times all words, in which no word is used over `max_epochs` times.
+    """Plan a mix of `budget_share` times all words, none of them used over `max_epochs` times.
 
     `weight` is evaluated on one row per `source`, with its `source_size`. A source whose weight is
     null or not positive is left out. What a source cannot supply is shared among the others.

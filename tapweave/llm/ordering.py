@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tapweave.llm.tables import shuffle_partitions
+from tapweave.llm.expressions import counting_to
+from tapweave.llm.tables import hash_sample, shuffle_partitions
 
-SAMPLED_KEYS_PER_RANGE = 32
+SAMPLED_KEYS_PER_RANGE = 64
+LEAST_RANGE_KEYS = 32
 
 
 def in_key_order(rows: DataFrame, key: Sequence[str], ring: bool = False) -> DataFrame:
@@ -23,13 +25,13 @@ def in_key_order(rows: DataFrame, key: Sequence[str], ring: bool = False) -> Dat
     """
     own = F.struct(*key)
     keys = rows.select(own.alias("key"))
-    drawn = keys.orderBy(F.xxhash64("key")).limit(SAMPLED_KEYS_PER_RANGE * shuffle_partitions(rows))
-    borders, count = _sorted_literal(drawn.distinct(), SAMPLED_KEYS_PER_RANGE)
+    drawn = hash_sample(keys, "key", SAMPLED_KEYS_PER_RANGE * shuffle_partitions(rows))
+    borders, count = _sorted_literal(drawn.distinct(), shuffle_partitions(rows), LEAST_RANGE_KEYS)
     count = max(count, 1)
     extremes = keys.groupBy(_range_of(F.col("key"), borders, count).alias("key_range")).agg(
         F.array(F.min("key"), F.max("key")).alias("key")
     )
-    ends, _ = _sorted_literal(extremes)
+    ends, _ = _sorted_literal(extremes, count)
 
     home, borrowed = F.col("key_range"), F.col("borrowed")
     roles = F.array(
@@ -78,10 +80,14 @@ def with_total_before(
     return totals.drop("band")
 
 
-def _sorted_literal(keys: DataFrame, step: int = 1) -> tuple[Column, int]:
-    """Every `step`-th `key` in ascending order as one constant array, and that array's size."""
-    kept = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: place % step == 0)
-    as_json, size = keys.agg(kept.alias("keys")).select(F.to_json("keys"), F.size("keys")).first()
+def _sorted_literal(keys: DataFrame, most: int, least_step: int = 1) -> tuple[Column, int]:
+    """Up to `most` evenly spaced values of `key`, ascending, as a constant array and its size."""
+    available = F.size("keys").cast("long")
+    count = F.least(F.ceil(available / least_step), F.lit(most)).cast("int")
+    places = F.transform(counting_to(count), lambda n: ((n - 1) * available / count).cast("int"))
+    kept = F.transform(places, lambda place: F.get("keys", place))
+    ascending = keys.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    as_json, size = ascending.select(F.to_json(kept), count).first()
     return F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType)), size
 
 

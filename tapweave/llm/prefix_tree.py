@@ -85,7 +85,7 @@ class PrefixTree:
                 return node
 
     def _as_bit_columns(self, probes: Sequence[np.ndarray]) -> np.ndarray:
-        """One column of 64-bit words per probe, with a bit for each token of the tree that it has."""
+        """One column of 64-bit words per probe, with a bit for each of the tree's tokens."""
         bits = np.zeros((len(self._vocabulary) // 64 + 1, len(probes)), np.uint64)
         for column, tokens in enumerate(probes):
             places = np.searchsorted(self._vocabulary[:-1], tokens)

@@ -73,11 +73,13 @@ class ProximityGraph:
             seen[rows, met] = True
             in_range[rows, met] |= met_scores >= similarity
 
-            merged = [np.hstack(both) for both in ((nodes, met), (scores, met_scores), (is_open, is_new))]
-            best = np.argsort(-merged[1], axis=1)[:, :beam]
-            nodes, scores, is_open = (np.take_along_axis(part, best, axis=1) for part in merged)
-            going_on = is_open.any(axis=1)
-            rows, nodes, scores, is_open = (part[going_on] for part in (rows, nodes, scores, is_open))
+            best = np.argsort(-np.hstack([scores, met_scores]), axis=1)[:, :beam]
+            nodes, scores, is_open = (
+                np.take_along_axis(np.hstack(both), best, axis=1)
+                for both in ((nodes, met), (scores, met_scores), (is_open, is_new))
+            )
+            active = is_open.any(axis=1)
+            rows, nodes, scores, is_open = (part[active] for part in (rows, nodes, scores, is_open))
             step = (np.arange(len(rows)), is_open.argmax(axis=1))
             is_open[step] = False
             met = self._neighbours[nodes[step]]

@@ -62,9 +62,8 @@ def _symbol_surprise(symbols: Column, alphabet_size: Column) -> Column:
 
     def squared_counts(ascending: Column) -> Column:
         # The n-th appearance of a symbol adds 2n - 1 to the square of its count.
-        return array_sum(
-            F.transform(ascending, lambda x, place: 2 * (place - F.array_position(ascending, x)) + 3)
-        )
+        turns = F.transform(ascending, lambda x, place: place + 2 - F.array_position(ascending, x))
+        return 2 * array_sum(turns) - F.size(ascending)
 
     length = F.size(symbols)
     statistic = let(F.sort_array(symbols), squared_counts) * alphabet_size / length - length
@@ -72,7 +71,7 @@ def _symbol_surprise(symbols: Column, alphabet_size: Column) -> Column:
 
 
 def _class_surprise(token: Column, classes: Column, alphabet_size: Column) -> Column:
-    """-ln p of Pearson's test that each class has the same share of the token as of the alphabet."""
+    """-ln p of Pearson's test that each class has its due share of the token."""
 
     def deviation(members: Column) -> Column:
         expected = F.length(token) / alphabet_size * F.length(members)

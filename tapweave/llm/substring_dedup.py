@@ -147,7 +147,8 @@ class SubstringDedup:
         is_crowded = (F.sum("length") > self.anchor_bytes) & (F.count("*") > 1)
         anchors = examples.groupBy("anchor").agg(is_crowded.alias("crowded"))
         wanted = F.collect_list(F.struct(*SEGMENT, "copies", "crowded", "start", "length"))
-        per_text = join_null_safe(examples, anchors, ["anchor"]).groupBy(OWNER).agg(wanted.alias("all"))
+        marked = join_null_safe(examples, anchors, ["anchor"])
+        per_text = marked.groupBy(OWNER).agg(wanted.alias("all"))
         content = F.substring("bytes", F.col("start").cast("int") + 1, F.col("length").cast("int"))
         segments = (
             texts.join(per_text, OWNER)

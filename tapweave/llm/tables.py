@@ -41,6 +41,11 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """About `size` rows, drawn by a hash of `key`. A top-k would send that many from every task."""
+    return rows.where(F.pmod(F.xxhash64(key), max(rows.count(), 1)) < size)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions into which the session shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

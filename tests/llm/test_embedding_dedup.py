@@ -74,7 +74,8 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     alone = [(row[0], 0, row[0], True) for row in rows]
     rows += [(30, [1.0, 2.0], 1)] * 2 + [(31, [1e300, 2e300], 1), (None, [2.0, 4.0], 1)]
     linked = [(30, 3, 30, True)] * 2 + [(31, 3, 30, False), (None, 3, 30, False)]
-    assert_rows(EmbeddingDedup().components(embeddings(spark, rows)).select(*RESULT), alone + linked)
+    found = EmbeddingDedup().components(embeddings(spark, rows))
+    assert_rows(found.select(*RESULT), alone + linked)
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -83,7 +84,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_sample_equals_brute_force(spark):
     rows = [tuple(row.values()) for row in sample_rows("sf0.01", "embeddings")]
-    assert_rows(embedding_duplicates(spark, sample_dir("sf0.01")).select(*RESULT), brute_force(rows))
+    found = embedding_duplicates(spark, sample_dir("sf0.01"))
+    assert_rows(found.select(*RESULT), brute_force(rows))
 
 
 def test_range_search_in_a_full_cell_finds_nearly_all_pairs():

@@ -94,8 +94,8 @@ def test_an_empty_table_gives_no_rows(spark):
         ("<p>x = 1 <span class='token comment'># one</span>", ["x = 1 # one"]),
         ("<![oops]><p>1 < 2</div></p>", ["1 < 2"]),
         ("<form><h1>All</h1><p>in one form</p><nav>menu</nav></form>", ["All", "in one form"]),
-        ("<div><section><p>one</section><section><h2>2</h2><p>two</section></div>", ["one", "2", "two"]),
-        ("<div><p>Intro</p><ul><li>a long first item<li>b</ul></div>", ["Intro", "a long first item", "b"]),
+        ("<div><section><p>1</section><section><h2>2</h2><p>3</section></div>", ["1", "2", "3"]),
+        ("<div><p>Intro</p><ul><li>a long item<li>b</ul></div>", ["Intro", "a long item", "b"]),
     ],
 )
 def test_markup_is_read_as_a_browser_would(markup, lines):

@@ -30,13 +30,15 @@ def scored_by_hand(text: str) -> tuple[str, float]:
 
     def features(word: str, order: int) -> list[str]:
         padded = f" {word} " if order > 1 else word
-        return [padded[at : at + order] for at in range(len(padded) - order + 1)] if order else [word]
+        ngrams = [padded[at : at + order] for at in range(len(padded) - order + 1)]
+        return ngrams if order else [word]
 
     def word_scores(word: str) -> dict[str, float] | None:
         for order in (0, 4, 3, 2, 1):
             seen = {lang: counts[lang, order] for lang in ALPHABETS}
             floor = 0.5 / max(own.total() for own in seen.values())
-            if known := [f for f in features(word, order) if any(f in own for own in seen.values())]:
+            known = [f for f in features(word, order) if any(f in own for own in seen.values())]
+            if known:
                 return {
                     lang: fmean(math.log(own[f] / own.total() or floor) for f in known)
                     for lang, own in seen.items()

@@ -38,9 +38,10 @@ def assert_targets_met(found: list, rows: list[tuple]) -> None:
     for _, text, _, source in rows:
         sizes[source] += len(words_of(text))
     targets = reshared_targets(sizes)
-    assert Counter((r.doc_id, r.size) for r in found) == {(r[0], len(words_of(r[1]))): 1 for r in rows}
+    assert Counter(row[:2] for row in found) == {(r[0], len(words_of(r[1]))): 1 for r in rows}
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert dict(taken) == pytest.approx(targets, abs=0.501)
@@ -60,7 +61,8 @@ def test_the_sample_meets_its_targets(spark):
 
 
 def test_every_stretch_of_the_schedule_has_the_target_shares(spark):
-    mix = mix_sources(documents(spark, uneven_corpus()), repeating_weights([1, 2, 3]), block_words=8)
+    docs = documents(spark, uneven_corpus())
+    mix = mix_sources(docs, repeating_weights([1, 2, 3]), block_words=8)
     slots = mix.schedule.groupBy("slot", "source").agg(F.sum("words").alias("words"))
     slots = slots.orderBy("slot").collect()
     blocks, so_far = Counter(slot.source for slot in slots), Counter()

@@ -25,7 +25,8 @@ def test_every_row_lies_between_its_neighbours(spark, count, ring):
 
 def test_one_large_group_spreads_over_all_ranges(spark):
     rows = spark.range(20_000).withColumn("host", F.when(F.col("id") % 10 > 0, "large"))
-    sizes = [row["count"] for row in in_key_order(rows, ["host", "id"]).groupBy("key_range").count().collect()]
+    ranges = in_key_order(rows, ["host", "id"]).groupBy("key_range").count()
+    sizes = [row["count"] for row in ranges.collect()]
     assert len(sizes) == 4 and max(sizes) < 8000
 
 

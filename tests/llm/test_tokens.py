@@ -140,7 +140,8 @@ def test_odd_sections_are_cut_to_the_text_and_to_each_other(spark):
     parts = [("late", 2, 99), ("early", -5, 3), None, ("reversed", 4, 1), (None, 1, 2)]
     rows = [(1, "a b c", parts), (2, None, parts[:1]), (3, "a b", None), *[(None, "", [])] * 2]
     schema = "doc_id long, text string, parts array<struct<name: string, start: int, end: int>>"
-    found = count_tokens(spark.createDataFrame(rows, schema).coalesce(1), F.col("parts"), encoding.Encoder())
+    docs = spark.createDataFrame(rows, schema).coalesce(1)
+    found = count_tokens(docs, F.col("parts"), encoding.Encoder())
     expected = [(1, 0, 1), (1, 1, 2), (1, 2, 0), (1, 3, 0), (1, 4, 0), (2, 0, 0), (3, None, 2)]
     assert_rows(found.select("doc_id", "section", "n_tokens"), expected + [(None, None, 0)] * 2)
 
