@@ -236,7 +236,7 @@ OPTIONS = {
     "surface": _needed("catalog name or folder of the stored surface feed"),
     "cutoff": _needed("the day that parts old days from recent ones", _date),
     "changes-dir": {"help": "where the days are noted on which stored feed rows were altered"},
-    "file-megabytes": {"type": int, "default": TARGET_FILE_BYTES // 2**20, "help": "size to aim at"},
+    "file-megabytes": {"type": int, "default": TARGET_FILE_BYTES // 2**20, "help": "target size"},
     "buckets": {"type": int, "default": NUMBER_BUCKETS, "help": "partitions of the live link"},
     "feed": {"required": True, "choices": FEED_TABLES},
     "keep": {"type": int, "default": KEPT_DATES, "help": "how many dates to keep"},

@@ -59,7 +59,8 @@ def link_by_travel_pattern(data: TicketData) -> DataFrame:
     ticket_days = days.where(on_subway()).drop("feed")
     code_days = days.where(on_surface()).drop("feed").withColumnRenamed("ticket_num", "ticket_code")
     entries = rides.where(on_subway() & filled("station_id", "moment"))
-    boardings = rides.where(filled("moment")).drop("station_id").join(_fed_stations(data), "route_no")
+    fed_stations = _fed_stations(data)
+    boardings = rides.where(filled("moment")).drop("station_id").join(fed_stations, "route_no")
     candidates = (
         _repeated_transfers(candidate_pairs(entries, boardings), entries, boardings)
         .transform(_with_day_count, ticket_days, TYPED_NUMBER, "ticket_days")

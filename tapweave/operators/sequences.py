@@ -24,7 +24,7 @@ def number_events(
     """Number each key's distinct events from 1 by `moment`, then by their other columns.
 
     Adds `event_no`, and `previous`, a struct of the non-key columns of the event before. Keys
-    without a row for which `having` holds are left out. A row without a moment counts only for that.
+    without a row for which `having` holds are left out. Rows without a moment count only for that.
     """
     order = ["moment", *(name for name in events.columns if name not in (*keys, "moment"))]
     event, slice_key = F.when(F.col("moment").isNotNull(), F.struct(*order)), [*keys, "slice"]

@@ -83,7 +83,7 @@ def test_heavy_numbers_are_all_found(spark, folder):
 
 
 def test_sketches_hold_with_far_more_numbers_than_they_have_room_for(spark, tmp_path):
-    """Each feed has 270,000 light numbers, half of them shared, and ten that have 1% of its rows."""
+    """Each feed has 270,000 light numbers, half of them shared, and ten with 1% of its rows."""
     feeds = {"subway_passages": ("crd_no", 0), "surface_passes": ("ticket_code", 150_000)}
     for alias, (column, first) in feeds.items():
         number = f"if(id % 100 < 10, -1 - id % 100, id) AS {column}"

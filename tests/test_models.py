@@ -105,7 +105,8 @@ def test_the_shares_are_those_of_the_hours_and_weekdays(spark, odd_data, odd_dir
         SELECT number, count(*), {", ".join(f"avg(({part})::INTEGER)" for part in parts)}
         FROM (SELECT 1, crd_no AS number, psg_date AS moment FROM subway_passages
               UNION SELECT 2, ticket_code, pass_datetime FROM surface_passes)
-        WHERE number IS NOT NULL AND moment IS NOT NULL GROUP BY 1 HAVING count(*) >= 10 ORDER BY 1"""
+        WHERE number IS NOT NULL AND moment IS NOT NULL
+        GROUP BY 1 HAVING count(*) >= 10 ORDER BY 1"""
     found = usage_segments(odd_data).drop("segment").orderBy("ticket_num").collect()
     assert found and np.array(found) == pytest.approx(np.array(sql_rows(odd_dir, statement)))
 

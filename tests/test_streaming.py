@@ -81,7 +81,7 @@ def feed_in(spark, tmp_path) -> Callable[..., DataFrame]:
     """Deliver a few written-out rows of both feeds, and run a job on them."""
     deliveries = count()
 
-    def run(job: type[StreamJob], passages: list[dict], passes: list[dict], *arguments) -> DataFrame:
+    def run(job: type[StreamJob], passages: list, passes: list, *arguments) -> DataFrame:
         name = f"{next(deliveries)}.parquet"
         for alias, rows in zip(FEED_TABLES, (passages, passes), strict=True):
             values = [tuple(map(row.get, TABLES[alias].names)) for row in rows]

@@ -68,10 +68,11 @@ def test_idle_tickets_leave_no_trace_even_after_a_stop(spark, stored, tmp_path):
     old, older, recent = "2025-07-31 08:00", "2025-07-01 08:00", "2025-08-01 08:00"
     passages = [passage(1, old), passage(1, older), passage(None, recent)]
     passages += [passage(n, old, hash_ticket_uid="idle", crd_serial="idle") for n in (2, None)]
+    passes = [surface_pass(1, recent), surface_pass(2, None, day=None)]
     links = [{"ticket_num": n, "day": day} for n, day in [(1, "a"), (2, "a"), (None, "b")]]
     tables = [
         stored("subway_passages", passages).location,
-        stored("surface_passes", [surface_pass(1, recent), surface_pass(2, None, day=None)]).location,
+        stored("surface_passes", passes).location,
         stored("ticket_relations", links).location,
     ]
     untouched = file_listing(tmp_path / "subway_passages" / "day=2025-07-01")
