@@ -10,9 +10,7 @@ anchor as a whole, and a long one is worked off in stretches. Repeated rows and
 are treated like any other. Other columns are ignored.
 """
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +52,7 @@ class Syncmers:
             texts.select(*others, is_short, F.inline_outer(self._stretches(F.col("text"))))
             .withColumn("ranks", let(stretch, lambda points: self._ranks(points, short)))
             .select("*", F.posexplode_outer("ranks").alias("place", "rank"))
-            .where(short | self._smallest_at_edge(F.col("ranks"), place))
+            .where(short | self._smallest_at_edge(F.col("ranks"), place, F.col("rank")))
             .select(
                 *others,
                 (F.col("first") + place).alias("position"),
@@ -84,15 +82,19 @@ class Syncmers:
         starts = F.sequence(F.lit(1), last, F.lit(BYTES_PER_CODE_POINT))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(points, start, width)))
 
-    def _smallest_at_edge(self, ranks: Column, place: Column) -> Column:
-        """Whether the k-mer at `place` is a closed syncmer.
+    def _smallest_at_edge(self, ranks: Column, place: Column, rank: Column) -> Column:
+        """Whether the k-mer at `place`, whose first s-mer has `rank`, is a closed syncmer.
 
-        The comparisons are spelled out so that Spark compiles them; most end after two or three.
+        The minima are spelled out so that Spark compiles them, in parts of growing size because
+        most k-mers fail early. With much more code than this, the JVM would interpret the loop.
         """
-        inner = [ranks[place + shift] for shift in range(self.k - self.s + 1)]
-        first = reduce(operator.and_, (inner[0] <= other for other in inner[1:]))
-        last = reduce(operator.and_, (inner[-1] <= other for other in inner[:-1]))
-        return F.when(place + len(inner) <= F.size(ranks), first | last)
+        *inner, last = (F.get(ranks, place + n) for n in range(1, self.k - self.s + 1))
+        edge = F.least(rank, last)
+        parts = [part for part in (inner[:3], inner[3:9], inner[9:]) if part]
+        is_syncmer = last.isNotNull()
+        for part in parts:
+            is_syncmer &= edge <= F.least(rank, *part)
+        return is_syncmer
 
 
 def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> DataFrame:
