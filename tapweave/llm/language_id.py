@@ -36,8 +36,9 @@ from tapweave.operators.joins import broadcast_if_small
 UNDETERMINED = "und"
 # Features have an order: the length of an n-gram, or this for a whole word.
 WHOLE_WORD = 0
-# A feature that a language lacks counts as seen so often in the largest language.
-UNSEEN_COUNT = 0.5
+# A feature that a language lacks counts as seen so often in the largest language. It must be well
+# below 1, or a word that only one language has used once would hardly speak for that language.
+UNSEEN_COUNT = 0.1
 
 FEATURE_COUNTS = "lang string, order int, feature long, count long"
 

@@ -9,7 +9,7 @@ from statistics import fmean
 
 import pytest
 
-from tapweave.llm.language_id import LanguageModel
+from tapweave.llm.language_id import UNSEEN_COUNT, LanguageModel
 from tapweave.llm.queries import document_languages
 from tests.comparison import assert_rows, sample_dir
 from tests.llm.corpus import documents, prose, sample_rows
@@ -36,7 +36,7 @@ def scored_by_hand(text: str) -> tuple[str, float]:
     def word_scores(word: str) -> dict[str, float] | None:
         for order in (0, 4, 3, 2, 1):
             seen = {lang: counts[lang, order] for lang in ALPHABETS}
-            floor = 0.5 / max(own.total() for own in seen.values())
+            floor = UNSEEN_COUNT / max(own.total() for own in seen.values())
             known = [f for f in features(word, order) if any(f in own for own in seen.values())]
             if known:
                 return {
