@@ -5,10 +5,10 @@ Lines in a longest common subsequence with a neighbour are the site's template a
 What is left is the page's own text, and the element in which that gathers is the article.
 
 Differencing alone errs in two ways, which the article's position mends. Adverts and comments
-change from page to page, so own lines still go if they lie outside the article or are marked up as
-such. And two articles may have a sentence in common, so a shared line stays if it is a paragraph
-or heading like the others: in an `article` element always, elsewhere unless it frames the text on
-all neighbours too.
+change from page to page, so own lines still go if they lie outside the article, are marked up as
+such, or are mere links around the text. And two articles may have a sentence in common, so a shared
+line stays if it is a paragraph or heading like the others: in an `article` element always,
+elsewhere unless it frames the text on all neighbours too.
 
 Null html is an empty page. A page without a host or alone on its host has no shared lines, and a
 neighbour with the very same text is no evidence. Each input row gives one result, also repeated
@@ -73,13 +73,16 @@ def main_lines(page: Page, neighbours: Sequence[Page]) -> list[str]:
         return []
     article = _article(page, own)
     inside = range(article.first, article.end)
-    body = [place for place in own if place in inside]
+    body = [place for place in own if place in inside and own[place].weight] or list(own)
     body_slots = {own[place].element.slot for place in body}
 
     def is_main(place: int) -> bool:
         element = page.lines[place].element
+        if place not in shared and element.tag == "h1":
+            return place < article.end
         if place not in shared:
-            return place in inside or (element.tag == "h1" and place < article.first)
+            is_menu = not page.lines[place].weight and not body[0] <= place <= body[-1]
+            return place in inside and (article.tag == "article" or not is_menu)
         is_plain = element.tag in PROSE_TAGS and element.holder is article and not element.has_class
         if place not in inside or not (is_plain or element.slot in body_slots):
             return False
@@ -125,7 +128,8 @@ def _outside_furniture(page: Page) -> list[int]:
     for element in page.elements:
         weight = weight_before[element.end] - weight_before[element.first]
         holds_most = 2 * weight > weight_before[-1]
-        is_wrapper = element in wrappers and holds_most and element.tag != "header"
+        may_wrap = (element in wrappers and element.tag != "header") or element.tag == "article"
+        is_wrapper = may_wrap and holds_most
         depth = int(element.is_furniture and not is_wrapper) - _is_in_article_header(element)
         changes[element.first] += depth
         changes[element.end] -= depth
@@ -141,7 +145,7 @@ def _article(page: Page, own: dict[int, Line]) -> Element:
     """The element whose children hold most of the `own` lines, widened to the whole article."""
     weights, tags = Counter(), defaultdict(set)
     for line in own.values():
-        holder = line.element.holder or line.element
+        holder = _holder(line.element)
         weights[holder] += line.weight + 1
         tags[holder].add(line.element.tag)
 
@@ -151,11 +155,16 @@ def _article(page: Page, own: dict[int, Line]) -> Element:
     core = max(weights, key=lambda holder: weights[holder] * HEADLINE_BONUS ** is_headed(holder))
 
     # Sections of an article are built alike, so their paragraphs have the same slots.
-    in_core = (line.element for line in own.values())
-    slots = {element.slot for element in in_core if (element.holder or element) is core}
+    slots = {line.element.slot for line in own.values() if _holder(line.element) is core}
     alike = [place for place, line in own.items() if line.element.slot in slots]
     around = [core]
     while around[-1].parent:
         around.append(around[-1].parent)
     around = [one for one in around if one.first <= alike[0] and alike[-1] < one.end]
     return next((one for one in around if one.tag == "article"), around[0])
+
+
+def _holder(element: Element) -> Element:
+    """The element to which a line counts. One with several lines of bare text is its own."""
+    is_container = element.end - element.first > 1 and element.tag not in PROSE_TAGS - {"td"}
+    return element if is_container or not element.holder else element.holder

@@ -69,7 +69,7 @@ class Mix:
 
 
 def repeating_weights(cycle: Sequence[float]) -> Column:
-    """Weights that go round `cycle` over the sources in code point order, null last."""
+    """Weights that repeat `cycle` over the sources in code point order, null last."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     return F.lit(list(cycle))[place % len(cycle)]
 

@@ -21,7 +21,7 @@ def in_key_order(rows: DataFrame, key: Sequence[str], ring: bool = False) -> Dat
     `ring`, the first and last rows of the table are neighbours too. Nulls sort first, and rows
     with equal keys by a hash of their content.
 
-    The rows are shuffled once. Three keys per range pass through the driver.
+    The rows are shuffled once. Only three keys per range are collected.
     """
     own = F.struct(*key)
     keys = rows.select(own.alias("key"))

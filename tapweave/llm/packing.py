@@ -1,6 +1,6 @@
 """Packing documents into training sequences of a fixed capacity, without needless cuts.
 
-Only the histogram of piece lengths reaches the driver, where `plan_packing` fills gaps with exact
+Only the histogram of piece lengths is collected, on which `plan_packing` fills gaps with exact
 complements. The pieces of each length are then numbered, and each number has its place in the plan.
 
 A null or empty text is a document of just its end token. Repeated rows and rows without an id are

@@ -10,7 +10,7 @@ import numpy as np
 
 SHARD_SIZE = 512
 SHARDS_PER_VECTOR = 2
-K_MEANS_ROUNDS = 5
+K_MEANS_ITERATIONS = 5
 # An edge is pruned if a neighbour already chosen is this many times nearer to its end.
 ALPHA = 1.2
 ROWS_PER_STEP = 512
@@ -102,7 +102,7 @@ class ProximityGraph:
 def k_means(vectors: np.ndarray, count: int) -> np.ndarray:
     """Up to `count` unit centroids, starting from the first vectors, which should be shuffled."""
     centroids = vectors[:count]
-    for _ in range(K_MEANS_ROUNDS):
+    for _ in range(K_MEANS_ITERATIONS):
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest(vectors, centroids, 1)[:, 0], vectors)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)

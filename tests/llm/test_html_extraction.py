@@ -92,6 +92,9 @@ def test_an_empty_table_gives_no_rows(spark):
         ("<script>x='</p>'</script><!-- no --><style>p{}</style><p>a<script></script>b", ["ab"]),
         ("<p>a<span hidden>b<span>c</span>d</span>e<button>f</button>", ["ae"]),
         ("<p>x = 1 <span class='token comment'># one</span>", ["x = 1 # one"]),
+        ("<div>one line<br>and more</div><div class=x>buy</div>", ["one line", "and more"]),
+        ("<div><a>home</a></div><p>a<p><a>b</a><p>c<p><a>more</a>", ["a", "b", "c"]),
+        ("<article class=has-comments><p>the text</article><nav>menu</nav>", ["the text"]),
         ("<![oops]><p>1 < 2</div></p>", ["1 < 2"]),
         ("<form><h1>All</h1><p>in one form</p><nav>menu</nav></form>", ["All", "in one form"]),
         ("<div><section><p>1</section><section><h2>2</h2><p>3</section></div>", ["1", "2", "3"]),
