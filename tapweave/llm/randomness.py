@@ -48,7 +48,7 @@ def randomness(token: Column, encoding: Column) -> Column:
         size = F.length(alphabet)
         symbols = F.transform(F.split(token, ""), lambda c: F.instr(alphabet, c) - (size + 1) / 2)
         surprise = (
-            let(symbols, lambda own: _symbol_surprise(own, size))
+            _symbol_surprise(token, alphabet)
             + _class_surprise(token, classes, size)
             + let(_neighbour_products(symbols), lambda products: _order_surprise(products, size))
         )
@@ -57,17 +57,13 @@ def randomness(token: Column, encoding: Column) -> Column:
     return let(F.array_join(classes, ""), with_alphabet)
 
 
-def _symbol_surprise(symbols: Column, alphabet_size: Column) -> Column:
+def _symbol_surprise(token: Column, alphabet: Column) -> Column:
     """-ln p of Pearson's test that all symbols of the alphabet are equally frequent."""
-
-    def squared_counts(ascending: Column) -> Column:
-        # The n-th appearance of a symbol adds 2n - 1 to the square of its count.
-        turns = F.transform(ascending, lambda x, place: place + 2 - F.array_position(ascending, x))
-        return 2 * array_sum(turns) - F.size(ascending)
-
-    length = F.size(symbols)
-    statistic = let(F.sort_array(symbols), squared_counts) * alphabet_size / length - length
-    return _chi_squared_surprise(statistic, alphabet_size - 1)
+    length, size = F.length(token), F.length(alphabet)
+    squares = F.transform(
+        F.split(alphabet, ""), lambda symbol: (length - F.length(F.replace(token, symbol))) ** 2
+    )
+    return _chi_squared_surprise(array_sum(squares) * size / length - length, size - 1)
 
 
 def _class_surprise(token: Column, classes: Column, alphabet_size: Column) -> Column:
