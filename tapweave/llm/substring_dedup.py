@@ -66,7 +66,7 @@ class SubstringDedup:
         )
         lengths = [max(self.window // 4, WORD_BYTES), self.window - self.window // 8, self.window]
         spans = self._repeats(texts.withColumn("copies", F.lit(1)), lengths)
-        per_text = spans.groupBy(OWNER).agg(F.collect_list(F.array("start", "end")).alias("spans"))
+        per_text = spans.groupBy(OWNER).agg(F.collect_set(F.array("start", "end")).alias("spans"))
         marked = texts.join(store(per_text, "repeats"), OWNER, "left")
         return map_each_batch(marked.drop(*OWNER), _remove_spans, RESULTS)
 
