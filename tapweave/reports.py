@@ -11,6 +11,7 @@ from tapweave.models import anomalies, forecast, lapse, link_probability, segmen
 from tapweave.plans import evidence, link, passages, variants, windows
 from tapweave.quality import coverage, inputs, precision, repairs, unlinked
 from tapweave.relations import checks, history, reconciliation
+from tapweave.revenue import payments
 from tapweave.rides import activity, destinations, journeys, taps, transfers, validity
 from tapweave.sketches import distinct_numbers, distributions
 from tapweave.sources.ticket_data import TicketData
@@ -93,6 +94,8 @@ REPORTS_AROUND_WINDOW: dict[str, Callable[[TicketData, DateWindow], DataFrame]]
     "snapshot-drift": lambda data, _: history.snapshot_drift(data.table("ticket_relations")),
     "reconciliation": lambda data, _: reconciliation.reconcile_relations(data),
     "stale-partitions": lambda data, _: checks.stale_partitions(data),
+    "settlement": lambda data, _: payments.settle_operators(data),
+    "payment-faults": lambda data, _: payments.find_payment_faults(data),
 }
 
 REPORT_NAMES = sorted([*REPORTS_WITHIN_WINDOW, *REPORTS_AROUND_WINDOW])

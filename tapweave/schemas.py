@@ -105,6 +105,8 @@ LINK_REVIEWS = layout(
     review_id=BIGINT, ticket_num=BIGINT, ticket_type_id=BIGINT, same_ticket=INT, reviewed_dt=DATE
 )
 
+PERIOD_PAYMENTS = layout(payment_id=BIGINT, record_no=BIGINT, amount=INT, paid_dt=DATE)
+
 TABLES = {
     "subway_passages": SUBWAY_PASSAGES,
     "surface_passes": SURFACE_PASSES,
@@ -114,6 +116,7 @@ TABLES = {
     "period_extract": PERIOD_EXTRACT,
     "surface_upload_lines": SURFACE_UPLOAD_LINES,
     "link_reviews": LINK_REVIEWS,
+    "period_payments": PERIOD_PAYMENTS,
 }
 FEED_TABLES = ["subway_passages", "surface_passes"]
 LINK_SOURCES = [*FEED_TABLES, "ticket_goods", "ticket_type_map"]

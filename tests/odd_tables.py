@@ -124,6 +124,10 @@ class OddTables:
         columns = (NUMBERS, TYPES, [0, 1, 1, 7], [date(2026, 2, 10), date(2026, 3, 1)])
         return [(review_id, *map(self._pick, columns)) for review_id in range(120)]
 
+    def period_payments(self) -> list[tuple]:
+        columns = (range(-3, 420), [0, 1, 999, 2500, -999, -3000, 2**31 - 1], DAYS)
+        return [(payment_id, *map(self._pick, columns)) for payment_id in range(800)]
+
     def _pick(self, values: list, nulls: float = 0.06):
         return None if self._random.random() < nulls else self._random.choice(values)
 
