@@ -88,9 +88,22 @@ def test_the_sample_equals_brute_force(spark):
     assert_rows(found.select(*RESULT), brute_force(rows))
 
 
-def test_range_search_in_a_full_cell_finds_nearly_all_pairs():
-    vectors = planted_vectors(2400, 800)
+def graph_recall(vectors: np.ndarray) -> float:
     found = np.eye(len(vectors), dtype=bool)
     for one, others in ProximityGraph(vectors, degree=16).within_range(0.9, beam=12):
         found[one, others] = True
-    assert found[vectors @ vectors.T >= 0.93].mean() > 0.9999
+    return found[vectors @ vectors.T >= 0.93].mean()
+
+
+def test_range_search_in_a_full_cell_finds_nearly_all_pairs():
+    assert graph_recall(planted_vectors(2400, 800)) > 0.9999
+
+
+@pytest.mark.parametrize("spread", [1e-8, 0.003])
+def test_range_search_gets_from_one_tight_crowd_to_the_next(spread):
+    rng = np.random.default_rng(2)
+    centres = unit(unit(rng.normal(size=64)) + 0.025 * rng.normal(size=(5, 64)))
+    crowds = np.repeat(centres, [10, 25, 60, 150, 400], axis=0)
+    crowds += spread * rng.normal(size=crowds.shape)
+    vectors = rng.permutation(unit(np.vstack([crowds, rng.normal(size=(1500, 64))])))
+    assert graph_recall(vectors) == 1
