@@ -14,7 +14,8 @@ from tapweave.llm.batches import as_lists, bounds_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_REMEMBERED_BYTES = 8 * 1024 * 1024
-WORDS_PER_CALL = 8192
+WORDS_PER_CALL = 16_384
+WORDS_PER_TEXT = 256
 
 
 class Encoder:
@@ -32,12 +33,13 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         splitter = tokenizer.pre_tokenizer
         is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-        if not is_byte_level or splitter.add_prefix_space or tokenizer.normalizer:
+        added = tokenizer.get_added_tokens_decoder()
+        takes_spaces = any(one.lstrip or one.rstrip or " " in one.content for one in added.values())
+        if not is_byte_level or splitter.add_prefix_space or tokenizer.normalizer or takes_spaces:
             raise ValueError(f"{file} is not a plain byte-level tokenizer")
         # The vocabulary writes each byte as one character.
         sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-        for number, added in tokenizer.get_added_tokens_decoder().items():
-            sizes[number] = len(added.content.encode())
+        sizes |= {number: len(one.content.encode()) for number, one in added.items()}
         self.token_bytes = np.zeros(max(sizes) + 1, np.int32)
         self.token_bytes[list(sizes)] = list(sizes.values())
         self._forget()
@@ -45,12 +47,10 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between texts. No text may be null."""
         data, text_bounds = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[2:-1] = _spaces_after_visible(data)
+        is_cut = _is_safe_cut(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
-        encoded = words.dictionary_encode()
+        encoded = _strings(data, cuts).dictionary_encode()
         ids = self._ids_of(encoded.dictionary).take(encoded.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
@@ -83,10 +83,14 @@ class Encoder:
         return self._ids.take(places[:-1])
 
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        strings = words.to_numpy(zero_copy_only=False).tolist()
-        ids = [one.ids for one in self._tokenizer.encode_batch_fast(strings, False, False)]
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-        return as_lists(flat, bounds_of(np.fromiter(map(len, ids), np.int64)))
+        """Words that a text would be cut between are passed as one text, which halves the cost."""
+        data, word_bounds = utf8_bytes(words)
+        parts_texts = ~_is_safe_cut(data)[word_bounds]
+        parts_texts[::WORDS_PER_TEXT] = True
+        texts = _strings(data, word_bounds[parts_texts]).to_pylist()
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(one.ids for one in encoded), np.uint32)
+        return as_lists(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), word_bounds))
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,8 +101,14 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _spaces_after_visible(data: np.ndarray) -> np.ndarray:
-    """From the third byte on, whether it is a space after printable ASCII or U+00C0 to U+07FF."""
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
+
+
+def _is_safe_cut(data: np.ndarray) -> np.ndarray:
+    """For each place and the end, whether a space follows printable ASCII or U+00C0 to U+07FF."""
     after_ascii = (data[1:-1] > 0x20) & (data[1:-1] < 0x7F)
     after_two_bytes = (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    return (data[2:] == 0x20) & (after_ascii | after_two_bytes)
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[2:-1] = (data[2:] == 0x20) & (after_ascii | after_two_bytes)
+    return is_safe
