@@ -9,7 +9,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 WORD_BYTES = 8
-# The most memory that the keys of one round of sorting may take.
+# The most memory that the keys of one pass of sorting may take.
 KEY_BYTES = 16 * 1024 * 1024
 
 
@@ -55,7 +55,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, separator: int) -> np.n
     previous = np.empty_like(order)
     previous[order] = np.append(len(text) - 1, order[:-1])
     is_fresh = np.ones(len(text), bool)
-    is_fresh[1:] = (np.diff(previous) != 1) | (text != text[previous])[:-1] | (text == separator)[:-1]
+    shares_nothing = (text != text[previous]) | (text == separator)
+    is_fresh[1:] = (np.diff(previous) != 1) | shares_nothing[:-1]
     fresh = np.flatnonzero(is_fresh)
     limits = distances_to(text, separator)[fresh]
     shared = np.minimum(_compare(text, fresh, previous[fresh], limits), limits)
@@ -81,28 +82,57 @@ def _words(padded: np.ndarray, byte_order: str) -> np.ndarray:
     return np.ndarray(len(padded) - WORD_BYTES + 1, f"{byte_order}u8", padded, strides=(1,))
 
 
-def _sort_directly(text: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
-    """Sort by the first word, then those still tied by as many more bytes as memory allows."""
-    padded = np.pad(text, (0, depth + WORD_BYTES))
-    keys = _words(padded, ">")[starts].astype(np.uint64)
-    order, places, done = starts.copy(), np.arange(len(starts)), WORD_BYTES
-    while len(places):
+class _Ranking:
+    """Items in `order`. An item's rank is 1 + the first place of its tie; past the last it is 0."""
+
+    def __init__(self, count: int):
+        self.order = np.arange(count)
+        self.ranks = np.append(np.ones(count, np.uint64), np.uint64(0))
+
+    def refine(self, places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Sort the ties at `places` by keys that begin with their ranks. Return those left tied."""
         by_key = np.argsort(keys)
-        order[places], keys = order[places][by_key], keys[by_key]
-        opens_group = np.append(True, keys[1:] != keys[:-1])
-        is_tied = ~(opens_group & np.append(opens_group[1:], True))
-        places = places[is_tied]
-        if done >= depth or not len(places):
-            break
-        width = min(depth - done, max(KEY_BYTES // len(places), WORD_BYTES))
-        groups = np.cumsum(opens_group)[is_tied].astype(">u4").view(np.uint8).reshape(-1, 4)
-        following = sliding_window_view(padded, width)[order[places] + done]
-        keys = np.hstack([groups, following]).view(f"S{4 + width}").ravel()
+        items, keys = self.order[places[by_key]], keys[by_key]
+        opens_tie = np.ones(len(keys) + 1, bool)
+        opens_tie[1:-1] = keys[1:] != keys[:-1]
+        self.order[places] = items
+        self.ranks[items] = np.maximum.accumulate((places + 1) * opens_tie[:-1])
+        return places[~(opens_tie[:-1] & opens_tie[1:])]
+
+
+def _sort_directly(text: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """Sort the smaller suffixes by their bytes up to the next one, then by ranks of later ones.
+
+    The bytes must reach past the run in which the next one starts, for that is what makes it a
+    smaller suffix. Each pass by ranks then multiplies the depth, so long repeats cost little.
+    """
+    padded, ranking = np.pad(text, (0, depth + WORD_BYTES)), _Ranking(len(starts))
+    tied = ranking.refine(np.arange(len(starts)), _words(padded, ">")[starts].astype(np.uint64))
+
+    run_ends = np.flatnonzero(np.append(text[:-1] != text[1:], True))
+    next_starts = np.append(starts[1:], len(text) - 1)[: len(starts)]
+    needed = np.repeat(run_ends, np.diff(run_ends, prepend=-1))[next_starts] + 2 - starts
+    places, done = tied, WORD_BYTES
+    while done < depth and len(places := places[needed[ranking.order[places]] > done]):
+        items = ranking.order[places]
+        width = min(depth - done, 3 * done, max(KEY_BYTES // len(items), WORD_BYTES))
+        ranks = ranking.ranks[items].astype(">u4").view(np.uint8).reshape(-1, 4)
+        following = sliding_window_view(padded, width)[starts[items] + done]
+        places = ranking.refine(places, np.hstack([ranks, following]).view(f"S{4 + width}").ravel())
         done += width
-    return order
+
+    bits, reach = len(starts).bit_length(), 1
+    while reach < depth and len(tied):
+        items, keys = ranking.order[tied], np.uint64(0)
+        for step in range(64 // bits):
+            keys = keys << np.uint64(bits) | ranking.ranks.take(items + step * reach, mode="clip")
+        tied, reach = ranking.refine(tied, keys), reach * (64 // bits)
+    return starts[ranking.order]
 
 
-def _compare(text: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+def _compare(
+    text: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
     """The bytes that pairs of suffixes share, word by word, until a pair's limit is reached."""
     words = _words(np.pad(text, (0, 2 * WORD_BYTES)), "<")
     shared, active = np.zeros(len(left), np.int64), np.arange(len(left))

@@ -17,6 +17,8 @@ from tapweave.llm.substring_dedup import SubstringDedup
 from tests.comparison import assert_rows, sample_dir
 from tests.llm.corpus import documents, prose, sample_rows
 
+FRAGMENTS = [b"a", b"b", b"\0", b"\xff", b"abaabaabab", b"c" * 9, b"ponmlkjihgfed"]
+
 
 def brute_force(rows: list[tuple], window: int) -> list[tuple]:
     texts = [(text or "").encode() for _, text in rows]
@@ -70,8 +72,8 @@ def test_an_empty_table_gives_no_rows(spark):
     assert SubstringDedup().apply(documents(spark, [])).count() == 0
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abaabaabab", b"c" * 9]), max_size=40))
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40))
 def test_suffixes_are_sorted_and_compared(parts):
     content = b"".join(parts) + b"\xff"
     text = np.frombuffer(content, np.uint8)
@@ -85,7 +87,7 @@ def test_suffixes_are_sorted_and_compared(parts):
 def test_sorting_with_little_memory_reaches_the_depth(monkeypatch):
     monkeypatch.setattr(suffix_array, "KEY_BYTES", 1)
     rng = random.Random(3)
-    content = "".join(rng.choices([prose(rng, 9) for _ in range(3)], k=50)).encode()
+    content = "".join(rng.choices([prose(rng, 9), prose(rng, 9), "m" * 70], k=80)).encode()
     order = suffix_array.sort_suffixes(np.frombuffer(content, np.uint8), 100)
     starts = [content[start : start + 100] for start in order]
     assert starts == sorted(content[start : start + 100] for start in range(len(content)))
