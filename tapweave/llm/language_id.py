@@ -40,6 +40,9 @@ WHOLE_WORD = 0
 # below 1, or a word that only one language has used once would hardly speak for that language.
 UNSEEN_COUNT = 0.1
 
+# The draws that would fill a language's sample are counted in so many grades.
+GRADES_PER_SAMPLE = 64
+
 FEATURE_COUNTS = "lang string, order int, feature long, count long"
 
 
@@ -85,9 +88,9 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from the `text` and non-null `lang` of `docs`.
 
-        Each language gives at most `documents_per_language` ids, drawn by their hash. The model
-        travels with every task, so it keeps at most `max_entries` frequencies: equally many of the
-        most frequent features of each language and order.
+        Each language gives at most `documents_per_language` rows, drawn by the hash of their id.
+        The model travels with every task, so it keeps at most `max_entries` frequencies, which are
+        shared evenly among the languages and orders and go to their most frequent features.
         """
         sample, languages = _training_sample(docs, documents_per_language)
         counts = (
@@ -95,16 +98,10 @@ class LanguageModel:
             .groupBy("lang", "order", "feature")
             .agg(F.sum("count").alias("count"))
         )
-        counts = store(counts, "languages")
-        totals = counts.groupBy("lang", "order").agg(F.sum("count").alias("total")).toPandas()
-        by_count = Window.partitionBy("lang", "order").orderBy(F.desc("count"), "feature")
         allowance = max_entries // ((longest_ngram + 1) * max(len(languages), 1))
-        kept = counts.withColumn("rank", F.row_number().over(by_count))
-        kept = kept.where(F.col("rank") <= allowance).toArrow().to_pandas()
-        totals["largest"] = totals.groupby("order")["total"].transform("max")
-        kept = kept.merge(totals.astype({"order": "int32"}), on=["lang", "order"])
-        orders = range(longest_ngram + 1)
-        return cls(languages, [_frequencies(kept[kept["order"] == n], languages) for n in orders])
+        entries = _entries(store(counts, "languages"), languages, allowance).toArrow()
+        by_order = (entries.filter(pc.equal(entries["order"], n)) for n in range(longest_ngram + 1))
+        return cls(languages, [_frequencies(own) for own in by_order])
 
     def predict(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The columns `keep` of each row, with `lang_pred` and its `score` from `text` alone.
@@ -153,21 +150,56 @@ class LanguageModel:
 
 
 def _training_sample(docs: DataFrame, per_language: int) -> tuple[DataFrame, list[str]]:
-    """The texts to learn from and their languages. Only ids are shuffled to choose them."""
+    """The texts to learn from and their languages. Only a histogram is shuffled to choose them."""
     labelled = docs.where(F.col("lang").isNotNull()).select(
-        "lang", F.xxhash64("doc_id").alias("draw"), text_of().alias("text")
+        "lang", (F.xxhash64("doc_id") / 2.0**64 + 0.5).alias("draw"), text_of().alias("text")
     )
     sizes = broadcast_if_small(store(labelled.groupBy("lang").count(), "languages"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    # Only the lowest draws are ranked: about four times as many as needed, and for safety 64 more.
-    is_low = F.col("draw") / 2.0**64 + 0.5 <= (4 * per_language + 64) / F.col("count")
-    drawn = labelled.join(sizes, "lang").where(is_low).withColumn("rank", rank)
-    cutoffs = drawn.where(F.col("rank") <= per_language).groupBy("lang")
-    cutoffs = store(cutoffs.agg(F.max("draw").alias("cutoff")), "languages")
-    sample = labelled.join(broadcast_if_small(cutoffs), "lang").where("draw <= cutoff")
+    grade = F.floor(F.col("draw") * F.col("count") / per_language * GRADES_PER_SAMPLE)
+    so_far = F.sum(F.count("*")).over(Window.partitionBy("lang").orderBy("grade"))
+    cutoffs = (
+        labelled.join(sizes, "lang")
+        .withColumn("grade", grade)
+        .where(F.col("grade") < 2 * GRADES_PER_SAMPLE)
+        .groupBy("lang", "count", "grade")
+        .agg(so_far.alias("rows"))
+        .where(F.col("rows") <= per_language)
+        .groupBy("lang", "count")
+        .agg(F.max("grade").alias("cutoff"))
+    )
+    cutoffs = store(cutoffs, "languages")
+    sample = labelled.join(broadcast_if_small(cutoffs), "lang").where(grade <= F.col("cutoff"))
     return sample.select("lang", "text"), sorted(row.lang for row in cutoffs.collect())
 
 
+def _entries(counts: DataFrame, languages: list[str], allowance: int) -> DataFrame:
+    """The features whose count is high enough that a language and order has `allowance` at most."""
+    group, count = ["lang", "order"], F.col("count")
+    most_frequent_first = Window.partitionBy(*group).orderBy(count.desc())
+    limits = (
+        counts.groupBy(*group, "count")
+        .agg(F.count("*").alias("features"))
+        .withColumn("fits", F.sum("features").over(most_frequent_first) <= allowance)
+        .groupBy(*group)
+        .agg(
+            F.min(F.when(F.col("fits"), count)).alias("least"),
+            F.sum(count * F.col("features")).alias("total"),
+        )
+        .withColumn("unseen", UNSEEN_COUNT / F.max("total").over(Window.partitionBy("order")))
+    )
+    names = F.lit(languages).cast("array<string>")
+    return (
+        counts.join(broadcast_if_small(store(limits, "languages")), group)
+        .where(count >= F.col("least"))
+        .select(
+            "order",
+            "feature",
+            (F.array_position(names, F.col("lang")) - 1).cast("int").alias("language"),
+            F.log(count / F.col("total") / F.col("unseen")).cast("float").alias("gain"),
+        )
+    )
+
+
 def _count_features(batches: Batches, longest_ngram: int) -> Batches:
     for lang, texts in _texts_by_language(batches):
         tokens, codes, _ = split_words(texts)
@@ -193,15 +225,14 @@ def _texts_by_language(batches: Batches) -> Iterator[tuple[pa.Scalar, pa.Array]]
             yield lang, batch["text"].filter(pc.equal(batch["lang"], lang))
 
 
-def _frequencies(counts: pd.DataFrame, languages: list[str]) -> _Frequencies:
-    counts = counts.sort_values(["feature", "lang"])
-    features, starts = np.unique(counts["feature"].to_numpy(np.int64), return_index=True)
-    relative = counts["count"] / counts["total"] * counts["largest"] / UNSEEN_COUNT
+def _frequencies(entries: pa.Table) -> _Frequencies:
+    entries = entries.sort_by([("feature", "ascending"), ("language", "ascending")])
+    features, starts = np.unique(entries["feature"].to_numpy(), return_index=True)
     return _Frequencies(
         pd.Index(features),
-        as_lists(np.arange(len(counts), dtype=np.int32), np.append(starts, len(counts))),
-        pd.Index(languages).get_indexer(counts["lang"]).astype(np.int32),
-        np.log(relative.to_numpy(np.float32)),
+        as_lists(np.arange(len(entries), dtype=np.int32), np.append(starts, len(entries))),
+        entries["language"].to_numpy(),
+        entries["gain"].to_numpy(),
     )
 
 

@@ -85,7 +85,7 @@ def test_the_sample_and_the_model_are_bounded(spark):
     docs = documents(spark, [(n, prose(random.Random(n), 1, "abcdefghij") * 3) for n in range(99)])
     assert len(LanguageModel.fit(docs, documents_per_language=7).frequencies[0].features) == 7
     small = LanguageModel.fit(docs, max_entries=20)
-    assert sum(len(order.gain) for order in small.frequencies) == 20
+    assert 0 < max(len(order.gain) for order in small.frequencies) <= 20 / len(small.frequencies)
 
 
 def test_an_empty_table_teaches_nothing(spark):
