@@ -8,7 +8,7 @@ import secrets
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -139,21 +139,14 @@ class PartitionedTable:
         Every task writes the rows that it holds, so the write needs no shuffle of its own.
         """
         value = F.lit(partition).cast(self.schema[self.partition_by].dataType)
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        self._overwrite(counted.withColumn(self.partition_by, value))
-        if written.get["rows"] == 0:
-            self.drop_partitions([partition])
+        self._replace(rows.withColumn(self.partition_by, value), [partition], rebalance=False)
 
     def replace_partitions(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
         """Replace, in one write, the partitions that occur in `rows`. Others stay untouched.
 
         `covering` names partitions that are to disappear if they get no row.
         """
-        if at_stake := self._existing(covering):
-            rows = materialize(rows, "replacement")
-        self._overwrite(self._rebalanced(rows))
-        self._drop_vacated(rows, at_stake)
+        self._replace(rows, covering, rebalance=True)
 
     def rewrite_partitions(self, rows: DataFrame, covering: Iterable[Partition] = ()) -> None:
         """Like `replace_partitions`, for rows that are computed from this table itself.
@@ -208,6 +201,15 @@ class PartitionedTable:
         wanted = set(partitions)
         return wanted and wanted & self.partitions()
 
+    def _replace(self, rows: DataFrame, covering: Iterable[Partition], rebalance: bool) -> None:
+        # An `Observation` could count the rows during the write. But in Spark 4.1 it leaves the
+        # session unserializable, and every model that is fitted afterwards fails.
+        at_stake = self._existing(covering)
+        if at_stake:
+            rows = materialize(rows, "replacement")
+        self._overwrite(self._rebalanced(rows) if rebalance else rows)
+        self._drop_vacated(rows, at_stake)
+
     def _write_staged(self, rows: DataFrame, covering: list[Partition]) -> None:
         if FILE_NO in rows.columns:
             with session_options(self.spark, WHOLE_FILES):
