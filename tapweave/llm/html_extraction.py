@@ -10,9 +10,11 @@ such, or are mere links around the text. And two articles may have a sentence in
 line stays if it is a paragraph or heading like the others: in an `article` element always,
 elsewhere unless it frames the text on all neighbours too.
 
-Null html is an empty page. A page without a host or alone on its host has no shared lines, and a
-neighbour with the very same text is no evidence. Each input row gives one result, also repeated
-rows and rows without an id. Other columns are ignored.
+The nearest address often leads to the same article, so a neighbour is no evidence if it has all of
+the page's text, or most of it under the same title and headline.
+
+Null html is an empty page. A page without a host or alone on its host has no shared lines. Each
+input row gives one result, also repeated rows and rows without an id. Other columns are ignored.
 """
 
 from collections import Counter, defaultdict
@@ -65,12 +67,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_lines(page: Page, neighbours: Sequence[Page]) -> list[str]:
     """The lines of the page's article."""
     content = _outside_furniture(page)
-    alignments = (common_subsequence(_comparable(page), _comparable(one)) for one in neighbours)
-    evidence = [set(places) for places in alignments if places and not set(places) >= set(content)]
+    if not content:
+        return []
+    evidence = [lines for one in neighbours if (lines := _template_lines(page, content, one))]
     shared = set().union(*evidence)
+    if shared.issuperset(content):
+        # Two near copies can cover a page between them.
+        shared = set.intersection(*evidence)
     own = {place: page.lines[place] for place in content if place not in shared}
-    if not own:
-        return []
     article = _article(page, own)
     inside = range(article.first, article.end)
     body = [place for place in own if place in inside and own[place].weight] or list(own)
@@ -109,6 +113,19 @@ def _with_neighbours(batches: Batches) -> Iterator[dict]:
         before, current = current, after
 
 
+def _template_lines(page: Page, content: list[int], neighbour: Page) -> set[int]:
+    """The lines that align with the neighbour's; none if that is a version of the same article."""
+    aligned = set(common_subsequence(_comparable(page), _comparable(neighbour)))
+    common = [page.lines[place] for place in content if place in aligned]
+    others = [page.lines[place] for place in content if place not in aligned]
+    is_version = (
+        page.title == neighbour.title
+        and any(line.element.tag == "h1" and line.text in page.title for line in common)
+        and sum(line.weight for line in common) > sum(line.weight for line in others)
+    )
+    return aligned if others and not is_version else set()
+
+
 def _comparable(page: Page) -> list[tuple[str, str]]:
     return [(line.element.tag, line.text) for line in page.lines]
 

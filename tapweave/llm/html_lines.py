@@ -70,10 +70,11 @@ class Line:
 
 @dataclass(slots=True)
 class Page:
-    """A page's lines, and its block elements in the order of their start tags."""
+    """A page's lines, its block elements in the order of their start tags, and its title."""
 
     lines: list[Line]
     elements: list[Element]
+    title: str = ""
 
 
 def parse_page(html: str) -> Page:
@@ -93,6 +94,7 @@ class _LineParser(HTMLParser):
         self._open = [Element("", None, None, 0)]
         self._open_tags = Counter()
         self._parts, self._weight, self._in_link = [], 0, False
+        self._title_parts = []
         self.page = Page([], self._open.copy())
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -140,11 +142,14 @@ class _LineParser(HTMLParser):
         if not self._is_hiding():
             self._parts.append(data)
             self._weight += 0 if self._in_link else len(data.strip())
+        elif self._open[-1].tag == "title" and not self._open_tags["svg"]:
+            self._title_parts.append(data)
 
     def close(self) -> None:
         super().close()
         while self._open:
             self._close_innermost()
+        self.page.title = " ".join("".join(self._title_parts).split())
 
     def _is_hiding(self) -> bool:
         return self._open[-1].is_hidden

@@ -81,6 +81,28 @@ def test_odd_rows_and_copies_keep_their_text(spark):
     assert_rows(found, [(page_id, url, text) for page_id, url, _, text in cases])
 
 
+def test_near_copies_on_both_sides_do_not_empty_a_page():
+    before, page, after = (
+        parse_page(f"<article><h1>News</h1><p>{first}<p>{second}</article>")
+        for first, second in [("one", "old"), ("one", "two"), ("new", "two")]
+    )
+    assert main_lines(page, [before, after]) == ["News", "one", "two"]
+
+
+def test_another_version_of_an_article_is_not_taken_for_its_template():
+    def page(headline: str, text: str, advert: str):
+        return parse_page(
+            f"<title>{headline} | Site</title><div class=a>Welcome to the site</div>"
+            f"<div class=b><h1>{headline}</h1><p>{text}<p>All rights reserved</div>"
+            f"<div class=c><p>{advert}</div>"
+        )
+
+    text = prose(random.Random(1), 30)
+    story, reloaded = page("Story", text, "Buy tea"), page("Story", text, "Buy hats")
+    assert main_lines(story, [reloaded, page("Other", "Else", "Buy ink")]) == ["Story", text]
+    assert main_lines(story, [reloaded]) == ["Story", text, "All rights reserved"]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(pages(spark, [])).count() == 0
 
