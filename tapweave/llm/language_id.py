@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapweave.llm.batches import (
@@ -88,9 +88,10 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from the `text` and non-null `lang` of `docs`.
 
-        Each language gives at most `documents_per_language` rows, drawn by the hash of their id.
-        The model travels with every task, so it keeps at most `max_entries` frequencies, which are
-        shared evenly among the languages and orders and go to their most frequent features.
+        Each language gives at most `documents_per_language` rows, drawn by the hash of their id or,
+        where that is null, of their text. The model travels with every task, so it keeps at most
+        `max_entries` frequencies, which are shared evenly among the languages and orders and go to
+        their most frequent features.
         """
         sample, languages = _training_sample(docs, documents_per_language)
         counts = (
@@ -151,9 +152,15 @@ class LanguageModel:
 
 def _training_sample(docs: DataFrame, per_language: int) -> tuple[DataFrame, list[str]]:
     """The texts to learn from and their languages. Only a histogram is shuffled to choose them."""
-    labelled = docs.where(F.col("lang").isNotNull()).select(
-        "lang", (F.xxhash64("doc_id") / 2.0**64 + 0.5).alias("draw"), text_of().alias("text")
-    )
+
+    def drawn_by(column: str, rows: Column) -> DataFrame:
+        return docs.where(F.col("lang").isNotNull() & rows).select(
+            "lang", (F.xxhash64(column) / 2.0**64 + 0.5).alias("draw"), text_of().alias("text")
+        )
+
+    # In a scan of their own, only the texts of rows without an id are read for the histogram.
+    has_id = F.col("doc_id").isNotNull()
+    labelled = drawn_by("doc_id", has_id).union(drawn_by("text", ~has_id))
     sizes = broadcast_if_small(store(labelled.groupBy("lang").count(), "languages"))
     grade = F.floor(F.col("draw") * F.col("count") / per_language * GRADES_PER_SAMPLE)
     so_far = F.sum(F.count("*")).over(Window.partitionBy("lang").orderBy("grade"))

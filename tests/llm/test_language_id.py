@@ -88,6 +88,14 @@ def test_the_sample_and_the_model_are_bounded(spark):
     assert 0 < max(len(order.gain) for order in small.frequencies) <= 20 / len(small.frequencies)
 
 
+def test_a_language_is_learned_from_more_rows_without_an_id_than_its_sample_holds(spark):
+    rng = random.Random(4)
+    rows = [(None, prose(rng, 20, ALPHABETS[lang]), lang, "web") for lang in ["aa", "ru"] * 60]
+    model = LanguageModel.fit(documents(spark, rows), documents_per_language=10)
+    found = model.predict(documents(spark, [(1, "abcé"), (2, "абвг")]))
+    assert_rows(found.drop("score"), [(1, "aa"), (2, "ru")])
+
+
 def test_an_empty_table_teaches_nothing(spark):
     untrained = LanguageModel.fit(documents(spark, []))
     assert untrained.predict(documents(spark, [])).count() == 0
