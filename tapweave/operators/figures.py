@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tapweave.operators.joins import join_back
+from tapweave.workspace import materialize
 
 FIGURES = ["first_moment", "last_moment", "moment_cnt"]
 
@@ -74,8 +75,8 @@ def with_moment_figures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add its key's figures to every row; null is a key value like any other.
 
     The result equals that of an unordered window over `keys`, which would sort and buffer all
-    rows of a key in a single task.
+    rows of a key in a single task. The figures are stored, so `rows` is read just twice.
     """
     figures = moment_figures(rows, keys, F.count("*").alias("key_rows"))
-    labelled = join_back(rows, figures, keys, "key_rows").drop("key_rows")
+    labelled = join_back(rows, materialize(figures, "figures"), keys, "key_rows").drop("key_rows")
     return labelled.withColumn("moment_cnt", F.col("moment_cnt").cast("int"))

@@ -78,6 +78,11 @@ def test_busy_tickets_cost_at_most_one_more_scan_of_a_feed(spark, job):
     assert sum("surface_passes" in scan for scan in scans) <= 2
 
 
+def test_figures_are_computed_once_before_they_are_joined_back(odd_data):
+    labelled = passages_with_figures(odd_data)
+    assert len(feed_scans(labelled)) == 1 and "Aggregate" not in plan_of(labelled)
+
+
 def test_a_window_prunes_day_partitions(spark, odd_data, tmp_path):
     feed = PartitionedTable.open(spark, str(tmp_path / "feed"), SURFACE_PASSES)
     data = odd_data.replacing({"surface_passes": feed.read()})
