@@ -4,22 +4,22 @@ Such a ticket gives itself away by its transfers: a code boards a route, and min
 number of the matching type enters the station that the route feeds. Once is chance. On several
 days, for two tickets that are mostly used on the same days, it is one rider.
 
-At a busy station every entry follows hundreds of boardings, so those pairs are never listed. A
-ticket and a code become candidates because their next visits to the station agree as well, and
-are then scored on all their rides.
+Every transfer counts, however crowded the station. There, an entry follows hundreds of boardings,
+so the work grows with the square of the crowd. Such pairs are never stored or shuffled: each task
+scores a share of the tickets against a share of the codes, and passes on only their best partners.
 """
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapweave.functions.dates import elapsed
 from tapweave.functions.feeds import on_subway, on_surface
-from tapweave.operators.as_of import join_latest_before
 from tapweave.operators.filters import filled
 from tapweave.operators.joins import broadcast_if_small, join_null_safe
 from tapweave.operators.ranking import top_per_group
+from tapweave.operators.slices import with_slice, with_slices_reached
 from tapweave.rides.transfers import fed_entries
 from tapweave.schemas import TYPED_NUMBER
 from tapweave.sources.ticket_data import TicketData
@@ -35,13 +35,13 @@ FED_STATION_SHARE = 0.1
 SHORTEST_FEEDER_RIDE = timedelta(minutes=3)
 LONGEST_FEEDER_RIDE = timedelta(minutes=30)
 
-# A visit is a station and a period of this length. Its signature is the periods of so many visits
-# from it on. Each visit of a ticket nominates so many codes on either side in the order of
-# signatures, and those nominated most often are scored.
-VISIT_PERIOD = timedelta(minutes=30)
-SIGNATURE_VISITS = 12
-NOMINATIONS_PER_SIDE = 3
-CANDIDATES_PER_TICKET = 8
+# Rides can form a transfer only within one crowd. All transfers of a pair lie in one tile.
+CROWD = ["ticket_type_id", "station_id", "slice"]
+CROWD_SLICE = timedelta(minutes=30)
+TILE = ["entry_shard", "boarding_shard"]
+TILES_PER_TASK = 4
+
+DATES_PER_MASK = 64
 
 MIN_TRANSFER_DAYS = 2
 MIN_DAY_OVERLAP = 0.3
@@ -58,15 +58,10 @@ def link_by_travel_pattern(data: TicketData) -> DataFrame:
     days = rides.where(filled("day")).select(*TYPED_NUMBER, "feed", "day").distinct()
     ticket_days = days.where(on_subway()).drop("feed")
     code_days = days.where(on_surface()).drop("feed").withColumnRenamed("ticket_num", "ticket_code")
-    entries = rides.where(on_subway() & filled("station_id", "moment"))
-    fed_stations = _fed_stations(data)
-    boardings = rides.where(filled("moment")).drop("station_id").join(fed_stations, "route_no")
-    candidates = (
-        _repeated_transfers(candidate_pairs(entries, boardings), entries, boardings)
-        .transform(_with_day_count, ticket_days, TYPED_NUMBER, "ticket_days")
-        .transform(_with_day_count, code_days, TYPED_CODE, "code_days")
-    )
-    pairs = _mutual_best(materialize(candidates, "pattern-pairs"))
+    timed = _with_days_used(rides.where(filled("ticket_num", "moment")), days)
+    entries = timed.where(on_subway() & filled("station_id"))
+    boardings = timed.where(on_surface()).drop("station_id").join(_fed_stations(data), "route_no")
+    pairs = materialize(candidate_pairs(entries, boardings).where("mutual"), "pattern-pairs")
     either_used = F.col("ticket_days") + F.col("code_days") - F.col("shared_days")
     return (
         pairs.join(ticket_days, TYPED_NUMBER)
@@ -80,46 +75,22 @@ def link_by_travel_pattern(data: TicketData) -> DataFrame:
 
 
 def candidate_pairs(entries: DataFrame, boardings: DataFrame) -> DataFrame:
-    """For each ticket, the codes whose visits to a station run most like its own.
+    """Each ticket's best code and each code's best ticket, and whether the choice is `mutual`.
 
-    A boarding has the `station_id` that it feeds and the `usual_ride` there. It takes part in every
-    period in which its rider could enter. In a quiet period all codes are thus nominated, and in a
-    crowded one those that also come back when the ticket does. The work grows with the rides.
+    Every ride has its rider's `days_used`, and a boarding has the `station_id` that it feeds. All
+    pairs with transfers on several dates are scored. Transfers are set against days of use, because
+    a card that is used all the time meets every other one by chance.
     """
-
-    def period_after(ride: Column | timedelta) -> Column:
-        return elapsed(F.col("moment") + F.lit(ride), VISIT_PERIOD)
-
-    def visits(rides: DataFrame, usual: Column, soonest: timedelta, latest: timedelta) -> DataFrame:
-        onward = Window.partitionBy(*rider).orderBy("usual").rowsBetween(0, SIGNATURE_VISITS - 1)
-        periods = F.sequence(F.min(period_after(soonest)), F.max(period_after(latest)))
-        return (
-            rides.groupBy(*rider, period_after(usual).alias("usual"))
-            .agg(periods.alias("periods"))
-            .withColumn("signature", F.collect_list("usual").over(onward))
-            .select(*rider, "signature", F.explode("periods").alias("period"))
-        )
-
-    rider, at_once = [*TYPED_NUMBER, "station_id"], timedelta(0)
-    tickets = visits(entries, F.lit(at_once), at_once, at_once)
-    codes = visits(boardings, F.col("usual_ride"), SHORTEST_FEEDER_RIDE, LONGEST_FEEDER_RIDE)
-    crowd = Window.partitionBy("ticket_type_id", "station_id", "period")
-    by_signature = crowd.orderBy("signature", "ticket_code", "ticket_num")
-    nearest_codes = [
-        F.expr(f"{side}(ticket_code, {distance}) IGNORE NULLS").over(by_signature)
-        for side in ("lag", "lead")
-        for distance in range(1, NOMINATIONS_PER_SIDE + 1)
-    ]
-    nominations = (
-        tickets.unionByName(codes.withColumnRenamed("ticket_num", "ticket_code"), True)
-        .withColumn("nominated", F.array(*nearest_codes))
-        .where(filled("ticket_num"))
-        .select(*TYPED_NUMBER, F.explode(F.array_compact("nominated")).alias("ticket_code"))
-        .groupBy(*PAIR)
-        .count()
+    transfer_rate = F.col("transfer_days") / F.sqrt(F.col("ticket_days") + F.col("code_days"))
+    # A code chooses once among the tickets of all its types.
+    choosers = F.stack(F.lit(2), *TYPED_NUMBER, "ticket_code", F.lit(None))
+    chooser = ["chooser", "chooser_type"]
+    offers = _repeated_transfers(entries, boardings).select("*", choosers.alias(*chooser))
+    return (
+        top_per_group(offers, chooser, [transfer_rate.desc(), *PAIR], 1, "choice")
+        .groupBy(*PAIR, "transfer_days", "ticket_days", "code_days")
+        .agg((F.count("*") == 2).alias("mutual"))
     )
-    order = [F.desc("count"), "ticket_code"]
-    return top_per_group(nominations, TYPED_NUMBER, order, CANDIDATES_PER_TICKET, "n").select(*PAIR)
 
 
 def _unlinked_rides(data: TicketData) -> DataFrame:
@@ -134,50 +105,78 @@ def _unlinked_rides(data: TicketData) -> DataFrame:
 
 
 def _fed_stations(data: TicketData) -> DataFrame:
-    """Which route feeds which station and how fast, learned from tickets that link by number."""
-    usual_ride = F.avg(F.col("moment") - F.col("boarded_at")).alias("usual_ride")
+    """Which route feeds which station, learned from tickets that link by number."""
     all_stations = F.sum("tickets").over(Window.partitionBy("route_no"))
     connections = (
         fed_entries(data, LONGEST_FEEDER_RIDE)
         .groupBy("route_no", "station_id")
-        .agg(F.count_distinct("ticket_num").alias("tickets"), usual_ride)
+        .agg(F.count_distinct("ticket_num").alias("tickets"))
         .withColumn("share", F.col("tickets") / all_stations)
         .where(F.col("share") >= FED_STATION_SHARE)
-        .select("route_no", "station_id", "usual_ride")
+        .select("route_no", "station_id")
     )
     return broadcast_if_small(materialize(connections, "fed-stations"))
 
 
-def _repeated_transfers(pairs: DataFrame, entries: DataFrame, boardings: DataFrame) -> DataFrame:
-    """The pairs with transfers on several dates, whoever else boarded in between."""
-    key = [*TYPED_CODE, "station_id"]
-    earliest_entry = (F.col("moment") + F.lit(SHORTEST_FEEDER_RIDE)).alias("moment")
-    codes = boardings.withColumnRenamed("ticket_num", "ticket_code")
-    transfers = join_latest_before(
-        entries.select(*TYPED_NUMBER, "station_id", "moment").distinct().join(pairs, TYPED_NUMBER),
-        codes.select(*key, earliest_entry).distinct(),
-        keys=key,
-        tolerance=LONGEST_FEEDER_RIDE - SHORTEST_FEEDER_RIDE,
-    )
+def _with_days_used(rides: DataFrame, days: DataFrame) -> DataFrame:
+    rider = [*TYPED_NUMBER, "feed"]
+    counts = days.groupBy(*rider).agg(F.count("*").alias("days_used"))
+    return materialize(join_null_safe(rides.drop("day").distinct(), counts, rider), "timed-rides")
+
+
+def _repeated_transfers(entries: DataFrame, boardings: DataFrame) -> DataFrame:
+    """All pairs with transfers on several dates, whoever else boarded in between.
+
+    Grouping by the tile keeps a pair in its task. Its dates are gathered as the bits of masks.
+    """
+    wait = F.col("entry.moment") - F.col("boarding.moment")
+    date = F.unix_date(F.col("entry.moment").cast("date"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(date, DATES_PER_MASK))
+    sides = {
+        "ticket_num": F.col("entry.ticket_num"),
+        "ticket_days": F.col("entry.days_used"),
+        "ticket_code": F.col("boarding.ticket_num"),
+        "code_days": F.col("boarding.days_used"),
+    }
+    pair = [*TILE, "ticket_type_id", *sides]
     return (
-        transfers.groupBy(*PAIR)
-        .agg(F.count_distinct(F.col("moment").cast("date")).alias("transfer_days"))
+        _crowds_in_tiles(entries, boardings)
+        .withColumn("entry", F.explode("entries"))
+        .withColumn("boarding", F.explode("boardings"))
+        .where(wait.between(F.lit(timedelta(0)), F.lit(LONGEST_FEEDER_RIDE - SHORTEST_FEEDER_RIDE)))
+        .withColumns(sides)
+        .groupBy(*pair, F.floor(date / DATES_PER_MASK))
+        .agg(F.bit_or(bit).alias("dates"))
+        .groupBy(*pair)
+        .agg(F.sum(F.bit_count("dates")).alias("transfer_days"))
         .where(F.col("transfer_days") >= MIN_TRANSFER_DAYS)
+        .drop(*TILE)
     )
 
 
-def _with_day_count(pairs: DataFrame, days: DataFrame, side: list[str], name: str) -> DataFrame:
-    return join_null_safe(pairs, days.groupBy(*side).agg(F.count("*").alias(name)), side)
+def _crowds_in_tiles(entries: DataFrame, boardings: DataFrame) -> DataFrame:
+    """The `entries` and `boardings` of each crowd and tile, laid out by tile.
 
+    A tile is a shard of the tickets and a shard of the codes. A ride is copied only to the tiles in
+    which it meets someone. The `moment` of a boarding is the earliest at which its rider can enter.
+    """
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard = F.pmod(F.xxhash64("ticket_num"), math.isqrt(TILES_PER_TASK * tasks))
 
-def _mutual_best(candidates: DataFrame) -> DataFrame:
-    """The pairs that both sides rank first.
+    def sharded(rides: DataFrame, side: str) -> DataFrame:
+        ride = F.struct("ticket_num", "days_used", "moment")
+        return rides.select(*CROWD, shard.alias(f"{side}_shard"), ride.alias(side))
 
-    Transfers are set against days of use, because a card that is used all the time meets every
-    other one by chance.
-    """
-    transfer_rate = F.col("transfer_days") / F.sqrt(F.col("ticket_days") + F.col("code_days"))
-    strongest = [transfer_rate.desc(), *PAIR]
-    best_of_ticket = top_per_group(candidates, TYPED_NUMBER, strongest, 1, "choice")
-    best_of_code = top_per_group(candidates, ["ticket_code"], strongest, 1, "choice")
-    return best_of_ticket.join(best_of_code, PAIR, "left_semi").drop("choice")
+    arrivals = boardings.withColumn("moment", F.col("moment") + F.lit(SHORTEST_FEEDER_RIDE))
+    reach = LONGEST_FEEDER_RIDE - SHORTEST_FEEDER_RIDE
+    tickets = sharded(with_slice(entries, CROWD_SLICE), "entry")
+    codes = sharded(with_slices_reached(arrivals, reach, CROWD_SLICE), "boarding")
+    return (
+        tickets.join(codes.drop("boarding").distinct(), CROWD)
+        .unionByName(codes.join(tickets.drop("entry").distinct(), CROWD), allowMissingColumns=True)
+        .repartition(tasks, "ticket_type_id", *TILE)
+        .groupBy(*TILE, *CROWD)
+        .agg(
+            F.collect_list("entry").alias("entries"), F.collect_list("boarding").alias("boardings")
+        )
+    )

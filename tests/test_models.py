@@ -10,11 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapweave import DateWindow, TicketData
-from tapweave.identity.patterns import (
-    CANDIDATES_PER_TICKET,
-    candidate_pairs,
-    link_by_travel_pattern,
-)
+from tapweave.identity.patterns import candidate_pairs, link_by_travel_pattern
 from tapweave.models import queries
 from tapweave.models.anomalies import score_unusual_tickets
 from tapweave.models.forecast import forecast_station_entries
@@ -188,9 +184,38 @@ def test_travel_patterns_tell_apart_the_riders_of_one_rush_hour(spark, calendar_
     found = [row.ticket_code == row.ticket_num + 1000 for row in links]
     assert sum(found) >= 160 and np.mean(found) >= 0.9
 
-    fed = {"station_id": F.lit(1), "usual_ride": F.lit(timedelta(minutes=12))}
-    candidates = candidate_pairs(data.subway, data.typed_surface.withColumns(fed))
-    assert candidates.count() <= CANDIDATES_PER_TICKET * 210
+    used = {"station_id": F.lit(1), "days_used": F.lit(20)}
+    entries, boardings = data.subway.withColumns(used), data.typed_surface.withColumns(used)
+    assert candidate_pairs(entries, boardings).count() <= 2 * 210
+
+
+def test_travel_patterns_equal_scoring_all_pairs_when_riders_skip_the_bus(spark):
+    rng, riders, days = np.random.default_rng(1), 300, 20
+    boarded = np.arange(days) * 5 * 1440 + rng.integers(60, size=(riders, days))
+    entered = boarded + rng.integers(3, 31, size=boarded.shape)
+    by_bus = rng.random(boarded.shape) < 0.7
+
+    def at(minute: int) -> str:
+        return str(datetime(2025, 1, 1, 8) + timedelta(minutes=int(minute)))
+
+    passages = [passage(n, at(minute)) for n in range(riders) for minute in entered[n]]
+    passes = [surface_pass(n + 1000, at(m)) for n in range(riders) for m in boarded[n, by_bus[n]]]
+    data = ticket_data(
+        spark,
+        subway_passages=[*passages, *passages[:50], passage(5000, at(10))],
+        surface_passes=[*passes, *passes[:50], surface_pass(5000, at(0))],
+    )
+    ride = entered[:, None] - boarded
+    transfers = ((ride >= 3) & (ride <= 30) & by_bus).sum(axis=2)
+    rates = transfers / np.sqrt(days + by_bus.sum(axis=1))
+    expected = [
+        (ticket, code + 1000, transfers[ticket, code])
+        for ticket, code in enumerate(rates.argmax(axis=1))
+        if rates[:, code].argmax() == ticket and by_bus[code].mean() >= 0.3
+    ]
+    links = link_by_travel_pattern(data).select("ticket_num", "ticket_code", "transfer_days")
+    assert sorted(links.collect()) == expected
+    assert sum(code == ticket + 1000 for ticket, code, _ in expected) == 263
 
 
 def test_travel_patterns_find_tickets_whose_codes_were_hidden(spark, folder):
