@@ -49,7 +49,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. Repeats are packed each time."""
+    """Return the sequences piece by piece, with their token `ids`. Repeats are packed each time."""
     return packing_layout(docs, Encoder(), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
 
 

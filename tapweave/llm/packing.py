@@ -43,9 +43,23 @@ def pack_sequences(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int
 
 
 def packing_layout(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) -> DataFrame:
-    """One row per piece with its place, and with a checksum `ids_crc32` instead of its ids."""
-    pieces = cut_pieces(docs, encoder, capacity, end_id)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    """The packed sequences, one row per piece: its place, its `ids` and their `ids_crc32`."""
+    width = ID_TYPE.itemsize
+    ids = F.substring("ids", F.col("offset") * width + 1, F.col("length") * width)
+    return (
+        pack_sequences(docs, encoder, capacity, end_id)
+        .select("sequence_id", "ids", F.inline("pieces"))
+        .select(
+            "doc_id",
+            F.ceil(F.col("start") / capacity).cast("int").alias("piece"),
+            "start",
+            "length",
+            F.crc32(ids).alias("ids_crc32"),
+            "sequence_id",
+            "offset",
+            ids.alias("ids"),
+        )
+    )
 
 
 def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) -> DataFrame:

@@ -26,9 +26,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequence and place of every piece of every document."""
+    """The sequence and place of every piece of every document, and a checksum of the ids there."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return packing_layout(docs, Encoder(), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return packing_layout(docs, Encoder(), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID).drop("ids")
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:

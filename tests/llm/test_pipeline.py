@@ -1,10 +1,14 @@
 """The corpus pipeline, stage by stage. The credential in it is made up for the test."""
 
+import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from tapweave.llm.encoding import Encoder
 from tapweave.llm.tables import DOCUMENT_COLUMNS
 from tests.llm.corpus import documents, sample_rows
 
@@ -39,6 +43,18 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in results["packing"] if row.piece == 0) == ids["source_mix"]
 
 
+def test_the_last_stage_returns_every_token(spark, tmp_path):
+    rows = [(1, "one short text"), (2, "a longer text " * 2000), (3, ""), (4, " a" * 4095)]
+    packed = corpus_pipeline.pack(spark, documents(spark, rows), str(tmp_path))
+    pieces = packed.orderBy("start").collect()
+    assert all(row.ids_crc32 == zlib.crc32(row.ids) for row in pieces)
+    for doc_id, text in rows:
+        own = [row for row in pieces if row.doc_id == doc_id]
+        assert [row.piece for row in own] == list(range(len(own)))
+        ids = np.frombuffer(b"".join(row.ids for row in own), "<u4").tolist()
+        assert ids == [*Encoder().encode(pa.array([text]))[0].tolist(), 0]
+
+
 @pytest.mark.parametrize(("rows", "pieces"), [([], 0), ([(1, "one short text"), (2, None)], 1)])
 def test_the_pipeline_runs_on_next_to_nothing(spark, tmp_path, rows, pieces):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
