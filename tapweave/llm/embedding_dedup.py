@@ -2,8 +2,8 @@
 
 Spark splits each label into overlapping cells around centroids, until they fit a task. Each task
 builds a `ProximityGraph` on its cell, searches it for all of its vectors, and verifies what it
-finds in double precision. An audit then compares a sample with brute force, and a search that has
-missed too much is repeated with more overlap and a wider beam.
+finds in double precision. An audit then compares probes with brute force. A label in which too much
+was missed is searched again with more overlap and a wider beam, and at last pair by pair.
 
 Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing, nor
 do rows without a label or vectors of different lengths. Each input row gives one result; repeated
@@ -11,7 +11,6 @@ rows link as copies, and so do rows without an id. Other columns are ignored.
 """
 
 import logging
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapweave.llm.batches import as_lists, extend_hashes, map_each_batch, map_groups
+from tapweave.llm.batches import as_lists, extend_hashes, map_groups
 from tapweave.llm.links import TALLIES, LinkTally, collapse_copies, with_components
 from tapweave.llm.proximity_graph import ProximityGraph, k_means, nearest
 from tapweave.llm.tables import hash_sample, store
@@ -34,8 +33,11 @@ SAMPLE_PER_CENTROID = 64
 # The search also passes through vectors whose cosine is up to this much too low.
 SEARCH_SLACK = 0.03
 MAX_SEARCHES = 3
+AUDITED_ID_STEP = 100
+ROWS_PER_PRODUCT = 256
 
 CENTROIDS = "cell long, size long, centroids binary"
+TRUE_LINKS = "cell long, node long, partners long, exact long"
 POINT_COLUMNS = ("node", "copies", "draw", "vector")
 
 
@@ -44,8 +46,9 @@ class EmbeddingDedup:
     """Links vectors of one label whose cosine is at least `cosine`.
 
     A task holds about `cell_size` vectors at most, and a vector lies in `overlap` cells per split.
-    `degree` and `beam` size the graph and its search. The audit takes about `audit_size` distinct
-    vectors and asks that on average they have found `min_recall` of their links.
+    `degree` and `beam` size the graph and its search. The audit's probes are all vectors whose id
+    is divisible by 100, and about `audit_size` drawn by hash. Those of one label and with a like
+    number of partners must on average have found `min_recall` of their links.
     """
 
     cosine: float = 0.93
@@ -59,40 +62,47 @@ class EmbeddingDedup:
     def components(self, embeddings: DataFrame) -> DataFrame:
         """Each vector's `n_links` and `component_id`, the least id it can reach.
 
-        `kept` marks the vector of that id, and `audited_recall` is the audit's result.
+        `kept` marks the vector of that id. `audited_recall` is the mean share of their links that
+        the probes have found, or null if none has a link.
         """
         members = _members(embeddings)
-        classes = collapse_copies(members, "cell", "vector")
-        points = classes.select("node", "copies", "digest.draw", "vector", "cell")
-        search = self
-        for _ in range(MAX_SEARCHES):
-            tallies = search._tallies(points)
-            recall = self._audit(points, tallies)
-            if recall >= self.min_recall:
+        classes = collapse_copies(members, "cell", "vector", "audited")
+        points = classes.select("node", "copies", "digest.draw", "vector", "cell", "audited")
+        truth = self._true_links(points)
+        search, tallies = self, self._tallies(points)
+        recall, weak_cells = self._audit(truth, tallies)
+        for searches in range(1, MAX_SEARCHES + 1):
+            if weak_cells.isEmpty():
                 break
-            log.warning("recall is %.3f with %s", recall, search)
+            log.warning("recall is %.3f with %s, and too low for some probes", recall, search)
             search = replace(search, overlap=search.overlap + 1, beam=2 * search.beam)
+            again = points.join(weak_cells, "cell", "left_semi")
+            found = search._tallies(again, exact=searches == MAX_SEARCHES)
+            settled = tallies.join(again, "node", "left_anti")
+            tallies = store(settled.unionByName(found), "embeddings")
+            recall, weak_cells = self._audit(truth, tallies)
         return with_components(members, classes, tallies).select(
             F.col("id").alias("vec_id"),
             "n_links",
             "component_id",
             "kept",
-            F.lit(recall).alias("audited_recall"),
+            F.lit(recall).cast("double").alias("audited_recall"),
         )
 
-    def _tallies(self, points: DataFrame) -> DataFrame:
-        """Search all cells.
+    def _tallies(self, points: DataFrame, exact: bool = False) -> DataFrame:
+        """Search all cells. An `exact` search splits no label, and compares all of its pairs.
 
         Two vectors may meet in several tasks. Each row lists as `earlier` the cells before this one
         that it also lies in, and a pair that has one in common is left to that cell.
         """
         placed = points.withColumn("earlier", F.array().cast("array<long>"))
         expected = _cell_sizes(points).agg(F.max("size")).first()[0] or 0
-        while expected > self.cell_size:
+        while expected > self.cell_size and not exact:
             placed = store(self._split_cells(placed), "embeddings")
             expected = expected * self.overlap // MAX_CENTROIDS
-        task = ["cell", "low", "high"]
-        return store(map_groups(self._in_blocks(placed), task, self._search, TALLIES), "embeddings")
+        blocks, task = self._in_blocks(placed), ["cell", "low", "high"]
+        tallies = map_groups(blocks, task, lambda own: self._search(own, exact), TALLIES)
+        return store(tallies, "embeddings")
 
     def _split_cells(self, placed: DataFrame) -> DataFrame:
         """Replace each cell that is too large by cells of about half the size allowed."""
@@ -153,14 +163,22 @@ class EmbeddingDedup:
             )
         )
 
-    def _search(self, task: pa.Table) -> pa.Table:
-        task = task.sort_by("draw")
-        vectors = _unit_vectors(task["vector"])
+    def _graph_links(self, vectors: np.ndarray) -> np.ndarray:
         graph = ProximityGraph(vectors, self.degree)
-        linked = np.zeros((len(task), len(task)), bool)
+        linked = np.zeros((len(vectors), len(vectors)), bool)
         for one, found in graph.within_range(self.cosine - SEARCH_SLACK, self.beam):
             linked[one, found[vectors[found] @ vectors[one] >= self.cosine]] = True
-        linked = np.triu(linked | linked.T)
+        return linked
+
+    def _all_links(self, vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+        parts = np.array_split(vectors, len(vectors) // ROWS_PER_PRODUCT + 1)
+        return np.vstack([part @ others.T >= self.cosine for part in parts])
+
+    def _search(self, task: pa.Table, exact: bool) -> pa.Table:
+        task = task.sort_by("draw")
+        vectors = _unit_vectors(task["vector"])
+        linked = self._all_links(vectors, vectors) if exact else self._graph_links(vectors)
+        linked = np.triu(linked | linked.T, 1)
 
         earlier = task["earlier"].combine_chunks()
         cells, codes = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
@@ -171,33 +189,58 @@ class EmbeddingDedup:
             tally.link(one, np.flatnonzero(linked[one] & ~lay_in[lay_in[:, one]].any(axis=0)))
         return tally.as_table()
 
-    def _audit(self, points: DataFrame, tallies: DataFrame) -> float:
-        """The mean share of their true links that sampled vectors found; 1 if they have none."""
-        sample = hash_sample(points, "draw", self.audit_size).toArrow()
-        probes = {
-            cell: (own["node"].to_numpy(), _unit_vectors(own["vector"]))
-            for cell, own in _by_cell(sample, sample["cell"].unique().to_pylist())
-        }
-
-        def count_links(batch: pa.RecordBatch) -> pa.RecordBatch:
-            nodes, links = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            cells = probes.keys() & batch["cell"].unique().to_pylist()
-            for cell, own in _by_cell(pa.table(batch), cells):
-                probe_nodes, vectors = probes[cell]
-                is_near = vectors @ _unit_vectors(own["vector"]).T >= self.cosine
-                is_near &= probe_nodes[:, None] != own["node"].to_numpy()
-                nodes.append(probe_nodes)
-                links.append(is_near @ own["copies"].to_numpy())
-            return pa.record_batch({"node": np.concatenate(nodes), "exact": np.concatenate(links)})
-
-        counts = map_each_batch(points, count_links, "node long, exact long")
-        per_probe = (
-            counts.where(F.col("exact") > 0)
-            .unionByName(tallies, allowMissingColumns=True)
-            .groupBy("node")
-            .agg((F.zeroifnull(F.sum("links")) / F.sum("exact")).alias("recall"))
+    def _true_links(self, points: DataFrame) -> DataFrame:
+        """Each linked probe's distinct `partners`, and its `exact` links with their copies.
+
+        Every block of a label's probes meets every block of its vectors.
+        """
+        drawn = hash_sample(points, "draw", self.audit_size).where(F.col("audited").isNull())
+        probes = points.where("audited").unionByName(drawn)
+
+        def block_counts(rows: DataFrame, name: str) -> DataFrame:
+            count = F.ceil(2 * F.col("size") / self.cell_size)
+            return _cell_sizes(rows).select("cell", count.alias(name))
+
+        def in_tasks(rows: DataFrame, own: str, other: str) -> DataFrame:
+            return (
+                join_null_safe(rows, counts, ["cell"])
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .withColumns({own: F.pmod("draw", own), "is_probe": F.lit(own == "probe_block")})
+            )
+
+        counts = block_counts(probes, "probe_block").join(block_counts(points, "block"), "cell")
+        counts = store(counts, "audit")
+        tasks = in_tasks(probes, "probe_block", "block").unionByName(
+            in_tasks(points, "block", "probe_block")
+        )
+        links = map_groups(tasks, ["cell", "probe_block", "block"], self._count_links, TRUE_LINKS)
+        totals = (F.sum(name).alias(name) for name in ("partners", "exact"))
+        return store(links.groupBy("cell", "node").agg(*totals), "audit")
+
+    def _count_links(self, task: pa.Table) -> pa.Table:
+        is_probe, vectors = task["is_probe"].to_numpy(), _unit_vectors(task["vector"])
+        probes, others = task.filter(is_probe), task.filter(~is_probe)
+        is_near = self._all_links(vectors[is_probe], vectors[~is_probe])
+        is_near &= probes["node"].to_numpy()[:, None] != others["node"].to_numpy()
+        return (
+            probes.select(["cell", "node"])
+            .append_column("partners", pa.array(is_near.sum(axis=1)))
+            .append_column("exact", pa.array(is_near @ others["copies"].to_numpy()))
+            .filter(is_near.any(axis=1))
         )
-        return per_probe.agg(F.coalesce(F.avg("recall"), F.lit(1.0))).first()[0]
+
+    def _audit(self, truth: DataFrame, tallies: DataFrame) -> tuple[float | None, DataFrame]:
+        """The probes' mean recall, and the first cells of the labels in which it is too low.
+
+        Probes with 1, 2 to 3, 4 to 7 partners and so on are judged apart, since a crowd of near
+        copies is easy to find and would hide the loss of isolated pairs.
+        """
+        links = tallies.groupBy("node").agg(F.sum("links").alias("links"))
+        probes = truth.join(links, "node", "left")
+        recall = F.avg(F.zeroifnull("links") / F.col("exact")).alias("recall")
+        groups = probes.groupBy("cell", F.floor(F.log2("partners"))).agg(recall)
+        weak_cells = groups.where(F.col("recall") < self.min_recall).select("cell")
+        return probes.agg(recall).first()[0], weak_cells
 
 
 def _members(embeddings: DataFrame) -> DataFrame:
@@ -214,6 +257,7 @@ def _members(embeddings: DataFrame) -> DataFrame:
         vector.alias("vector"),
         F.xxhash64("label", F.size(vector)).alias("cell"),
         F.when(can_link, digest).alias("digest"),
+        F.when(F.col("vec_id").cast("long") % AUDITED_ID_STEP == 0, True).alias("audited"),
     )
 
 
@@ -221,10 +265,6 @@ def _cell_sizes(placed: DataFrame) -> DataFrame:
     return placed.groupBy("cell").agg(F.count("*").alias("size"))
 
 
-def _by_cell(points: pa.Table, cells: Iterable[int]) -> Iterator[tuple[int, pa.Table]]:
-    return ((cell, points.filter(pc.equal(points["cell"], cell))) for cell in cells)
-
-
 def _fit_centroids(sample: pa.Table) -> pa.Table:
     vectors = _unit_vectors(sample.sort_by("draw")["vector"])
     centroids = k_means(vectors, sample["parts"][0].as_py())

@@ -67,6 +67,29 @@ def test_a_search_that_misses_too_much_is_widened(spark, caplog):
     assert_rows(found.select(*RESULT), brute_force(rows))
 
 
+def test_a_crowd_does_not_hide_lost_pairs_and_the_last_search_is_exact(spark):
+    rng = np.random.default_rng(3)
+    bases, aside = unit(rng.normal(size=(2, 500, 64)))
+    aside = unit(aside - (aside * bases).sum(axis=1, keepdims=True) * bases)
+    partners = 0.931 * bases + np.sqrt(1 - 0.931**2) * aside
+    crowd = unit(rng.normal(size=64)) + 1e-4 * rng.normal(size=(40, 64))
+    rows = [(100 * n, own.tolist(), 0) for n, own in enumerate(np.vstack([bases, partners]))]
+    easy = [(100 * (1000 + n), crowd[n % 40].tolist(), n // 40) for n in range(12_000)]
+
+    class NeverWidened(EmbeddingDedup):
+        def _split_cells(self, placed):
+            return EmbeddingDedup(cell_size=self.cell_size, overlap=1)._split_cells(placed)
+
+    found = NeverWidened(cell_size=200, audit_size=0).components(embeddings(spark, rows + easy))
+    assert_rows(found.where("vec_id < 100000").select(*RESULT), brute_force(rows))
+    assert found.first().audited_recall == 1
+
+
+def test_no_recall_is_reported_if_no_probe_has_a_link(spark):
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(np.eye(4))]
+    assert EmbeddingDedup().components(embeddings(spark, rows)).first().audited_recall is None
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(n, vector, 1) for n, vector in enumerate(odd * 2)]
