@@ -27,7 +27,10 @@ SHORTEST_ASSIGNED_VALUE = 8
 
 SHORTEST_TOKEN = 16
 # Java tests listed characters by a table, which is several times faster than ranges.
-TOKEN = f"[{string.ascii_letters}{string.digits}+/_-]{{{SHORTEST_TOKEN},}}={{0,2}}"
+TOKEN, *TOKEN_PARTS = (
+    f"[{string.ascii_letters}{string.digits}{signs}]{{{SHORTEST_TOKEN},}}={{0,2}}"
+    for signs in ("+/_-", "+/", "_-", "")
+)
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
@@ -93,7 +96,7 @@ def _spans_in(text: Column, limits: Column) -> Column:
         _as_spans("assign", _only_if(assigns, _assigned_values(text))),
         _as_spans("access", _only_if(text.contains("AKIA"), located_matches(text, ACCESS_KEY))),
         _as_spans("hex", located_matches(text, HEX_KEY)),
-        _as_spans("random", F.filter(_graded_tokens(text), is_random)),
+        _as_spans("random", _merged(F.filter(_graded_tokens(text), is_random))),
     )
     return F.sort_array(found)["span"]
 
@@ -125,6 +128,45 @@ def _assigned_values(text: Column) -> Column:
     return F.filter(values, lambda value: value["end"] - value["start"] >= SHORTEST_ASSIGNED_VALUE)
 
 
+def _merged(matches: Column) -> Column:
+    """The `start` and `end` of each stretch of overlapping `matches`, given in order of start."""
+
+    def stretches(starts: Column, ends: Column) -> Column:
+        return F.zip_with(
+            F.filter(starts, lambda start, n: (n == 0) | (start >= F.get(ends, n - 1))),
+            F.filter(ends, lambda end, n: end <= F.coalesce(F.get(starts, n + 1), end)),
+            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+        )
+
+    def of_matches(own: Column) -> Column:
+        return let(running_maxima(own["end"]), lambda ends: stretches(own["start"], ends))
+
+    return let(matches, of_matches)
+
+
+def _tokens(text: Column) -> Column:
+    """The long runs of the encodings' characters, or their parts if no one encoding has them all.
+
+    In such a run, `_ -` may separate and `+ /` belong to a key, or the reverse, or all four may
+    separate. The long parts of each reading are tokens.
+    """
+
+    def parts(run: Column) -> Column:
+        def in_text(part: Column) -> Column:
+            start, end = run["start"] + part["start"], run["start"] + part["end"]
+            return F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
+
+        value = run["value"]
+        found = F.concat(*(located_matches(value, pattern) for pattern in TOKEN_PARTS))
+        distinct = let(
+            F.sort_array(F.transform(found, in_text)),
+            lambda own: F.filter(own, lambda part, place: ~part.eqNullSafe(F.get(own, place - 1))),
+        )
+        return F.when(value.rlike("[+/]") & value.rlike("[_-]"), distinct).otherwise(F.array(run))
+
+    return F.flatten(F.transform(located_matches(text, TOKEN), parts))
+
+
 def _graded_tokens(text: Column) -> Column:
     """The long tokens that fit an encoding. The higher the `grade`, the less random a token."""
 
@@ -146,7 +188,7 @@ def _graded_tokens(text: Column) -> Column:
             lambda token: let(inferred_encoding(token), lambda name: graded(match, token, name)),
         )
 
-    tokens = F.transform(located_matches(text, TOKEN), of_match)
+    tokens = F.transform(_tokens(text), of_match)
     return F.filter(tokens, lambda token: token.isNotNull())
 
 
