@@ -5,9 +5,9 @@ its last (Edgar, "Syncmers are more sensitive than minimizers for selecting cons
 biological sequences", 2021). The choice depends on nothing outside the k-mer, so a passage has
 the same anchors wherever it stands, and any k - s k-mers in a row include one.
 
-A null text counts as empty and has no anchors. A text too short to be sure of a syncmer is one
-anchor as a whole, and a long one is worked off in stretches. Repeated rows and rows without an id
-are treated like any other. Other columns are ignored.
+A null text counts as empty and has no anchors. A text without any syncmer is one anchor as a whole,
+and a long one is worked off in stretches. Repeated rows and rows without an id are treated like
+any other. Other columns are ignored.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapweave.llm.expressions import let
+from tapweave.llm.expressions import let, located_matches
 from tapweave.llm.ordering import key_order, of_previous_row
 from tapweave.llm.tables import row_key, text_of
 
@@ -39,20 +39,33 @@ class Syncmers:
         """Any stretch of so many code points holds a syncmer."""
         return 2 * self.k - self.s - 1
 
+    def occur_in(self, text: Column) -> Column:
+        """Whether the text holds a syncmer. Only one under the sure length is searched."""
+
+        def any_closed(ranks: Column) -> Column:
+            closed = F.filter(ranks, lambda rank, place: self._smallest_at_edge(ranks, place, rank))
+            return F.size(closed) > 0
+
+        length = F.length(text)
+        ranks = let(F.encode(text, "UTF-32"), lambda points: self._ranks(points, F.lit(False)))
+        unsure = length.between(self.k, self.sure_length - 1)
+        return F.when(unsure, let(ranks, any_closed)).otherwise(length >= self.k)
+
     def anchors(self, texts: DataFrame) -> DataFrame:
         """Replace each row's `text` by one row per anchor, with its `position` from 0 and `hash`.
 
         An empty text leaves one row whose hash is null.
         """
         others = [name for name in texts.columns if name != "text"]
-        stretch, place, short = F.col("stretch"), F.col("place"), F.col("short")
-        content = F.when(short, stretch).otherwise(_code_points(stretch, place, self.k))
-        is_short = (F.length("text") < self.sure_length).alias("short")
+        stretch, place, whole = F.col("stretch"), F.col("place"), F.col("whole")
+        content = F.when(whole, stretch).otherwise(_code_points(stretch, place, self.k))
+        is_whole = (~self.occur_in(F.col("text"))).alias("whole")
         return (
-            texts.select(*others, is_short, F.inline_outer(self._stretches(F.col("text"))))
-            .withColumn("ranks", let(stretch, lambda points: self._ranks(points, short)))
+            texts.select(*others, is_whole, "text")
+            .select(*others, whole, F.inline_outer(self._stretches(F.col("text"))))
+            .withColumn("ranks", let(stretch, lambda points: self._ranks(points, whole)))
             .select("*", F.posexplode_outer("ranks").alias("place", "rank"))
-            .where(short | self._smallest_at_edge(F.col("ranks"), place, F.col("rank")))
+            .where(whole | self._smallest_at_edge(F.col("ranks"), place, F.col("rank")))
             .select(
                 *others,
                 (F.col("first") + place).alias("position"),
@@ -75,10 +88,10 @@ class Syncmers:
         points = F.encode(text, "UTF-32")
         return let(points, lambda own: F.transform(firsts, lambda first: cut(own, first)))
 
-    def _ranks(self, points: Column, short: Column) -> Column:
-        """The hashes by which a stretch's s-mers are ordered. A short text needs only one."""
+    def _ranks(self, points: Column, whole: Column) -> Column:
+        """The hashes by which a stretch's s-mers are ordered. A text taken whole needs only one."""
         width = self.s * BYTES_PER_CODE_POINT
-        last = F.when(short, 1).otherwise(F.length(points) - width + 1)
+        last = F.when(whole, 1).otherwise(F.length(points) - width + 1)
         starts = F.sequence(F.lit(1), last, F.lit(BYTES_PER_CODE_POINT))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(points, start, width)))
 
@@ -114,17 +127,20 @@ def locate_passage(docs: DataFrame, passage: str, syncmers: Syncmers = Syncmers(
 
     Anchors that agree and are shifted alike form one match. It has the `doc_id`, the place `shift`
     at which the whole passage would start, the `start` and `end` of the matched part and its
-    number of `anchors`. Every common stretch of the syncmers' sure length is found.
+    number of `anchors`. Every common stretch that holds a syncmer is found. A passage without one
+    is searched for as it is, and each occurrence counts as one anchor.
     """
-    wanted = syncmers.anchors(docs.sparkSession.range(1).select(F.lit(passage).alias("text")))
-    anchor_length = syncmers.k if len(passage) >= syncmers.sure_length else len(passage)
+    own = docs.sparkSession.range(1).select(F.lit(passage).alias("text"))
+    if passage and own.where(syncmers.occur_in(F.col("text"))).isEmpty():
+        return _occurrences(docs, passage)
+    wanted = syncmers.anchors(own)
     return (
         document_anchors(docs, syncmers)
         .join(wanted.withColumnRenamed("position", "in_passage"), "hash")
         .groupBy("doc_id", (F.col("position") - F.col("in_passage")).alias("shift"))
         .agg(
             F.min("position").alias("start"),
-            (F.max("position") + anchor_length).alias("end"),
+            (F.max("position") + syncmers.k).alias("end"),
             F.count_distinct("position").alias("anchors"),
         )
     )
@@ -185,6 +201,19 @@ def likeness(left: Column, right: Column) -> Column:
     return let(F.size(F.array_intersect(left, right)), share)
 
 
+def _occurrences(docs: DataFrame, passage: str) -> DataFrame:
+    """A match uses up only the first code point, so that occurrences may overlap."""
+    first, *rest = (rf"\x{{{ord(point):x}}}" for point in passage)
+    starts = located_matches(text_of(), f"{first}(?={''.join(rest)})")["start"]
+    return docs.select("doc_id", F.explode(starts).alias("shift")).withColumns(
+        {
+            "start": F.col("shift"),
+            "end": F.col("shift") + len(passage),
+            "anchors": F.lit(1).cast("long"),
+        }
+    )
+
+
 def _fingerprint(hashes: Column) -> Column:
     """The aggregate of anchors: the distinct upper halves of their hashes, ascending."""
     return F.sort_array(F.array_distinct(F.collect_list(F.shiftrightunsigned(hashes, 32))))

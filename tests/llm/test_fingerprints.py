@@ -25,14 +25,14 @@ def spark_hash(text: str) -> int:
 
 def anchors(text: str | None, syncmers: Syncmers = Syncmers()) -> list[tuple[int, int]]:
     k, s = syncmers.k, syncmers.s
-    if len(text or "") < 2 * k - s - 1:
-        return [(0, spark_hash(text))] if text else []
+    if not text:
+        return []
     ranks = [spark_hash(text[at : at + s]) for at in range(len(text) - s + 1)]
     return [
         (at, spark_hash(text[at : at + k]))
         for at in range(len(text) - k + 1)
         if min(ranks[at : at + k - s + 1]) in (ranks[at], ranks[at + k - s])
-    ]
+    ] or [(0, spark_hash(text))]
 
 
 def fingerprint(text: str | None) -> list[int]:
@@ -67,6 +67,21 @@ def test_a_passage_is_located_whatever_surrounds_it(spark):
     assert_rows(found.select("doc_id", "shift"), [(1, len(before)), (2, -100)])
 
 
+def test_short_texts_keep_their_syncmers(spark):
+    rows = [(n, prose(random.Random(n), 100)[: 25 + n % 35]) for n in range(140)]
+    expected = [(doc_id, *anchor) for doc_id, text in rows for anchor in anchors(text)]
+    assert_rows(document_anchors(documents(spark, rows)), expected)
+
+
+@pytest.mark.parametrize("length", [1, 10, 33, 45, 56])
+def test_a_short_passage_is_located_inside_a_longer_text(spark, length):
+    rng = random.Random(3)
+    passage, around = ("😀(" + prose(rng, 60))[:length], prose(rng, 100)
+    rows = [(1, around + passage + around), (2, passage), (3, around), (4, None)]
+    found = locate_passage(documents(spark, rows), passage)
+    assert_rows(found.select("doc_id", "shift"), [(1, len(around)), (2, 0)])
+
+
 def test_edits_and_neighbours_are_compared_after_one_shuffle(spark):
     def likeness(one: str, other: str) -> float:
         left, right = set(fingerprint(one)), set(fingerprint(other))
