@@ -6,14 +6,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapweave.operators.partitioning import distinct_by_key
 from tapweave.operators.slices import SLICE_LENGTH, with_slice, with_slice_if
 
 
-def distinct_by_key(events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop copies in a shuffle that a window over `keys` can reuse. No group may be large."""
-    return events.repartition(*keys).distinct()
-
-
 def number_events(
     events: DataFrame,
     keys: Sequence[str],

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tapweave.functions.feeds import on_subway, on_surface
 from tapweave.operators.filters import filled
+from tapweave.operators.partitioning import distinct_by_key
 from tapweave.operators.ranking import top_per_group
-from tapweave.operators.sequences import distinct_by_key, number_events, number_sessions
+from tapweave.operators.sequences import number_events, number_sessions
 from tapweave.operators.slices import SLICE_LENGTH, with_slice
 from tapweave.schemas import SUBWAY, SURFACE, TYPED_NUMBER
 from tapweave.sources.ticket_data import TicketData
@@ -47,8 +48,9 @@ def group_journeys(
     """
     rides, busy = _ride_rows(data), data.busy_number
     ordinary = _as_legs(rides.where(~busy))
-    sliced = _as_legs(with_slice(rides.where(busy).distinct(), slice_length))
-    stretches = _join_legs(sliced, ["slice", *TYPED_NUMBER], gap).select(*ordinary.columns)
+    slice_key = ["slice", *TYPED_NUMBER]
+    sliced = _as_legs(distinct_by_key(with_slice(rides.where(busy), slice_length), slice_key))
+    stretches = _join_legs(sliced, slice_key, gap).select(*ordinary.columns)
     seen_on_subway = F.bool_or(F.col("subway_rides") > 0).over(Window.partitionBy(*TYPED_NUMBER))
     legs = (
         distinct_by_key(ordinary.union(stretches), TYPED_NUMBER)
