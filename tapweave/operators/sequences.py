@@ -28,7 +28,7 @@ def number_events(
     qualifies = F.bool_or(F.lit(True) if having is None else having)
 
     by_slice = Window.partitionBy(*keys).orderBy("slice")
-    busy_slices = sliced.where(busy).distinct().groupBy("slice", *keys)
+    busy_slices = distinct_by_key(sliced.where(busy), slice_key).groupBy("slice", *keys)
     carried = busy_slices.agg(
         (F.sum(F.count("moment")).over(by_slice) - F.count("moment")).alias("events_before"),
         F.lag(F.max(event)).over(by_slice).alias("last_before"),

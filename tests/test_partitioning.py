@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapweave import TicketData
 from tapweave.rides.journeys import group_journeys
+from tapweave.rides.transfers import stop_flows
 from tests.rows import ticket_data
 
 ROWS_PER_CORE = 11_000
@@ -45,3 +46,7 @@ def assert_tasks_follow_input(
 
 def test_journeys_are_grouped_in_more_tasks(spark):
     assert_tasks_follow_input(spark, group_journeys, "ticket_type_id")
+
+
+def test_moves_between_stops_are_found_in_more_tasks(spark):
+    assert_tasks_follow_input(spark, stop_flows, "slice")
