@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tapweave import TicketData
-from tapweave.rides.journeys import group_journeys
+from tapweave.rides.journeys import group_journeys, ride_timeline
 from tapweave.rides.transfers import stop_flows
 from tests.rows import ticket_data
 
@@ -50,3 +50,7 @@ def test_journeys_are_grouped_in_more_tasks(spark):
 
 def test_moves_between_stops_are_found_in_more_tasks(spark):
     assert_tasks_follow_input(spark, stop_flows, "slice")
+
+
+def test_timelines_are_numbered_in_more_tasks(spark):
+    assert_tasks_follow_input(spark, ride_timeline, "slice")
