@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapweave.operators.filters import filled
+from tapweave.operators.partitioning import spread_by
 from tapweave.operators.sequences import number_events
 from tapweave.operators.slices import find_busy_keys
 from tapweave.rides.taps import SHORTEST_TRIP, TAP
@@ -47,6 +48,7 @@ def station_pair_trips(data: TicketData) -> DataFrame:
             F.min("entry").alias("first"),
             F.max("entry").alias("last"),
         )
+        .transform(spread_by, ["ticket_num"])
         .withColumn("shared", F.count_if(too_fast).over(Window.partitionBy("ticket_num")) > 0)
     )
     of_closing = {

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tapweave import TicketData
+from tapweave.rides.destinations import station_pair_trips
 from tapweave.rides.journeys import group_journeys, ride_timeline
 from tapweave.rides.transfers import stop_flows
 from tests.rows import ticket_data
@@ -54,3 +55,7 @@ def test_moves_between_stops_are_found_in_more_tasks(spark):
 
 def test_timelines_are_numbered_in_more_tasks(spark):
     assert_tasks_follow_input(spark, ride_timeline, "slice")
+
+
+def test_trips_are_chained_in_more_tasks(spark):
+    assert_tasks_follow_input(spark, station_pair_trips, "slice", "ticket_num")
