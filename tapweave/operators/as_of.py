@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapweave.functions.dates import MICROSECOND, elapsed
+from tapweave.operators.partitioning import spread_by
 from tapweave.operators.slices import SLICE_LENGTH, with_slice, with_slice_if, with_slices_reached
 
 Direction = Callable[[str], Column]
@@ -73,6 +74,7 @@ def with_nearest_value(
     carried = _events_around_slices(sliced.where(busy), keys).withColumn("carried", F.lit(True))
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
+        .transform(spread_by, [*keys, "slice"])
         .withColumn("event", nearest)
         .where(F.col("carried").isNull())
         .drop("carried")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tapweave import TicketData
+from tapweave.identity.chips import link_with_recovered_chips
 from tapweave.rides.destinations import station_pair_trips
 from tapweave.rides.journeys import group_journeys, ride_timeline
 from tapweave.rides.transfers import stop_flows
@@ -59,3 +60,7 @@ def test_timelines_are_numbered_in_more_tasks(spark):
 
 def test_trips_are_chained_in_more_tasks(spark):
     assert_tasks_follow_input(spark, station_pair_trips, "slice", "ticket_num")
+
+
+def test_chips_are_recovered_in_more_tasks(spark):
+    assert_tasks_follow_input(spark, link_with_recovered_chips, "slice")
