@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapweave.models.usage import daily_use, linked_use
 from tapweave.operators.joins import broadcast_if_small
+from tapweave.operators.partitioning import distinct_by_key
 from tapweave.schemas import TYPED_NUMBER
 from tapweave.sources.ticket_data import TicketData
 from tapweave.workspace import materialize
@@ -82,7 +83,8 @@ def _traits() -> dict[str, Trait]:
 
 def _linked_tickets(data: TicketData) -> DataFrame:
     current = data.typed_feeds.join(data.current_types, "ticket_type_id", "left_semi")
-    rides = current.select(*TYPED_NUMBER, "feed", "moment", "day").distinct()
+    ticket_day = [*TYPED_NUMBER, "day"]
+    rides = distinct_by_key(current.select(*ticket_day, "feed", "moment"), ticket_day)
     at_night = F.hour("moment").between(*NIGHT_HOURS)
     return linked_use(
         daily_use(rides, F.count_if(at_night).alias("night_rides")),

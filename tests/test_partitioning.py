@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapweave import TicketData
 from tapweave.identity.chips import link_with_recovered_chips
+from tapweave.models.anomalies import _linked_tickets
 from tapweave.rides.destinations import station_pair_trips
 from tapweave.rides.journeys import group_journeys, ride_timeline
 from tapweave.rides.transfers import stop_flows
@@ -64,3 +65,7 @@ def test_trips_are_chained_in_more_tasks(spark):
 
 def test_chips_are_recovered_in_more_tasks(spark):
     assert_tasks_follow_input(spark, link_with_recovered_chips, "slice")
+
+
+def test_the_days_of_scored_tickets_are_counted_in_more_tasks(spark):
+    assert_tasks_follow_input(spark, _linked_tickets, "day")
