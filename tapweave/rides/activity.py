@@ -7,15 +7,24 @@ from tapweave.date_window import DateWindow
 from tapweave.functions.dates import iso_weekday, month_start
 from tapweave.functions.feeds import on_subway, on_surface
 from tapweave.operators.filters import filled
+from tapweave.operators.partitioning import distinct_by_key
 from tapweave.schemas import TYPED_NUMBER
 from tapweave.sources.ticket_data import TicketData
 
 
 def weekday_hour_profile(data: TicketData) -> DataFrame:
     """Each feed's rides and distinct numbers by ISO weekday and hour, with their share of it."""
-    slots = data.rides.groupBy(
-        "feed", iso_weekday("moment").alias("week_day"), F.hour("moment").alias("hour_of_day")
-    ).agg(F.count("*").alias("rides"), F.count_distinct("ticket_num").alias("cards"))
+    slot = ["feed", "week_day", "hour_of_day"]
+    slots = (
+        data.feeds.where(filled("ticket_num", "moment"))
+        .select("feed", "ticket_num", "moment")
+        .withColumns({"week_day": iso_weekday("moment"), "hour_of_day": F.hour("moment")})
+        .transform(distinct_by_key, [*slot, "ticket_num"])
+        .groupBy(*slot, "ticket_num")
+        .count()
+        .groupBy(*slot)
+        .agg(F.sum("count").alias("rides"), F.count("*").alias("cards"))
+    )
     feed_total = F.sum("rides").over(Window.partitionBy("feed"))
     return slots.withColumn("ride_share", F.col("rides") / feed_total)
 

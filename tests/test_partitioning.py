@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapweave import TicketData
 from tapweave.identity.chips import link_with_recovered_chips
 from tapweave.models.anomalies import _linked_tickets
+from tapweave.rides.activity import weekday_hour_profile
 from tapweave.rides.destinations import station_pair_trips
 from tapweave.rides.journeys import group_journeys, ride_timeline
 from tapweave.rides.transfers import stop_flows
@@ -69,3 +70,7 @@ def test_chips_are_recovered_in_more_tasks(spark):
 
 def test_the_days_of_scored_tickets_are_counted_in_more_tasks(spark):
     assert_tasks_follow_input(spark, _linked_tickets, "day")
+
+
+def test_the_weekday_profile_is_counted_in_more_tasks(spark):
+    assert_tasks_follow_input(spark, weekday_hour_profile, "ticket_num")
