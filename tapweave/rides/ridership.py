@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapweave.functions.dates import MICROSECOND, elapsed
+from tapweave.operators.partitioning import distinct_by_key
 from tapweave.operators.slices import SLICE_LENGTH
 from tapweave.schemas import BIGINT, DATE, MOMENT, TEXT, layout
 from tapweave.sinks.table import PartitionedTable
@@ -34,7 +35,7 @@ def daily_ridership(data: TicketData) -> DataFrame:
     earliest such ride. Rows that lack a place, day, number or moment are ignored.
     """
     place = F.coalesce(F.col("station_id").cast("string"), "route_no").alias("place")
-    rides = data.feeds.select("feed", place, "day", "ticket_num", "moment").dropna().distinct()
+    rides = data.feeds.select("feed", place, "day", "ticket_num", "moment").dropna()
     return _card_counts(rides).join(_peaks(rides), PLACE_DAY)
 
 
@@ -50,7 +51,8 @@ def _card_counts(rides: DataFrame) -> DataFrame:
     """A number's day has one row per place here, however often it rode."""
     own_day = Window.partitionBy("ticket_num", "day")
     return (
-        rides.groupBy(*PLACE_DAY, "ticket_num")
+        distinct_by_key(rides, ["ticket_num", "day"])
+        .groupBy(*PLACE_DAY, "ticket_num")
         .count()
         .withColumn("on_both", F.min("feed").over(own_day) != F.max("feed").over(own_day))
         .groupBy(*PLACE_DAY)
@@ -73,6 +75,7 @@ def _peaks(rides: DataFrame) -> DataFrame:
     return (
         rides.withColumn("tick", elapsed(F.col("moment"), MICROSECOND))
         .withColumn("slice", F.explode(F.sequence(first, own)))
+        .transform(distinct_by_key, [*PLACE_DAY, "slice"])
         .withColumn("in_span", in_span)
         .where(F.col("slice") == own)
         .groupBy(*PLACE_DAY)

@@ -12,6 +12,7 @@ from tapweave.models.anomalies import _linked_tickets
 from tapweave.rides.activity import weekday_hour_profile
 from tapweave.rides.destinations import station_pair_trips
 from tapweave.rides.journeys import group_journeys, ride_timeline
+from tapweave.rides.ridership import daily_ridership
 from tapweave.rides.transfers import stop_flows
 from tests.rows import ticket_data
 
@@ -74,3 +75,7 @@ def test_the_days_of_scored_tickets_are_counted_in_more_tasks(spark):
 
 def test_the_weekday_profile_is_counted_in_more_tasks(spark):
     assert_tasks_follow_input(spark, weekday_hour_profile, "ticket_num")
+
+
+def test_cards_and_peaks_are_counted_in_more_tasks(spark):
+    assert_tasks_follow_input(spark, daily_ridership, "day", "slice")
