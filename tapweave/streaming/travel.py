@@ -7,17 +7,18 @@ stored at once and corrected when a late row changes them, so nothing waits for
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import ArrayType
 
-from tapweave.functions.arrays import count_below
-from tapweave.functions.dates import MICROSECOND, date_literal, hour_start, month_start
+from tapweave.functions.dates import date_literal, hour_start, month_start
 from tapweave.functions.feeds import arrived_within, on_subway, on_surface
+from tapweave.operators.as_of import join_latest_before
 from tapweave.operators.filters import filled
-from tapweave.operators.joins import as_lookup
+from tapweave.operators.joins import as_lookup, broadcast_if_small
 from tapweave.operators.sequences import merge_spans
-from tapweave.operators.slices import find_busy_keys, slice_start, with_slices_reached
+from tapweave.operators.slices import find_busy_keys, slice_start, with_slice
 from tapweave.rides.journeys import TRANSFER_TIME
 from tapweave.schemas import BIGINT, BOOLEAN, DATE, MOMENT, SURFACE_TICKET, TEXT, layout
 from tapweave.sinks.table import PartitionedTable, partitions_of
@@ -34,6 +35,7 @@ from tapweave.workspace import materialize
 COUNT_LATENESS = timedelta(hours=24)
 RIDE_LATENESS = timedelta(hours=72)
 TRANSFER_SLICE = timedelta(minutes=20)
+NUMBER_SHARDS = 16
 
 HOURLY_LOAD = layout(
     hour_start=MOMENT,
@@ -46,6 +48,11 @@ HOURLY_LOAD = layout(
 TRANSFERS = layout(
     ticket_code=BIGINT, ticket_type=TEXT, pass_datetime=MOMENT, psg_date=MOMENT, day=DATE
 )
+RIDE = layout(ticket_num=BIGINT, public_ticket_type_nm=TEXT, moment=MOMENT)
+SLICE_KEY = ["slice", "shard"]
+SLICES = layout(
+    slice=BIGINT, shard=BIGINT, entries=ArrayType(RIDE), boardings=ArrayType(RIDE), day=DATE
+)
 SESSION_KEY = ["ticket_num", "started_at"]
 SESSIONS = layout(
     ticket_num=BIGINT,
@@ -103,43 +110,50 @@ class LiveTransfers(StreamJob):
     """Store each boarding with the latest subway entry shortly before it in `<folder>/transfers`.
 
     A stream-stream join would emit every pair of an entry and a boarding, and keep a busy
-    ticket's state in one task. Instead the state holds the distinct moments of one ticket in one
-    short slice of time, and the one latest entry before that slice. The slices that a batch changed
-    are matched anew, and only days on which a transfer is new or different are rewritten.
+    ticket's state in one task. Instead a row of the state holds the distinct rides of one shard of
+    the numbers in one short slice of time. Each ride is in one row, and the number of rows follows
+    the calendar rather than the traffic.
+
+    The slices that a batch changed are stored in `<folder>/slices`, where they meet their
+    neighbours. The boardings that they can affect are matched anew, and only days on which a
+    transfer is new or different are rewritten.
     """
 
     def __init__(self, spark: SparkSession, data: TicketData, folder: str):
         super().__init__(spark, folder)
         self._data = data
+        self._slices = PartitionedTable.open(spark, f"{folder}/slices", SLICES, "day", "PARQUET")
         self._transfers = PartitionedTable.open(spark, f"{folder}/transfers", TRANSFERS)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        def sliced(feed: DataFrame, reach: timedelta) -> DataFrame:
+        def sliced(feed: DataFrame) -> DataFrame:
             timely = feed.where(arrived_within(RIDE_LATENESS) & filled(*SURFACE_TICKET))
-            rides = timely.select(*SURFACE_TICKET, "feed", "moment")
+            rides = with_slice(timely.select(*RIDE.names, "feed"), TRANSFER_SLICE)
             lateness = RIDE_LATENESS + TRANSFER_TIME + TRANSFER_SLICE
-            reaching = with_slices_reached(rides, reach, TRANSFER_SLICE)
-            return with_event_time(reaching, slice_start(TRANSFER_SLICE), lateness)
+            return with_event_time(rides, slice_start(TRANSFER_SLICE), lateness)
 
-        moment, is_copy = F.col("moment"), F.col("is_copy")
-        entry_before = F.array_compact(F.array(F.max(F.when(is_copy, moment))))
-        own_entries = F.sort_array(F.collect_set(F.when(on_subway() & ~is_copy, moment)))
+        ride, shard = F.struct(*RIDE.names), F.pmod(F.xxhash64("ticket_num"), NUMBER_SHARDS)
         slices = (
-            sliced(self._data.named_subway, TRANSFER_TIME)
-            .union(sliced(self._data.surface, timedelta(0)))
-            .groupBy("event_time", *SURFACE_TICKET)
+            sliced(self._data.named_subway)
+            .union(sliced(self._data.surface))
+            .groupBy("event_time", "slice", shard.alias("shard"))
             .agg(
-                F.concat(entry_before, own_entries).alias("entries"),
-                F.collect_set(F.when(on_surface(), moment)).alias("boardings"),
+                F.collect_set(F.when(on_subway(), ride)).alias("entries"),
+                F.collect_set(F.when(on_surface(), ride)).alias("boardings"),
             )
-            .where((F.size("entries") > 0) & (F.size("boardings") > 0))
+            .drop("event_time")
         )
-        return {"transfers": for_each_batch(_match_within(slices), self._store)}
+        return {"transfers": for_each_batch(_with_slice_day(slices), self._store)}
 
     def result(self) -> DataFrame:
         return self._transfers.read().drop("day")
 
-    def _store(self, transfers: DataFrame, _batch_id: int) -> None:
+    def _store(self, slices: DataFrame, _batch_id: int) -> None:
+        self._slices.upsert(slices, SLICE_KEY)
+        near = materialize(_slices_near(slices), "near-slices")
+        of_days = self._slices.read(partitions_of(near, "day"))
+        wanted = of_days.join(broadcast_if_small(near.drop("day")), SLICE_KEY)
+        transfers = materialize(_match_affected(wanted), "transfers")
         stored = self._transfers.read(partitions_of(transfers, "day"))
         changed = materialize(transfers.join(stored, TRANSFERS.names, "left_anti"), "transfers")
         self._transfers.upsert(changed, ["ticket_code", "ticket_type", "pass_datetime"])
@@ -211,15 +225,27 @@ def _count_hourly(entries: DataFrame) -> DataFrame:
     return counts.withColumn("month", month_start("hour_start"))
 
 
-def _match_within(slices: DataFrame) -> DataFrame:
-    """The transfers of each slice, from its `boardings` and its sorted `entries`."""
+def _slices_near(changed: DataFrame) -> DataFrame:
+    """The slices within a transfer of `changed` ones, and whether their boardings are affected."""
+    reach = -(-TRANSFER_TIME // TRANSFER_SLICE)
+    return (
+        changed.withColumn("step", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .groupBy((F.col("slice") + F.col("step")).alias("slice"), "shard")
+        .agg((F.max("step") >= 0).alias("is_affected"))
+        .transform(_with_slice_day)
+    )
+
+
+def _with_slice_day(slices: DataFrame) -> DataFrame:
+    return slices.withColumn("day", slice_start(TRANSFER_SLICE).cast("date"))
 
-    def with_latest_entry(boarding: Column) -> Column:
-        position = count_below(F.col("entries"), boarding + F.lit(MICROSECOND)) - 1
-        return F.struct(boarding.alias("moment"), F.get("entries", position).alias("psg_date"))
 
+def _match_affected(slices: DataFrame) -> DataFrame:
+    """The transfers of the affected slices' `boardings`, from the `entries` of all `slices`."""
+    boardings = slices.where("is_affected").select(F.inline("boardings"))
+    entries = slices.select(F.inline("entries"))
     return in_surface_terms(
-        slices.select(*SURFACE_TICKET, F.inline(F.transform("boardings", with_latest_entry)))
-        .where(F.col("moment") - F.col("psg_date") <= F.lit(TRANSFER_TIME))
+        join_latest_before(boardings, entries, SURFACE_TICKET, TRANSFER_TIME)
+        .select(*RIDE.names, F.col("event.moment").alias("psg_date"))
         .withColumn("day", F.col("moment").cast("date"))
     )

@@ -148,6 +148,23 @@ def test_live_transfers_of_a_million_moments_in_six_hours(spark, tmp_path):
     assert state.count() > 18 and state.select("partition_id").distinct().count() == 4
 
 
+def test_the_rows_of_the_transfer_state_do_not_grow_with_the_riders(spark, feed_in, tmp_path):
+    passages = [passage(number, "2025-03-01 08:00") for number in range(1000)]
+    passes = [surface_pass(number, "2025-03-01 09:00") for number in range(1000)]
+    assert feed_in(LiveTransfers, passages, passes).count() == 1000
+    state = spark.read.format("statestore").load(f"{tmp_path}/job/checkpoints/transfers")
+    assert state.count() <= 32
+
+
+def test_a_transfer_spans_batches_and_midnight_whichever_feed_comes_first(feed_in):
+    entered, boarded = "2025-03-01 23:59", "2025-03-02 01:29"
+    too_late = surface_pass(2, f"{boarded}:01")
+    feed_in(LiveTransfers, [passage(1, entered)], [surface_pass(2, boarded), too_late])
+    transfers = feed_in(LiveTransfers, [passage(2, entered)], [surface_pass(1, boarded)] * 2)
+    moments = [datetime.fromisoformat(moment) for moment in (boarded, entered)]
+    assert_rows(transfers, [(number, "Day", *moments) for number in (1, 2)])
+
+
 def test_ingest_skips_stored_ids_that_a_batch_cannot_repeat(spark, feed_in, tmp_path):
     for first in (0, 1000):
         ids = range(first, first + 100)
