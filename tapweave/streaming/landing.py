@@ -9,16 +9,22 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tapweave.jobs.csv_preview import unstarted_periods
 from tapweave.operators.filters import filled
-from tapweave.operators.joins import as_lookup, join_null_safe
+from tapweave.operators.joins import as_lookup
+from tapweave.operators.partitioning import spread_in_order
 from tapweave.schemas import PERIOD_EXTRACT, SUBWAY_PASSAGES
 from tapweave.settings import FAR_FUTURE
 from tapweave.sinks.table import PartitionedTable, in_partitions
 from tapweave.sources.csv_files import watch_csv
 from tapweave.sources.ticket_data import TicketData
 from tapweave.streaming.runner import StreamJob, for_each_batch
+from tapweave.workspace import materialize
+
+FILE_ORDER = ["day", "psg_id"]
 
 # Rows that agree in all of these columns are deliveries of one passage.
-PASSAGE = [name for name in SUBWAY_PASSAGES.names if name != "load_dttm"]
+PASSAGE = FILE_ORDER + [
+    name for name in SUBWAY_PASSAGES.names if name not in (*FILE_ORDER, "load_dttm")
+]
 
 MAX_SCANS = 64
 
@@ -63,7 +69,7 @@ class PassageIngest(StreamJob):
         dated = self._deliveries.where(filled("day"))
         undated = self._deliveries.where(~filled("day")).writeStream.format("parquet")
         return {
-            "passages": for_each_batch(dated, self._store, prepare=_first_deliveries),
+            "passages": for_each_batch(dated, self._store),
             "quarantine": undated.option("path", f"{self.folder}/quarantine"),
         }
 
@@ -85,14 +91,26 @@ class PassageIngest(StreamJob):
             scans.append(of_days.where(F.col("psg_id").between(min(lows), max(highs))))
         return reduce(lambda one, other: one.union(other), scans)
 
-    def _store(self, passages: DataFrame, _batch_id: int) -> None:
-        on_stored_days = in_partitions(passages, "day", self._passages.partitions())
+    def _store(self, deliveries: DataFrame, _batch_id: int) -> None:
+        rows = deliveries.withColumn("is_stored", F.lit(False))
+        on_stored_days = in_partitions(deliveries, "day", self._passages.partitions())
         if not on_stored_days.isEmpty():
-            ids = as_lookup(on_stored_days.select("psg_id"))
+            ids = as_lookup(materialize(on_stored_days.select("psg_id"), "passage-ids"))
             known = self.stored_near(on_stored_days).join(ids, "psg_id", "left_semi")
-            passages = join_null_safe(passages, known.select(*PASSAGE), PASSAGE, "left_anti")
-        self._passages.append(passages, sorted_by=["psg_id"])
+            known = materialize(known, "known-passages")
+            rows = rows.unionByName(known.withColumn("is_stored", F.lit(True)))
+        self._passages.append_clustered(_first_deliveries(rows), sorted_by=["psg_id"])
+
 
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each passage of which no row `is_stored`, with its earliest `load_dttm`.
 
-def _first_deliveries(deliveries: DataFrame) -> DataFrame:
-    return deliveries.groupBy(*PASSAGE).agg(F.min("load_dttm").alias("load_dttm"))
+    One shuffle brings a passage's rows together and also lays the passages out for their files.
+    """
+    return (
+        spread_in_order(rows, PASSAGE)
+        .groupBy(*PASSAGE)
+        .agg(F.min("load_dttm").alias("load_dttm"), F.bool_or("is_stored").alias("is_stored"))
+        .where(~F.col("is_stored"))
+        .drop("is_stored")
+    )

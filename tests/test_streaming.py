@@ -1,5 +1,6 @@
 """Streaming jobs get the odd feeds in three deliveries, and are stopped in the middle of one."""
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from datetime import datetime, timedelta
@@ -7,7 +8,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tapweave import DateWindow, TicketData, link_tickets
@@ -174,6 +175,19 @@ def test_ingest_skips_stored_ids_that_a_batch_cannot_repeat(spark, feed_in, tmp_
     assert rows_scanned(ingest.stored_near(table(spark, "subway_passages", batch))) == 50
 
 
+def test_ingest_shuffles_a_batch_once(feed_in, monkeypatch):
+    plans = []
+
+    def noting_writer(rows: DataFrame) -> DataFrameWriter:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return DataFrameWriter(rows)
+
+    monkeypatch.setattr("pyspark.sql.classic.dataframe.DataFrame.write", property(noting_writer))
+    deliveries = [passage(1, "2025-03-01", psg_id=n % 50) for n in range(100)]
+    assert feed_in(PassageIngest, deliveries, []).count() == 50
+    assert len(re.findall(r"Exchange \w+partitioning", "".join(plans))) == 1
+
+
 def test_rows_out_of_load_order_are_reported_with_their_batch(feed_in, caplog):
     for day in ("2025-03-20", "2025-03-21", "2025-03-01"):
         feed_in(HourlyTypeLoad, [passage(1, f"{day} 08:00")], [])
