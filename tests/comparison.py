@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 import tapweave
 from tapweave.schemas import TABLES
+from tapweave.session import session_options
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -80,3 +81,16 @@ def rows_scanned(rows: DataFrame) -> int:
     rows.collect()
     scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def bytes_shuffled(rows: DataFrame) -> int:
+    """Run a plan without adaptive execution, and add up the uncompressed size of its shuffles."""
+    with session_options(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    total, steps = 0, [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(n) for n in range(step.children().size())]
+        if step.nodeName() == "Exchange":
+            total += step.metrics().apply("dataSize").value()
+    return total

@@ -21,7 +21,7 @@ from tapweave.llm.packing import pack_sequences, packing_layout
 from tapweave.llm.packing_plan import plan_packing
 from tapweave.llm.queries import packed_pieces, sentence_tokens
 from tapweave.llm.token_counts import count_field_tokens, count_tokens, sentences
-from tests.comparison import assert_rows, sample_dir
+from tests.comparison import assert_rows, bytes_shuffled, sample_dir
 from tests.llm.corpus import documents, prose, sample_rows, with_clashing_columns
 
 TOKENIZER_FILE = Path(os.environ["TOKENIZER_DIR"], encoding.DEFAULT_TOKENIZER)
@@ -91,6 +91,21 @@ def test_sequences_hold_every_document_whole(spark):
     assert found == expected
 
 
+@pytest.mark.parametrize(("tokens", "bytes_per_token"), [(1024, 5), (4096, 0.1)])
+def test_only_short_pieces_are_shuffled_and_with_narrow_ids(spark, tokens, bytes_per_token):
+    docs = documents(spark, [(n, " a" * (tokens - 1)) for n in range(20)])
+    sequences = pack_sequences(docs, encoding.Encoder(), 2048, 0)
+    assert bytes_shuffled(sequences) < 20 * tokens * bytes_per_token
+
+
+def test_sequences_are_numbered_without_gaps_and_keep_ids_beyond_sixteen_bits(spark):
+    docs = documents(spark, [(n, " a" * n) for n in range(40)]).repartition(3)
+    sequences = pack_sequences(docs, encoding.Encoder(), 8, 70_000).collect()
+    assert sorted(one.sequence_id for one in sequences) == list(range(len(sequences)))
+    ids = np.frombuffer(b"".join(one.ids for one in sequences), "<u4").tolist()
+    assert Counter(ids) == {70_000: 40, ids_of(" a")[0]: sum(range(40))}
+
+
 def test_the_sample_is_packed_without_gaps_into_nearly_the_fewest_sequences(spark):
     ids = {row["doc_id"]: [*ids_of(row["text"]), 0] for row in sample_rows("sf0.01", "documents")}
     sequences, seen = defaultdict(list), Counter()
