@@ -51,7 +51,12 @@ TRANSFERS = layout(
 RIDE = layout(ticket_num=BIGINT, public_ticket_type_nm=TEXT, moment=MOMENT)
 SLICE_KEY = ["slice", "shard"]
 SLICES = layout(
-    slice=BIGINT, shard=BIGINT, entries=ArrayType(RIDE), boardings=ArrayType(RIDE), day=DATE
+    slice=BIGINT,
+    shard=BIGINT,
+    feed=TEXT,
+    entries=ArrayType(RIDE),
+    boardings=ArrayType(RIDE),
+    day=DATE,
 )
 SESSION_KEY = ["ticket_num", "started_at"]
 SESSIONS = layout(
@@ -111,8 +116,8 @@ class LiveTransfers(StreamJob):
 
     A stream-stream join would emit every pair of an entry and a boarding, and keep a busy
     ticket's state in one task. Instead a row of the state holds the distinct rides of one shard of
-    the numbers in one short slice of time. Each ride is in one row, and the number of rows follows
-    the calendar rather than the traffic.
+    the numbers in one feed and short slice of time. Each ride is in one row, and the number of
+    rows follows the calendar rather than the traffic.
 
     The slices that a batch changed are stored in `<folder>/slices`, where they meet their
     neighbours. The boardings that they can affect are matched anew, and only days on which a
@@ -136,7 +141,7 @@ class LiveTransfers(StreamJob):
         slices = (
             sliced(self._data.named_subway)
             .union(sliced(self._data.surface))
-            .groupBy("event_time", "slice", shard.alias("shard"))
+            .groupBy("event_time", "slice", shard.alias("shard"), "feed")
             .agg(
                 F.collect_set(F.when(on_subway(), ride)).alias("entries"),
                 F.collect_set(F.when(on_surface(), ride)).alias("boardings"),
@@ -149,7 +154,7 @@ class LiveTransfers(StreamJob):
         return self._transfers.read().drop("day")
 
     def _store(self, slices: DataFrame, _batch_id: int) -> None:
-        self._slices.upsert(slices, SLICE_KEY)
+        self._slices.upsert(slices, [*SLICE_KEY, "feed"])
         near = materialize(_slices_near(slices), "near-slices")
         of_days = self._slices.read(partitions_of(near, "day"))
         wanted = of_days.join(broadcast_if_small(near.drop("day")), SLICE_KEY)
