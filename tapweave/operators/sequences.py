@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapweave.operators.partitioning import distinct_by_key
+from tapweave.operators.partitioning import distinct_by_key, spread_by
 from tapweave.operators.slices import SLICE_LENGTH, with_slice, with_slice_if
 
 
@@ -21,6 +21,9 @@ def number_events(
 
     Adds `event_no`, and `previous`, a struct of the non-key columns of the event before. Keys
     without a row for which `having` holds are left out. Rows without a moment count only for that.
+
+    Copies are neighbours in the sort that numbers the events, and are dropped there. A task thus
+    holds its rows once, where `distinct` would hold them in two hash tables as well.
     """
     order = ["moment", *(name for name in events.columns if name not in (*keys, "moment"))]
     event, slice_key = F.when(F.col("moment").isNotNull(), F.struct(*order)), [*keys, "slice"]
@@ -38,11 +41,17 @@ def number_events(
     in_slice = Window.partitionBy(*slice_key).orderBy(F.asc_nulls_last("moment"), *order[1:])
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_wanted = F.lit(True) if having is None else F.coalesce("key_qualifies", "slice_qualifies")
+    only_carried = busy.eqNullSafe(True) & F.col("moment").isNull()
     return (
-        distinct_by_key(sliced, slice_key)
-        .withColumn("position", F.row_number().over(in_slice))
-        .withColumn("previous", F.lag(event).over(in_slice))
-        .withColumn("slice_qualifies", qualifies.over(whole_slice))
+        spread_by(sliced.where(~only_carried), slice_key)
+        .withColumns(
+            {
+                "position": F.dense_rank().over(in_slice),
+                "previous": F.lag(event).over(in_slice),
+                "slice_qualifies": qualifies.over(whole_slice),
+            }
+        )
+        .where(~event.eqNullSafe(F.col("previous")))
         .join(carried, slice_key, "left")
         .where(F.col("moment").isNotNull() & is_wanted)
         .select(

@@ -5,15 +5,19 @@ from collections.abc import Callable
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapweave import TicketData
 from tapweave.identity.chips import link_with_recovered_chips
 from tapweave.models.anomalies import _linked_tickets
+from tapweave.operators.partitioning import spread_by
+from tapweave.operators.sequences import number_events
 from tapweave.rides.activity import weekday_hour_profile
 from tapweave.rides.destinations import station_pair_trips
 from tapweave.rides.journeys import group_journeys, ride_timeline
 from tapweave.rides.ridership import daily_ridership
 from tapweave.rides.transfers import stop_flows
+from tapweave.session import session_options
 from tests.rows import ticket_data
 
 ROWS_PER_CORE = 11_000
@@ -49,6 +53,18 @@ def assert_tasks_follow_input(
         assert many >= 2 * few
 
 
+def memory_of_last_stage(rows: DataFrame) -> int:
+    """Run a plan, and add up the peak memory of the steps that follow its main input's shuffle."""
+    with session_options(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows._jdf.queryExecution().toRdd().count()
+    total, step = 0, rows._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        if step.metrics().contains("peakMemory"):
+            total += step.metrics().apply("peakMemory").value()
+        step = step.children().head()
+    return total
+
+
 def test_journeys_are_grouped_in_more_tasks(spark):
     assert_tasks_follow_input(spark, group_journeys, "ticket_type_id")
 
@@ -61,6 +77,13 @@ def test_timelines_are_numbered_in_more_tasks(spark):
     assert_tasks_follow_input(spark, ride_timeline, "slice")
 
 
+def test_numbering_events_takes_the_memory_of_one_sort(spark):
+    events = made_up_feeds(spark, 1).feeds.select("ticket_num", "moment", "feed")
+    numbered = number_events(events, ["ticket_num"], F.col("ticket_num") == 0)
+    in_order = spread_by(events, ["ticket_num"]).sortWithinPartitions("moment")
+    assert memory_of_last_stage(numbered) < 1.5 * memory_of_last_stage(in_order)
+
+
 def test_trips_are_chained_in_more_tasks(spark):
     assert_tasks_follow_input(spark, station_pair_trips, "slice", "ticket_num")
 
