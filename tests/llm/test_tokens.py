@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tapweave.llm import encoding
 from tapweave.llm.packing import pack_sequences, packing_layout
@@ -48,6 +49,47 @@ def test_forgetting_words_changes_no_id(monkeypatch):
         assert ENCODER.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*FRAGMENTS, *",._|<\0\r×àЖZ", "\n\n", "'ll"]), max_size=40))
+def test_marks_line_breaks_and_control_bytes_change_no_id(fragments):
+    text = "".join(fragments)
+    assert ENCODER.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
+def test_a_plain_word_is_tokenized_once_and_unsplit_whatever_follows_it():
+    encoder, calls = encoding.Encoder(), []
+    tokenizer = encoder._tokenizer
+
+    def record(texts, **options):
+        tokenizer.pre_tokenizer = spy.pre_tokenizer
+        calls.extend([spy.pre_tokenizer.use_regex] * "".join(texts).count("tramway"))
+        return tokenizer.encode_batch_fast(texts, **options)
+
+    spy = SimpleNamespace(encode_batch_fast=record, pre_tokenizer=tokenizer.pre_tokenizer)
+    encoder._tokenizer = spy
+    text = "One tramway and a tramway, a tramway.\nA tramway\nor no tramway?"
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+    assert calls == [False]
+
+
+@pytest.mark.parametrize("added", ["a,b", "a\nb", "b\0", "ram", AddedToken("a", single_word=True)])
+def test_added_tokens_are_found_as_in_the_whole_text(tmp_path, added):
+    tokenizer = Tokenizer.from_file(str(TOKENIZER_FILE))
+    tokenizer.add_tokens([added])
+    tokenizer.save(str(tmp_path / "added.json"))
+    text = "one a,b and a\nb tram b a_b a1 b\0"
+    ids, _ = encoding.Encoder(str(tmp_path / "added.json")).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text).ids
+
+
+def test_a_tokenizer_that_looks_up_whole_words_gets_them_apart(tmp_path):
+    changed = json.loads(TOKENIZER_FILE.read_text("utf-8"))
+    changed["model"] |= {"ignore_merges": True, "merges": []}
+    (tmp_path / "whole.json").write_text(json.dumps(changed))
+    ids, _ = encoding.Encoder(str(tmp_path / "whole.json")).encode(pa.array(["the last stop"]))
+    assert ids.tolist() == ids_of("the last stop")
+
+
 def test_a_tokenizer_that_rewrites_text_is_refused(tmp_path):
     changed = json.loads(TOKENIZER_FILE.read_text("utf-8")) | {"normalizer": {"type": "Lowercase"}}
     (tmp_path / "lower.json").write_text(json.dumps(changed))
