@@ -10,10 +10,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from tapweave.llm import suffix_array
 from tapweave.llm.queries import repeated_passages
 from tapweave.llm.substring_dedup import SubstringDedup
+from tapweave.session import session_options
 from tests.comparison import assert_rows, sample_dir
 from tests.llm.corpus import documents, prose, sample_rows
 
@@ -49,6 +51,17 @@ def repetitive_corpus(window: int) -> list[tuple]:
     return [*rows, (99, twice), (99, twice), (None, passage), (0, prose(rng, window))]
 
 
+def rows_per_scan_batch(rows: DataFrame) -> float:
+    """Run a plan, and tell how many rows of its main input were held at once, on average."""
+    with session_options(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    step = rows._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "ColumnarToRow":
+        step = step.children().head()
+    metrics = step.metrics()
+    return metrics.apply("numOutputRows").value() / metrics.apply("numInputBatches").value()
+
+
 @pytest.mark.parametrize("dedup", [SubstringDedup(), SubstringDedup(60, anchor_bytes=300)])
 def test_removal_equals_brute_force(spark, dedup):
     rows = repetitive_corpus(dedup.window)
@@ -72,6 +85,40 @@ def test_an_empty_table_gives_no_rows(spark):
     assert SubstringDedup().apply(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize(("session_rows", "most_rows"), [(4096, 64), (8, 8)])
+def test_a_task_reads_few_texts_at_once(spark, tmp_path, session_rows, most_rows):
+    rows = [(doc_id, prose(random.Random(doc_id % 500), 100)) for doc_id in range(600)]
+    documents(spark, rows).coalesce(1).write.parquet(path := str(tmp_path / "documents"))
+    with session_options(spark, {"spark.sql.parquet.columnarReaderBatchSize": str(session_rows)}):
+        found = SubstringDedup().apply(spark.read.parquet(path)).select("doc_id", "kept")
+        assert rows_per_scan_batch(found) <= most_rows
+        kept = {row.doc_id: bytes(row.kept) for row in found.collect()}
+    assert kept == {doc_id: rest for doc_id, _, _, rest in brute_force(rows, 400)}
+
+
+@pytest.mark.parametrize(
+    ("broadcast_limit", "task_bytes", "join"),
+    [
+        ("-1", 8_000_000, "ShuffledHashJoin"),
+        ("-1", 1, "SortMergeJoin"),
+        ("10m", 8_000_000, "BroadcastHashJoin"),
+    ],
+)
+def test_texts_are_sorted_only_if_their_spans_do_not_fit(
+    spark, monkeypatch, broadcast_limit, task_bytes, join
+):
+    monkeypatch.setattr("tapweave.llm.tables.STORED_BYTES_PER_TASK", task_bytes)
+    rows = repetitive_corpus(60)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        result = SubstringDedup(60, anchor_bytes=300).apply(documents(spark, rows))
+        assert join in result._jdf.queryExecution().executedPlan().toString()
+        found = [
+            (row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept))
+            for row in result.collect()
+        ]
+    assert Counter(found) == Counter(brute_force(rows, 60))
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=40))
 def test_suffixes_are_sorted_and_compared(parts):
